@@ -1,4 +1,4 @@
-"""Loading tables under the key and not-null rules that Parquet cannot enforce."""
+"""Loading a dump under the key and not-null rules that Parquet cannot enforce."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.merges import LOADED, judge_lines
-from tablewright.reports.constraints import enforce_constraints
 from tablewright.storage.folders import unique_name
 from tablewright.storage.layouts import Layout
 from tablewright.storage.scratch import materialize
@@ -24,14 +23,6 @@ class LoadedDump:
     verdicts: DataFrame
 
 
-def load_checked(
-    workspace: Workspace, name: str, rows: DataFrame, layout: Layout, required: Sequence[str] = ()
-) -> StoredTable:
-    """Load a table, or leave the earlier one if a key repeats or a required value is null."""
-    enforce_constraints(rows, name, layout.key, required)
-    return load_table(workspace, name, rows, layout)
-
-
 def load_with_quarantine(
     workspace: Workspace,
     name: str,

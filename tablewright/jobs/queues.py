@@ -63,7 +63,9 @@ class QueueDrain(BatchRun):
         key = self.table.key
         batch = batch_at(POSITION, self.options.batch_size).alias(POSITION)
         claims = self._entries(wave).select(key, batch)
-        near = self.table.layout.near_keys(*claims.agg(F.min(key), F.max(key)).first())
+        near = None
+        if wave.size < self.plan.count:
+            near = self.table.layout.near_keys(*claims.agg(F.min(key), F.max(key)).first())
         return update_claimed(self.table, claims, self.change, near, gate)
 
     def mark_entries(self, wave: Wave) -> None:

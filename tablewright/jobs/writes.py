@@ -123,7 +123,7 @@ def insert_new(
 def upsert_rows(
     table: StoredTable, incoming: DataFrame, key: Sequence[str] | None = None
 ) -> WorkSet:
-    """Store the incoming rows, at most one per key, in place of any with the same key."""
+    """Store the incoming rows in place of all that share a key with one of them."""
     key = list(key or [table.key])
     with table.lock:
         arrived = table.freeze(incoming)

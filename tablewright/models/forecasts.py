@@ -5,6 +5,7 @@ as plain column expressions. Neither sees anything of a batch that is unknown wh
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.ml import Predictor
 from pyspark.ml.classification import LogisticRegression
@@ -13,10 +14,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.basics import sum_or_zero
 from tablewright.functions.batches import COMMITTED, FAILED
 from tablewright.functions.instants import MICROS_PER_SECOND
-from tablewright.models.history import batch_history, split_by_time
+from tablewright.models.history import SURGES, batch_history, split_by_time
 from tablewright.reports.runs import BATCH
+from tablewright.storage.scratch import materialize_measured
 
 # The order in which tasks finish moves a fitted weight in its last digits; these are stable.
 _WEIGHT_DIGITS = 4
@@ -34,7 +37,7 @@ def batch_duration_forecast(log: DataFrame) -> DataFrame:
     at_usual_pace = F.coalesce(F.col("work") + F.col("usual_pace"), F.ln(F.lit(MICROS_PER_SECOND)))
     estimate = at_usual_pace
     if split.training_rows:
-        features = [is_first, is_first * F.col("work"), *_surges(), F.abs("surge_1")]
+        features = [is_first, is_first * F.col("work"), *map(F.col, SURGES), F.abs(SURGES[0])]
         learner = LinearRegression(regParam=1e-3, solver="normal")
         estimate += _fit(learner, split.training, F.ln("duration_us") - at_usual_pace, features)
     predicted = F.exp(F.greatest(F.least(estimate, F.lit(_MAX_LOG_DURATION)), F.lit(0.0)))
@@ -51,27 +54,26 @@ def batch_failure_risk(log: DataFrame) -> DataFrame:
     """
     split = split_by_time(batch_history(log).where(F.col("outcome").isin(COMMITTED, FAILED)))
     failed = F.col("outcome") == FAILED
-    failures = split.training.where(failed).count()
-    if 0 < failures < split.training_rows:
-        surges = _surges()
-        steady_rise = F.least(*(later - earlier for later, earlier in zip(surges, surges[1:])))
-        features = [*surges, F.greatest(steady_rise, F.lit(0.0))]
-        learner = LogisticRegression(regParam=1e-3, maxIter=20)
-        log_odds = _fit(learner, split.training, failed.cast("double"), features)
-        risk = 1 / (1 + F.exp(-log_odds))
+    # The solver makes many passes, so it gets counts of nearly equal batches, not the batches.
+    coarse = [F.round(name, 1).alias(name) for name in SURGES]
+    cases, seen = materialize_measured(
+        split.training.groupBy("outcome", *coarse).count(),
+        failures=sum_or_zero(F.when(failed, F.col("count"))),
+    )
+    if 0 < seen["failures"] < split.training_rows:
+        steady_rise = F.least(*(F.col(new) - F.col(old) for new, old in pairwise(SURGES)))
+        features = [*map(F.col, SURGES), F.greatest(steady_rise, F.lit(0.0))]
+        learner = LogisticRegression(regParam=1e-3, maxIter=20, tol=1e-4, weightCol="count")
+        risk = 1 / (1 + F.exp(-_fit(learner, cases, failed.cast("double"), features)))
     else:
-        risk = F.lit((failures + 1) / (split.training_rows + 2))
+        risk = F.lit((seen["failures"] + 1) / (split.training_rows + 2))
     return split.held_out.select(*BATCH, failed.alias("failed"), risk.alias("risk"))
 
 
-def _surges() -> list[Column]:
-    return [F.col(f"surge_{back}") for back in range(1, 5)]
-
-
 def _fit(learner: Predictor, rows: DataFrame, label: Column, features: Sequence[Column]) -> Column:
     """Fit a linear model and return its weighted sum of the features."""
     vector = array_to_vector(F.array(*features))
-    model = learner.fit(rows.select(label.alias("label"), vector.alias("features")))
+    model = learner.fit(rows.withColumns({"label": label, "features": vector}))
     intercept, *weights = (
         round(float(weight), _WEIGHT_DIGITS) for weight in (model.intercept, *model.coefficients)
     )

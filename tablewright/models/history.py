@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tablewright.functions.batches import duration_us
 from tablewright.operators.numbering import POSITION, number_rows
 from tablewright.reports.runs import BATCH, in_run
+from tablewright.storage.scratch import materialize
 
 RECENT_BATCHES = 10
 TRAINING_PERCENT = 70
+SURGES = ("surge_1", "surge_2", "surge_3", "surge_4")
 
 # A batch's fixed cost, expressed in rows, so that nearly empty batches do not look slow.
 _OVERHEAD_ROWS = 100
@@ -35,20 +37,19 @@ def batch_history(log: DataFrame) -> DataFrame:
     - ``usual_pace``: the median of the recent paces, null for a run's first batch;
     - ``surge_1`` to ``surge_4``: how far each of the last four paces lay above that, else 0.
     """
-    known = ["table_name", "batch_size", "expected_rows", "started_at", "outcome"]
+    known = ["batch_size", "expected_rows", "started_at", "outcome"]
     batches = log.select(*BATCH, *known, "changed_rows", duration_us().alias("duration_us"))
     work_done = _work(F.coalesce("changed_rows", "expected_rows", "batch_size"))
     timing = F.struct((F.ln("duration_us") - work_done).alias("pace"), work_done.alias("work"))
     timed = F.when(F.col("duration_us").isNotNull(), timing)
-    with_recent = in_run(log).recent(batches.distinct(), "recent", timed, RECENT_BATCHES)
+    in_order = in_run(log)
+    with_recent = in_order.recent(in_order.distinct(batches), "recent", timed, RECENT_BATCHES)
 
     paces = F.col("recent.pace")
     planned, at_most = _work(F.col("expected_rows")), _work(F.col("batch_size"))
     surges = {
-        f"surge_{back}": F.coalesce(
-            F.try_element_at(paces, F.lit(-back)) - F.col("usual_pace"), F.lit(0.0)
-        )
-        for back in range(1, 5)
+        name: F.coalesce(F.try_element_at(paces, F.lit(-back)) - F.col("usual_pace"), F.lit(0.0))
+        for back, name in enumerate(SURGES, start=1)
     }
     return (
         with_recent.withColumn("usual_pace", _median(paces))
@@ -60,7 +61,8 @@ def batch_history(log: DataFrame) -> DataFrame:
 
 def split_by_time(batches: DataFrame) -> Split:
     """Set the earliest ``TRAINING_PERCENT`` of the batches apart from the rest."""
-    ordered = number_rows(batches, ["started_at", *BATCH])
+    # Sorting reads its input twice, once for a sample, and the history is costly to compute.
+    ordered = number_rows(materialize(batches), ["started_at", *BATCH])
     cut = ordered.count * TRAINING_PERCENT // 100
     training, held_out = ordered.between(1, cut), ordered.between(cut + 1, ordered.count)
     return Split(training.drop(POSITION), cut, held_out.drop(POSITION))

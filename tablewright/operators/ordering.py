@@ -112,6 +112,14 @@ class Ordering:
         """Order all rows of a table that is known to have at most ``rows`` of them."""
         return cls((), by, rows > _group_limit(spark))
 
+    def distinct(self, rows: DataFrame, *also_by: str) -> DataFrame:
+        """Drop repeated rows of the table that was measured.
+
+        If no group is hot, no row has that many copies either. The rows are then shuffled by
+        group, and ``also_by``, so that the next window or join needs no shuffle of its own.
+        """
+        return (rows if self.split else rows.repartition(*self.group, *also_by)).distinct()
+
     def running(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running columns. Rows that tie in the order are taken in any sequence."""
         if not self.split:
@@ -222,12 +230,16 @@ def _with_tails(
     name: str,
 ) -> DataFrame:
     """Add the last ``count`` array elements up to each row (``_tail``) and before it (``name``)."""
-    peers = Window.partitionBy(*group, arrays.isNull()).orderBy(*by).rowsBetween(1 - count, 0)
-    gathered = rows.withColumn("_gathered", F.flatten(F.collect_list(arrays).over(peers)))
-    tail = F.when(arrays.isNotNull(), _last(F.col("_gathered"), count))
+    own = F.col("_own")
+    peers = Window.partitionBy(*group, own.isNull()).orderBy(*by).rowsBetween(1 - count, 0)
     before = F.last("_tail", ignorenulls=True).over(_frame(group, by, inclusive=False))
-    with_tail = gathered.withColumn("_tail", tail).drop("_gathered")
-    return with_tail.withColumn(name, F.coalesce(before, F.array()))
+    return (
+        rows.withColumn("_own", arrays)
+        .withColumn("_gathered", F.flatten(F.collect_list(own).over(peers)))
+        .withColumn("_tail", F.when(own.isNotNull(), _last(F.col("_gathered"), count)))
+        .withColumn(name, F.coalesce(before, F.array()))
+        .drop("_own", "_gathered")
+    )
 
 
 def _last(array: Column, count: int) -> Column:

@@ -38,28 +38,38 @@ class KeyGrid:
         """The number of batches, empty ones included."""
         return batches_for(max(0, self.hi - self.lo + 1), self.width)
 
+    @property
+    def is_listable(self) -> bool:
+        """Whether there are few enough batches to give each a row."""
+        return self.count <= MAX_LISTED_BATCHES
+
     def batch_of(self, key: str) -> Column:
         """Give the number of the batch whose range holds a key."""
-        wide = F.col(key).cast("long" if self.hi - self.lo <= LONG_MAX else "decimal(20, 0)")
-        return quotient(wide - self.lo, self.width) + self.first_batch
+        return quotient(self._wide(F.col(key)) - self.lo, self.width) + self.first_batch
 
     def keys_of(self, first: int, last: int) -> tuple[int, int]:
         """Give the lowest and highest key of the ``first`` to ``last`` range, counted from 1."""
         return self.lo + (first - 1) * self.width, min(self.hi, self.lo + last * self.width - 1)
 
+    def bounds(self) -> list[Column]:
+        """Give ``from_id`` and ``to_id`` of the range that a row's ``batch_no`` stands for."""
+        start = self._wide(F.col("batch_no") - self.first_batch) * self.width + self.lo
+        end = start + F.least(F.lit(self.width - 1), self.hi - start)
+        return [start.cast("long").alias("from_id"), end.cast("long").alias("to_id")]
+
     def batches(self, spark: SparkSession) -> DataFrame:
         """List ``batch_no``, ``from_id`` and ``to_id`` of every range."""
-        if self.count > MAX_LISTED_BATCHES or self.hi - self.lo > LONG_MAX:
+        if not self.is_listable:
             raise PlanError(
                 f"keys {self.lo}..{self.hi} need {self.count} ranges of width {self.width}; "
-                "use wider ranges or balanced_manifest"
+                "use wider ranges, or a saved plan, which leaves out the empty ones"
             )
-        start = F.col("id") * self.width + self.lo
-        return batch_indexes(spark, self.count).select(
-            (F.col("id") + self.first_batch).alias("batch_no"),
-            start.alias("from_id"),
-            (start + F.least(F.lit(self.width - 1), self.hi - start)).alias("to_id"),
-        )
+        number = (F.col("id") + self.first_batch).alias("batch_no")
+        return batch_indexes(spark, self.count).select(number).select("batch_no", *self.bounds())
+
+    def _wide(self, number: Column) -> Column:
+        """Cast to a type that can hold the distance between any two of the keys."""
+        return number.cast("long" if self.hi - self.lo <= LONG_MAX else "decimal(20, 0)")
 
 
 def batch_indexes(spark: SparkSession, count: int) -> DataFrame:

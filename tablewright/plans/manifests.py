@@ -18,7 +18,7 @@ from tablewright.operators.numbering import (
 from tablewright.operators.ordering import Ordering, running_sum
 from tablewright.plans.key_grid import KeyGrid, batch_indexes
 
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2000
 _EXACT_IN_A_DOUBLE = 2**53
 
 
@@ -28,12 +28,15 @@ def range_manifest(
     """Cut the span of the matching keys into ranges ``batch_size`` wide.
 
     Returns ``batch_no``, ``from_id``, ``to_id`` and ``expected_rows``. A range that holds no
-    matching row is still a batch; without any matching row there are no batches.
+    matching row is still a batch, unless the keys are so far apart that there would be billions
+    of those. Without any matching row there are no batches.
     """
     matching = rows.where(predicate)
     grid = KeyGrid.over(matching, key, batch_size)
     per_batch = matching.groupBy(grid.batch_of(key).alias("batch_no"))
     counts = per_batch.agg(F.count("*").alias("expected_rows"))
+    if not grid.is_listable:
+        return counts.select("batch_no", *grid.bounds(), "expected_rows")
     return grid.batches(rows.sparkSession).join(counts, "batch_no", "left").fillna(0)
 
 

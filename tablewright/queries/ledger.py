@@ -1,18 +1,20 @@
 """What is particular to the ledger database: its columns, dates, and how its tables are stored."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.epochs import Pair
-from tablewright.jobs.loading import load_checked
 from tablewright.jobs.runs import RunOptions
 from tablewright.operators.joins import stack
 from tablewright.operators.updates import Change, timestamp_backfill
+from tablewright.reports.constraints import enforce_constraints
 from tablewright.reports.monitor import Watched
 from tablewright.reports.progress import progress_views
+from tablewright.session import side_by_side
 from tablewright.sources.schemas import (
     AUDIT_RECORD,
     HELD_ROWS,
@@ -20,7 +22,7 @@ from tablewright.sources.schemas import (
     UPDATE_QUEUE,
     Source,
 )
-from tablewright.storage.layouts import KeyRanges, Months
+from tablewright.storage.layouts import KeyRanges, Layout, Months
 from tablewright.storage.statistics import refresh_statistics
 from tablewright.storage.tables import StoredTable, load_table
 from tablewright.storage.workspace import Workspace
@@ -36,6 +38,7 @@ TARGETS = tuple(pair.target for pair in PAIRS)
 
 AUDIT_KEY = "audit_record_id"
 AUDIT_TIME = "created_at"
+AUDIT_REQUIRED = (AUDIT_TIME, "payload")
 AUDIT_LAYOUT = Months(AUDIT_KEY, AUDIT_TIME)
 
 CUTOFF = datetime(2026, 4, 7, tzinfo=UTC)
@@ -78,42 +81,67 @@ def stored_transactions(spark: SparkSession, data_dir: str, **extra: Column) ->
 
 
 def stored_queue(spark: SparkSession, data_dir: str) -> StoredTable:
-    """Store the work queue alone in a fresh workspace."""
+    """Store the work queue by key range in a fresh workspace."""
     entries = UPDATE_QUEUE.read(spark, data_dir)
     return load_table(Workspace(spark), UPDATE_QUEUE.name, entries, KeyRanges.fit(entries, KEY))
 
 
-def stored_transactions_and_queue(
-    spark: SparkSession, data_dir: str
-) -> tuple[StoredTable, StoredTable]:
+def stored_audit(spark: SparkSession, data_dir: str) -> StoredTable:
+    """Store the audit records by month in a fresh workspace."""
+    records = AUDIT_RECORD.read(spark, data_dir)
+    return load_table(Workspace(spark), AUDIT_RECORD.name, records, AUDIT_LAYOUT)
+
+
+def stored_transactions_and_queue(spark: SparkSession, data_dir: str) -> list[StoredTable]:
     """Store the transactions and their queue in one layout, so that they join without a shuffle."""
-    table = stored_transactions(spark, data_dir)
-    entries = UPDATE_QUEUE.read(spark, data_dir)
-    return table, load_table(table.workspace, UPDATE_QUEUE.name, entries, table.layout)
+    by_key = KeyRanges.fit(TRANSACTION_LOG.read(spark, data_dir), KEY)
+    return stored_together(spark, data_dir, {TRANSACTION_LOG: by_key, UPDATE_QUEUE: by_key})
 
 
-def stored_audit(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
-) -> StoredTable:
-    """Store the audit records by month, in a fresh workspace unless one is given."""
-    records = AUDIT_RECORD.read(spark, data_dir)
-    return load_table(workspace or Workspace(spark), AUDIT_RECORD.name, records, AUDIT_LAYOUT)
+def stored_transactions_and_audit(spark: SparkSession, data_dir: str) -> list[StoredTable]:
+    """Store both maintained tables in one fresh workspace."""
+    by_key = KeyRanges.fit(TRANSACTION_LOG.read(spark, data_dir), KEY)
+    return stored_together(spark, data_dir, {TRANSACTION_LOG: by_key, AUDIT_RECORD: AUDIT_LAYOUT})
+
+
+def stored_together(
+    spark: SparkSession, data_dir: str, layouts: Mapping[Source, Layout]
+) -> list[StoredTable]:
+    """Store several tables in one fresh workspace, each in its layout."""
+    workspace = Workspace(spark)
+    loads = [
+        partial(load_table, workspace, source.name, source.read(spark, data_dir), layout)
+        for source, layout in layouts.items()
+    ]
+    return side_by_side(spark, *loads)
 
 
-def set_up(
-    workspace: Workspace, transactions: DataFrame, records: DataFrame
-) -> tuple[StoredTable, StoredTable]:
-    """Empty a workspace and load both tables, checked, with progress views and statistics."""
-    by_key = KeyRanges.fit(transactions, KEY)
+def set_up(workspace: Workspace, transactions: DataFrame, records: DataFrame) -> list[StoredTable]:
+    """Empty a workspace and load both maintained tables, with progress views and statistics.
+
+    Repeated keys and missing values are refused before anything is dropped.
+    """
+    spark = workspace.spark
+    by_key, *_ = side_by_side(
+        spark,
+        partial(KeyRanges.fit, transactions, KEY),
+        partial(enforce_constraints, transactions, TRANSACTION_LOG.name, KEY, REQUIRED),
+        partial(enforce_constraints, records, AUDIT_RECORD.name, AUDIT_KEY, AUDIT_REQUIRED),
+    )
     workspace.reset()
-    to_backfill = load_checked(workspace, TRANSACTION_LOG.name, transactions, by_key, REQUIRED)
-    to_purge = load_checked(
-        workspace, AUDIT_RECORD.name, records, AUDIT_LAYOUT, (AUDIT_TIME, *REQUIRED)
+
+    def load(source: Source, rows: DataFrame, layout: Layout) -> StoredTable:
+        table = load_table(workspace, source.name, rows, layout)
+        refresh_statistics(table)
+        return table
+
+    to_backfill, to_purge = side_by_side(
+        spark,
+        partial(load, TRANSACTION_LOG, transactions, by_key),
+        partial(load, AUDIT_RECORD, records, AUDIT_LAYOUT),
     )
     progress_views(to_backfill, PAIRS, to_purge, AUDIT_TIME, CUTOFF)
-    for table in (to_backfill, to_purge):
-        refresh_statistics(table)
-    return to_backfill, to_purge
+    return [to_backfill, to_purge]
 
 
 def by_run(reports: Sequence[DataFrame]) -> DataFrame:

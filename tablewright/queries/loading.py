@@ -82,8 +82,7 @@ def table_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analyze_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both maintained tables, gather their column statistics and report them."""
-    transactions = ledger.stored_transactions(spark, data_dir)
-    audit = ledger.stored_audit(spark, data_dir, transactions.workspace)
+    transactions, audit = ledger.stored_transactions_and_audit(spark, data_dir)
     return analyze_table(transactions).unionByName(analyze_table(audit))
 
 

@@ -22,9 +22,8 @@ from tablewright.sources.schemas import AUDIT_RECORD, LINEITEM, ORDERS, QUEUE_RE
 from tablewright.storage.layouts import KeyRanges
 from tablewright.storage.scratch import materialize
 from tablewright.storage.statistics import refresh_statistics
-from tablewright.storage.tables import StoredTable, load_table
+from tablewright.storage.tables import StoredTable
 from tablewright.storage.upkeep import clean_up, rows_on_disk
-from tablewright.storage.workspace import Workspace
 
 PURGE_OPTIONS = replace(UNPAUSED, batch_size=ledger.PURGE_BATCH_SIZE)
 CORRECTED_CUTOFF = datetime(2026, 4, 1, tzinfo=UTC)
@@ -155,19 +154,16 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purge_orders_with_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete old orders with their lines, and show what is left of each order key."""
-    workspace = Workspace(spark)
-    parents, children = ORDERS.read(spark, data_dir), LINEITEM.read(spark, data_dir)
-    orders = load_table(workspace, ORDERS.name, parents, KeyRanges.fit(parents, "o_orderkey"))
-    by_order = KeyRanges.fit(children, "l_orderkey", unique=False)
-    lines = load_table(workspace, LINEITEM.name, children, by_order)
+    layouts = {
+        ORDERS: KeyRanges.fit(ORDERS.read(spark, data_dir), "o_orderkey"),
+        LINEITEM: KeyRanges.fit(LINEITEM.read(spark, data_dir), "l_orderkey", unique=False),
+    }
+    orders, lines = ledger.stored_together(spark, data_dir, layouts)
     is_old = F.col("o_orderdate") < F.lit(ORDER_CUTOFF).cast("timestamp_ntz")
     delete_cascading(orders, is_old, {lines: lines.key})
-    keys = stack(
-        table.read().select(F.col(table.key).alias("order_key"), F.lit(table is orders).alias("own"))
-        for table in (orders, lines)
-    )
-    return keys.groupBy("order_key").agg(
-        F.bool_or("own").alias("has_order"), F.count_if(~F.col("own")).alias("line_rows")
+    left = stack([orders.read().select(orders.key), lines.read().select(lines.key)])
+    return left.groupBy(F.coalesce(orders.key, lines.key).alias("order_key")).agg(
+        (F.count(orders.key) > 0).alias("has_order"), F.count(lines.key).alias("line_rows")
     )
 
 

@@ -15,7 +15,6 @@ from tablewright.jobs.backfill import backfill_beside_writers
 from tablewright.operators.updates import Change
 from tablewright.queries import ledger
 from tablewright.queries.ledger import KEY, LINE, WATCHED
-from tablewright.reports.locks import waiting_locks
 from tablewright.sources.schemas import (
     AUDIT_RECORD,
     LOCK_SNAPSHOTS,
@@ -24,9 +23,10 @@ from tablewright.sources.schemas import (
     SESSION_SNAPSHOTS,
     TRANSACTION_EXPORT,
     TRANSACTION_LOG,
+    Source,
 )
 from tablewright.storage.layouts import KeyRanges
-from tablewright.storage.tables import StoredTable, load_table
+from tablewright.storage.tables import StoredTable, create_table
 from tablewright.storage.workspace import Workspace
 from tablewright.streaming import monitors, tables
 from tablewright.streaming.feeds import Feed, replay
@@ -48,8 +48,8 @@ def drain_queue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_arrivals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a complete table from new and revised lines: validate, backfill and merge each."""
     dump = TRANSACTION_EXPORT.read(spark, data_dir)
-    no_rows = dump.select(*dump.drop(LINE).columns, LINE).limit(0)
-    table = load_table(Workspace(spark), TRANSACTION_LOG.name, no_rows, KeyRanges.fit(dump, KEY))
+    columns = dump.select(*dump.drop(LINE).columns, LINE).schema
+    table = create_table(Workspace(spark), TRANSACTION_LOG.name, columns, KeyRanges.fit(dump, KEY))
     _merge_in(dump, table, ledger.backfill())
     return table.read()
 
@@ -70,7 +70,7 @@ def backfill_beside_live_writes(spark: SparkSession, data_dir: str) -> DataFrame
 def rolling_retention_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in audit records while a moving cutoff keeps only the last 60 days."""
     records, workspace = AUDIT_RECORD.read(spark, data_dir), Workspace(spark)
-    table = load_table(workspace, AUDIT_RECORD.name, records.limit(0), ledger.AUDIT_LAYOUT)
+    table = create_table(workspace, AUDIT_RECORD.name, records.schema, ledger.AUDIT_LAYOUT)
     feed = Feed(workspace, "records", records, in_order_of=ledger.AUDIT_KEY)
     job = partial(tables.rolling_retention_stream, feed.stream, table, RETENTION_DAYS)
     replay([feed], partial(job, workspace.path(CHECKPOINT)))
@@ -79,30 +79,25 @@ def rolling_retention_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_progress_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the batch log: each run's progress and its first batch not known to be committed."""
-    return _follow(monitors.run_progress_monitor(), RUN_LOG.read(spark, data_dir))
+    return _follow(monitors.run_progress_monitor(), spark, data_dir, RUN_LOG).drop("run_hash")
 
 
 def lock_wait_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the session snapshots, and report each minute in which a server had lock waits."""
-    sessions = SESSION_SNAPSHOTS.read(spark, data_dir)
-    return _follow(monitors.lock_wait_monitor(WATCHED.database), sessions)
+    monitor = monitors.lock_wait_monitor(WATCHED.database)
+    return _follow(monitor, spark, data_dir, SESSION_SNAPSHOTS).drop("minute")
 
 
 def waiting_locks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the lock and session feeds, to show who is waiting on the maintained tables."""
-    workspace = Workspace(spark)
-    locks = Feed(workspace, "locks", LOCK_SNAPSHOTS.read(spark, data_dir))
-    sessions = Feed(workspace, "sessions", SESSION_SNAPSHOTS.read(spark, data_dir))
-    inputs, path = (locks.stream, sessions.stream, WATCHED.relations), workspace.path("matches")
-    job = partial(monitors.waiting_locks_stream, *inputs, path, workspace.path(CHECKPOINT))
-    replay([locks, sessions], job)
-    return spark.read.schema(waiting_locks(*inputs).schema).parquet(path)
+    monitor = monitors.waiting_locks_monitor(WATCHED.relations)
+    return _follow(monitor, spark, data_dir, LOCK_SNAPSHOTS, SESSION_SNAPSHOTS)
 
 
 def _merge_in(dump: DataFrame, table: StoredTable, change: Change | None = None) -> None:
     workspace = table.workspace
-    no_rejects = dump.withColumn("verdict", F.lit("")).limit(0)
-    quarantine = load_table(workspace, "rejected_lines", no_rejects, replace(table.layout, key=LINE))
+    judged = dump.withColumn("verdict", F.lit("")).schema
+    quarantine = create_table(workspace, "rejected_lines", judged, replace(table.layout, key=LINE))
     feed = Feed(workspace, "lines", dump)
     job = partial(
         tables.merge_arrivals_stream,
@@ -117,8 +112,12 @@ def _merge_in(dump: DataFrame, table: StoredTable, change: Change | None = None)
     replay([feed], job)
 
 
-def _follow(monitor: monitors.Monitor, rows: DataFrame) -> DataFrame:
-    workspace = Workspace(rows.sparkSession)
-    summary, feed = monitor.create_tables(workspace, rows), Feed(workspace, "rows", rows)
-    replay([feed], partial(monitor.follow, workspace, feed.stream, workspace.path(CHECKPOINT)))
-    return summary.read().drop(summary.key)
+def _follow(
+    monitor: monitors.Monitor, spark: SparkSession, data_dir: str, *sources: Source
+) -> DataFrame:
+    workspace, inputs = Workspace(spark), {s.name: s.read(spark, data_dir) for s in sources}
+    report = monitor.create_tables(workspace, list(inputs.values()))
+    feeds = [Feed(workspace, name, rows) for name, rows in inputs.items()]
+    streams = [feed.stream for feed in feeds]
+    replay(feeds, partial(monitor.follow, workspace, streams, workspace.path(CHECKPOINT)))
+    return report.read()

@@ -1,10 +1,12 @@
 """Progress figures, data checks, and the checklist that ties a whole maintenance run together."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.jobs.cycle import run_maintenance_cycle
+from tablewright.jobs.runs import DEFAULT_OPTIONS, RunOptions
 from tablewright.operators.joins import stack
 from tablewright.operators.merges import last_per_key
 from tablewright.operators.queues import has_known_status
@@ -25,18 +27,23 @@ logger = logging.getLogger(__name__)
 _TABLE_METRICS = {"backfill_table_rows": "transaction_rows", "retention_table_rows": "audit_rows"}
 
 
-def maintenance_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def maintenance_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    batch_size: int = ledger.BATCH_SIZE,
+    pause_seconds: float = DEFAULT_OPTIONS.pause_seconds,
+    cutoff: datetime = CUTOFF,
+) -> DataFrame:
     """Count, try a batch, backfill, purge and validate; give each figure before and after."""
-    transactions = ledger.stored_transactions(spark, data_dir)
-    audit = ledger.stored_audit(spark, data_dir, transactions.workspace)
-    cycle = run_maintenance_cycle(transactions, PAIRS, audit, AUDIT_TIME, CUTOFF, ledger.UNPAUSED)
+    options = RunOptions(batch_size, pause_seconds)
+    transactions, audit = ledger.stored_transactions_and_audit(spark, data_dir)
+    cycle = run_maintenance_cycle(transactions, PAIRS, audit, AUDIT_TIME, cutoff, options)
     return cycle.metrics.replace(_TABLE_METRICS, subset=["metric"])
 
 
 def progress_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the progress views over both stored tables, and read their figures."""
-    transactions = ledger.stored_transactions(spark, data_dir)
-    audit = ledger.stored_audit(spark, data_dir, transactions.workspace)
+    transactions, audit = ledger.stored_transactions_and_audit(spark, data_dir)
     views = progress.progress_views(transactions, PAIRS, audit, AUDIT_TIME, CUTOFF)
     return views.metrics().replace(_TABLE_METRICS, subset=["metric"])
 

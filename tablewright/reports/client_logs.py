@@ -13,51 +13,47 @@ from tablewright.operators.ordering import Ordering, latest, previous
 
 LINE = ["log_id", "line_no"]
 
-# The line formats of the logs. \A and \z are used because ^ and $ also match at line breaks.
-_N = "([0-9]{1,18})"
-_UPDATE_LABEL = rf"\Abatch {_N}: id {_N}\.\.{_N}\z"
-_DELETE_LABEL = rf"\Adelete batch {_N}: limit {_N}\z"
-_ROW_COUNT = rf"\A(?:UPDATE|DELETE) {_N}\z"
-_STATEMENT_TAG = r"\A(?:BEGIN|SET|COMMIT|(?:UPDATE|DELETE) [0-9]+)\z"
-_TIMING = r"(?s)\ATime: ([0-9]{1,9}[.,][0-9]{3}) ms(?: .*)?\z"
-_UTC_TIME = "([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z)"
-_NOTICE = "NOTICE:  Batch "
+# The line formats of the logs: how a line begins, and a pattern for all the rest of it.
+_N = "[0-9]{1,18}"
+_UPDATE_LABEL = ("batch ", rf"{_N}: id {_N}\.\.{_N}")
+_DELETE_LABEL = ("delete batch ", rf"{_N}: limit {_N}")
+_ROW_COUNTS = (("UPDATE ", _N), ("DELETE ", _N))
+_TIMING = ("Time: ", "[0-9]{1,9}[.,][0-9]{3} ms(?: .*)?")
+_UTC_TIME = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z"
+
+# These may follow any prefix.
 _ERROR = "ERROR:  "
-_NOTICE_FORMS = {
-    RANGE_UPDATE: (
-        rf"{_N}, id {_N}\.\.{_N}, updated {_N}, total {_N}",
-        ["batch_no", "from_id", "to_id", "changed_rows", "logged_total"],
-    ),
-    QUEUE_UPDATE: (
-        rf"{_N}, grabbed {_N}, updated {_N}, total grabbed {_N}, total updated {_N}",
-        ["batch_no", "grabbed", "changed_rows", "total_grabbed", "logged_total"],
-    ),
-    DELETE: (rf"{_N}, deleted {_N}, total {_N}", ["batch_no", "changed_rows", "logged_total"]),
-}
+_NOTICE = "NOTICE:  Batch "
+_NOTICE_FORMS = (
+    rf"id {_N}\.\.{_N}, updated {_N}, total {_N}",
+    rf"grabbed {_N}, updated {_N}, total grabbed {_N}, total updated {_N}",
+    rf"deleted {_N}, total {_N}",
+)
 
 
 def parse_script_logs(lines: DataFrame) -> DataFrame:
     """Give one row per batch label, with the rows changed, commit and timings that follow it."""
-    text = F.col("line")
-    update, delete = text.rlike(_UPDATE_LABEL), text.rlike(_DELETE_LABEL)
+    text, line_no = F.col("line"), F.col("line_no")
+    update = _has_form(*_UPDATE_LABEL)
+    counts_rows = any_of(_has_form(*form) for form in _ROW_COUNTS)
     facts = {
-        "operation": F.when(update, "update").when(delete, "delete"),
-        "batch_no": F.coalesce(_number(_UPDATE_LABEL, 1), _number(_DELETE_LABEL, 1)),
-        "from_id": _number(_UPDATE_LABEL, 2),
-        "to_id": _number(_UPDATE_LABEL, 3),
-        "rows": _number(_ROW_COUNT, 1),
+        "batch_no": F.when(update | _has_form(*_DELETE_LABEL), _numbers(text)[0]),
+        "from_id": F.when(update, _numbers(text)[1]),
+        "to_id": F.when(update, _numbers(text)[2]),
+        "rows": F.when(counts_rows, F.substring_index(text, " ", -1).cast("long")),
         "is_commit": text == "COMMIT",
         "timing_us": _timing_us(),
     }
-    starts = ("batch ", "delete batch ", "UPDATE ", "DELETE ", "COMMIT", "Time: ")
-    events = _reduced(lines, any_of(text.startswith(start) for start in starts), facts)
-    is_label, has_rows = F.col("operation").isNotNull(), F.col("rows").isNotNull()
-    in_batches = _in_log(lines).running(events, label=latest(F.when(is_label, F.col("line_no"))))
-    is_update = F.bool_or(F.col("operation") == "update")
-    batches = in_batches.dropna(subset="label").groupBy("log_id", "label").agg(
-        F.when(is_update, "update").otherwise("delete").alias("operation"),
+    starts = [start for start, _ in (_UPDATE_LABEL, _DELETE_LABEL, *_ROW_COUNTS, _TIMING)]
+    candidates = lines.where(any_of(text.startswith(start) for start in (*starts, "COMMIT")))
+    in_log = _in_log(lines)
+    events = in_log.distinct(_reduced(candidates, facts))
+    labelled = in_log.running(events, label=latest(F.when(F.col("batch_no").isNotNull(), line_no)))
+    by_label = labelled.dropna(subset="label").groupBy("log_id", "label")
+    batches = by_label.agg(
+        F.when(F.count("from_id") > 0, "update").otherwise("delete").alias("operation"),
         *(F.max(name).alias(name) for name in ("batch_no", "from_id", "to_id")),
-        F.min_by("rows", F.when(has_rows, F.col("line_no"))).alias("changed_rows"),
+        _first("rows").alias("changed_rows"),
         F.bool_or("is_commit").alias("committed"),
         sum_or_zero("timing_us").alias("elapsed_us"),
     )
@@ -66,19 +62,28 @@ def parse_script_logs(lines: DataFrame) -> DataFrame:
 
 def parse_procedure_notices(lines: DataFrame) -> DataFrame:
     """Give one row per batch notice; ``total_ok`` is false where a line before it was lost."""
-    patterns = {name: rf"{_NOTICE}{form}\z" for name, (form, _) in _NOTICE_FORMS.items()}
-
-    def field(wanted: str) -> Column:
-        forms = [(name, fields) for name, (_, fields) in _NOTICE_FORMS.items() if wanted in fields]
-        return F.coalesce(*(_number(patterns[n], fields.index(wanted) + 1) for n, fields in forms))
-
-    text = F.col("line")
-    operation = F.coalesce(*(F.when(text.rlike(form), name) for name, form in patterns.items()))
-    numbers = ("batch_no", "from_id", "to_id", "grabbed", "changed_rows", "logged_total")
-    facts = {"operation": operation} | {name: field(name) for name in numbers}
-    notices = _reduced(lines, text.contains(_NOTICE), facts).dropna(subset="operation")
-    total = F.col("logged_total")
-    linked = _in_log(lines).running(notices, total_before=previous(total))
+    pattern = rf"{_NOTICE}({_N}, (?:{'|'.join(_NOTICE_FORMS)}))\r?\z"
+    notice, number = F.col("notice"), F.col("numbers")
+    found = (
+        lines.where(F.col("line").contains(_NOTICE))
+        .withColumn("notice", F.explode(F.regexp_extract_all("line", F.lit(pattern))))
+        .withColumn("numbers", _numbers(notice))
+    )
+    by_range, by_queue = notice.contains(", id "), notice.contains(", grabbed ")
+    operation = F.when(by_range, RANGE_UPDATE).when(by_queue, QUEUE_UPDATE).otherwise(DELETE)
+    changed = F.when(by_range, number[3]).when(by_queue, number[2]).otherwise(number[1])
+    notices = found.select(
+        *LINE,
+        operation.alias("operation"),
+        number[0].alias("batch_no"),
+        F.when(by_range, number[1]).alias("from_id"),
+        F.when(by_range, number[2]).alias("to_id"),
+        F.when(by_queue, number[1]).alias("grabbed"),
+        changed.alias("changed_rows"),
+        F.element_at(number, -1).alias("logged_total"),
+    )
+    in_log, total = _in_log(lines), F.col("logged_total")
+    linked = in_log.running(in_log.distinct(notices), total_before=previous(total))
     adds_up = total == F.col("changed_rows") + F.coalesce("total_before", F.lit(0))
     return linked.withColumn("total_ok", adds_up).drop("total_before")
 
@@ -90,20 +95,17 @@ def log_outcomes(lines: DataFrame) -> DataFrame:
     def rest_after(marker: str) -> Column:
         return F.substr(text, F.instr(text, marker) + len(marker))
 
-    def time_of(name: str) -> Column:
-        return F.regexp_extract(text, rf"\A{name}={_UTC_TIME}\z", 1).try_cast("timestamp_ltz")
+    def time_after(start: str) -> Column:
+        return F.when(_has_form(start, _UTC_TIME), rest_after(start).try_cast("timestamp_ltz"))
 
     facts = {
         "sql_file": F.when(text.startswith("sql_file="), rest_after("sql_file=")),
-        "started_at": time_of("started_at"),
-        "finished_at": time_of("finished_at"),
+        "started_at": time_after("started_at="),
+        "finished_at": time_after("finished_at="),
         "error_text": F.when(text.contains(_ERROR), rest_after(_ERROR)),
     }
-    is_setting = any_of(text.startswith(f"{name}=") for name in facts if name != "error_text")
-    telling = _cleaned(lines.where(is_setting | text.contains(_ERROR))).withColumns(facts)
-    firsts = telling.groupBy("log_id").agg(
-        *(F.min_by(n, F.when(F.col(n).isNotNull(), F.col("line_no"))).alias(n) for n in facts)
-    )
+    telling = _reduced(lines.where(text.contains("=") | text.contains(_ERROR)), facts)
+    firsts = telling.groupBy("log_id").agg(*(_first(name).alias(name) for name in facts))
     outcome = (
         F.when(F.col("error_text").isNotNull(), "failed")
         .when(F.col("finished_at").isNotNull(), "finished")
@@ -116,16 +118,19 @@ def log_outcomes(lines: DataFrame) -> DataFrame:
 def statement_time_breakdown(lines: DataFrame) -> DataFrame:
     """Sum each log's timings by the statement they follow; ``unknown`` if its line was lost."""
     text = F.col("line")
-    tag = F.when(text.rlike(_STATEMENT_TAG), F.lower(F.substring_index(text, " ", 1))).when(
-        F.trim(text) == "pg_sleep", "pause"
+    tag = (
+        F.when(text.isin("BEGIN", "SET", "COMMIT"), F.lower(text))
+        .when(_has_form("UPDATE ", "[0-9]+"), "update")
+        .when(_has_form("DELETE ", "[0-9]+"), "delete")
+        .when(F.trim(text) == "pg_sleep", "pause")
     )
     starts = ("BEGIN", "SET", "COMMIT", "UPDATE ", "DELETE ", "Time: ")
-    candidates = any_of(text.startswith(start) for start in starts) | text.contains("pg_sleep")
-    events = _reduced(lines, candidates, {"tag": tag, "timing_us": _timing_us()})
-    attributed = _in_log(lines).running(
-        events.dropna(how="all", subset=["tag", "timing_us"]),
-        statement=previous(F.coalesce("tag", F.lit("unknown"))),
-    )
+    candidates = lines.where(any_of(map(text.startswith, starts)) | text.contains("pg_sleep"))
+    in_log = _in_log(lines)
+    events = in_log.distinct(_reduced(candidates, {"tag": tag, "timing_us": _timing_us()}))
+    # A timing uses its statement up, so that a second one in a row has none.
+    leaves = F.when(F.col("timing_us").isNotNull(), "unknown").otherwise(F.col("tag"))
+    attributed = in_log.running(events, statement=previous(leaves))
     timings = attributed.dropna(subset="timing_us").fillna({"statement": "unknown"})
     return timings.groupBy("log_id", "statement").agg(
         F.count("*").alias("timings"),
@@ -134,34 +139,37 @@ def statement_time_breakdown(lines: DataFrame) -> DataFrame:
     )
 
 
-def _cleaned(lines: DataFrame) -> DataFrame:
+def _reduced(lines: DataFrame, facts: dict[str, Column]) -> DataFrame:
+    """Replace each line, less one trailing carriage return, by what it says."""
     text = F.col("line")
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return lines.withColumn("line", without_return)
-
-
-def _reduced(lines: DataFrame, candidates: Column, facts: dict[str, Column]) -> DataFrame:
-    """Replace the lines that pass a cheap test by what they say, once each."""
-    columns = [fact.alias(name) for name, fact in facts.items()]
-    return _cleaned(lines.where(candidates)).select(*LINE, *columns).distinct()
+    trimmed = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return lines.withColumn("line", trimmed).withColumns(facts).select(*LINE, *facts)
 
 
 def _in_log(lines: DataFrame) -> Ordering:
     return Ordering.within(lines, ["log_id"], ["line_no"])
 
 
-def _number(pattern: str, group: int) -> Column:
-    return _digits(F.regexp_extract("line", pattern, group))
+def _has_form(start: str, rest: str) -> Column:
+    # The plain test spares most lines the pattern. Unlike $, \z never matches before a line break.
+    text = F.col("line")
+    return text.startswith(start) & text.rlike(rf"(?s)\A{start}{rest}\z")
+
+
+def _numbers(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_N), 0).cast("array<long>")
 
 
 def _timing_us() -> Column:
     # Milliseconds with three decimals are microseconds once the separator is gone.
-    return _digits(F.translate(F.regexp_extract("line", _TIMING, 1), ".,", ""))
+    milliseconds = F.substring_index(F.substring_index("line", " ", 2), " ", -1)
+    digits = F.replace(F.replace(milliseconds, F.lit(".")), F.lit(","))
+    return F.when(_has_form(*_TIMING), digits.cast("long"))
 
 
-def _digits(found: Column) -> Column:
-    # A failed cast costs an exception per row, so the empty text of a mismatch never gets there.
-    return F.nullif(found, F.lit("")).cast("long")
+def _first(column: str) -> Column:
+    """Aggregate to a column's non-null value with the lowest line number."""
+    return F.min_by(column, F.when(F.col(column).isNotNull(), F.col("line_no")))
 
 
 def _lost_lines(lines: DataFrame) -> DataFrame:

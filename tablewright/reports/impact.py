@@ -51,15 +51,16 @@ def run_dead_rows(log: DataFrame, readings: DataFrame) -> DataFrame:
     reading = F.struct("snapshot_id", "n_dead_tup", "n_live_tup").alias("reading")
     vacuum_time = F.explode(F.array_compact(F.array("last_vacuum", "last_autovacuum")))
     vacuums = named.select(*table, vacuum_time.alias("vacuum")).distinct()
+    run_ends = run_spans(log).unpivot(["run_id", *table], ["lo", "hi"], "end", "at")
     events = [
-        named.select(*table, F.unix_micros("snapshot_ts").alias("at"), reading).distinct(),
+        named.select(*table, F.unix_micros("snapshot_ts").alias("at"), reading),
         vacuums.withColumn("at", F.unix_micros("vacuum")),
-        run_spans(log).unpivot(["run_id", *table], ["lo", "hi"], "end", "at"),
+        run_ends,
     ]
-    timeline = stack(events)
     # Nulls sort first, so whatever happens at the very time of a run's end counts as before it.
-    around = Ordering.within(timeline, table, ["at", "run_id", "reading"]).running(
-        timeline,
+    timeline = Ordering.within(stack([named, run_ends]), table, ["at", "run_id", "reading"])
+    around = timeline.running(
+        timeline.distinct(stack(events)),
         before=previous(F.col("reading")),
         after=following(F.col("reading")),
         next_vacuum=following(F.col("vacuum")),

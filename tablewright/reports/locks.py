@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.chains import follow_links
-from tablewright.operators.joins import splittable
+from tablewright.operators.joins import splittable, stack
 from tablewright.operators.ordering import Ordering, nulls_last
 from tablewright.reports.sessions import SESSION, query_age_us
+from tablewright.storage.scratch import materialize
 
 LOCK_QUERY_CHARACTERS = 120
 
@@ -97,14 +98,20 @@ def root_blockers(locks: DataFrame) -> DataFrame:
     )
 
 
-def waiting_locks(locks: DataFrame, sessions: DataFrame, relations: Sequence[str]) -> DataFrame:
-    """Match the awaited locks on the named tables with their sessions. Works on streams too."""
+def wait_facts(locks: DataFrame, sessions: DataFrame, relations: Sequence[str]) -> DataFrame:
+    """Stack the awaited locks on the named tables with all sessions. Works on streams too."""
     awaited = locks.where(~F.col("is_granted") & F.col("relation").isin(*relations))
-    callers = sessions.select(
-        *SESSION, "server_id", "application_name", query_age_us().alias("wait_us")
-    )
+    caller = F.struct("server_id", "application_name", query_age_us().alias("wait_us"))
     requests = awaited.select(*SESSION, "relation", "lock_mode")
-    return requests.distinct().join(callers.distinct(), SESSION)
+    return stack([requests, sessions.select(*SESSION, caller.alias("caller"))])
+
+
+def waiting_locks(facts: DataFrame) -> DataFrame:
+    """Match the awaited locks among ``wait_facts`` with their sessions."""
+    # Stored, the requests have a known size. If they are few, no session needs shuffling.
+    requests = materialize(facts.where(F.col("relation").isNotNull()).drop("caller").distinct())
+    callers = facts.where(F.col("relation").isNull()).select(*SESSION, "caller.*")
+    return requests.join(callers, SESSION).distinct()
 
 
 def _listing(
@@ -121,9 +128,14 @@ def _listing(
     )
     about_lock = ["locktype", "lock_mode", "is_granted", "relation"]
     about_caller = ["application_name", "duration_us", "wait_event_type", "wait_event"]
-    listing = listed.distinct().select(*SESSION, *about_lock).join(callers.distinct(), SESSION)
-    waiters_first = ["is_granted", *nulls_last("query_start"), *tie_breakers]
-    ranked = Ordering.within(all_locks, ["snapshot_id"], waiters_first).rank(listing, "place")
+    waiters_first = Ordering.within(
+        stack([all_locks, sessions]),
+        group=["snapshot_id"],
+        by=["is_granted", *nulls_last("query_start"), *tie_breakers],
+    )
+    once_each = waiters_first.distinct(listed, "pid").select(*SESSION, *about_lock)
+    listing = once_each.join(waiters_first.distinct(callers, "pid"), SESSION)
+    ranked = waiters_first.rank(listing, "place")
     return ranked.select(*SESSION, *about_caller, *about_lock, "query_text", "place")
 
 
@@ -142,7 +154,7 @@ def _lowest_blockers(locks: DataFrame) -> DataFrame:
     on_transactions = locks.where(F.col("locktype") == "transactionid").dropna(subset=["pid", "xid"])
     holders = on_transactions.where("is_granted").select(*transaction, "pid")
     first = holders.groupBy(*transaction).agg(F.min(pid).alias("lowest"))
-    # Grouping by one struct forces a shuffle of its own, which leaves the join free to be split.
+    # A join is not split if the next step relies on its partitioning; a struct key does not.
     first_two = (
         holders.join(splittable(first), transaction)
         .groupBy(F.struct(*transaction, "lowest").alias("held"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tablewright.operators.joins import stack
 from tablewright.reports.locks import database_locks, table_locks
 from tablewright.reports.sessions import active_sessions
 from tablewright.reports.table_stats import table_stats_report
+from tablewright.session import side_by_side
 from tablewright.storage.workspace import Workspace
 
 
@@ -30,19 +32,25 @@ def monitor_report(
     sessions: DataFrame,
     readings: DataFrame,
 ) -> DataFrame:
-    """Save the session, lock and table listings in reading order, and count them by snapshot."""
+    """Save the session, lock and table listings, and count their rows by snapshot.
+
+    Each file of a listing is sorted by snapshot and ``place``, so waiters come first.
+    """
     listings = {
-        "active_sessions": active_sessions(sessions, watched.database),
-        "table_locks": table_locks(locks, sessions, watched.relations),
-        "database_locks": database_locks(locks, sessions, watched.database),
-        "app_tables": table_stats_report(readings, watched.schema),
+        "active_sessions": partial(active_sessions, sessions, watched.database),
+        "table_locks": partial(table_locks, locks, sessions, watched.relations),
+        "database_locks": partial(database_locks, locks, sessions, watched.database),
+        "app_tables": partial(table_stats_report, readings, watched.schema),
     }
-    tallies = [collected.select("snapshot_id") for collected in (sessions, locks, readings)]
-    for name, listing in listings.items():
-        saved = workspace.save(name, listing.orderBy("snapshot_id", "place"))
-        dead_rows = ["n_dead_tup"] if "n_dead_tup" in saved.columns else []
-        tallies.append(saved.select("snapshot_id", F.lit(1).alias(name), *dead_rows))
-    return stack(tallies).groupBy("snapshot_id").agg(
-        *(F.count(name).alias(name) for name in listings),
+
+    def save(name: str) -> DataFrame:
+        in_order = listings[name]().sortWithinPartitions("snapshot_id", "place")
+        return workspace.save(name, in_order).withColumn("listing", F.lit(name))
+
+    saved = side_by_side(workspace.spark, *(partial(save, name) for name in listings))
+    all_snapshots = [collected.select("snapshot_id") for collected in (locks, sessions, readings)]
+    by_snapshot = stack([*saved, *all_snapshots]).groupBy("snapshot_id")
+    return by_snapshot.agg(
+        *(F.count_if(F.col("listing") == name).alias(name) for name in listings),
         sum_or_zero("n_dead_tup").alias("dead_rows"),
     )

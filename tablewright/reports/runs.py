@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.basics import is_true, sum_or_zero
 from tablewright.functions.batches import committed_rows, duration_us, is_committed, last_activity
 from tablewright.operators.chains import follow_links
+from tablewright.operators.joins import stack
 from tablewright.operators.ordering import Ordering
 from tablewright.operators.ranges import join_points
 from tablewright.storage.scratch import materialize
@@ -58,9 +59,10 @@ def flag_batches(
     number of rows than was planned.
     """
     unexpected = is_true(committed_rows() != F.col("expected_rows")).alias("unexpected_rows")
-    batches = log.select(*BATCH, duration_us().alias("duration_us"), unexpected).distinct()
+    in_order = in_run(log)
+    batches = in_order.distinct(log.select(*BATCH, duration_us().alias("duration_us"), unexpected))
     duration, timed = F.col("duration_us"), F.size("recent")
-    with_history = in_run(log).recent(batches, "recent", duration, history)
+    with_history = in_order.recent(batches, "recent", duration, history)
     total = F.when(timed >= min_history, F.aggregate("recent", F.lit(0.0), lambda s, d: s + d))
     return with_history.withColumn("total", total).select(
         *BATCH,
@@ -136,26 +138,26 @@ def progress_facts(log: DataFrame) -> DataFrame:
 
 
 def run_progress(facts: DataFrame) -> DataFrame:
-    """Give each run's progress from distinct ``progress_facts``.
+    """Give each run's progress from ``progress_facts``.
 
     ``next_batch_no`` is the first batch not known to be committed, so a lost row holds it back.
     """
     batch_no, committed = F.col("batch_no"), F.col("committed")
-    totals = facts.groupBy("run_id").agg(
+    # The next batch is the first, or follows a committed one. Every row puts one forward, and
+    # grouping by number both drops repeats and strikes the candidates that are committed.
+    candidate = F.when(committed & (batch_no > 0), F.try_add(batch_no, F.lit(1))).otherwise(1)
+    candidates = facts.select("run_id", candidate.alias("batch_no"))
+    by_number = stack([facts, candidates]).groupBy(*BATCH)
+    numbers = by_number.agg(*(F.max(name).alias(name) for name in facts.drop(*BATCH).columns))
+    first_gap = F.min(F.when(~is_true(committed) & (batch_no > 0), batch_no))
+    has_first = F.bool_or(committed & (batch_no == 1))
+    return numbers.groupBy("run_id").agg(
         F.count_if(committed).alias("committed_batches"),
         sum_or_zero("rows").alias("rows_changed"),
-        F.bool_or(committed & (batch_no == 1)).alias("has_first"),
+        F.when(has_first, first_gap).otherwise(1).alias("next_batch_no"),
         F.bool_or(~committed).alias("stopped"),
         F.max("last_activity").alias("last_activity"),
     )
-    done = facts.where(committed & (batch_no > 0)).select(*BATCH)
-    successors = done.withColumn("batch_no", F.try_add(batch_no, F.lit(1)))
-    gaps = successors.join(done, BATCH, "left_anti").groupBy("run_id")
-    progress = totals.join(gaps.agg(F.min(batch_no).alias("first_gap")), "run_id", "left")
-    next_batch = F.when(F.col("has_first"), F.col("first_gap")).otherwise(1).alias("next_batch_no")
-    return progress.select(
-        "run_id", "committed_batches", "rows_changed", next_batch, "stopped", "last_activity"
-    )
 
 
 def in_run(log: DataFrame) -> Ordering:

@@ -51,16 +51,16 @@ def active_sessions(sessions: DataFrame, database: str) -> DataFrame:
         "state",
         F.left("query_text", F.lit(SESSION_QUERY_CHARACTERS)).alias("query_text"),
         "query_start",
-    ).distinct()
+    )
     oldest_first = Ordering.within(busy, ["snapshot_id"], nulls_last("query_start"))
-    return oldest_first.rank(listing, "place").drop("query_start")
+    return oldest_first.rank(oldest_first.distinct(listing), "place").drop("query_start")
 
 
 def lock_wait_episodes(sessions: DataFrame, max_gap: timedelta = timedelta(seconds=15)) -> DataFrame:
     """Join a session's sightings in a lock wait into episodes, split at gaps over ``max_gap``."""
     waiting = sessions.where(waits_for_lock())
-    sightings = waiting.select(*SESSION, "server_id", "snapshot_ts", "query_start").distinct()
     in_time = Ordering.within(waiting, ["server_id", "pid"], ["snapshot_ts", "snapshot_id"])
+    sightings = in_time.distinct(waiting.select(*in_time.group, *in_time.by, "query_start"))
     seen = F.col("snapshot_ts")
     continues = is_true(micros_between("seen_before", seen) <= in_micros(max_gap))
     linked = in_time.running(sightings, seen_before=previous(seen))
@@ -109,9 +109,10 @@ def alert_sightings(sessions: DataFrame, database: str) -> DataFrame:
 
 
 def lock_wait_alerts(sightings: DataFrame) -> DataFrame:
-    """Summarize distinct ``alert_sightings`` for each server and minute that had a lock wait."""
+    """Summarize ``alert_sightings`` for each server and minute that had a lock wait."""
     waiting = F.col("waiting")
-    minutes = sightings.groupBy("server_id", "minute").agg(
+    by_minute = sightings.distinct().groupBy("server_id", "minute")
+    minutes = by_minute.agg(
         F.timestamp_micros(F.col("minute") * MICROS_PER_MINUTE).alias("minute_start"),
         F.count_if("busy").alias("busy_rows"),
         F.count_if(waiting).alias("lock_waits"),

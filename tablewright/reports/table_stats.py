@@ -18,7 +18,7 @@ def table_stats_report(readings: DataFrame, schema: str) -> DataFrame:
     leading = ["snapshot_id", "relname"]
     others = [name for name in readings.columns if name not in (*leading, "schemaname")]
     by_name = Ordering.within(in_schema, ["snapshot_id"], ["relname"])
-    return by_name.rank(in_schema.select(*leading, *others).distinct(), "place")
+    return by_name.rank(by_name.distinct(in_schema.select(*leading, *others)), "place")
 
 
 def dead_row_growth(readings: DataFrame) -> DataFrame:
@@ -29,8 +29,9 @@ def dead_row_growth(readings: DataFrame) -> DataFrame:
     dead, counter, counter_before = F.col("n_dead_tup"), F.col("counter"), F.col("counter_before")
     vacuums_so_far = F.col("vacuum_count") + F.col("autovacuum_count")
     series = readings.select(*TABLE, *READING_ORDER, dead, vacuums_so_far.alias("counter"))
-    steps = Ordering.within(readings, TABLE, READING_ORDER).running(
-        series.distinct(), dead_before=previous(dead), counter_before=previous(counter)
+    in_time = Ordering.within(readings, TABLE, READING_ORDER)
+    steps = in_time.running(
+        in_time.distinct(series), dead_before=previous(dead), counter_before=previous(counter)
     )
     vacuums = F.when(counter < counter_before, counter).otherwise(counter - counter_before)
     return steps.groupBy(*TABLE, utc_day("snapshot_ts").alias("reading_day")).agg(

@@ -1,9 +1,14 @@
-"""A Spark session with the settings that suit the library. Any other session works too."""
+"""Starting a Spark session that suits the library, and running several jobs in it at once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -11,10 +16,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -22,8 +24,22 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Leave ``master`` out under ``spark-submit``."""
+    """Start or reuse a session. Leave ``master`` out under ``spark-submit``.
+
+    Results are the same in any other session; these settings only affect speed and display.
+    """
     builder = SparkSession.builder.appName("tablewright")
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps as concurrent Spark jobs, so that one's last tasks leave no core idle.
+
+    The steps inherit the caller's job group and tags. Their results come back in order.
+    """
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        started = [pool.submit(inherit(step)) for step in steps]
+    return [step.result() for step in started]

@@ -42,6 +42,11 @@ class Layout(ABC):
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that writing them gives few, evenly filled files."""
 
+    @property
+    def is_undivided(self) -> bool:
+        """Whether every row falls in partition 0."""
+        return False
+
     def after_join(self, rows: DataFrame) -> DataFrame:
         """Arrange stored rows that went through a join on the key."""
         return self.arrange(rows)
@@ -63,6 +68,10 @@ class Layout(ABC):
         """Start a write of arranged rows in this layout."""
         return parquet_writer(self.sort(rows)).partitionBy(PARTITION)
 
+    def ddl(self) -> str:
+        """Give the clauses of ``CREATE TABLE`` that match ``writer``."""
+        return f"PARTITIONED BY ({PARTITION})"
+
     def to_json(self) -> str:
         """Describe the layout for the table's catalog entry."""
         return json.dumps({"kind": type(self).__name__, **asdict(self)})
@@ -114,6 +123,10 @@ class KeyRanges(Layout):
     def columns(self) -> tuple[str, ...]:
         return (self.key,)
 
+    @property
+    def is_undivided(self) -> bool:
+        return self.ranges == 1
+
     def partition(self) -> Column:
         stretch = F.shiftright(F.col(self.key).cast("long"), self.shift)
         return F.coalesce(F.pmod(stretch, F.lit(self.ranges)), F.lit(0)).cast("int")
@@ -137,6 +150,10 @@ class KeyRanges(Layout):
         writer = super().writer(rows)
         return writer.bucketBy(self.buckets, self.key).sortBy(self.key) if self.unique else writer
 
+    def ddl(self) -> str:
+        by_key = f"CLUSTERED BY (`{self.key}`) SORTED BY (`{self.key}`) INTO {self.buckets} BUCKETS"
+        return f"{super().ddl()} {by_key}" if self.unique else super().ddl()
+
 
 @dataclass(frozen=True)
 class Months(Layout):

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.errors import MaintenanceError
 from tablewright.storage.folders import Folder, unique_name
@@ -38,7 +39,7 @@ class WorkSet:
 
 
 class StoredTable:
-    """A table in a workspace. Get one from ``load_table`` or ``open_table``.
+    """A table in a workspace. Get one from ``load_table``, ``create_table`` or ``open_table``.
 
     Hold ``lock`` from reading rows until their replacement is published. It orders the writers
     of one application; two applications must not write to a table at the same time.
@@ -71,7 +72,9 @@ class StoredTable:
         return self._partitions_of(self.name)
 
     def partitions_holding(self, rows: DataFrame) -> list[int]:
-        """List the partitions that ``rows``, which carry the layout's columns, fall in."""
+        """List the partitions that ``rows``, which carry the layout's columns, may fall in."""
+        if self.layout.is_undivided:
+            return [0]
         return sorted(row[0] for row in rows.select(self.layout.partition()).distinct().collect())
 
     def census(self, predicate: Column, near: Column | None = None) -> list[Row]:
@@ -92,7 +95,7 @@ class StoredTable:
     def load(self, rows: DataFrame) -> None:
         """Create the table from ``rows``. An earlier one is readable until they are written."""
         with self.lock, self._staged(self.layout.arrange(rows)) as (staging, _):
-            layout = f"{sql_string(LAYOUT_PROPERTY)} = {sql_string(self.layout.to_json())}"
+            layout = _layout_property(self.layout)
             self.spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ({layout})")
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
             self.spark.sql(f"ALTER TABLE {staging} RENAME TO {self.name}")
@@ -165,13 +168,26 @@ class StoredTable:
 
 def load_table(workspace: Workspace, name: str, rows: DataFrame, layout: Layout) -> StoredTable:
     """Store ``rows`` as a table of the workspace, in place of any earlier one of that name."""
-    if PARTITION in (column.lower() for column in rows.columns):
-        raise ValueError(f"the column name {PARTITION!r} is reserved for the partition number")
+    _refuse_reserved(rows.columns)
     table = StoredTable(workspace, name, layout)
     table.load(rows)
     return table
 
 
+def create_table(
+    workspace: Workspace, name: str, schema: StructType, layout: Layout
+) -> StoredTable:
+    """Create an empty table, for a stream to fill. The name must be free."""
+    _refuse_reserved(schema.names)
+    table = StoredTable(workspace, name, layout)
+    location = sql_string((table.folder / unique_name("files")).create().path)
+    workspace.spark.sql(
+        f"CREATE TABLE {table.name} ({schema.toNullable().toDDL()}, {PARTITION} INT) USING parquet "
+        f"{layout.ddl()} LOCATION {location} TBLPROPERTIES ({_layout_property(layout)})"
+    )
+    return table
+
+
 def open_table(workspace: Workspace, name: str) -> StoredTable:
     """Pick up a table that was loaded earlier, from its catalog entry alone."""
     table = workspace.qualified(name)
@@ -181,6 +197,15 @@ def open_table(workspace: Workspace, name: str) -> StoredTable:
     return StoredTable(workspace, name, Layout.from_json(properties[LAYOUT_PROPERTY]))
 
 
+def _refuse_reserved(columns: Collection[str]) -> None:
+    if PARTITION in (column.lower() for column in columns):
+        raise ValueError(f"the column name {PARTITION!r} is reserved for the partition number")
+
+
+def _layout_property(layout: Layout) -> str:
+    return f"{sql_string(LAYOUT_PROPERTY)} = {sql_string(layout.to_json())}"
+
+
 def _spec(partition: int) -> str:
     return f"PARTITION ({PARTITION} = {partition})"
 

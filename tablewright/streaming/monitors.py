@@ -1,68 +1,67 @@
 """Streams that watch running jobs and their servers."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.jobs.writes import insert_new, upsert_rows
-from tablewright.operators.joins import splittable
-from tablewright.reports.locks import waiting_locks
-from tablewright.reports.runs import BATCH, progress_facts, run_progress
-from tablewright.reports.sessions import SESSION, alert_sightings, lock_wait_alerts
+from tablewright.jobs.writes import upsert_rows
+from tablewright.reports.locks import wait_facts, waiting_locks
+from tablewright.reports.runs import progress_facts, run_progress
+from tablewright.reports.sessions import alert_sightings, lock_wait_alerts
 from tablewright.storage.layouts import KeyRanges
-from tablewright.storage.tables import StoredTable, load_table, open_table
+from tablewright.storage.tables import StoredTable, create_table, open_table
 from tablewright.storage.workspace import Workspace
-from tablewright.streaming.sinks import for_each_batch, start
+from tablewright.streaming.sinks import for_each_batch
 
 
 @dataclass(frozen=True)
 class Monitor:
-    """A summary per group, kept current in the stored table ``name`` as rows arrive.
+    """A report that is kept current, group by group, in the stored table ``name``.
 
-    Its state is a second table with one narrow fact per distinct input row. Repeats can arrive
-    at any time, so that state only grows; as a partitioned table it needs no executor memory,
-    and a micro-batch reads only the partitions of the groups that it touches.
+    Its state is a second table of narrow facts. A repeated or late row may come at any time, so
+    that state only grows. As a partitioned table it needs no executor memory, and a micro-batch
+    reads only the partitions, and recomputes only the groups, that it touches.
 
     Attributes:
-        to_facts: reduces input rows to facts.
-        identity: the columns that tell one fact from another.
-        group: the summary's key. Its first column, an integer, partitions both tables.
-        summarize: turns all facts of some groups into their summary rows.
+        to_facts: reduces the rows of one or more inputs to facts.
+        group: the columns within which facts affect each other. The first, an integer,
+            partitions both tables.
+        summarize: turns all facts of some groups, repeats included, into their rows of the report.
     """
 
     name: str
-    to_facts: Callable[[DataFrame], DataFrame]
-    identity: Sequence[str]
+    to_facts: Callable[..., DataFrame]
     group: Sequence[str]
     summarize: Callable[[DataFrame], DataFrame]
 
-    def create_tables(self, workspace: Workspace, expected: DataFrame) -> StoredTable:
-        """Create both tables empty, sized for input like ``expected``; return the summary."""
-        facts = self.to_facts(expected)
+    def create_tables(self, workspace: Workspace, expected: Sequence[DataFrame]) -> StoredTable:
+        """Create both tables empty, sized for inputs like ``expected``; return the report's."""
+        facts = self.to_facts(*expected)
         layout = KeyRanges.fit(facts, self.group[0], unique=False)
-        load_table(workspace, f"{self.name}_facts", facts.limit(0), layout)
-        few_files = replace(layout, buckets=1)
-        return load_table(workspace, self.name, self.summarize(facts).limit(0), few_files)
+        create_table(workspace, f"{self.name}_facts", facts.schema, layout)
+        return create_table(workspace, self.name, self.summarize(facts).schema, layout)
 
     def follow(
-        self, workspace: Workspace, stream: DataFrame, checkpoint: str, every: str | None = None
+        self,
+        workspace: Workspace,
+        streams: Sequence[DataFrame],
+        checkpoint: str,
+        every: str | None = None,
     ) -> StreamingQuery:
-        """Keep the workspace's tables up to date with ``stream``."""
+        """Keep the workspace's tables up to date with the streams."""
         facts = open_table(workspace, f"{self.name}_facts")
-        summary = open_table(workspace, self.name)
+        report, group = open_table(workspace, self.name), list(self.group)
 
         def absorb(rows: DataFrame) -> None:
-            touched = facts.partitions_holding(rows)
-            insert_new(facts, rows.distinct(), self.identity, touched)
-            # All groups of the micro-batch are refreshed, since a replay finds no new facts.
-            groups = splittable(rows.select(*self.group).distinct())
-            affected = facts.read_partitions(touched).join(groups, list(self.group), "left_semi")
-            upsert_rows(summary, self.summarize(affected), self.group)
+            touched = facts.freeze(rows.select(*group).distinct())
+            facts.append(touched.partitions, rows)
+            affected = facts.read_partitions(touched.partitions).join(touched.rows, group, "semi")
+            upsert_rows(report, self.summarize(affected), group)
 
-        return for_each_batch(self.to_facts(stream), absorb, checkpoint, every)
+        return for_each_batch(self.to_facts(*streams), absorb, checkpoint, every)
 
 
 def run_progress_monitor() -> Monitor:
@@ -74,7 +73,6 @@ def run_progress_monitor() -> Monitor:
     return Monitor(
         name="run_progress",
         to_facts=lambda log: hashed(progress_facts(log)),
-        identity=BATCH,
         group=["run_hash", "run_id"],
         summarize=lambda facts: hashed(run_progress(facts)),
     )
@@ -85,24 +83,16 @@ def lock_wait_monitor(database: str) -> Monitor:
     return Monitor(
         name="lock_wait_alerts",
         to_facts=lambda sessions: alert_sightings(sessions, database),
-        identity=SESSION,
         group=["minute", "server_id"],
         summarize=lock_wait_alerts,
     )
 
 
-def waiting_locks_stream(
-    locks: DataFrame,
-    sessions: DataFrame,
-    relations: Sequence[str],
-    path: str,
-    checkpoint: str,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Match awaited locks with their sessions, whichever comes first, and store each match once.
-
-    Both sides wait in Spark's state store, reduced to a few columns. Use its RocksDB provider,
-    as ``build_session`` does, to keep that state off the heap.
-    """
-    matches = waiting_locks(locks, sessions, relations)
-    return start(matches.writeStream.format("parquet").option("path", path), checkpoint, every)
+def waiting_locks_monitor(relations: Sequence[str]) -> Monitor:
+    """Follow lock and session snapshots, and match them whichever side arrives first."""
+    return Monitor(
+        name="waiting_locks",
+        to_facts=lambda locks, sessions: wait_facts(locks, sessions, relations),
+        group=["snapshot_id"],
+        summarize=waiting_locks,
+    )

@@ -1,23 +1,19 @@
-"""Starting stream jobs.
-
-By default a job takes in what has arrived and stops, to be started again by a scheduler. With
-``every``, such as ``"1 minute"``, it keeps running.
-"""
+"""Starting stream jobs."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-
-
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Start a stream, or continue it from where ``checkpoint`` says it was."""
-    trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+from pyspark.sql.streaming import StreamingQuery
 
 
 def for_each_batch(
-    stream: DataFrame, absorb: Callable[[DataFrame], None], checkpoint: str, every: str | None
+    stream: DataFrame, absorb: Callable[[DataFrame], object], checkpoint: str, every: str | None
 ) -> StreamingQuery:
-    """Hand each micro-batch to ``absorb``, which must be safe to call twice with the same rows."""
-    return start(stream.writeStream.foreachBatch(lambda rows, _: absorb(rows)), checkpoint, every)
+    """Hand each micro-batch to ``absorb``, which must be safe to call twice with the same rows.
+
+    The job continues from ``checkpoint``. It takes in what has arrived and stops, unless
+    ``every`` gives an interval, such as ``"1 minute"``, at which to keep running.
+    """
+    trigger = {"availableNow": True} if every is None else {"processingTime": every}
+    writer = stream.writeStream.foreachBatch(lambda rows, _: absorb(rows))
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
