@@ -5,10 +5,9 @@ other commands work on the ledger tables of a catalog namespace; use a persisten
 keep those from one command to the next. To resume a stopped command, run it again.
 """
 
-import argparse
 import logging
 import sys
-from argparse import Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -174,15 +173,17 @@ def _moment(text: str) -> datetime:
     try:
         return in_utc(datetime.fromisoformat(text))
     except ValueError as error:
-        raise argparse.ArgumentTypeError(f"{error}; write it like 2026-04-07T00:00Z") from error
+        raise ArgumentTypeError(f"{error}; write it like 2026-04-07T00:00Z") from error
 
 
-def _parser() -> argparse.ArgumentParser:
-    place, sizing, cutoff, pacing, plan = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+def _parser() -> ArgumentParser:
+    place, sizing, cutoff, pacing, plan = (ArgumentParser(add_help=False) for _ in range(5))
     place.add_argument("--namespace", required=True, help="the catalog database of the tables")
     place.add_argument("--root", help="where new files go; by default spark.checkpoint.dir")
     sizing.add_argument("--batch-size", type=int, default=DEFAULT_OPTIONS.batch_size)
-    sizing.add_argument("--pause", type=float, default=DEFAULT_OPTIONS.pause_seconds, help="seconds")
+    sizing.add_argument(
+        "--pause", type=float, default=DEFAULT_OPTIONS.pause_seconds, help="seconds after a commit"
+    )
     cutoff.add_argument("--cutoff", type=_moment, default=ledger.CUTOFF, help="older rows expire")
     pacing.add_argument(
         "--timeout", type=float, default=DEFAULT_OPTIONS.timeout_seconds, help="seconds per batch"
@@ -192,11 +193,11 @@ def _parser() -> argparse.ArgumentParser:
     pacing.add_argument("--resumes", metavar="RUN_ID", help="the stopped run that this continues")
     plan.add_argument("--plan", help="run only the batches that were saved here")
 
-    parser = argparse.ArgumentParser(prog="tablewright", description=__doc__)
+    parser = ArgumentParser(prog="tablewright", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the ready-made jobs.").set_defaults(command=None)
 
-    def add(name: str, command: Command, *groups: argparse.ArgumentParser):
+    def add(name: str, command: Command, *groups: ArgumentParser) -> ArgumentParser:
         sub = commands.add_parser(name, parents=groups, help=command.__doc__)
         sub.set_defaults(command=command)
         return sub

@@ -27,11 +27,6 @@ class Pair:
         """True where the target is missing and the source can supply it."""
         return F.col(self.target).isNull() & F.col(self.source).isNotNull()
 
-    @property
-    def lacks_source(self) -> Column:
-        """True where the target is missing and no backfill can supply it."""
-        return F.col(self.target).isNull() & F.col(self.source).isNull()
-
     @property
     def filled(self) -> Column:
         """The target after a backfill. An existing value wins even if its source disagrees."""

@@ -1 +1 @@
-"""Jobs that change stored tables: single writes, and logged runs that can be stopped and resumed."""
+"""Jobs that change stored tables: single writes, and logged runs that can be resumed."""

@@ -91,6 +91,7 @@ class GridUpdate(RangeUpdate):
         matching = table.read(change.predicate)
         self.grid = grid or KeyGrid.over(matching, table.key, options.batch_size)
         plan = plan or Plan.on_grid(table.spark, self.grid)
+        options = replace(options, batch_size=self.grid.width)
         super().__init__(table, change, plan, options, held=held, stamp=stamp)
 
     def claims(self) -> DataFrame:

@@ -26,7 +26,7 @@ def expire_months(table: StoredTable, cutoff: datetime) -> None:
 
 
 def drop_expired_partitions(table: StoredTable, cutoff: datetime) -> DataFrame:
-    """Run ``expire_months`` and give each month's ``action``, ``rows_before`` and ``rows_after``."""
+    """Expire months, and give each month's ``action``, ``rows_before`` and ``rows_after``."""
     month = utc_month(_by_month(table).time).alias("month_start")
     before = materialize(table.read().groupBy(month).agg(F.count("*").alias("rows_before")))
     expire_months(table, cutoff)

@@ -32,11 +32,12 @@ def confirm_equal(table: StoredTable, expected: DataFrame) -> None:
     row = F.struct(*expected.columns)
     stored = table.read().select(table.key, row.alias("stored"))
     compared = stored.join(expected.select(table.key, row.alias("expected")), table.key, "full")
-    per_key = compared.groupBy(table.key).agg(
-        (F.bool_and(F.col("stored").eqNullSafe(F.col("expected"))) & (F.count("*") == 1)).alias("ok")
-    )
-    if differing := per_key.where("NOT ok").count():
+    differs = ~F.col("stored").eqNullSafe(F.col("expected"))
+    total, differing = compared.agg(F.count("*"), F.count_if(differs)).first()
+    if differing:
         raise ValidationFailed(f"{table.name} differs from what was expected in {differing} keys")
+    if total != expected.count():
+        raise ValidationFailed(f"{table.name} repeats some of its rows")
 
 
 def _confirm(table: StoredTable, unwanted: Column, meaning: str, expected_rows: int) -> None:

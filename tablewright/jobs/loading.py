@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.merges import LOADED, judge_lines
+from tablewright.operators.merges import LOADED, screen_lines
 from tablewright.storage.folders import unique_name
 from tablewright.storage.layouts import Layout
 from tablewright.storage.scratch import materialize
@@ -32,8 +32,8 @@ def load_with_quarantine(
     line: str,
 ) -> LoadedDump:
     """Load the valid lines of a dump and save the others with the reason for their rejection."""
-    judged = materialize(judge_lines(dump, layout.key, required, line))
+    screened = materialize(screen_lines(dump, layout.key, required, line))
     loaded = F.col("verdict") == LOADED
-    quarantine = workspace.save(unique_name(f"{name}_quarantine"), judged.where(~loaded))
-    table = load_table(workspace, name, judged.where(loaded).drop(line, "verdict"), layout)
-    return LoadedDump(table, quarantine, judged.select(line, layout.key, "verdict"))
+    quarantine = workspace.save(unique_name(f"{name}_quarantine"), screened.where(~loaded))
+    table = load_table(workspace, name, screened.where(loaded).drop(line, "verdict"), layout)
+    return LoadedDump(table, quarantine, screened.select(line, layout.key, "verdict"))

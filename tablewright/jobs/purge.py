@@ -70,7 +70,7 @@ class Purge(BatchRun):
         return self._with_batch_no(self.doomed.between(1, self._rows_through(self.committed)))
 
     def report(self) -> DataFrame:
-        """Give each committed batch's ``deleted``, ``total_deleted``, ``last_time``, ``last_key``."""
+        """Give each committed batch's rows ``deleted``, the total so far, and its last row."""
         reach, position = self._rows_through(self.committed), F.col(POSITION)
         batch_end = batch_at(position, self.options.batch_size) * self.options.batch_size
         ends = self.doomed.between(1, reach).where(position == F.least(batch_end, F.lit(reach)))
@@ -177,7 +177,8 @@ def purge_until_complete(
 ) -> RepeatedPurge:
     """Purge now, then wait for held rows minute by minute, until only those held forever remain."""
     now = datetime.now(UTC)
-    return RepeatedPurge(table, time, cutoff, holds, now, options, wait_until=_sleep_until).execute()
+    run = RepeatedPurge(table, time, cutoff, holds, now, options, wait_until=_sleep_until)
+    return run.execute()
 
 
 def save_delete_manifest(

@@ -15,7 +15,7 @@ from tablewright.operators.queues import (
     completion,
     entries_from_requests,
     is_waiting,
-    judge_requests,
+    screen_requests,
 )
 from tablewright.operators.updates import Change, update_from
 from tablewright.plans.saved import Plan
@@ -131,8 +131,8 @@ def enqueue_requests(queue: StoredTable, requests: DataFrame, targets: DataFrame
 
     Returns the saved quarantine: each invalid request once, with its ``reason``.
     """
-    judged = materialize(judge_requests(requests.distinct(), targets, queue.key))
+    screened = materialize(screen_requests(requests.distinct(), targets, queue.key))
     invalid = F.col("reason").isNotNull()
-    quarantine = queue.workspace.save(unique_name("rejected_requests"), judged.where(invalid))
-    insert_new(queue, entries_from_requests(judged.where(~invalid), queue.key))
+    quarantine = queue.workspace.save(unique_name("rejected_requests"), screened.where(invalid))
+    insert_new(queue, entries_from_requests(screened.where(~invalid), queue.key))
     return quarantine

@@ -6,10 +6,10 @@ a *wave*, which is the unit that is written, timed and followed by a pause.
 """
 
 import logging
-import time
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from time import monotonic, sleep
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame
@@ -150,18 +150,18 @@ class BatchRun(ABC):
 
     def commit(self, wave: Wave) -> float:
         """Apply one wave, log it, pause, and return the seconds that applying it took."""
-        started_at, started = datetime.now(UTC), time.monotonic()
+        started_at, started = datetime.now(UTC), monotonic()
         try:
             with time_limit(self.table.spark, self.options.timeout_seconds * wave.size) as gate:
                 batches = self.apply(wave, gate)
         except (Exception, KeyboardInterrupt) as error:
             self._record_failure(wave, started_at, error)
             raise
-        seconds = time.monotonic() - started
+        seconds = monotonic() - started
         self.committed += wave.size
         self._record(batches, started_at, COMMITTED)
         logger.info("%s: %d batches committed to %s", self.run_id, self.committed, self.table.name)
-        time.sleep(self.options.pause_seconds)
+        sleep(self.options.pause_seconds)
         return seconds
 
     def totals(self, **totals: str) -> DataFrame:
@@ -172,7 +172,8 @@ class BatchRun(ABC):
 
     def outcomes(self) -> DataFrame:
         """Give every planned batch with its ``outcome`` and ``changed_rows``, run or not."""
-        logged = self.log.read().groupBy("batch_no").agg(
+        attempts = self.log.read().groupBy("batch_no")
+        logged = attempts.agg(
             F.max_by("outcome", "wave_no").alias("outcome"),
             F.sum("changed_rows").alias("changed_rows"),
         )

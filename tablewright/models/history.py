@@ -69,7 +69,7 @@ def split_by_time(batches: DataFrame) -> Split:
 
 
 def _work(rows: Column) -> Column:
-    return F.when(rows.isNotNull(), F.ln(F.greatest(rows, F.lit(0)).cast("double") + _OVERHEAD_ROWS))
+    return F.when(rows.isNotNull(), F.ln(F.greatest(rows, F.lit(0.0)) + _OVERHEAD_ROWS))
 
 
 def _median(values: Column) -> Column:

@@ -24,7 +24,7 @@ def missing_value(required: Sequence[str]) -> Column:
     return F.coalesce(*(F.when(F.col(name).isNull(), f"null_{name}") for name in required))
 
 
-def judge_lines(dump: DataFrame, key: str, required: Sequence[str], line: str) -> DataFrame:
+def screen_lines(dump: DataFrame, key: str, required: Sequence[str], line: str) -> DataFrame:
     """Add the ``verdict`` that a constrained table would give each line, loaded in ``line`` order.
 
     It is ``null_<column>``, ``repeated_<key>`` or ``loaded``. A rejected line does not claim its
@@ -32,8 +32,8 @@ def judge_lines(dump: DataFrame, key: str, required: Sequence[str], line: str) -
     """
     missing = missing_value([key, *required])
     winners = dump.where(missing.isNull()).groupBy(key).agg(F.min(line).alias(line))
-    judged = dump.join(winners.select(line, F.lit(LOADED).alias("verdict")), line, "left")
-    return judged.withColumn("verdict", F.coalesce(missing, "verdict", F.lit(f"repeated_{key}")))
+    screened = dump.join(winners.select(line, F.lit(LOADED).alias("verdict")), line, "left")
+    return screened.withColumn("verdict", F.coalesce(missing, "verdict", F.lit(f"repeated_{key}")))
 
 
 def absent_from(target: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -83,6 +83,7 @@ def _one_per_key(
     pick: Callable[[Column, Column], Column],
 ) -> DataFrame:
     winner = pick(F.struct(*rows.columns), F.struct(*order_by))
-    return rows.groupBy(*key).agg(winner.alias("_row")).select(
+    winners = rows.groupBy(*key).agg(winner.alias("_row"))
+    return winners.select(
         *(F.col(name) if name in key else F.col("_row")[name].alias(name) for name in rows.columns)
     )

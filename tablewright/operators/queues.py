@@ -32,7 +32,7 @@ def build_queue(rows: DataFrame, key: str, predicate: Column, now: datetime) ->
     return _entries(rows.where(predicate), key, F.lit(PENDING), instant(now))
 
 
-def judge_requests(requests: DataFrame, targets: DataFrame, key: str) -> DataFrame:
+def screen_requests(requests: DataFrame, targets: DataFrame, key: str) -> DataFrame:
     """Add the ``reason`` why a request cannot become an entry, or null if it can.
 
     A request needs a key that ``targets`` has, and a known status or none.

@@ -38,7 +38,8 @@ def review_manifest(manifest: DataFrame, rows: DataFrame, key: str, predicate: C
         .when(at - 1 > reach, "gap_before")
         .otherwise("ok")
     )
-    judged = swept.where(kind != _KEY).groupBy("batch_no").agg(
+    both_ends = swept.where(kind != _KEY).groupBy("batch_no")
+    measured = both_ends.agg(
         F.max(F.when(kind == _START, verdict)).alias("verdict"),
         (F.max("keys_so_far") - F.min("keys_so_far")).alias("pending_rows"),
     )
@@ -49,7 +50,7 @@ def review_manifest(manifest: DataFrame, rows: DataFrame, key: str, predicate: C
         .alias("verdict"),
         F.lit(0).alias("pending_rows"),
     )
-    return judged.unionByName(broken)
+    return measured.unionByName(broken)
 
 
 def coverage_holes(manifest: DataFrame, rows: DataFrame, key: str, predicate: Column) -> DataFrame:

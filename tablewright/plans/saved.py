@@ -12,8 +12,8 @@ from tablewright.operators.numbering import POSITION, batches_for, number_rows
 from tablewright.plans.key_grid import KeyGrid, batch_indexes
 from tablewright.sources.schemas import EDITED_MANIFEST
 
-UPDATE_MANIFEST_SCHEMA = f"{EDITED_MANIFEST.schema}, expected_rows bigint"
-DELETE_MANIFEST_SCHEMA = "batch_no bigint, offset_no bigint, batch_size bigint, cutoff timestamp_ltz"
+UPDATE_PLAN_SCHEMA = f"{EDITED_MANIFEST.schema}, expected_rows bigint"
+DELETE_PLAN_SCHEMA = "batch_no bigint, offset_no bigint, batch_size bigint, cutoff timestamp_ltz"
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,7 @@ def read_update_plan(spark: SparkSession, path: str) -> tuple[Plan, KeyGrid | No
     """Read a list of key ranges, and the grid that they form if they are still regular."""
     from_id, to_id = F.col("from_id"), F.col("to_id")
     plan, shape = _inspect(
-        _read(spark, path, UPDATE_MANIFEST_SCHEMA),
+        _read(spark, path, UPDATE_PLAN_SCHEMA),
         lo=F.min(from_id),
         hi=F.max(to_id),
         span=F.try_subtract(F.max(to_id), F.min(from_id)),
@@ -94,7 +94,7 @@ def read_update_plan(spark: SparkSession, path: str) -> tuple[Plan, KeyGrid | No
 def read_delete_plan(spark: SparkSession, path: str) -> tuple[Plan, int, datetime]:
     """Read a list of delete batches, with the size and the cutoff that all of them share."""
     setting = F.struct("batch_size", F.unix_micros("cutoff").alias("cutoff"))
-    manifest = _read(spark, path, DELETE_MANIFEST_SCHEMA)
+    manifest = _read(spark, path, DELETE_PLAN_SCHEMA)
     plan, shape = _inspect(manifest, lowest=F.min(setting), highest=F.max(setting))
     if plan.count == 0:
         raise PlanError(f"the plan at {path} has no batches")

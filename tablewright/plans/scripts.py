@@ -40,7 +40,8 @@ UPDATE {table}
  WHERE {key} BETWEEN %2$s AND %3$s
    AND ({pending})"""
 
-_FILL = "{target} = coalesce({target}, timestamptz 'epoch' + ({source} || ' microseconds')::interval)"
+_FILL = """\
+{target} = coalesce({target}, timestamptz 'epoch' + ({source} || ' microseconds')::interval)"""
 
 _DELETE = """\
 DELETE FROM {table}

@@ -60,8 +60,8 @@ def backfill_stop_on_error(spark: SparkSession, data_dir: str) -> DataFrame:
     run = jobs.GridUpdate(table, ledger.backfill(), UNPAUSED, held=held)
     with suppress(RowHeld):
         run.execute()
-    updated = F.col("changed_rows").alias("updated")
-    return run.remaining().select("batch_no", "from_id", "to_id", "outcome", updated, "still_pending")
+    batches = run.remaining().withColumnRenamed("changed_rows", "updated")
+    return batches.select("batch_no", "from_id", "to_id", "outcome", "updated", "still_pending")
 
 
 def resume_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ _FIRST_HALF = f"""
 
 GENERATED_BACKFILL_RUN = f"""
 SELECT {FILLED_COLUMNS},
-       CASE WHEN {PENDING} THEN (id - (SELECT min(id) FROM {PENDING_IDS})) // 5000 + 1 END AS batch_no
+       CASE WHEN {PENDING} THEN (id - (SELECT min(id) FROM {PENDING_IDS})) // 5000 + 1 END
+           AS batch_no
 FROM transaction_log
 """
 

@@ -47,7 +47,8 @@ def load_export_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
     """Load a raw dump into an empty table, set rejected lines aside, and give every verdict."""
     dump = TRANSACTION_EXPORT.read(spark, data_dir)
     workspace, layout = Workspace(spark), KeyRanges.fit(dump, KEY)
-    return load_with_quarantine(workspace, TRANSACTION_LOG.name, dump, layout, REQUIRED, LINE).verdicts
+    loaded = load_with_quarantine(workspace, TRANSACTION_LOG.name, dump, layout, REQUIRED, LINE)
+    return loaded.verdicts
 
 
 def insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:

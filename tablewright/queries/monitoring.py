@@ -20,8 +20,8 @@ def monitor_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, records = TRANSACTION_LOG.read(spark, data_dir), AUDIT_RECORD.read(spark, data_dir)
     backfill = workspace.save("backfill_progress", progress.backfill_stats(rows, PAIRS))
     purge = workspace.save("purge_progress", progress.retention_stats(records, AUDIT_TIME, CUTOFF))
-    readings = TABLE_STAT_SNAPSHOTS.read(spark, data_dir)
-    totals = monitor.monitor_report(workspace, WATCHED, *_locks_and_sessions(spark, data_dir), readings)
+    snapshots = *_locks_and_sessions(spark, data_dir), TABLE_STAT_SNAPSHOTS.read(spark, data_dir)
+    totals = monitor.monitor_report(workspace, WATCHED, *snapshots)
     return totals.withColumns(
         {
             "backfillable_remaining": backfill.select("backfillable_remaining").scalar(),

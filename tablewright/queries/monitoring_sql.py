@@ -118,7 +118,8 @@ WITH steps AS (
     SELECT *, vacuum_count + autovacuum_count AS total, total - lag(total) OVER in_time AS rise,
            n_dead_tup - lag(n_dead_tup) OVER in_time AS growth
     FROM {_READINGS}
-    WINDOW in_time AS (PARTITION BY server_id, schemaname, relname ORDER BY snapshot_ts, snapshot_id))
+    WINDOW in_time AS (
+        PARTITION BY server_id, schemaname, relname ORDER BY snapshot_ts, snapshot_id))
 SELECT server_id, schemaname, relname, {utc_date("snapshot_ts")} AS reading_day,
        count(*) AS readings, max(n_dead_tup) AS peak_dead_rows,
        sum(if(growth > 0, growth, 0))::BIGINT AS dead_rows_added,

@@ -70,7 +70,8 @@ def enqueue_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the entries that a fresh queue would get, without storing them."""
-    return queues.build_queue(TRANSACTION_LOG.read(spark, data_dir), KEY, ledger.pending(), JOB_CLOCK)
+    rows = TRANSACTION_LOG.read(spark, data_dir)
+    return queues.build_queue(rows, KEY, ledger.pending(), JOB_CLOCK)
 
 
 def claim_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +81,9 @@ def claim_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_skipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give four workers a batch of entries each, passing over the entries that others hold."""
-    entries = UPDATE_QUEUE.read(spark, data_dir)
+    entries, waiting = UPDATE_QUEUE.read(spark, data_dir), queues.is_waiting()
     held = ledger.holds_on(spark, data_dir, UPDATE_QUEUE)
-    claims = queues.claim_skipping(entries, held, KEY, queues.is_waiting(), [KEY], BATCH_SIZE, WORKERS)
+    claims = queues.claim_skipping(entries, held, KEY, waiting, [KEY], BATCH_SIZE, WORKERS)
     return claims.select(KEY, "worker_no", "attempts")
 
 

@@ -80,7 +80,8 @@ def purge_until_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = ledger.stored_audit(spark, data_dir)
     holds = ledger.holds_on(spark, data_dir, AUDIT_RECORD)
-    run = purge.RepeatedPurge(table, AUDIT_TIME, CUTOFF, holds, ledger.JOB_CLOCK, UNPAUSED).execute()
+    run = purge.RepeatedPurge(table, AUDIT_TIME, CUTOFF, holds, ledger.JOB_CLOCK, UNPAUSED)
+    run.execute()
     _save_leftovers(table)
     return run.report()
 

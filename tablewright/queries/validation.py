@@ -89,7 +89,7 @@ def check_zone_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every row of a dump that was taken after a backfill against the table before it.
+    """Compare every row of a dump that was taken after a backfill with the table before it.
 
     The number of rows per verdict is logged and saved beside the verdicts.
     """

@@ -62,7 +62,8 @@ CHECK_ZONE_OFFSETS = f"""
 WITH {_PAIRS}
 SELECT pair, minutes::INT AS offset_minutes, count(*) AS row_count,
        min(id) AS min_id, max(id) AS max_id
-FROM pairs JOIN generate_series(-840, 840, 15) zones(minutes) ON target - source = minutes * 60000000
+FROM pairs JOIN generate_series(-840, 840, 15) zones(minutes)
+  ON target - source = minutes * 60000000
 WHERE minutes <> 0 GROUP BY ALL
 """
 

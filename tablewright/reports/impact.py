@@ -72,6 +72,7 @@ def run_dead_rows(log: DataFrame, readings: DataFrame) -> DataFrame:
         "live_after": ("hi", "after.n_live_tup"),
         "vacuumed_at": ("hi", "next_vacuum"),
     }
-    return around.dropna(subset="run_id").groupBy("run_id").agg(
+    by_run = around.dropna(subset="run_id").groupBy("run_id")
+    return by_run.agg(
         *(F.max(F.when(F.col("end") == end, F.col(v))).alias(n) for n, (end, v) in wanted.items())
     )

@@ -79,11 +79,8 @@ def resume_chains(log: DataFrame) -> DataFrame:
     A run whose parent is not in the log is a root. Runs on a cycle of parents get nulls.
     """
     batches = log.select(*BATCH, "resumes_run_id", committed_rows().alias("rows")).distinct()
-    runs = materialize(
-        batches.groupBy("run_id").agg(
-            F.min_by("resumes_run_id", "batch_no").alias("parent"), sum_or_zero("rows").alias("rows")
-        )
-    )
+    parent = F.min_by("resumes_run_id", "batch_no").alias("parent")
+    runs = materialize(batches.groupBy("run_id").agg(parent, sum_or_zero("rows").alias("rows")))
     parents = runs.select(F.col("run_id").alias("parent"), F.col("rows").alias("weight"))
     links = runs.select(F.col("run_id").alias("node"), "parent").join(parents, "parent")
     traced = runs.join(follow_links(links).drop("parent"), F.col("run_id") == F.col("node"), "left")
@@ -120,7 +117,8 @@ def batch_duration_percentiles(log: DataFrame) -> DataFrame:
     kind = ["table_name", "operation", "batch_size"]
     timed = log.select(*BATCH, *kind, duration_us().alias("duration")).dropna(subset="duration")
     quantiles = F.percentile_approx("duration", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return timed.distinct().groupBy(*kind).agg(
+    by_kind = timed.distinct().groupBy(*kind)
+    return by_kind.agg(
         F.count("*").alias("batches"),
         *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)),
         F.max("duration").alias("max_us"),

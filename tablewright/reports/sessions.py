@@ -56,7 +56,9 @@ def active_sessions(sessions: DataFrame, database: str) -> DataFrame:
     return oldest_first.rank(oldest_first.distinct(listing), "place").drop("query_start")
 
 
-def lock_wait_episodes(sessions: DataFrame, max_gap: timedelta = timedelta(seconds=15)) -> DataFrame:
+def lock_wait_episodes(
+    sessions: DataFrame, max_gap: timedelta = timedelta(seconds=15)
+) -> DataFrame:
     """Join a session's sightings in a lock wait into episodes, split at gaps over ``max_gap``."""
     waiting = sessions.where(waits_for_lock())
     in_time = Ordering.within(waiting, ["server_id", "pid"], ["snapshot_ts", "snapshot_id"])

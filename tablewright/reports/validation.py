@@ -42,7 +42,7 @@ def check_zone_offsets(rows: DataFrame, key: str, pairs: Sequence[Pair]) -> Data
 
 
 def audit_change(before: DataFrame, after: DataFrame, key: str, change: Change) -> DataFrame:
-    """Judge every key of two states of a table, between which ``change`` should have run.
+    """Give a verdict on each key of two states of a table, before and after ``change``.
 
     A correct, complete change gives only the verdicts ``unchanged`` and ``filled``. The others
     are ``deleted``, ``inserted``, ``wrongly_touched`` (it did not match), ``still_pending``
@@ -93,7 +93,8 @@ def sample_changed_rows(
     The draw orders keys by a seeded hash, so it does not depend on row order or on retries.
     """
     matching = rows.where(change.predicate)
-    in_batches = matching.withColumn("batch_no", KeyGrid.over(matching, key, batch_size).batch_of(key))
+    grid = KeyGrid.over(matching, key, batch_size)
+    in_batches = matching.withColumn("batch_no", grid.batch_of(key))
     # A range holds at most batch_size unique keys, so no window partition can be hot.
     shuffled = Window.partitionBy("batch_no").orderBy(F.xxhash64(key, F.lit(seed)), key)
     drawn = in_batches.withColumn("_draw", F.row_number().over(shuffled))

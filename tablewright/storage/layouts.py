@@ -132,9 +132,10 @@ class KeyRanges(Layout):
         return F.coalesce(F.pmod(stretch, F.lit(self.ranges)), F.lit(0)).cast("int")
 
     def arrange(self, rows: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.hash(self.key), F.lit(self.buckets))
         if self.unique:
-            return rows.repartition(self.buckets, self.key)
-        file = self.partition() * self.buckets + F.pmod(F.hash(self.key), F.lit(self.buckets))
+            return rows.repartitionById(self.buckets, bucket)
+        file = self.partition() * self.buckets + bucket
         return rows.withColumn("_file", file).hint("rebalance", "_file").drop("_file")
 
     def after_join(self, rows: DataFrame) -> DataFrame:

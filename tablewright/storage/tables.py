@@ -151,7 +151,10 @@ class StoredTable:
             self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.to(self.read().schema)
+        schema = self.read().schema
+        if lacking := [name for name in schema.names if name not in rows.columns]:
+            raise ValueError(f"rows for {self.name} lack the columns {lacking}")
+        return rows.to(schema)
 
     def _partitions_of(self, table: str) -> list[int]:
         listed = self.spark.sql(f"SHOW PARTITIONS {table}").collect()

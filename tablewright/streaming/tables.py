@@ -1,6 +1,7 @@
 """Streams that keep a stored table backfilled, merged or within its retention period."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ def drain_queue_stream(
 ) -> StreamingQuery:
     """Apply a change to the row of each request whose status is pending or missing."""
     wanted = requests.where(F.col("status").isNull() | is_waiting()).select(table.key)
-    return for_each_batch(wanted, lambda keys: update_listed(table, keys, change), checkpoint, every)
+    return for_each_batch(wanted, partial(update_listed, table, change=change), checkpoint, every)
 
 
 def merge_arrivals_stream(
@@ -60,7 +61,11 @@ def merge_arrivals_stream(
 
 
 def rolling_retention_stream(
-    records: DataFrame, table: StoredTable, keep_days: int, checkpoint: str, every: str | None = None
+    records: DataFrame,
+    table: StoredTable,
+    keep_days: int,
+    checkpoint: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Store records by month and keep only ``keep_days`` UTC days before the latest one's.
 

@@ -10,11 +10,10 @@ from tablewright import Workspace
 from tablewright.session import build_session
 from tests.support.awkward import write_awkward_tables, write_empty_tables
 
-# The tests run thousands of tiny jobs, for which the optimizing compiler only costs time.
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "20",

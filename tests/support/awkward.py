@@ -7,6 +7,7 @@ from a few choices each, so that ties, boundaries and hot keys are the rule.
 import random
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -166,7 +167,8 @@ class _Inventor(random.Random):
             key = self.choice([None, 4500, self.choice(late_ids)])
             record = self.choice([None, 17, *self.record_ids[:80]])
             released = self.choice([None, *(CLOCK + wait for wait in waits)])
-            yield from self._copies((self.randint(1, 5), self.choice(tables), key, record, released))
+            hold = self.randint(1, 5), self.choice(tables), key, record, released
+            yield from self._copies(hold)
 
     def edited_manifest(self) -> Iterator[tuple]:
         yield from [(-7, -(2**63), -8800), (10**12, 29_000, 2**63 - 1), (-6, None, None)]
@@ -178,7 +180,8 @@ class _Inventor(random.Random):
     def run_log(self) -> Iterator[tuple]:
         runs = ["Zeta", "älpha", *(f"run-{number}" for number in range(58))]
         parents = {run: self.choice([None, "lost", run, *runs]) for run in runs}
-        parents |= dict(zip(runs[1:20], runs)) | {"Zeta": None, runs[20]: runs[21], runs[21]: runs[20]}
+        parents |= {"Zeta": None, **{child: parent for parent, child in pairwise(runs[:20])}}
+        parents |= {runs[20]: runs[21], runs[21]: runs[20]}
         for run in runs:
             size = 300 if run == "Zeta" else self.choice([1, 2, 5, 14, 30])
             start = CUTOFF + self.randint(0, 60) * 5 * SECOND
@@ -239,7 +242,8 @@ class _Inventor(random.Random):
         for snapshot in self.sample(range(80), 60):
             for table in self.sample(tables, 4):
                 counts = (self.choice([0, 0, 1, 2, 7]) for _ in range(6))
-                times = (self._rarely_null(CUTOFF + self.randint(0, 70) * 5 * SECOND) for _ in "1234")
+                steps = self.choices(range(70), k=4)
+                times = (self._rarely_null(CUTOFF + step * 5 * SECOND) for step in steps)
                 yield from self._copies((*self._snapshot(snapshot), *table, *counts, *times))
 
     def orders(self) -> Iterator[tuple]:

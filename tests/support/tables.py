@@ -67,4 +67,9 @@ def files_by_partition(table: StoredTable) -> dict[int, set[str]]:
 def executed_plan(rows: DataFrame) -> str:
     """Run a query and return its final physical plan."""
     rows.collect()
+    return physical_plan(rows)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """Return a query's physical plan as it stands."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

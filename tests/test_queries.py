@@ -1,5 +1,6 @@
 """Every query whose result SQL can state, compared with DuckDB on several sets of tables."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -9,7 +10,7 @@ from tablewright.operators.ordering import GROUP_ROWS_SETTING
 from tablewright.queries import client_logs, monitoring, runs
 from tablewright.queries.catalog import all_queries, queries_of
 from tests.support.expected import assert_same_rows, run_sql, sql_for
-from tests.support.tables import session_with
+from tests.support.tables import physical_plan, session_with
 
 QUERIES = {name: query for name, query in all_queries().items() if sql_for(query)}
 WINDOWED = [name for topic in (monitoring, runs, client_logs) for name in queries_of(topic)]
@@ -30,7 +31,8 @@ def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
     sessions = {trial: session_with(spark, settings) for trial, (_, settings, _) in TRIALS.items()}
 
     def compute(trial: str, name: str):
-        return QUERIES[name](sessions[trial], folders[TRIALS[trial][0]]).toArrow()
+        result = QUERIES[name](sessions[trial], folders[TRIALS[trial][0]])
+        return result.toArrow(), physical_plan(result)
 
     items = [item for item in request.session.items if "results" in item.fixturenames]
     selected = [(item.callspec.params["trial"], item.callspec.params["name"]) for item in items]
@@ -41,5 +43,6 @@ def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
 
 @pytest.mark.parametrize(("trial", "name"), CASES)
 def test_query_matches_its_sql(results, folders, trial, name):
-    expected = run_sql(folders[TRIALS[trial][0]], sql_for(QUERIES[name]))
-    assert_same_rows(results.pop((trial, name)).result(), expected)
+    actual, plan = results.pop((trial, name)).result()
+    assert_same_rows(actual, run_sql(folders[TRIALS[trial][0]], sql_for(QUERIES[name])))
+    assert not re.search("Python|Pandas|CartesianProduct|NestedLoopJoin", plan)
