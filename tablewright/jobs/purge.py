@@ -14,8 +14,8 @@ from tablewright.functions.instants import instant
 from tablewright.jobs.runs import DEFAULT_OPTIONS, BatchRun, RunOptions, Wave
 from tablewright.jobs.writes import delete_rows
 from tablewright.operators.deletes import delete_by_keys, first_free_pass, is_expired
-from tablewright.operators.numbering import POSITION, batch_at, number_rows
-from tablewright.plans.manifests import delete_manifest
+from tablewright.operators.numbering import POSITION, batch_at, batches_for, number_rows
+from tablewright.plans.manifests import delete_batches, delete_manifest
 from tablewright.plans.saved import Plan, read_delete_plan
 from tablewright.storage.folders import unique_name
 from tablewright.storage.scratch import materialize, materialize_measured
@@ -30,7 +30,8 @@ class Purge(BatchRun):
 
     The expired keys are ranked once, when the run is made; keys in ``held`` are passed over. A
     wave then deletes everything up to its last row, which needs no join and, in a table stored
-    by month, rewrites a single partition and drops the older ones.
+    by month, rewrites a single partition and drops the older ones. If rows in its reach were
+    added or removed since the ranking, the wave fails rather than log a wrong count.
     """
 
     operation = DELETE
@@ -51,17 +52,21 @@ class Purge(BatchRun):
         expired = expired_rows(table, time, cutoff).select(time, table.key)
         free = expired if self.held is None else delete_by_keys(expired, self.held, table.key)
         self.doomed = number_rows(free, [time, table.key])
-        plan = plan or Plan.for_rows(table.spark, self.doomed.count, options.batch_size)
+        if plan is None:
+            count = batches_for(self.doomed.count, options.batch_size)
+            batches = delete_batches(table.spark, count, cutoff, options.batch_size)
+            plan = Plan.consecutive(batches, count)
         super().__init__(table, plan.filled_with(self.doomed.count, options.batch_size), options)
 
     def apply(self, wave: Wave, gate: Gate) -> DataFrame:
         table, reach = self.table, self._rows_through(wave.last)
-        if reach > self._rows_through(wave.first - 1):
+        if rows := reach - self._rows_through(wave.first - 1):
             last_row = self.doomed.between(reach, reach)
             [(micros, key)] = last_row.select(F.unix_micros(self.time), table.key).collect()
             time, bound = F.col(self.time), F.timestamp_micros(F.lit(micros))
             reached = (time < bound) | ((time == bound) & (F.col(table.key) <= key))
-            delete_rows(table, reached, self.held, table.layout.not_after(self.time, bound), gate)
+            near = table.layout.not_after(self.time, bound)
+            delete_rows(table, reached, spare=self.held, near=near, expected_rows=rows, gate=gate)
         planned = self.plan.between(wave.first, wave.last)
         return planned.withColumn("changed_rows", F.col("expected_rows"))
 
@@ -134,10 +139,13 @@ class RepeatedPurge(BatchRun):
         return super().commit(wave)
 
     def apply(self, wave: Wave, gate: Gate) -> DataFrame:
-        still_held = self.releases.where(~is_true(F.col("pass_no") <= self._last_pass(wave)))
+        held = self.releases.where(~is_true(F.col("pass_no") <= self._last_pass(wave)))
         near = _near_expired(self.table, self.time, self.cutoff)
-        delete_rows(self.table, is_expired(self.time, self.cutoff), still_held, near, gate)
         planned = self.plan.between(wave.first, wave.last)
+        expired, rows = is_expired(self.time, self.cutoff), planned.agg(F.sum("expected_rows"))
+        delete_rows(
+            self.table, expired, spare=held, near=near, expected_rows=rows.first()[0], gate=gate
+        )
         return planned.withColumn("changed_rows", F.col("expected_rows"))
 
     def report(self) -> DataFrame:

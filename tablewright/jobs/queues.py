@@ -60,13 +60,9 @@ class QueueDrain(BatchRun):
 
     def store_changes(self, wave: Wave, gate: Gate | None = None) -> WorkSet:
         """Change the rows that a wave claimed, and return the keys of those that needed it."""
-        key = self.table.key
         batch = batch_at(POSITION, self.options.batch_size).alias(POSITION)
-        claims = self._entries(wave).select(key, batch)
-        near = None
-        if wave.size < self.plan.count:
-            near = self.table.layout.near_keys(*claims.agg(F.min(key), F.max(key)).first())
-        return update_claimed(self.table, claims, self.change, near, gate)
+        claims = self._entries(wave).select(self.table.key, batch)
+        return update_claimed(self.table, claims, self.change, gate)
 
     def mark_entries(self, wave: Wave) -> None:
         """Close every entry that a wave claimed."""

@@ -20,7 +20,7 @@ from tablewright.functions.batches import CANCELLED, COMMITTED, FAILED, NOT_RUN
 from tablewright.functions.instants import instant
 from tablewright.jobs.batch_log import BatchLog
 from tablewright.jobs.time_limits import time_limit
-from tablewright.operators.numbering import batches_for
+from tablewright.operators.numbering import POSITION, batches_for
 from tablewright.operators.ordering import Ordering, running_sum
 from tablewright.plans.saved import Plan
 from tablewright.storage.folders import unique_name
@@ -180,6 +180,12 @@ class BatchRun(ABC):
         planned = self.plan.batches.join(logged, "batch_no", "left")
         return planned.fillna({"outcome": NOT_RUN, "changed_rows": 0})
 
+    def save_remaining_plan(self) -> str:
+        """Save the plan without its committed batches, for a later run, and return its location."""
+        name, workspace = unique_name("remaining_plan"), self.table.workspace
+        workspace.save(name, self.plan.between(self.committed + 1, self.plan.count).drop(POSITION))
+        return workspace.path(name)
+
     def _record_failure(self, wave: Wave, started_at: datetime, error: BaseException) -> None:
         outcome = CANCELLED if isinstance(error, BatchTimeout | KeyboardInterrupt) else FAILED
         cause = f"{type(error).__name__}: {error}"

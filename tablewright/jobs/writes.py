@@ -1,15 +1,15 @@
 """UPDATE, DELETE, INSERT and MERGE for stored tables. Each rewrites only the partitions it must."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.errors import ValidationFailed
 from tablewright.operators.deletes import cascade_delete, delete_by_keys, delete_where
 from tablewright.operators.joins import distinct_keys
 from tablewright.operators.merges import absent_from
 from tablewright.operators.updates import Change, update_from, update_where
-from tablewright.storage.scratch import materialize
 from tablewright.storage.tables import Gate, StoredTable, WorkSet
 
 
@@ -28,18 +28,14 @@ def update_listed(table: StoredTable, keys: DataFrame, change: Change) -> WorkSe
 
 
 def update_claimed(
-    table: StoredTable,
-    claims: DataFrame,
-    change: Change,
-    near: Column | None = None,
-    gate: Gate | None = None,
+    table: StoredTable, claims: DataFrame, change: Change, gate: Gate | None = None
 ) -> WorkSet:
     """Apply a change to the rows with a claim, of which there is at most one per key.
 
     The change may use the claims' other columns. Returns the claims whose row was changed.
     """
     with table.lock:
-        matching = table.read(near).where(change.predicate).select(*table.layout.columns)
+        matching = table.read_around(claims).where(change.predicate).select(*table.layout.columns)
         changed = table.freeze(matching.join(claims, table.key))
         source = changed.rows.select(*claims.columns)
         rows = update_from(table.read_partitions(changed.partitions), source, table.key, change)
@@ -50,30 +46,38 @@ def update_claimed(
 def delete_rows(
     table: StoredTable,
     predicate: Column,
+    *,
     spare: DataFrame | None = None,
     near: Column | None = None,
+    expected_rows: int | None = None,
     gate: Gate | None = None,
 ) -> None:
     """Delete the matching rows, except those whose key is in ``spare``.
 
-    Without ``spare``, a partition in which every row matches is dropped instead of rewritten.
+    A partition that loses all its rows is dropped without a rewrite. ``near`` limits the search
+    to some partitions. If another number of rows than ``expected_rows`` would go, none does.
     """
     with table.lock:
         census = table.census(predicate, near)
         touched = [entry.partition for entry in census]
         surviving = [entry.partition for entry in census if entry.matching < entry.total]
         kept = delete_where(table.read_partitions(surviving), predicate)
+        doomed = sum(entry.matching for entry in census)
         if spare is not None and touched:
             matching = table.read_partitions(touched).where(predicate)
-            spared = matching.join(distinct_keys(spare, table.key), table.key, "left_semi")
-            kept = kept.unionByName(table.layout.arrange(materialize(spared)))
+            spared = table.freeze(matching.join(distinct_keys(spare, table.key), table.key, "semi"))
+            kept = kept.unionByName(table.layout.arrange(spared.rows))
+            doomed -= spared.count
+        if expected_rows not in (None, doomed):
+            raise ValidationFailed(f"{table.name} would lose {doomed} rows, not {expected_rows}")
         table.replace(touched, kept, gate)
 
 
 def delete_listed(table: StoredTable, keys: DataFrame) -> WorkSet:
     """Delete the rows named by a raw key list, and return the keys that were there."""
+    wanted = distinct_keys(keys, table.key)
     with table.lock:
-        listed = table.read().join(distinct_keys(keys, table.key), table.key, "left_semi")
+        listed = table.read_around(wanted).join(wanted, table.key, "left_semi")
         doomed = table.freeze(listed.select(*table.layout.columns))
         kept = delete_by_keys(table.read_partitions(doomed.partitions), doomed.rows, table.key)
         table.replace(doomed.partitions, table.layout.after_join(kept))
@@ -104,18 +108,12 @@ def delete_cascading(
 
 
 def insert_new(
-    table: StoredTable,
-    incoming: DataFrame,
-    key: Sequence[str] | None = None,
-    partitions: Collection[int] | None = None,
+    table: StoredTable, incoming: DataFrame, key: Sequence[str] | None = None
 ) -> WorkSet:
-    """Append the incoming rows, at most one per key, whose key the table lacks; return them.
-
-    Give ``partitions`` if an earlier copy of a row could be nowhere else.
-    """
+    """Append the incoming rows, at most one per key, whose key the table lacks; return them."""
+    key = list(key or [table.key])
     with table.lock:
-        stored = table.read() if partitions is None else table.read_partitions(partitions)
-        new = table.freeze(absent_from(stored, incoming, key or [table.key]))
+        new = table.freeze(absent_from(table.read_around(incoming.select(*key)), incoming, key))
         table.append(new.partitions, new.rows)
     return new
 

@@ -1,5 +1,6 @@
 """Positions of rows in a total order, from which batches of an exact size follow."""
 
+import json
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -38,7 +39,7 @@ class NumberedRows:
         """Give the rows at positions ``first`` to ``last``, reading only their blocks."""
         block = F.col("_block")
         first_block, last_block = (bisect_left(self.rows_before, p) - 1 for p in (first, last))
-        offset = F.lit(self.rows_before).cast("array<long>")[block]
+        offset = F.from_json(F.lit(json.dumps(self.rows_before)), "array<long>")[block]
         return (
             self.blocks.where(block.between(first_block, last_block))
             .withColumn(POSITION, offset + F.col("_row") + 1)
@@ -61,10 +62,13 @@ def number_rows(rows: DataFrame, order_by: Sequence[str]) -> NumberedRows:
 
 def first_rows(rows: DataFrame, order_by: Sequence[str], count: int) -> DataFrame:
     """Give the first ``count`` rows of an order with their ``POSITION``, without a full sort."""
-    # Every task hands its own first rows to one final task, so cap the number of tasks.
-    few_tasks = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
     position = F.row_number().over(Window.orderBy(*order_by)).cast("long")
-    return few_tasks.orderBy(*order_by).limit(count).withColumn(POSITION, position)
+    return in_few_tasks(rows).orderBy(*order_by).limit(count).withColumn(POSITION, position)
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Use one task per core, for work whose final task merges a partial result from each."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def batch_at(position: Column | str, batch_size: int) -> Column:

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.basics import how_many, is_true, quotient
@@ -12,6 +12,7 @@ from tablewright.operators.numbering import (
     POSITION,
     batch_at,
     batches_for,
+    in_few_tasks,
     number_rows,
     require_batch_size,
 )
@@ -76,7 +77,8 @@ def approximate_manifest(
         offset = F.col(key).cast("long") - lo
         # Aim at the middle of a row, so that floating-point error cannot move a cut.
         shares = [(cut * total // ranges - 0.5) / total for cut in range(1, ranges)]
-        cuts = keys.agg(F.percentile_approx(offset, shares, _QUANTILE_ACCURACY)).first()[0]
+        sketch = F.percentile_approx(offset, shares, _QUANTILE_ACCURACY)
+        cuts = in_few_tasks(keys).agg(sketch).first()[0]
         earlier_ranges = how_many(offset > cut for cut in cuts)
     else:
         # The sketch holds doubles, which cannot tell such keys apart.
@@ -95,7 +97,13 @@ def delete_manifest(
     """
     require_batch_size(batch_size)
     expired = rows.where(is_expired(time, cutoff)).count()
-    return batch_indexes(rows.sparkSession, max(1, batches_for(expired, batch_size))).select(
+    count = max(1, batches_for(expired, batch_size))
+    return delete_batches(rows.sparkSession, count, cutoff, batch_size)
+
+
+def delete_batches(spark: SparkSession, count: int, cutoff: datetime, batch_size: int) -> DataFrame:
+    """List ``count`` batches with the columns of ``delete_manifest``."""
+    return batch_indexes(spark, count).select(
         (F.col("id") + 1).alias("batch_no"),
         (F.col("id") * batch_size).alias("offset_no"),
         F.lit(batch_size).cast("long").alias("batch_size"),

@@ -76,6 +76,15 @@ def resume_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.by_run([first.report(), second.report()]).drop("total_updated")
 
 
+def resume_from_trimmed_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop a backfill halfway, then finish from the rest of its plan rather than a new one."""
+    table, change = ledger.stored_transactions(spark, data_dir), ledger.backfill()
+    first = jobs.GridUpdate(table, change, UNPAUSED)
+    rest = first.execute(up_to=first.plan.count // 2).save_remaining_plan()
+    second = jobs.apply_update_manifest(table, rest, change, UNPAUSED.resuming(first.run_id))
+    return ledger.by_run([first.report(), second.report()]).drop("total_updated")
+
+
 def batch_timeout_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a batch that overruns its time limit: it is cancelled, and a new run finishes.
 

@@ -59,6 +59,11 @@ SELECT 1 AS run_no, batch_no, from_id, to_id, n AS updated FROM first_half
 UNION ALL SELECT 2, * FROM {counted_ranges("left_over", 2500)}
 """
 
+RESUME_FROM_TRIMMED_PLAN = f"""
+SELECT if(batch_no <= count(*) OVER () // 2, 1, 2) AS run_no, batch_no, from_id, to_id, n AS updated
+FROM {_BATCHES}
+"""
+
 BATCH_TIMEOUT_STOP = f"""
 WITH {_FIRST_HALF}
 SELECT 1 AS run_no, batch_no, from_id, to_id, 'committed' AS outcome, n AS updated FROM first_half

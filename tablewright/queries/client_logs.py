@@ -11,6 +11,11 @@ def parse_script_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return client_logs.parse_script_logs(RUN_LOG_LINES.read(spark, data_dir))
 
 
+def script_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each script run's last started and last committed batch, to know where to go on."""
+    return client_logs.script_resume_points(RUN_LOG_LINES.read(spark, data_dir))
+
+
 def parse_procedure_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn procedure notices into one row per batch, and check their totals for lost lines."""
     return client_logs.parse_procedure_notices(RUN_LOG_LINES.read(spark, data_dir))

@@ -24,6 +24,15 @@ FROM labels b JOIN lines l
 GROUP BY b.log_id, b.line_no, operation, n
 """
 
+SCRIPT_RESUME_POINTS = f"""
+SELECT log_id, last(batch_no ORDER BY line_no) AS last_started_batch,
+       last(batch_no ORDER BY line_no) FILTER (committed) AS last_committed_batch,
+       last(to_id ORDER BY line_no) FILTER (committed) AS last_committed_id,
+       coalesce(sum(changed_rows) FILTER (committed), 0)::BIGINT AS committed_rows,
+       NOT last(committed ORDER BY line_no) AS stopped_in_batch
+FROM ({PARSE_SCRIPT_LOGS}) GROUP BY log_id
+"""
+
 PARSE_PROCEDURE_NOTICES = rf"""
 WITH {_LINES},
 forms(operation, ending) AS (VALUES

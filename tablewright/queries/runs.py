@@ -40,6 +40,13 @@ def run_dead_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.run_dead_rows(log, readings)
 
 
+def execution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each run's closing record: its summary, warnings, observed impact and follow-up."""
+    log, sessions = RUN_LOG.read(spark, data_dir), SESSION_SNAPSHOTS.read(spark, data_dir)
+    readings = TABLE_STAT_SNAPSHOTS.read(spark, data_dir)
+    return impact.execution_summary(log, sessions, readings, WATCHED.database)
+
+
 def batch_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and worst batch durations, to choose batch sizes and time limits."""
     return runs.batch_duration_percentiles(RUN_LOG.read(spark, data_dir))

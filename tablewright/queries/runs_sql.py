@@ -87,6 +87,21 @@ FROM runs LEFT JOIN table_stat_snapshots t
 GROUP BY run_id
 """
 
+EXECUTION_SUMMARY = f"""
+WITH signals AS (
+    SELECT run_id, count(*) FILTER (slow) AS slow_batches,
+           count(*) FILTER (unexpected_rows) AS unexpected_batches,
+           min(batch_no) FILTER (slow OR unexpected_rows) AS first_flagged_batch
+    FROM ({FLAG_BATCHES}) GROUP BY run_id)
+SELECT s.*, signals.* EXCLUDE (run_id), lock_waits, longest_wait_us,
+       dead_before, dead_after, vacuumed_at,
+       CASE WHEN last_outcome <> 'committed' THEN 'resume'
+            WHEN dead_after > dead_before AND vacuumed_at IS NULL THEN 'vacuum'
+            ELSE 'none' END AS follow_up
+FROM ({RUN_SUMMARY}) s JOIN signals USING (run_id)
+JOIN ({RUN_LOCK_IMPACT}) USING (run_id) JOIN ({RUN_DEAD_ROWS}) USING (run_id)
+"""
+
 BATCH_COST_MODEL = f"""
 WITH {BATCHES},
 fits AS (

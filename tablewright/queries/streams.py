@@ -96,8 +96,8 @@ def waiting_locks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _merge_in(dump: DataFrame, table: StoredTable, change: Change | None = None) -> None:
     workspace = table.workspace
-    screened = dump.withColumn("verdict", F.lit("")).schema
-    quarantine = create_table(workspace, "rejected_lines", screened, replace(table.layout, key=LINE))
+    columns = dump.withColumn("verdict", F.lit("")).schema
+    quarantine = create_table(workspace, "rejected_lines", columns, replace(table.layout, key=LINE))
     feed = Feed(workspace, "lines", dump)
     job = partial(
         tables.merge_arrivals_stream,

@@ -6,7 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.jobs.cycle import run_maintenance_cycle
+from tablewright.jobs.purge import purge_expired
 from tablewright.jobs.runs import DEFAULT_OPTIONS, RunOptions
+from tablewright.operators.deletes import is_expired
 from tablewright.operators.joins import stack
 from tablewright.operators.merges import last_per_key
 from tablewright.operators.queues import has_known_status
@@ -78,6 +80,11 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack([in_dump, in_requests, in_queue])
 
 
+def check_idempotence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirm that the backfill settles each row it matches and overwrites no existing value."""
+    return validation.check_change(TRANSACTION_LOG.read(spark, data_dir), ledger.backfill())
+
+
 def check_epoch_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the sources by their apparent unit, and the timestamps that disagree with them."""
     return validation.check_epoch_units(TRANSACTION_LOG.read(spark, data_dir), PAIRS)
@@ -102,6 +109,16 @@ def audit_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts
 
 
+def audit_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purge around the held records, then check every record against the input; count verdicts."""
+    table = ledger.stored_audit(spark, data_dir)
+    held = ledger.holds_on(spark, data_dir, AUDIT_RECORD)
+    purge_expired(table, AUDIT_TIME, CUTOFF, ledger.UNPAUSED, held)
+    before, expired = AUDIT_RECORD.read(spark, data_dir), is_expired(AUDIT_TIME, CUTOFF)
+    verdicts = validation.audit_delete(before, table.read(), table.key, expired)
+    return validation.verdict_counts(verdicts)
+
+
 def sample_backfilled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw ten backfilled rows from every batch, the same ones each time, for a person to check."""
     rows = TRANSACTION_LOG.read(spark, data_dir)

@@ -95,3 +95,18 @@ SELECT id,
        if(lost OR added, NULL, moved) AS changed_columns
 FROM compared
 """
+
+CHECK_IDEMPOTENCE = f"""
+SELECT count(*) AS matched, 0::BIGINT AS still_matching, 0::BIGINT AS unaltered,
+       0::BIGINT AS overwritten
+FROM transaction_log WHERE {PENDING}
+"""
+
+AUDIT_PURGE = f"""
+SELECT CASE WHEN NOT {EXPIRED} THEN 'unchanged'
+            WHEN audit_record_id IN (
+                SELECT audit_record_id FROM held_rows WHERE table_name = 'audit_record')
+            THEN 'left_behind' ELSE 'deleted' END AS verdict,
+       count(*) AS row_count
+FROM audit_record GROUP BY 1
+"""

@@ -60,6 +60,22 @@ def parse_script_logs(lines: DataFrame) -> DataFrame:
     return batches.withColumnRenamed("label", "line_no")
 
 
+def script_resume_points(lines: DataFrame) -> DataFrame:
+    """Tell how far each script run got, and so where its script can be trimmed to go on.
+
+    Lines may be lost, so the table, not the log, has the last word on what is left.
+    """
+    committed, line_no = F.col("committed"), F.col("line_no")
+    by_log = parse_script_logs(lines).groupBy("log_id")
+    return by_log.agg(
+        F.max_by("batch_no", line_no).alias("last_started_batch"),
+        F.max_by("batch_no", F.when(committed, line_no)).alias("last_committed_batch"),
+        F.max_by("to_id", F.when(committed, line_no)).alias("last_committed_id"),
+        sum_or_zero(F.when(committed, F.col("changed_rows"))).alias("committed_rows"),
+        (~F.max_by(committed, line_no)).alias("stopped_in_batch"),
+    )
+
+
 def parse_procedure_notices(lines: DataFrame) -> DataFrame:
     """Give one row per batch notice; ``total_ok`` is false where a line before it was lost."""
     pattern = rf"{_NOTICE}({_N}, (?:{'|'.join(_NOTICE_FORMS)}))\r?\z"

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.batches import COMMITTED
 from tablewright.operators.joins import stack
 from tablewright.operators.ordering import Ordering, following, previous
 from tablewright.operators.ranges import aggregate_points, count_distinct_values
-from tablewright.reports.runs import run_spans
+from tablewright.reports.runs import run_spans, run_summary, stop_signals
 from tablewright.reports.sessions import query_age_us, waits_for_lock
 from tablewright.storage.scratch import materialize
 
@@ -76,3 +77,23 @@ def run_dead_rows(log: DataFrame, readings: DataFrame) -> DataFrame:
     return by_run.agg(
         *(F.max(F.when(F.col("end") == end, F.col(v))).alias(n) for n, (end, v) in wanted.items())
     )
+
+
+def execution_summary(
+    log: DataFrame, sessions: DataFrame, readings: DataFrame, database: str
+) -> DataFrame:
+    """Give the closing record of each run: its summary, warnings, impact and ``follow_up``.
+
+    That is ``resume`` if the run ended on a batch that did not commit, else ``vacuum`` if its
+    table gained dead rows that no vacuum has followed, else ``none``.
+    """
+    waits = run_lock_impact(log, sessions, database)
+    runs = (
+        run_summary(log)
+        .join(stop_signals(log), "run_id")
+        .join(waits.select("run_id", "lock_waits", "longest_wait_us"), "run_id")
+        .join(run_dead_rows(log, readings).drop("live_before", "live_after"), "run_id")
+    )
+    left_dead_rows = (F.col("dead_after") > F.col("dead_before")) & F.col("vacuumed_at").isNull()
+    follow_up = F.when(F.col("last_outcome") != COMMITTED, "resume").when(left_dead_rows, "vacuum")
+    return runs.withColumn("follow_up", follow_up.otherwise("none"))

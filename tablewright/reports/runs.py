@@ -73,6 +73,17 @@ def flag_batches(
     )
 
 
+def stop_signals(log: DataFrame) -> DataFrame:
+    """Count each run's flagged batches, and give the first batch at which it should have paused."""
+    slow, unexpected = F.col("slow"), F.col("unexpected_rows")
+    by_run = flag_batches(log).groupBy("run_id")
+    return by_run.agg(
+        F.count_if(slow).alias("slow_batches"),
+        F.count_if(unexpected).alias("unexpected_batches"),
+        F.min(F.when(slow | unexpected, F.col("batch_no"))).alias("first_flagged_batch"),
+    )
+
+
 def resume_chains(log: DataFrame) -> DataFrame:
     """Trace each run back to the one that began its task, adding up the rows of all attempts.
 

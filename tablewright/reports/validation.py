@@ -1,11 +1,11 @@
-"""Checks on a backfill: of its sources beforehand, and of its results afterwards."""
+"""Checks on a change: of its rule and its sources beforehand, and of its results afterwards."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.basics import all_of, how_many, is_true, quotient
+from tablewright.functions.basics import all_of, any_of, how_many, is_true, quotient
 from tablewright.functions.epochs import Pair, apparent_unit
 from tablewright.functions.instants import MICROS_PER_HOUR, MICROS_PER_MINUTE
 from tablewright.operators.updates import Change, update_where
@@ -16,6 +16,24 @@ ZONE_STEP_MICROS = 15 * MICROS_PER_MINUTE
 WIDEST_ZONE_MICROS = 14 * MICROS_PER_HOUR
 
 
+def check_change(rows: DataFrame, change: Change) -> DataFrame:
+    """Count the rows that a change matches, and those for which it is unsafe or wasteful.
+
+    ``still_matching`` rows would be changed again by a resumed run. ``unaltered`` ones would be
+    rewritten for nothing. ``overwritten`` ones would lose a value that they already have.
+    """
+    columns, old = list(change.assignments), F.col("_before")
+    matching = rows.where(change.predicate).withColumn("_before", F.struct(*columns))
+    differs = {name: ~F.col(name).eqNullSafe(old[name]) for name in columns}
+    loses_value = any_of(old[name].isNotNull() & differs[name] for name in columns)
+    return update_where(matching, change).agg(
+        F.count("*").alias("matched"),
+        F.count_if(change.predicate).alias("still_matching"),
+        F.count_if(~any_of(differs.values())).alias("unaltered"),
+        F.count_if(loses_value).alias("overwritten"),
+    )
+
+
 def check_epoch_units(rows: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     """Count each pair's rows by the source's apparent unit, and the targets that disagree."""
     values = _pair_values(rows, pairs)
@@ -75,6 +93,26 @@ def audit_change(before: DataFrame, after: DataFrame, key: str, change: Change)
     )
 
 
+def audit_delete(before: DataFrame, after: DataFrame, key: str, predicate: Column) -> DataFrame:
+    """Give a verdict on each key of a table before and after its matching rows were deleted.
+
+    A correct, complete delete gives only ``deleted`` and ``unchanged``. The others are
+    ``inserted``, ``wrongly_deleted``, ``wrongly_touched`` and ``left_behind``.
+    """
+    row, doomed = F.struct(*before.columns), F.col("doomed")
+    earlier = before.select(key, row.alias("old"), is_true(predicate).alias("doomed"))
+    old, new = F.col("old"), F.col("new")
+    verdict = (
+        F.when(old.isNull(), "inserted")
+        .when(new.isNull(), F.when(doomed, "deleted").otherwise("wrongly_deleted"))
+        .when(new != old, "wrongly_touched")
+        .when(doomed, "left_behind")
+        .otherwise("unchanged")
+    )
+    states = earlier.join(after.select(key, row.alias("new")), key, "full")
+    return states.select(key, verdict.alias("verdict"))
+
+
 def verdict_counts(verdicts: DataFrame) -> DataFrame:
     """Count the rows of each ``verdict``."""
     return verdicts.groupBy("verdict").agg(F.count("*").alias("row_count"))

@@ -9,6 +9,8 @@ import math
 from abc import ABC, abstractmethod
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from itertools import pairwise
+from statistics import median
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ MAX_RANGES = 1024
 MIN_ROWS_PER_FILE = 20_000
 TARGET_ROWS_PER_FILE = 1_000_000
 
+_DENSITY_SAMPLES = 16
+
 
 @dataclass(frozen=True)
 class Layout(ABC):
@@ -99,9 +103,18 @@ class KeyRanges(Layout):
 
     @classmethod
     def fit(cls, rows: DataFrame, key: str, unique: bool = True) -> "KeyRanges":
-        """Size a layout for ``rows``, reading only their keys."""
-        count, lo, hi = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
-        return cls.sized(rows.sparkSession, key, count, 1 if lo is None else hi - lo + 1, unique)
+        """Size a layout for ``rows`` from their number and, if it needs ranges, their keys.
+
+        Ranges suit the keys' typical density, so a stray key or a jump does not widen them.
+        """
+        spark, count = rows.sparkSession, rows.count()
+        layout = cls.sized(spark, key, count, count, unique)
+        if layout.is_undivided:
+            return layout
+        shares = [step / _DENSITY_SAMPLES for step in range(_DENSITY_SAMPLES + 1)]
+        steps = rows.approxQuantile(key, shares, relativeError=0.005) or [0, 0]
+        typical_step = int(median(later - earlier for earlier, later in pairwise(steps)))
+        return cls.sized(spark, key, count, typical_step * _DENSITY_SAMPLES, unique)
 
     @classmethod
     def sized(

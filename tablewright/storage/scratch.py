@@ -4,6 +4,9 @@ A written result survives the loss of any executor, has a known size for join pl
 unlike a cached one, does not change when the table that it was computed from does.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 from tablewright.storage.folders import Folder, unique_name
 
 _scratch_by_application: dict[str, Folder] = {}
+_passing_folder: ContextVar[Folder | None] = ContextVar("passing_folder", default=None)
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
@@ -47,6 +51,18 @@ def literal_rows(spark: SparkSession, rows: list[dict[str, Column]]) -> DataFram
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
 
 
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove whatever this thread materializes within the block when the block ends."""
+    folder = _scratch(spark) / unique_name("passing")
+    token = _passing_folder.set(folder)
+    try:
+        yield
+    finally:
+        _passing_folder.reset(token)
+        folder.remove()
+
+
 def discard_scratch(spark: SparkSession) -> None:
     """Remove this application's intermediate results. DataFrames built on them stop working."""
     folder = _scratch_by_application.pop(spark.sparkContext.applicationId, None)
@@ -55,5 +71,7 @@ def discard_scratch(spark: SparkSession) -> None:
 
 
 def _scratch(spark: SparkSession) -> Folder:
+    if (folder := _passing_folder.get()) is not None:
+        return folder
     application = spark.sparkContext.applicationId
     return _scratch_by_application.setdefault(application, Folder.fresh(spark, "scratch"))

@@ -67,6 +67,12 @@ class StoredTable:
         """Read only the given partitions."""
         return self.read(F.col(PARTITION).isin(list(partitions)))
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """Read the partitions that ``rows`` fall in, or all if they lack the layout's columns."""
+        if set(self.layout.columns) <= set(rows.columns):
+            return self.read_partitions(self.partitions_holding(rows))
+        return self.read()
+
     def partitions(self) -> list[int]:
         """List the table's partitions from the catalog."""
         return self._partitions_of(self.name)

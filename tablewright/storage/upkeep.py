@@ -1,10 +1,13 @@
 """Looking after stored files: ordering, compacting, measuring and reclaiming them."""
 
 from collections.abc import Sequence
+from datetime import timedelta
+from time import monotonic
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.storage.folders import Folder
 from tablewright.storage.layouts import PARTITION
 from tablewright.storage.tables import StoredTable
 from tablewright.storage.workspace import Workspace
@@ -34,19 +37,33 @@ def clean_up(table: StoredTable) -> int:
     finish. Files of earlier runs are never removed. Returns the number of folders removed.
     """
     with table.lock:
-        in_use = {tuple(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
-        writes_in_use = {write for write, _ in in_use}
-        unused = []
-        for write in table.folder.subfolders():
-            if write.name in writes_in_use:
-                unused += [f for f in write.subfolders() if (write.name, f.name) not in in_use]
-            else:
-                unused.append(write)
+        unused = _unused_folders(table)
         for folder in unused:
             folder.remove()
     return len(unused)
 
 
+class Reclaimer:
+    """Cleans up after a long-running writer, leaving readers ``grace`` to finish with old files."""
+
+    def __init__(self, table: StoredTable, grace: timedelta = timedelta(hours=1)):
+        self._table = table
+        self._grace_seconds = grace.total_seconds()
+        self._last_look = monotonic()
+        self._unused_then: set[str] = set()
+
+    def tick(self) -> None:
+        """Once per grace period, remove the folders that were already unused the time before."""
+        if monotonic() - self._last_look < self._grace_seconds:
+            return
+        with self._table.lock:
+            unused = _unused_folders(self._table)
+            for folder in unused:
+                if folder.path in self._unused_then:
+                    folder.remove()
+        self._last_look, self._unused_then = monotonic(), {folder.path for folder in unused}
+
+
 def rows_on_disk(table: StoredTable) -> DataFrame:
     """Read every data file that this run wrote for a table, whether it is still in use or not."""
     reader = table.spark.read.schema(table.read().schema).option("recursiveFileLookup", "true")
@@ -72,3 +89,17 @@ def table_size_profile(table: StoredTable, payload: str, by: Column | None = Non
         F.count("*").alias("file_count"),
         F.sum("file_size").alias("file_bytes"),
     )
+
+
+def _unused_folders(table: StoredTable) -> list[Folder]:
+    """List the run's own writes, and partitions within them, that the table has no files in."""
+    table.spark.catalog.refreshTable(table.name)
+    in_use = {tuple(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
+    writes_in_use = {write for write, _ in in_use}
+    unused = []
+    for write in table.folder.subfolders():
+        if write.name in writes_in_use:
+            unused += [part for part in write.subfolders() if (write.name, part.name) not in in_use]
+        else:
+            unused.append(write)
+    return unused

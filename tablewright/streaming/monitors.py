@@ -61,7 +61,7 @@ class Monitor:
             affected = facts.read_partitions(touched.partitions).join(touched.rows, group, "semi")
             upsert_rows(report, self.summarize(affected), group)
 
-        return for_each_batch(self.to_facts(*streams), absorb, checkpoint, every)
+        return for_each_batch(self.to_facts(*streams), absorb, [facts, report], checkpoint, every)
 
 
 def run_progress_monitor() -> Monitor:

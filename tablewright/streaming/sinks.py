@@ -1,19 +1,36 @@
 """Starting stream jobs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewright.storage.scratch import passing_scratch
+from tablewright.storage.tables import StoredTable
+from tablewright.storage.upkeep import Reclaimer
+
 
 def for_each_batch(
-    stream: DataFrame, absorb: Callable[[DataFrame], object], checkpoint: str, every: str | None
+    stream: DataFrame,
+    absorb: Callable[[DataFrame], object],
+    writes_to: Sequence[StoredTable],
+    checkpoint: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Hand each micro-batch to ``absorb``, which must be safe to call twice with the same rows.
 
     The job continues from ``checkpoint``. It takes in what has arrived and stops, unless
-    ``every`` gives an interval, such as ``"1 minute"``, at which to keep running.
+    ``every`` gives an interval, such as ``"1 minute"``, at which to keep running. It clears its
+    intermediate results and superseded files as it goes, so its storage does not grow with time.
     """
+    reclaimers = [Reclaimer(table) for table in writes_to]
+
+    def process(rows: DataFrame, _: int) -> None:
+        with passing_scratch(stream.sparkSession):
+            absorb(rows)
+        for reclaimer in reclaimers:
+            reclaimer.tick()
+
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    writer = stream.writeStream.foreachBatch(lambda rows, _: absorb(rows))
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return writer.trigger(**trigger).start()

@@ -9,11 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.functions.instants import epoch_day, start_of_epoch_day
 from tablewright.jobs.bulk_retention import expire_months
+from tablewright.jobs.purge import expired_rows
 from tablewright.jobs.writes import insert_new, update_listed, upsert_rows
 from tablewright.operators.deletes import delete_where, is_expired
 from tablewright.operators.merges import last_per_key, missing_value, newer_than_stored
 from tablewright.operators.queues import is_waiting
 from tablewright.operators.updates import Change, update_where
+from tablewright.storage.layouts import Months
 from tablewright.storage.tables import StoredTable
 from tablewright.streaming.sinks import for_each_batch
 
@@ -27,7 +29,8 @@ def drain_queue_stream(
 ) -> StreamingQuery:
     """Apply a change to the row of each request whose status is pending or missing."""
     wanted = requests.where(F.col("status").isNull() | is_waiting()).select(table.key)
-    return for_each_batch(wanted, partial(update_listed, table, change=change), checkpoint, every)
+    absorb = partial(update_listed, table, change=change)
+    return for_each_batch(wanted, absorb, [table], checkpoint, every)
 
 
 def merge_arrivals_stream(
@@ -53,11 +56,10 @@ def merge_arrivals_stream(
         insert_new(quarantine, rejected.distinct())
         latest = last_per_key(rows.where(verdict.isNull()), key, [version])
         with table.lock:
-            stored = table.read_partitions(table.partitions_holding(rows))
-            newer = newer_than_stored(stored, latest, key, version)
+            newer = newer_than_stored(table.read_around(rows.select(*key)), latest, key, version)
             upsert_rows(table, newer if change is None else update_where(newer, change))
 
-    return for_each_batch(arrivals, absorb, checkpoint, every)
+    return for_each_batch(arrivals, absorb, [table, quarantine], checkpoint, every)
 
 
 def rolling_retention_stream(
@@ -73,18 +75,16 @@ def rolling_retention_stream(
     """
     time = table.layout.time
 
-    def latest_day(rows: DataFrame) -> int | None:
-        return rows.agg(epoch_day(F.max(time))).first()[0]
-
     def absorb(rows: DataFrame) -> None:
         with table.lock:
-            newest_months = table.read_partitions(table.partitions()[-2:])
-            day = latest_day(rows.unionByName(newest_months))
-            if day is not None:
-                cutoff = start_of_epoch_day(day - keep_days)
-                expire_months(table, cutoff)
+            months = [month for month in table.partitions() if month != Months.UNDATED]
+            newest = rows.unionByName(table.read_partitions(months[-1:]))
+            latest_day = newest.agg(epoch_day(F.max(time))).first()[0]
+            if latest_day is not None:
+                cutoff = start_of_epoch_day(latest_day - keep_days)
                 rows = delete_where(rows, is_expired(time, cutoff))
-            months = table.partitions_holding(rows)
-            insert_new(table, rows.dropDuplicates([table.key]), partitions=months)
+                if months and not expired_rows(table, time, cutoff).isEmpty():
+                    expire_months(table, cutoff)
+            insert_new(table, rows.distinct(), table.layout.columns)
 
-    return for_each_batch(records, absorb, checkpoint, every)
+    return for_each_batch(records, absorb, [table], checkpoint, every)

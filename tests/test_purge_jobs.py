@@ -11,6 +11,7 @@ from tablewright.jobs.backups import backup_rows, undelete
 from tablewright.jobs.bulk_retention import expire_months, publish_as, rebuild_and_swap
 from tablewright.jobs.confirmations import confirm_purged
 from tablewright.jobs.purge import (
+    Purge,
     RepeatedPurge,
     apply_delete_manifest,
     purge_expired,
@@ -82,6 +83,16 @@ def test_only_the_saved_batches_run(spark, workspace, table):
             apply_delete_manifest(table, workspace.path(unusable), TIME)
 
 
+def test_a_purge_stops_if_other_rows_would_go_than_it_counted(spark, table):
+    run = Purge(table, TIME, CUTOFF)
+    table.append([202601], frame(spark, AUDIT_RECORD.schema, [(999, NEW_YEAR, "late")]))
+    with pytest.raises(ValidationFailed, match="193 rows, not 192"):
+        run.execute()
+    assert table.read().count() == 301
+    apply_delete_manifest(table, run.save_remaining_plan(), TIME)
+    confirm_purged(table, TIME, CUTOFF, KEPT)
+
+
 def test_a_naive_cutoff_is_refused(table):
     with pytest.raises(ValueError, match="time zone"):
         purge_expired(table, TIME, datetime(2026, 4, 7))

@@ -1,6 +1,7 @@
 """Stored tables: what a write touches, what a failure leaves, and what may be removed."""
 
 import os
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -15,7 +16,14 @@ from tablewright.sources.schemas import AUDIT_RECORD
 from tablewright.sources.seeds import generate_audit, generate_transactions
 from tablewright.storage.folders import Folder, shared_folder
 from tablewright.storage.layouts import MAX_RANGES, Layout
-from tablewright.storage.upkeep import clean_up, compact, rows_on_disk, table_size_profile
+from tablewright.storage.scratch import materialize, passing_scratch
+from tablewright.storage.upkeep import (
+    Reclaimer,
+    clean_up,
+    compact,
+    rows_on_disk,
+    table_size_profile,
+)
 from tests.support.tables import (
     FOUR_RANGES,
     files_by_partition,
@@ -96,6 +104,31 @@ def test_clean_up_removes_exactly_the_unused_files(workspace):
     assert rows_of(rows_on_disk(table)) == rows_of(table.read())
 
 
+def test_a_table_takes_appends_after_all_its_first_files_were_removed(spark, workspace):
+    table = small_transactions(workspace, rows=9)
+    table.drop_partitions([0])
+    clean_up(table)
+    table.append([0], generate_transactions(spark, 2))
+    assert values_of(table.read(), "id") == [1, 2]
+
+
+def test_a_reclaimer_leaves_superseded_files_for_one_more_period(workspace):
+    table = small_transactions(workspace, rows=9)
+    table.replace([0], table.read(F.col("id") == 1))
+    eager, patient, on_disk = Reclaimer(table, timedelta(0)), Reclaimer(table), []
+    for reclaimer in (patient, patient, eager, eager):
+        reclaimer.tick()
+        on_disk.append(rows_on_disk(table).count())
+    assert on_disk == [10, 10, 10, 1]
+
+
+def test_passing_scratch_takes_only_its_own_results_with_it(spark):
+    lasting = materialize(spark.range(1, numPartitions=1))
+    with passing_scratch(spark):
+        [passing] = materialize(lasting).inputFiles()
+    assert (local(passing).exists(), lasting.count()) == (False, 1)
+
+
 def test_a_later_run_continues_with_a_table_but_never_removes_earlier_files(spark, workspace):
     earlier = small_transactions(workspace)
     later = Workspace(spark.newSession(), workspace.namespace)
@@ -152,6 +185,13 @@ def test_layouts_grow_in_files_but_keep_few_partitions(spark, rows, keys_per_row
     assert Layout.from_json(layout.to_json()) == layout
 
 
+def test_a_jump_in_the_keys_does_not_crowd_them_into_one_partition(spark, monkeypatch):
+    monkeypatch.setattr("tablewright.storage.layouts.TARGET_ROWS_PER_FILE", 1000)
+    keys = spark.range(5000).union(spark.range(2**50, 2**50 + 3000))
+    sizes = values_of(keys.groupBy(KeyRanges.fit(keys, "id").partition()).count(), "count")
+    assert max(sizes) <= 2 * 1024
+
+
 def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(fake_cluster("hdfs:///shared")) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

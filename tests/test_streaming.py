@@ -65,7 +65,7 @@ def test_a_feed_delivers_every_row_once_in_several_increments(spark, workspace):
     def absorb(rows):
         increments.append(values_of(rows, "id"))
 
-    replay([feed], lambda: for_each_batch(feed.stream, absorb, workspace.path("checkpoint"), None))
+    replay([feed], lambda: for_each_batch(feed.stream, absorb, [], workspace.path("checkpoint")))
     assert len(increments) == 3
     assert [number for increment in increments for number in increment] == list(range(90))
 
