@@ -23,13 +23,12 @@ from tablewright.jobs.time_limits import time_limit
 from tablewright.operators.numbering import POSITION, batches_for
 from tablewright.operators.ordering import Ordering, running_sum
 from tablewright.plans.saved import Plan
+from tablewright.settings import WAVE_ROWS_PER_CORE
 from tablewright.storage.folders import unique_name
 from tablewright.storage.tables import Gate, StoredTable
 
 logger = logging.getLogger(__name__)
 
-# The default wave gives each core a few minutes of work, and a run has no more waves than this.
-WAVE_ROWS_PER_CORE = 16_000_000
 MAX_DEFAULT_WAVES = 100
 
 
@@ -141,9 +140,10 @@ class BatchRun(ABC):
         """The number of batches per commit."""
         if self.options.batches_per_wave is not None:
             return self.options.batches_per_wave
-        cores = self.table.spark.sparkContext.defaultParallelism
+        spark = self.table.spark
+        rows = spark.sparkContext.defaultParallelism * WAVE_ROWS_PER_CORE.of(spark)
         fills_cluster = max(
-            batches_for(cores * WAVE_ROWS_PER_CORE, self.options.batch_size),
+            batches_for(rows, self.options.batch_size),
             batches_for(self.plan.count, MAX_DEFAULT_WAVES),
         )
         return max(1, min(fills_cluster, batches_for(self.plan.count, self.options.min_waves)))

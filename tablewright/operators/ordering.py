@@ -3,7 +3,7 @@
 Spark evaluates a window partition in a single task. An ``Ordering`` uses a plain window only
 when every group is known to fit one. Otherwise the rows are range-partitioned into blocks, each
 block is windowed alone, and a summary of the earlier blocks is carried into it. Only the groups
-that cross a block boundary need that, so there is less than one carried row per block.
+that cross a block boundary need that, so the carried rows are as few as the blocks.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.basics import all_of
 from tablewright.operators.joins import splittable
+from tablewright.settings import MAX_GROUP_ROWS, shuffle_tasks
 from tablewright.storage.scratch import materialize
 
-GROUP_ROWS_SETTING = "spark.tablewright.maxGroupRows"
-DEFAULT_GROUP_ROWS = 100_000
-
 _BLOCK = "_block"
 
 
@@ -100,7 +98,7 @@ class Ordering:
         sizes = rows.groupBy(*group).count()
         largest, total = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
         spark = rows.sparkSession
-        return cls(group, by, largest > max(_group_limit(spark), total / _shuffle_tasks(spark)))
+        return cls(group, by, largest > max(MAX_GROUP_ROWS.of(spark), total / shuffle_tasks(spark)))
 
     @classmethod
     def overall(cls, by: Sequence[Column | str]) -> "Ordering":
@@ -110,7 +108,7 @@ class Ordering:
     @classmethod
     def counted(cls, spark: SparkSession, rows: int, by: Sequence[Column | str]) -> "Ordering":
         """Order all rows of a table that is known to have at most ``rows`` of them."""
-        return cls((), by, rows > _group_limit(spark))
+        return cls((), by, rows > MAX_GROUP_ROWS.of(spark))
 
     def distinct(self, rows: DataFrame, *also_by: str) -> DataFrame:
         """Drop repeated rows of the table that was measured.
@@ -178,7 +176,7 @@ class Ordering:
         return materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
 
     def _by_block(self, blocks: DataFrame) -> DataFrame:
-        return blocks.repartitionById(_shuffle_tasks(blocks.sparkSession), F.col(_BLOCK))
+        return blocks.repartitionById(shuffle_tasks(blocks.sparkSession), F.col(_BLOCK))
 
     def _carry(
         self,
@@ -244,13 +242,3 @@ def _with_tails(
 
 def _last(array: Column, count: int) -> Column:
     return F.slice(array, F.greatest(F.size(array) - count + 1, F.lit(1)), count)
-
-
-def _group_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-
-
-def _shuffle_tasks(spark: SparkSession) -> int:
-    """The most partitions that a shuffle of this session can have."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return max(int(initial or 1), int(spark.conf.get("spark.sql.shuffle.partitions")))

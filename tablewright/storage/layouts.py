@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.instants import in_utc, utc_day
+from tablewright.settings import ROWS_PER_FILE, shuffle_tasks
 from tablewright.storage.scratch import parquet_writer
 
 PARTITION = "part"
 
 MAX_RANGES = 1024
 MIN_ROWS_PER_FILE = 20_000
-TARGET_ROWS_PER_FILE = 1_000_000
 
 _DENSITY_SAMPLES = 16
 
@@ -124,9 +124,8 @@ class KeyRanges(Layout):
 
         One partition has about a file per task, so even a change to one keeps the cluster busy.
         """
-        shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        tasks = max(spark.sparkContext.defaultParallelism, shuffle_tasks)
-        files = max(1, math.ceil(rows / TARGET_ROWS_PER_FILE))
+        tasks = max(spark.sparkContext.defaultParallelism, shuffle_tasks(spark))
+        files = max(1, math.ceil(rows / ROWS_PER_FILE.of(spark)))
         buckets = max(min(tasks, rows // MIN_ROWS_PER_FILE), math.ceil(files / MAX_RANGES))
         ranges = math.ceil(files / buckets)
         shift = min(63, max(0, math.ceil(span / ranges) - 1).bit_length())

@@ -6,20 +6,29 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tablewright.operators.ordering import GROUP_ROWS_SETTING
 from tablewright.queries import client_logs, monitoring, runs
 from tablewright.queries.catalog import all_queries, queries_of
+from tablewright.settings import MAX_GROUP_ROWS, ROWS_PER_FILE, WAVE_ROWS_PER_CORE
 from tests.support.expected import assert_same_rows, run_sql, sql_for
 from tests.support.tables import physical_plan, session_with
 
 QUERIES = {name: query for name, query in all_queries().items() if sql_for(query)}
 WINDOWED = [name for topic in (monitoring, runs, client_logs) for name in queries_of(topic)]
 
+# Makes small tables take the paths of huge ones: many partitions and waves, and every group hot.
+AS_IF_HUGE = {
+    ROWS_PER_FILE.name: "3000",
+    WAVE_ROWS_PER_CORE.name: "1250",
+    MAX_GROUP_ROWS.name: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+FAR_FROM_UTC = {"spark.sql.session.timeZone": "Pacific/Chatham"}
+
 # For each trial: the tables, the session's settings, and the queries.
 TRIALS = {
     "realistic": ("realistic", {}, QUERIES),
-    "awkward": ("awkward", {"spark.sql.session.timeZone": "Pacific/Chatham"}, QUERIES),
-    "every_group_hot": ("awkward", {GROUP_ROWS_SETTING: "0"}, ["backfill_by_range", *WINDOWED]),
+    "awkward": ("awkward", {}, WINDOWED),
+    "awkward_as_if_huge": ("awkward", AS_IF_HUGE | FAR_FROM_UTC, QUERIES),
     "empty": ("empty", {}, QUERIES),
 }
 CASES = [(trial, name) for trial in TRIALS for name in TRIALS[trial][2] if name in QUERIES]

@@ -9,6 +9,7 @@ from tablewright.operators import ordering, ranges
 from tablewright.operators.chains import follow_links
 from tablewright.operators.numbering import POSITION, number_rows
 from tablewright.operators.ordering import Ordering
+from tablewright.settings import MAX_GROUP_ROWS
 from tests.support.tables import frame, rows_of, session_with
 
 EXTREMES = [-(2**63), -(2**63) + 1, -(8**20), -1, 0, 8**20 - 1, 8**20, 2**63 - 2, 2**63 - 1]
@@ -71,7 +72,7 @@ def test_ties_share_a_rank(rows, series, split):
 
 
 def test_only_a_group_above_its_share_is_split(spark):
-    numbers = session_with(spark, {ordering.GROUP_ROWS_SETTING: "10"}).range(3000)
+    numbers = session_with(spark, {MAX_GROUP_ROWS.name: "10"}).range(3000)
     even = numbers.withColumn("name", F.shiftright("id", 5))
     hot = numbers.withColumn("name", F.greatest("id", F.lit(1000)))
     assert [Ordering.within(rows, ["name"], ["id"]).split for rows in (even, hot)] == [False, True]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tablewright import KeyRanges, Months, Workspace, load_table, open_table
 from tablewright.errors import ConstraintViolation, MaintenanceError
 from tablewright.queries import ledger
+from tablewright.settings import ROWS_PER_FILE
 from tablewright.sources.schemas import AUDIT_RECORD
 from tablewright.sources.seeds import generate_audit, generate_transactions
 from tablewright.storage.folders import Folder, shared_folder
@@ -29,6 +30,7 @@ from tests.support.tables import (
     files_by_partition,
     frame,
     rows_of,
+    session_with,
     small_transactions,
     values_of,
 )
@@ -185,9 +187,9 @@ def test_layouts_grow_in_files_but_keep_few_partitions(spark, rows, keys_per_row
     assert Layout.from_json(layout.to_json()) == layout
 
 
-def test_a_jump_in_the_keys_does_not_crowd_them_into_one_partition(spark, monkeypatch):
-    monkeypatch.setattr("tablewright.storage.layouts.TARGET_ROWS_PER_FILE", 1000)
-    keys = spark.range(5000).union(spark.range(2**50, 2**50 + 3000))
+def test_a_jump_in_the_keys_does_not_crowd_them_into_one_partition(spark):
+    session = session_with(spark, {ROWS_PER_FILE.name: "1000"})
+    keys = session.range(5000).union(session.range(2**50, 2**50 + 3000))
     sizes = values_of(keys.groupBy(KeyRanges.fit(keys, "id").partition()).count(), "count")
     assert max(sizes) <= 2 * 1024
 
