@@ -29,6 +29,7 @@ from tablewright.sources.schemas import AUDIT_RECORD, TRANSACTION_LOG, UPDATE_QU
 from tablewright.sources.seeds import generate_audit, generate_transactions
 from tablewright.storage.scratch import discard_scratch, parquet_writer
 from tablewright.storage.tables import StoredTable, open_table
+from tablewright.storage.upkeep import superseded_folders
 from tablewright.storage.workspace import Workspace
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -142,6 +143,13 @@ def _cycle(spark: SparkSession, args: Namespace) -> None:
     cycle.summary.show(truncate=False, vertical=True)
 
 
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that the maintained tables no longer use. Run it while nothing writes."""
+    for table in _tables(spark, args):
+        for path in superseded_folders(table):
+            print(path)
+
+
 def _tables(spark: SparkSession, args: Namespace) -> tuple[StoredTable, StoredTable]:
     if not spark.catalog.databaseExists(args.namespace):
         raise MaintenanceError(f"there is no namespace {args.namespace}; run set-up first")
@@ -222,4 +230,5 @@ def _parser() -> ArgumentParser:
     add("drain", _drain, place, sizing, pacing)
     add("purge", _purge, place, sizing, cutoff, pacing, plan)
     add("cycle", _cycle, place, sizing, cutoff, pacing)
+    add("superseded", _superseded, place)
     return parser

@@ -1,5 +1,6 @@
 """Deleting expired rows oldest first, in one call or from a saved plan."""
 
+from abc import abstractmethod
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
@@ -25,7 +26,27 @@ PURGE_OPTIONS = RunOptions(batch_size=3000)
 PASS_BY_PASS = RunOptions(batches_per_wave=1)
 
 
-class Purge(BatchRun):
+class DeleteRun(BatchRun):
+    """A run that deletes rows by age, and knows beforehand how many each batch deletes."""
+
+    operation = DELETE
+
+    @property
+    def largest_default_wave(self) -> int:
+        """All batches: every wave rewrites the survivors of a month, however much it deletes."""
+        return max(1, self.plan.count)
+
+    def apply(self, wave: Wave, gate: Gate) -> DataFrame:
+        self.delete(wave, gate)
+        planned = self.plan.between(wave.first, wave.last)
+        return planned.withColumn("changed_rows", F.col("expected_rows"))
+
+    @abstractmethod
+    def delete(self, wave: Wave, gate: Gate) -> None:
+        """Delete exactly as many rows as the wave's batches expect, or fail."""
+
+
+class Purge(DeleteRun):
     """A run whose batches each delete the oldest ``batch_size`` expired rows that remain.
 
     The expired keys are ranked once, when the run is made; keys in ``held`` are passed over. A
@@ -34,8 +55,6 @@ class Purge(BatchRun):
     added or removed since the ranking, the wave fails rather than log a wrong count.
     """
 
-    operation = DELETE
-
     def __init__(
         self,
         table: StoredTable,
@@ -58,7 +77,7 @@ class Purge(BatchRun):
             plan = Plan.consecutive(batches, count)
         super().__init__(table, plan.filled_with(self.doomed.count, options.batch_size), options)
 
-    def apply(self, wave: Wave, gate: Gate) -> DataFrame:
+    def delete(self, wave: Wave, gate: Gate) -> None:
         table, reach = self.table, self._rows_through(wave.last)
         if rows := reach - self._rows_through(wave.first - 1):
             last_row = self.doomed.between(reach, reach)
@@ -67,8 +86,6 @@ class Purge(BatchRun):
             reached = (time < bound) | ((time == bound) & (F.col(table.key) <= key))
             near = table.layout.not_after(self.time, bound)
             delete_rows(table, reached, spare=self.held, near=near, expected_rows=rows, gate=gate)
-        planned = self.plan.between(wave.first, wave.last)
-        return planned.withColumn("changed_rows", F.col("expected_rows"))
 
     def deleted_rows(self) -> DataFrame:
         """List the time and key of every deleted row, with the ``batch_no`` that deleted it."""
@@ -95,7 +112,7 @@ class Purge(BatchRun):
         return self.plan.name_batches(in_batches).drop(POSITION)
 
 
-class RepeatedPurge(BatchRun):
+class RepeatedPurge(DeleteRun):
     """A purge that comes back for held rows as other sessions release them.
 
     Its batches are passes: the first at ``start``, the others every ``interval``. The release
@@ -103,8 +120,6 @@ class RepeatedPurge(BatchRun):
     after ``wait_until`` has returned for its time.
     """
 
-    operation = DELETE
-
     def __init__(
         self,
         table: StoredTable,
@@ -138,15 +153,12 @@ class RepeatedPurge(BatchRun):
             self.wait_until(self.start + (self._last_pass(wave) - 1) * self.interval)
         return super().commit(wave)
 
-    def apply(self, wave: Wave, gate: Gate) -> DataFrame:
+    def delete(self, wave: Wave, gate: Gate) -> None:
         held = self.releases.where(~is_true(F.col("pass_no") <= self._last_pass(wave)))
         near = _near_expired(self.table, self.time, self.cutoff)
-        planned = self.plan.between(wave.first, wave.last)
-        expired, rows = is_expired(self.time, self.cutoff), planned.agg(F.sum("expected_rows"))
-        delete_rows(
-            self.table, expired, spare=held, near=near, expected_rows=rows.first()[0], gate=gate
-        )
-        return planned.withColumn("changed_rows", F.col("expected_rows"))
+        rows = self.plan.between(wave.first, wave.last).agg(F.sum("expected_rows")).first()[0]
+        expired = is_expired(self.time, self.cutoff)
+        delete_rows(self.table, expired, spare=held, near=near, expected_rows=rows, gate=gate)
 
     def report(self) -> DataFrame:
         """Give each ``pass_no`` that ran, the rows it ``deleted`` and the ``old_rows_left``."""

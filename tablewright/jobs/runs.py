@@ -138,15 +138,16 @@ class BatchRun(ABC):
     @property
     def wave_size(self) -> int:
         """The number of batches per commit."""
-        if self.options.batches_per_wave is not None:
-            return self.options.batches_per_wave
+        often_enough = max(1, batches_for(self.plan.count, self.options.min_waves))
+        return self.options.batches_per_wave or min(self.largest_default_wave, often_enough)
+
+    @property
+    def largest_default_wave(self) -> int:
+        """The batches that keep the cluster busy for a few minutes."""
         spark = self.table.spark
         rows = spark.sparkContext.defaultParallelism * WAVE_ROWS_PER_CORE.of(spark)
-        fills_cluster = max(
-            batches_for(rows, self.options.batch_size),
-            batches_for(self.plan.count, MAX_DEFAULT_WAVES),
-        )
-        return max(1, min(fills_cluster, batches_for(self.plan.count, self.options.min_waves)))
+        not_too_many = batches_for(self.plan.count, MAX_DEFAULT_WAVES)
+        return max(batches_for(rows, self.options.batch_size), not_too_many)
 
     def commit(self, wave: Wave) -> float:
         """Apply one wave, log it, pause, and return the seconds that applying it took."""

@@ -3,10 +3,13 @@
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_UNIQUE_DIGITS = 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Give the folder that every executor can reach, as named in ``spark.checkpoint.dir``.
@@ -25,7 +28,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def unique_name(prefix: str) -> str:
     """Make a name that is valid for folders and tables and that no other run will use."""
-    return f"{prefix}_{uuid.uuid4().hex[:20]}"
+    return f"{prefix}_{uuid.uuid4().hex[:_UNIQUE_DIGITS]}"
+
+
+def any_unique_name(prefix: str) -> str:
+    """Give the wildcard pattern that matches every ``unique_name`` with this prefix."""
+    return f"{prefix}_{'?' * _UNIQUE_DIGITS}"
+
+
+def find_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """List the paths that match a wildcard pattern."""
+    files, path = _locate(spark, pattern)
+    return [entry.getPath().toString() for entry in files.globStatus(path) or []]
 
 
 class Folder:
@@ -56,28 +70,30 @@ class Folder:
 
     def create(self) -> "Folder":
         """Create the folder if it is not there yet."""
-        files, path = self._locate()
+        files, path = _locate(self._spark, self.path)
         files.mkdirs(path)
         return self
 
     def subfolders(self) -> list["Folder"]:
         """List the folders directly inside this one."""
-        files, path = self._locate()
+        files, path = _locate(self._spark, self.path)
         entries = files.listStatus(path) if files.exists(path) else []
         return [self / entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
     def move_to(self, target: "Folder") -> None:
         """Rename the folder."""
-        files, path = self._locate()
-        if not files.rename(path, target._locate()[1]):
+        files, path = _locate(self._spark, self.path)
+        if not files.rename(path, _locate(self._spark, target.path)[1]):
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def remove(self) -> None:
         """Delete the folder with everything in it."""
-        files, path = self._locate()
+        files, path = _locate(self._spark, self.path)
         if not files.delete(path, True) and files.exists(path):
             raise OSError(f"could not remove {self.path}")
 
-    def _locate(self):
-        path = self._spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Give Hadoop's file system and path objects, which PySpark has no public handle on."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

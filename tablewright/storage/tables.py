@@ -2,12 +2,13 @@
 
 Plain Parquet has no UPDATE or DELETE, and overwriting files that are being read loses data. So
 new contents are first written in full to a new folder, and only then are the table's partitions
-pointed at them. A write that fails leaves the table as it was. Each partition switches
-atomically; a crash between two switches is repaired by running the same change again.
+pointed at them. A write that fails leaves the table as it was. Partitions switch one by one, and
+are switched back on an error; if the process dies in between, run the same change again.
 """
 
+import json
 import threading
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -77,6 +78,15 @@ class StoredTable:
         """List the table's partitions from the catalog."""
         return self._partitions_of(self.name)
 
+    def locations(self, partitions: Collection[int]) -> dict[int, str]:
+        """Look up the folders that existing partitions point at."""
+
+        def location(number: int) -> str:
+            entry = self.spark.sql(f"DESCRIBE EXTENDED {self.name} {_spec(number)} AS JSON")
+            return json.loads(entry.collect()[0][0])["location"]
+
+        return {number: location(number) for number in partitions}
+
     def partitions_holding(self, rows: DataFrame) -> list[int]:
         """List the partitions that ``rows``, which carry the layout's columns, may fall in."""
         if self.layout.is_undivided:
@@ -100,6 +110,7 @@ class StoredTable:
 
     def load(self, rows: DataFrame) -> None:
         """Create the table from ``rows``. An earlier one is readable until they are written."""
+        self.workspace.refuse_managed(self.short_name)
         with self.lock, self._staged(self.layout.arrange(rows)) as (staging, _):
             layout = _layout_property(self.layout)
             self.spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ({layout})")
@@ -121,11 +132,12 @@ class StoredTable:
                 raise MaintenanceError(f"rows would move to other partitions: {sorted(strays)}")
             if gate is not None:
                 gate()
-            existing = set(self.partitions())
-            self.drop_partitions(existing.intersection(partitions) - written)
-            for number in sorted(written & existing):
-                self._alter(f"{_spec(number)} SET LOCATION {_location(folder, number)}")
-            self._add_partitions(written - existing, folder)
+            before = self.locations(set(self.partitions()).intersection(partitions))
+            try:
+                self._point(before, _locations_in(folder, written))
+            except BaseException:
+                self._point(set(self.partitions()).intersection(partitions), before)
+                raise
 
     def append(self, partitions: Collection[int], rows: DataFrame) -> None:
         """Add rows that all fall in ``partitions``, without rewriting what is there."""
@@ -134,7 +146,7 @@ class StoredTable:
         with self.lock:
             # The default location of a new partition may still hold the files of a dropped one.
             absent = set(partitions).difference(self.partitions())
-            self._add_partitions(absent, self.folder / unique_name("files"))
+            self._point((), _locations_in(self.folder / unique_name("files"), absent))
             arranged = self.layout.sort(self.layout.arrange(self._conformed(rows)))
             parquet_writer(arranged).insertInto(self.name)
             self.spark.catalog.refreshTable(self.name)
@@ -166,9 +178,16 @@ class StoredTable:
         listed = self.spark.sql(f"SHOW PARTITIONS {table}").collect()
         return sorted(int(row.partition.removeprefix(f"{PARTITION}=")) for row in listed)
 
-    def _add_partitions(self, partitions: Collection[int], folder: Folder) -> None:
-        if partitions:
-            added = [f"{_spec(n)} LOCATION {_location(folder, n)}" for n in sorted(partitions)]
+    def _point(self, existing: Collection[int], locations: Mapping[int, str]) -> None:
+        """Give partitions their ``locations``, and drop the ``existing`` ones that get none."""
+        self.drop_partitions([number for number in existing if number not in locations])
+        added = []
+        for number, path in sorted(locations.items()):
+            if number in existing:
+                self._alter(f"{_spec(number)} SET LOCATION {sql_string(path)}")
+            else:
+                added.append(f"{_spec(number)} LOCATION {sql_string(path)}")
+        if added:
             self._alter("ADD " + " ".join(added))
 
     def _alter(self, action: str) -> None:
@@ -219,5 +238,5 @@ def _spec(partition: int) -> str:
     return f"PARTITION ({PARTITION} = {partition})"
 
 
-def _location(folder: Folder, partition: int) -> str:
-    return sql_string((folder / f"{PARTITION}={partition}").path)
+def _locations_in(folder: Folder, partitions: Collection[int]) -> dict[int, str]:
+    return {number: (folder / f"{PARTITION}={number}").path for number in partitions}

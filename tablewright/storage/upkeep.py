@@ -7,7 +7,7 @@ from time import monotonic
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.storage.folders import Folder
+from tablewright.storage.folders import Folder, any_unique_name, find_paths
 from tablewright.storage.layouts import PARTITION
 from tablewright.storage.tables import StoredTable
 from tablewright.storage.workspace import Workspace
@@ -43,6 +43,23 @@ def clean_up(table: StoredTable) -> int:
     return len(unused)
 
 
+def superseded_folders(table: StoredTable) -> list[str]:
+    """List the folders that any run under the same root wrote for a table that has left them.
+
+    Nothing is removed. Deleting them, once no reader needs them, erases purged rows for good.
+    """
+    workspace = table.workspace
+    any_run = table.folder.path.replace(workspace.folder.name, any_unique_name(workspace.namespace))
+    with table.lock:
+        in_use = _in_use(table)
+        written = {
+            path
+            for folder in (any_run, table.folder.path)
+            for path in find_paths(table.spark, f"{folder}/*/{PARTITION}=*")
+        }
+    return sorted(path for path in written if _identity(path) not in in_use)
+
+
 class Reclaimer:
     """Cleans up after a long-running writer, leaving readers ``grace`` to finish with old files."""
 
@@ -92,14 +109,22 @@ def table_size_profile(table: StoredTable, payload: str, by: Column | None = Non
 
 
 def _unused_folders(table: StoredTable) -> list[Folder]:
-    """List the run's own writes, and partitions within them, that the table has no files in."""
-    table.spark.catalog.refreshTable(table.name)
-    in_use = {tuple(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
+    """List the run's own writes, and partitions within them, that the table does not point at."""
+    in_use = _in_use(table)
     writes_in_use = {write for write, _ in in_use}
     unused = []
     for write in table.folder.subfolders():
         if write.name in writes_in_use:
-            unused += [part for part in write.subfolders() if (write.name, part.name) not in in_use]
+            unused += [part for part in write.subfolders() if _identity(part.path) not in in_use]
         else:
             unused.append(write)
     return unused
+
+
+def _in_use(table: StoredTable) -> set[tuple[str, ...]]:
+    return {_identity(path) for path in table.locations(table.partitions()).values()}
+
+
+def _identity(partition_path: str) -> tuple[str, ...]:
+    """Give the write's unique name and the partition's, however the rest of the path is spelled."""
+    return tuple(partition_path.rstrip("/").split("/")[-2:])

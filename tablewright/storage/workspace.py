@@ -1,5 +1,6 @@
 """The working area of one run: a catalog namespace and a fresh folder on shared storage."""
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from tablewright.errors import MaintenanceError
 from tablewright.storage.folders import Folder
 from tablewright.storage.scratch import write_and_read
 
+logger = logging.getLogger(__name__)
+
 
 def sql_string(text: str) -> str:
     """Quote text as a Spark SQL string literal."""
@@ -32,10 +35,11 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, namespace: str | None = None, root: str | None = None):
         self.spark = spark
-        self.folder = Folder.fresh(spark, "work", root)
-        self.namespace = plain_identifier(namespace or self.folder.name)
+        self.folder = Folder.fresh(spark, plain_identifier(namespace or "work").lower(), root)
+        self.namespace = (namespace or self.folder.name).lower()
         self._made_namespace = namespace is None or not spark.catalog.databaseExists(namespace)
         self._create_namespace()
+        logger.info("new files of namespace %s go to %s", self.namespace, self.folder.path)
 
     def qualified(self, name: str) -> str:
         """Give the catalog name of a table or view in this workspace."""
@@ -56,17 +60,21 @@ class Workspace:
         self.spark.sql(f"{verb} VIEW {view} AS {query}")
         return view
 
+    def refuse_managed(self, name: str) -> None:
+        """Raise if ``name`` is a managed table, whose files Spark would delete along with it."""
+        catalog, table = self.spark.catalog, self.qualified(name)
+        if catalog.tableExists(table) and catalog.getTable(table).tableType == "MANAGED":
+            raise MaintenanceError(f"{table} is a managed table and will not be dropped")
+
     def reset(self) -> None:
         """Empty the namespace. Only catalog entries go; no data file is deleted.
 
-        Spark deletes the files of a dropped managed table and the folder of a dropped
-        namespace. So managed tables are refused, and the namespace itself is dropped and
+        Spark deletes the folder of a dropped namespace, so the namespace itself is dropped and
         recreated only if this workspace made it.
         """
         entries = [e for e in self.spark.catalog.listTables(self.namespace) if not e.isTemporary]
-        managed = [entry.name for entry in entries if entry.tableType == "MANAGED"]
-        if managed:
-            raise MaintenanceError(f"{self.namespace} holds managed tables: {', '.join(managed)}")
+        for entry in entries:
+            self.refuse_managed(entry.name)
         for entry in entries:
             kind = "VIEW" if entry.tableType == "VIEW" else "TABLE"
             self.spark.sql(f"DROP {kind} {self.qualified(entry.name)}")

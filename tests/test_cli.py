@@ -60,3 +60,4 @@ def test_plan_stop_and_finish_over_several_commands(spark, namespace, run):
     assert "validated" in run("cycle --cutoff 2026-04-07T02:00+02:00")
     assert work_left(spark, namespace) == [(250, 0), (60, 0)]
     assert run("status").count("|committed ") == 5
+    assert "part=202603" in run("superseded")

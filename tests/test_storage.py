@@ -15,7 +15,7 @@ from tablewright.queries import ledger
 from tablewright.settings import ROWS_PER_FILE
 from tablewright.sources.schemas import AUDIT_RECORD
 from tablewright.sources.seeds import generate_audit, generate_transactions
-from tablewright.storage.folders import Folder, shared_folder
+from tablewright.storage.folders import Folder, shared_folder, unique_name
 from tablewright.storage.layouts import MAX_RANGES, Layout
 from tablewright.storage.scratch import materialize, passing_scratch
 from tablewright.storage.upkeep import (
@@ -23,6 +23,7 @@ from tablewright.storage.upkeep import (
     clean_up,
     compact,
     rows_on_disk,
+    superseded_folders,
     table_size_profile,
 )
 from tests.support.tables import (
@@ -77,6 +78,23 @@ def test_a_write_that_is_called_off_changes_nothing(workspace):
     ]
 
 
+def test_an_interrupt_between_two_partitions_switches_the_first_ones_back(
+    spark, tmp_path, monkeypatch
+):
+    table = small_transactions(Workspace(spark, root=str(tmp_path / "100% odd")))
+    before, run_sql, interrupts = files_by_partition(table), spark.sql, [KeyboardInterrupt()]
+
+    def interrupt_once(statement):
+        if "(part = 2) SET LOCATION" in statement and interrupts:
+            raise interrupts.pop()
+        return run_sql(statement)
+
+    monkeypatch.setattr(spark, "sql", interrupt_once)
+    with pytest.raises(KeyboardInterrupt):
+        table.replace([0, 1, 2], table.read(F.col("id").isin(70, 140)))
+    assert files_by_partition(table) == before
+
+
 def test_appending_to_a_dropped_partition_does_not_revive_its_rows(workspace):
     table = small_transactions(workspace)
     one_row = table.freeze(table.read(F.col("id") == 70))
@@ -131,7 +149,8 @@ def test_passing_scratch_takes_only_its_own_results_with_it(spark):
     assert (local(passing).exists(), lasting.count()) == (False, 1)
 
 
-def test_a_later_run_continues_with_a_table_but_never_removes_earlier_files(spark, workspace):
+def test_a_later_run_continues_with_a_table_but_never_removes_earlier_files(spark):
+    workspace = Workspace(spark, unique_name("lasting"))
     earlier = small_transactions(workspace)
     later = Workspace(spark.newSession(), workspace.namespace)
     table = open_table(later, "transactions")
@@ -139,15 +158,19 @@ def test_a_later_run_continues_with_a_table_but_never_removes_earlier_files(spar
     table.replace(table.partitions(), table.read(F.col("id") < 10))
     assert table.read().count() == 9
     clean_up(table)
+    left_behind = [local(path) for path in superseded_folders(table)]
+    assert left_behind == sorted(local(earlier.folder.path).glob("*/part=*"))
     later.reset()
     assert spark.catalog.listTables(workspace.namespace) == []
     assert len(list(local(earlier.folder.path).rglob("*.parquet"))) == 8
 
 
-def test_reset_refuses_to_drop_a_managed_table(spark, workspace):
+def test_a_managed_table_is_never_dropped(spark, workspace):
     spark.range(3).write.saveAsTable(workspace.qualified("precious"))
     with pytest.raises(MaintenanceError, match="precious"):
         workspace.reset()
+    with pytest.raises(MaintenanceError, match="precious"):
+        load_table(workspace, "precious", spark.range(1), FOUR_RANGES)
     with pytest.raises(MaintenanceError, match="no recorded layout"):
         open_table(workspace, "precious")
     assert spark.table(workspace.qualified("precious")).count() == 3
