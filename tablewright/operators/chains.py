@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tablewright.operators.joins import stack
 from tablewright.storage.scratch import materialize_measured
 
+_JOINS_PER_PASS = 3
+
 
 def follow_links(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Find the root of every linked node.
@@ -17,9 +19,9 @@ def follow_links(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     of links to it) and ``path_weight`` (the sum of their weights). All three are null for nodes
     that are on a cycle or lead into one.
 
-    Each pass doubles the length of the known paths, so depth d takes about log2(d) joins. A pass
-    always settles the shallowest open node that has a root, so one that settles none has only
-    cycles left.
+    Each pass joins the known paths end to end, so their length grows geometrically and the passes
+    are few at any depth. A pass always settles the shallowest open node that has a root, so one
+    that settles none has only cycles left.
     """
     start = {
         "root": F.col("parent"),
@@ -32,8 +34,10 @@ def follow_links(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     while open_paths:
         known = stack([paths, *settled_earlier])
         settled_earlier.append(paths.where("settled"))
-        open_before = open_paths
-        paths, open_paths = _store(_extend(paths.where("NOT settled"), known, scope))
+        longer, open_before = paths.where("NOT settled"), open_paths
+        for _ in range(_JOINS_PER_PASS):
+            longer = _extend(longer, known, scope)
+        paths, open_paths = _store(longer)
         if open_paths == open_before:
             break
     everything = stack([paths, *settled_earlier])

@@ -152,7 +152,7 @@ def _lowest_blockers(locks: DataFrame) -> DataFrame:
     """
     transaction, pid, lowest = ["snapshot_id", "xid"], F.col("pid"), F.col("lowest")
     row_locks = locks.where(F.col("locktype") == "transactionid").dropna(subset=["pid", "xid"])
-    holders = row_locks.where("is_granted").select(*transaction, "pid")
+    holders = row_locks.where("is_granted").select(*transaction, "pid").distinct()
     first = holders.groupBy(*transaction).agg(F.min(pid).alias("lowest"))
     # A join is not split if the next step relies on its partitioning; a struct key does not.
     first_two = (
@@ -161,7 +161,7 @@ def _lowest_blockers(locks: DataFrame) -> DataFrame:
         .agg(F.min(F.when(pid > lowest, pid)).alias("second"))
         .select("held.*", "second")
     )
-    waiters = row_locks.where("NOT is_granted").select(*transaction, "pid")
+    waiters = row_locks.where("NOT is_granted").select(*transaction, "pid").distinct()
     blocker = F.when(pid == lowest, F.col("second")).otherwise(lowest)
     links = (
         waiters.join(first_two, transaction)

@@ -93,7 +93,7 @@ class KeyRanges(Layout):
 
     Partition numbers wrap after ``ranges``, so their count stays bounded whatever keys arrive
     later. With a ``unique`` key the files are Spark buckets, and joins on the key do not shuffle
-    the table. A repeated key could overfill its bucket, so such a table is rebalanced instead.
+    the table. A repeated key could overfill its bucket, so then whole rows are hashed instead.
     """
 
     shift: int = 63
@@ -144,10 +144,10 @@ class KeyRanges(Layout):
         return F.coalesce(F.pmod(stretch, F.lit(self.ranges)), F.lit(0)).cast("int")
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.hash(self.key), F.lit(self.buckets))
+        buckets = F.lit(self.buckets)
         if self.unique:
-            return rows.repartitionById(self.buckets, bucket)
-        file = self.partition() * self.buckets + bucket
+            return rows.repartitionById(self.buckets, F.pmod(F.hash(self.key), buckets))
+        file = self.partition() * buckets + F.pmod(F.hash(*rows.columns), buckets)
         return rows.withColumn("_file", file).hint("rebalance", "_file").drop("_file")
 
     def after_join(self, rows: DataFrame) -> DataFrame:

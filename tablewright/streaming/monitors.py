@@ -57,7 +57,7 @@ class Monitor:
 
         def absorb(rows: DataFrame) -> None:
             touched = facts.freeze(rows.select(*group).distinct())
-            facts.append(touched.partitions, rows)
+            facts.append(touched.partitions, rows.distinct())
             affected = facts.read_partitions(touched.partitions).join(touched.rows, group, "semi")
             upsert_rows(report, self.summarize(affected), group)
 
