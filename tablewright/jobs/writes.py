@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.errors import ValidationFailed
-from tablewright.operators.deletes import cascade_delete, delete_by_keys, delete_where
+from tablewright.operators.deletes import cascade_delete, delete_where
 from tablewright.operators.joins import distinct_keys
-from tablewright.operators.merges import absent_from
+from tablewright.operators.merges import unmatched
 from tablewright.operators.updates import Change, update_from, update_where
 from tablewright.storage.tables import Gate, StoredTable, WorkSet
 
@@ -79,7 +79,7 @@ def delete_listed(table: StoredTable, keys: DataFrame) -> WorkSet:
     with table.lock:
         listed = table.read_around(wanted).join(wanted, table.key, "left_semi")
         doomed = table.freeze(listed.select(*table.layout.columns))
-        kept = delete_by_keys(table.read_partitions(doomed.partitions), doomed.rows, table.key)
+        kept = unmatched(table.read_partitions(doomed.partitions), doomed.rows, [table.key])
         table.replace(doomed.partitions, table.layout.after_join(kept))
     return doomed
 
@@ -113,7 +113,7 @@ def insert_new(
     """Append the incoming rows, at most one per key, whose key the table lacks; return them."""
     key = list(key or [table.key])
     with table.lock:
-        new = table.freeze(absent_from(table.read_around(incoming.select(*key)), incoming, key))
+        new = table.freeze(unmatched(incoming, table.read_around(incoming.select(*key)), key))
         table.append(new.partitions, new.rows)
     return new
 
@@ -129,7 +129,7 @@ def upsert_rows(
         if not set(table.layout.columns) <= set(key):
             # The key alone does not place a row, so the old version may lie elsewhere.
             touched.update(table.partitions_holding(table.read().join(arrived.rows, key, "semi")))
-        kept = absent_from(arrived.rows, table.read_partitions(touched), key)
+        kept = unmatched(table.read_partitions(touched), arrived.rows, key)
         arrange = table.layout.after_join if key == [table.key] else table.layout.arrange
         table.replace(touched, arrange(kept).unionByName(table.layout.arrange(arrived.rows)))
     return arrived

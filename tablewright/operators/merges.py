@@ -36,9 +36,9 @@ def screen_lines(dump: DataFrame, key: str, required: Sequence[str], line: str)
     return screened.withColumn("verdict", F.coalesce(missing, "verdict", F.lit(f"repeated_{key}")))
 
 
-def absent_from(target: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Give the incoming rows whose key ``target`` lacks."""
-    return incoming.join(target.select(*key), list(key), "left_anti")
+def unmatched(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give the rows whose key ``other`` lacks."""
+    return rows.join(other.select(*key), list(key), "left_anti")
 
 
 def insert_missing(target: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -47,12 +47,12 @@ def insert_missing(target: DataFrame, incoming: DataFrame, key: Sequence[str]) -
     Among incoming rows with the same key, the one that sorts first by all its columns is taken.
     """
     candidates = first_per_key(incoming.dropna(subset=list(key)), key, incoming.columns)
-    return target.unionByName(absent_from(target, candidates, key))
+    return target.unionByName(unmatched(candidates, target, key))
 
 
 def restore_rows(target: DataFrame, saved: DataFrame, key: Sequence[str]) -> DataFrame:
     """Put ``saved`` rows, one per key, in place of the rows with their keys, or add them."""
-    return absent_from(saved, target, key).unionByName(saved).select(*target.columns)
+    return unmatched(target, saved, key).unionByName(saved).select(*target.columns)
 
 
 def with_merge_action(target: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Reading saved manifests back as plans that a job can run. They may have been edited by hand."""
+"""Reading saved manifests back as plans that a job can run.
+
+A manifest is Parquet or, for editing by hand, CSV with a header at a path that ends in ``.csv``.
+"""
 
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
@@ -6,6 +9,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tablewright.errors import PlanError
 from tablewright.operators.numbering import POSITION, batches_for, number_rows
@@ -106,11 +110,22 @@ def read_delete_plan(spark: SparkSession, path: str) -> tuple[Plan, int, datetim
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
-        return spark.read.schema(schema).parquet(path)
+        if not path.endswith(".csv"):
+            return spark.read.schema(schema).parquet(path)
+        text = spark.read.csv(path, header=True, mode="FAILFAST")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise PlanError(f"there is no plan at {path}; save one first") from error
+    return text.select(*(_parsed(text, field) for field in StructType.fromDDL(schema)))
+
+
+def _parsed(text: DataFrame, field: StructField) -> Column:
+    """Convert a CSV column, found by name. A typing error must not pass as an empty bound."""
+    written = F.col(field.name) if field.name in text.columns else F.lit(None).cast("string")
+    value = written.try_cast(field.dataType)
+    complaint = F.raise_error(F.concat(F.lit(f"the plan has an invalid {field.name}: "), written))
+    return F.when(written.isNotNull(), F.coalesce(value, complaint)).alias(field.name)
 
 
 def _inspect(manifest: DataFrame, **measures: Column) -> tuple[Plan, Row]:

@@ -11,6 +11,7 @@ from tablewright.jobs import backfill as jobs
 from tablewright.jobs import backups
 from tablewright.jobs.adaptive import AdaptiveUpdate
 from tablewright.jobs.confirmations import confirm_changed, confirm_equal
+from tablewright.jobs.runs import RunOptions
 from tablewright.jobs.writes import update_listed, update_rows
 from tablewright.operators import updates
 from tablewright.queries import ledger
@@ -27,23 +28,27 @@ NO_TIME_LEFT_SECONDS = 0.001
 ADAPTIVE_WAVES = 4
 
 
-def generated_backfill_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def generated_backfill_run(
+    spark: SparkSession, data_dir: str, options: RunOptions = UNPAUSED
+) -> DataFrame:
     """Backfill the preferred way: save a plan of id ranges, apply it, log it and validate.
 
     Returns the stored table, with the ``batch_no`` that changed each row.
     """
     table = ledger.stored_transactions(spark, data_dir, batch_no=F.lit(None).cast("long"))
     change, rows_before = ledger.backfill(), table.read().count()
-    plan = jobs.save_update_manifest(table, change, ledger.BATCH_SIZE)
-    jobs.apply_update_manifest(table, plan, change, UNPAUSED, stamp="batch_no")
+    plan = jobs.save_update_manifest(table, change, options.batch_size)
+    jobs.apply_update_manifest(table, plan, change, options, stamp="batch_no")
     confirm_changed(table, change, rows_before)
     return table.read()
 
 
-def backfill_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_by_range(
+    spark: SparkSession, data_dir: str, options: RunOptions = UNPAUSED
+) -> DataFrame:
     """Backfill the whole table in one call, and report each id range with a running total."""
     table = ledger.stored_transactions(spark, data_dir)
-    return jobs.backfill_by_range(table, ledger.backfill(), UNPAUSED).report()
+    return jobs.backfill_by_range(table, ledger.backfill(), options).report()
 
 
 def apply_edited_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

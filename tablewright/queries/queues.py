@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.jobs import queues as jobs
 from tablewright.jobs.confirmations import confirm_drained
-from tablewright.jobs.runs import Wave
+from tablewright.jobs.runs import RunOptions, Wave
 from tablewright.operators import queues
 from tablewright.queries import ledger
 from tablewright.queries.ledger import BATCH_SIZE, JOB_CLOCK, KEY, TARGETS, UNPAUSED
@@ -15,7 +15,9 @@ from tablewright.storage.tables import open_table
 WORKERS = 4
 
 
-def queue_backfill_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def queue_backfill_run(
+    spark: SparkSession, data_dir: str, options: RunOptions = UNPAUSED
+) -> DataFrame:
     """Backfill through a queue from start to end: create it, fill it and drain it.
 
     Returns every transaction's timestamps with its entry's status and attempts, if it has one.
@@ -23,16 +25,16 @@ def queue_backfill_run(spark: SparkSession, data_dir: str) -> DataFrame:
     table, change = ledger.stored_transactions(spark, data_dir), ledger.backfill()
     queue = jobs.create_queue(table, UPDATE_QUEUE.name, change, JOB_CLOCK)
     queued = queue.read().count()
-    jobs.drain_queue(table, queue, change, UNPAUSED, JOB_CLOCK)
+    jobs.drain_queue(table, queue, change, options, JOB_CLOCK)
     confirm_drained(queue, queued)
     entries = queue.read().select(KEY, "status", "attempts")
     return table.read().select(KEY, *TARGETS).join(entries, KEY, "left")
 
 
-def drain_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def drain_queue(spark: SparkSession, data_dir: str, options: RunOptions = UNPAUSED) -> DataFrame:
     """Drain the existing queue, and report the entries claimed and rows changed per batch."""
     table, queue = ledger.stored_transactions_and_queue(spark, data_dir)
-    return jobs.drain_queue(table, queue, ledger.backfill(), UNPAUSED, JOB_CLOCK).report()
+    return jobs.drain_queue(table, queue, ledger.backfill(), options, JOB_CLOCK).report()
 
 
 def resume_queue_drain(spark: SparkSession, data_dir: str) -> DataFrame:

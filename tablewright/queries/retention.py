@@ -11,6 +11,7 @@ from tablewright.functions.instants import utc_day
 from tablewright.jobs import bulk_retention, purge
 from tablewright.jobs.backups import backup_rows, read_backup, undelete
 from tablewright.jobs.confirmations import confirm_purged
+from tablewright.jobs.runs import RunOptions
 from tablewright.jobs.writes import delete_cascading, delete_listed
 from tablewright.operators import deletes
 from tablewright.operators.joins import stack
@@ -31,24 +32,28 @@ REBUILD_CUTOFF = datetime(2026, 6, 1, tzinfo=UTC)
 ORDER_CUTOFF = "1997-08-15 00:00:00"
 
 
-def generated_purge_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def generated_purge_run(
+    spark: SparkSession, data_dir: str, options: RunOptions = UNPAUSED
+) -> DataFrame:
     """Purge the preferred way: save a plan of batches, apply it, log it and validate.
 
     Returns every record: a deleted one with its ``batch_no``, a kept one with its payload.
     """
     table = ledger.stored_audit(spark, data_dir)
     to_keep = _unexpired(table)
-    plan = purge.save_delete_manifest(table, AUDIT_TIME, CUTOFF, ledger.BATCH_SIZE)
-    run = purge.apply_delete_manifest(table, plan, AUDIT_TIME, UNPAUSED)
+    plan = purge.save_delete_manifest(table, AUDIT_TIME, CUTOFF, options.batch_size)
+    run = purge.apply_delete_manifest(table, plan, AUDIT_TIME, options)
     confirm_purged(table, AUDIT_TIME, CUTOFF, to_keep)
     records = stack([run.deleted_rows(), table.read()])
     return records.select(AUDIT_KEY, AUDIT_TIME, "batch_no", "payload")
 
 
-def purge_expired(spark: SparkSession, data_dir: str) -> DataFrame:
+def purge_expired(
+    spark: SparkSession, data_dir: str, options: RunOptions = PURGE_OPTIONS
+) -> DataFrame:
     """Delete all expired records in one call, oldest first, and report each batch."""
     table = ledger.stored_audit(spark, data_dir)
-    return _report(purge.purge_expired(table, AUDIT_TIME, CUTOFF, PURGE_OPTIONS))
+    return _report(purge.purge_expired(table, AUDIT_TIME, CUTOFF, options))
 
 
 def resume_purge(spark: SparkSession, data_dir: str) -> DataFrame:

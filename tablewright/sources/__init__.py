@@ -1 +1 @@
-"""Where rows come from: declared schemas, readers and generated rehearsal tables."""
+"""Where rows come from: declared schemas, log files and generated rehearsal tables."""

@@ -138,12 +138,11 @@ def test_a_plan_trimmed_at_the_front_stays_regular_and_keeps_its_numbers(spark,
     assert values_of(table.read(pending()), "id")[-1] == 100
 
 
-def test_an_edited_plan_runs_in_the_order_of_its_numbers(spark, workspace):
-    table = table_of_pending(workspace, list(range(10)))
-    ranges = [(30, 0, 7), (5, 4, 5), (9, 8, 2), (12, None, 9)]
-    workspace.save("edited", frame(spark, EDITED_MANIFEST.schema, ranges))
+def test_an_edited_plan_runs_in_the_order_of_its_numbers(workspace, tmp_path):
+    table, plan = table_of_pending(workspace, list(range(10))), tmp_path / "edited.csv"
+    plan.write_text("batch_no,from_id,to_id\n30,0,7\n5,4,5\n9,8,2\n12,,9\n")
     options = unpaused(10, batches_per_wave=3)
-    run = apply_update_manifest(table, workspace.path("edited"), backfill(), options, stamp="stamp")
+    run = apply_update_manifest(table, str(plan), backfill(), options, stamp="stamp")
     assert isinstance(run, ListedUpdate)
     assert rows_of(run.report(), "batch_no", "updated") == [(5, 2), (9, 0), (12, 0), (30, 6)]
     stamps = [stamp for _, stamp in rows_of(table.read(), "id", "stamp")]
@@ -158,7 +157,10 @@ def test_keys_from_end_to_end_of_the_integers_need_a_saved_plan(workspace):
     assert values_of(table.read(), "stamp") == [1, 2**63 // 5000 + 1, (2**64 - 1) // 5000 + 1]
 
 
-def test_a_missing_or_ambiguous_plan_is_refused(spark, workspace, table):
+def test_a_mistyped_missing_or_ambiguous_plan_is_refused(spark, workspace, table, tmp_path):
+    (tmp_path / "typo.csv").write_text("to_id,batch_no,from_id\n1o,1,5\n")
+    with pytest.raises(Exception, match="invalid to_id: 1o"):
+        apply_update_manifest(table, str(tmp_path / "typo.csv"), backfill())
     with pytest.raises(PlanError, match="no plan"):
         apply_update_manifest(table, workspace.path("nowhere"), backfill())
     workspace.save("twice", frame(spark, EDITED_MANIFEST.schema, [(1, 1, 5), (1, 6, 9)]))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tablewright import Workspace
 from tablewright.jobs.backfill import backfill_by_range
 from tablewright.jobs.purge import expired_rows
-from tablewright.jobs.writes import update_listed
+from tablewright.jobs.writes import delete_listed, update_listed
 from tablewright.operators.deletes import cascade_delete
 from tablewright.queries import backfills
 from tablewright.queries.ledger import CUTOFF, backfill
@@ -19,7 +19,7 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 def plans_of_rewrites(table, monkeypatch) -> list[str]:
     """Collect the plan of each rewrite of a table instead of storing it."""
     plans = []
-    monkeypatch.setattr(table, "replace", lambda _, rows, gate: plans.append(executed_plan(rows)))
+    monkeypatch.setattr(table, "replace", lambda *call: plans.append(executed_plan(call[1])))
     return plans
 
 
@@ -39,14 +39,13 @@ def test_a_range_wave_reads_its_own_partitions_and_shuffles_nothing(workspace, m
     assert "Exchange" not in plan
 
 
-def test_a_keyed_update_does_not_shuffle_the_table(spark, monkeypatch):
+def test_keyed_writes_do_not_shuffle_the_table(spark, monkeypatch):
     session = session_with(spark, NO_BROADCAST)
     table = small_transactions(Workspace(session))
     plans = plans_of_rewrites(table, monkeypatch)
     update_listed(table, session.range(200), backfill())
-    [plan] = plans
-    assert "Bucketed: true" in plan
-    assert plan.count("Exchange") == 1
+    delete_listed(table, session.range(200))
+    assert [("Bucketed: true" in plan, plan.count("Exchange")) for plan in plans] == [(True, 1)] * 2
 
 
 def test_a_purge_skips_the_months_after_its_cutoff(workspace):
