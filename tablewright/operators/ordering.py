@@ -1,13 +1,12 @@
 """Window functions that still work when one group holds a large share of all rows.
 
-Spark evaluates a window partition in a single task. An ``Ordering`` uses a plain window only
-when every group is known to fit one. Otherwise the rows are range-partitioned into blocks, each
-block is windowed alone, and a summary of the earlier blocks is carried into it. Only the groups
-that cross a block boundary need that, so the carried rows are as few as the blocks.
+Spark evaluates a window partition in a single task. An ``Ordering`` uses a plain window only for
+groups that are known to fit one. The rows of the others are range-partitioned into blocks, each
+block is windowed alone, and a summary of the earlier blocks is carried into it.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,6 +18,8 @@ from tablewright.storage.scratch import materialize
 
 _BLOCK = "_block"
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Running:
@@ -80,35 +81,43 @@ def nulls_last(column: str) -> tuple[Column, Column]:
 
 @dataclass(frozen=True)
 class Ordering:
-    """Rows in ascending order of ``by``, nulls first, within each ``group``."""
+    """Rows in ascending order of ``by``, nulls first, within each ``group``.
+
+    ``hot`` selects the rows of the groups that must be split, and is None if there are none.
+    """
 
     group: Sequence[str]
     by: Sequence[Column | str]
-    split: bool
+    hot: Column | None
 
     @classmethod
     def within(
         cls, rows: DataFrame, group: Sequence[str], by: Sequence[Column | str]
     ) -> "Ordering":
-        """Order rows within groups, splitting them if one exceeds a task's share of ``rows``.
+        """Order rows within groups, splitting those that exceed a task's share of ``rows``.
 
         This counts ``rows`` per group. Pass the raw table rather than a joined or deduplicated
         form of it: an upper bound is enough, and then only the group columns are read.
         """
-        sizes = rows.groupBy(*group).count()
+        spark, name = rows.sparkSession, F.xxhash64(*group)
+        sizes = rows.groupBy(name.alias("name")).count()
         largest, total = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
-        spark = rows.sparkSession
-        return cls(group, by, largest > max(MAX_GROUP_ROWS.of(spark), total / shuffle_tasks(spark)))
+        share = max(MAX_GROUP_ROWS.of(spark), total / shuffle_tasks(spark))
+        if largest <= share:
+            return cls(group, by, hot=None)
+        # There are fewer groups above a task's share than there are tasks.
+        hot_names = [row.name for row in sizes.where(F.col("count") > share).collect()]
+        return cls(group, by, hot=name.isin(hot_names))
 
     @classmethod
     def overall(cls, by: Sequence[Column | str]) -> "Ordering":
         """Order all rows of a table of any size."""
-        return cls((), by, split=True)
+        return cls((), by, hot=F.lit(True))
 
     @classmethod
     def counted(cls, spark: SparkSession, rows: int, by: Sequence[Column | str]) -> "Ordering":
         """Order all rows of a table that is known to have at most ``rows`` of them."""
-        return cls((), by, rows > MAX_GROUP_ROWS.of(spark))
+        return cls.overall(by) if rows > MAX_GROUP_ROWS.of(spark) else cls((), by, hot=None)
 
     def distinct(self, rows: DataFrame, *also_by: str) -> DataFrame:
         """Drop repeated rows of the table that was measured.
@@ -116,12 +125,40 @@ class Ordering:
         If no group is hot, no row has that many copies either. The rows are then shuffled by
         group, and ``also_by``, so that the next window or join needs no shuffle of its own.
         """
-        return (rows if self.split else rows.repartition(*self.group, *also_by)).distinct()
+        return (rows.repartition(*self.group, *also_by) if self.hot is None else rows).distinct()
 
     def running(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running columns. Rows that tie in the order are taken in any sequence."""
-        if not self.split:
-            return rows.withColumns(self._windowed(columns, self.group))
+        return self._by_size(
+            rows,
+            whole=lambda small: small.withColumns(self._windowed(columns, self.group)),
+            split=lambda large: self._running_in_blocks(large, columns),
+        )
+
+    def rank(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add 1 plus the number of the group's rows that sort strictly before each row."""
+        rank = F.rank().over(Window.partitionBy(*self.group).orderBy(*self.by))
+        return self._by_size(
+            rows,
+            whole=lambda small: small.withColumn(name, rank.cast("long")),
+            split=lambda large: self._rank_in_blocks(large, name),
+        )
+
+    def recent(self, rows: DataFrame, name: str, value: Column, count: int) -> DataFrame:
+        """Add the last ``count`` non-null values before each row as an array, oldest first."""
+        values = F.when(value.isNotNull(), F.array(value))
+        return self._by_size(
+            rows,
+            whole=lambda small: _with_tails(small, self.group, self.by, values, count, name),
+            split=lambda large: self._tails_in_blocks(large, values, count, name),
+        ).drop("_tail")
+
+    def _by_size(self, rows: DataFrame, whole: Transform, split: Transform) -> DataFrame:
+        if self.hot is None:
+            return whole(rows)
+        return split(rows.where(self.hot)).unionByName(whole(rows.where(~self.hot)))
+
+    def _running_in_blocks(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
         blocks = self._in_blocks(rows)
         sort_key = F.struct(*self.by)
         summaries = blocks.groupBy(*self.group, _BLOCK).agg(
@@ -135,24 +172,16 @@ class Ordering:
         combiners = {name: spec.combine for name, spec in columns.items()}
         return self._carry(own, summaries.withColumns(from_other_blocks), combiners)
 
-    def rank(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add 1 plus the number of the group's rows that sort strictly before each row."""
-        if not self.split:
-            window = Window.partitionBy(*self.group).orderBy(*self.by)
-            return rows.withColumn(name, F.rank().over(window).cast("long"))
+    def _rank_in_blocks(self, rows: DataFrame, name: str) -> DataFrame:
+        """Rank each set of tied rows once, since a range shuffle cannot split it."""
         keyed = rows.withColumn("_tie", F.struct(*self.group, *self.by))
         ties = keyed.groupBy(*self.group, "_tie").agg(F.count("*").alias("_tied"))
-        counted = Ordering(self.group, ["_tie"], split=True).running(
-            ties, _before=running_sum(F.col("_tied"), inclusive=False)
-        )
+        before = running_sum(F.col("_tied"), inclusive=False)
+        counted = replace(self, by=["_tie"])._running_in_blocks(ties, {"_before": before})
         ranks = counted.select("_tie", (F.col("_before") + 1).alias(name))
         return keyed.join(splittable(ranks), "_tie").drop("_tie")
 
-    def recent(self, rows: DataFrame, name: str, value: Column, count: int) -> DataFrame:
-        """Add the last ``count`` non-null values before each row as an array, oldest first."""
-        values = F.when(value.isNotNull(), F.array(value))
-        if not self.split:
-            return _with_tails(rows, self.group, self.by, values, count, name).drop("_tail")
+    def _tails_in_blocks(self, rows: DataFrame, values: Column, count: int, name: str) -> DataFrame:
         blocks = self._by_block(self._in_blocks(rows))
         own = _with_tails(blocks, [*self.group, _BLOCK], self.by, values, count, name)
         block_tail = latest(F.col("_tail")).summarize(F.col("_tail"), F.struct(*self.by))
@@ -160,9 +189,9 @@ class Ordering:
         carried = _with_tails(summaries, self.group, [_BLOCK], F.col("_values"), count, name)
 
         def prepend(own_values: Column, earlier: Column) -> Column:
-            return _last(F.coalesce(F.concat(earlier, own_values), own_values), count)
+            return _last(F.concat(earlier, own_values), count)
 
-        return self._carry(own.drop("_tail"), carried, {name: prepend})
+        return self._carry(own, carried, {name: prepend})
 
     def _windowed(self, columns: dict[str, Running], group: Sequence[str]) -> dict[str, Column]:
         return {
@@ -185,15 +214,10 @@ class Ordering:
         combiners: dict[str, Callable[[Column, Column], Column]],
     ) -> DataFrame:
         """Combine each row's own results with what the other blocks of its group contribute."""
-        keys = [*self.group, _BLOCK]
-        blocks_of_group = F.count("*").over(Window.partitionBy(*self.group))
-        carried = summaries.select(
-            F.struct(*keys, *combiners).alias("_carried"), blocks_of_group.alias("_blocks")
-        )
-        # At most two rows per block boundary, however large the data: safe to broadcast.
-        crossing = F.broadcast(carried.where(F.col("_blocks") > 1).select("_carried"))
-        carry = F.col("_carried")
-        joined = own.join(crossing, all_of(F.col(k).eqNullSafe(carry[k]) for k in keys), "left")
+        keys, carry = [*self.group, _BLOCK], F.col("_carried")
+        # One row per block and per hot group at most, so twice the number of tasks.
+        carried = F.broadcast(summaries.select(F.struct(*keys, *combiners).alias("_carried")))
+        joined = own.join(carried, all_of(F.col(key).eqNullSafe(carry[key]) for key in keys))
         combined = {name: join(F.col(name), carry[name]) for name, join in combiners.items()}
         return joined.withColumns(combined).drop("_carried", _BLOCK)
 

@@ -15,7 +15,7 @@ from tests.support.tables import physical_plan, session_with
 QUERIES = {name: query for name, query in all_queries().items() if sql_for(query)}
 WINDOWED = [name for topic in (monitoring, runs, client_logs) for name in queries_of(topic)]
 
-# Makes small tables take the paths of huge ones: many partitions and waves, and every group hot.
+# Makes small tables take the paths of huge ones: many partitions and waves, and hot groups.
 AS_IF_HUGE = {
     ROWS_PER_FILE.name: "3000",
     WAVE_ROWS_PER_CORE.name: "1250",

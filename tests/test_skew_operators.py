@@ -40,9 +40,13 @@ def rows(session, series):
     return frame(session, "name string, step bigint, value bigint", series)
 
 
-@pytest.mark.parametrize("split", [False, True])
-def test_running_values(rows, series, split):
-    value, in_order = F.col("value"), Ordering(["name"], ["step"], split)
+@pytest.fixture(params=[None, "name IS NULL", "true"], ids=["none hot", "one hot", "all hot"])
+def hot(request, spark):
+    return request.param and F.expr(request.param)
+
+
+def test_running_values(rows, series, hot):
+    value, in_order = F.col("value"), Ordering(["name"], ["step"], hot)
     actual = in_order.running(
         in_order.recent(rows, "recent", value, 70),
         total=ordering.running_sum(value),
@@ -63,9 +67,8 @@ def test_running_values(rows, series, split):
         assert row.following == [*after, None][0]
 
 
-@pytest.mark.parametrize("split", [False, True])
-def test_ties_share_a_rank(rows, series, split):
-    ranked = Ordering(["name"], ordering.nulls_last("value"), split).rank(rows, "place")
+def test_ties_share_a_rank(rows, series, hot):
+    ranked = Ordering(["name"], ordering.nulls_last("value"), hot).rank(rows, "place")
     keys = [(name, (value is None, value or 0)) for name, _, value in series]
     places = [1 + sum(n == name and other < key for n, other in keys) for name, key in keys]
     assert rows_of(ranked, "step", "place") == list(enumerate(places))
@@ -74,8 +77,9 @@ def test_ties_share_a_rank(rows, series, split):
 def test_only_a_group_above_its_share_is_split(spark):
     numbers = session_with(spark, {MAX_GROUP_ROWS.name: "10"}).range(3000)
     even = numbers.withColumn("name", F.shiftright("id", 5))
-    hot = numbers.withColumn("name", F.greatest("id", F.lit(1000)))
-    assert [Ordering.within(rows, ["name"], ["id"]).split for rows in (even, hot)] == [False, True]
+    skewed = numbers.withColumn("name", F.greatest("id", F.lit(999)))
+    assert Ordering.within(even, ["name"], ["id"]).hot is None
+    assert skewed.where(Ordering.within(skewed, ["name"], ["id"]).hot).count() == 1000
 
 
 def test_positions_run_through_all_blocks(rows, series):
