@@ -3,8 +3,8 @@
 from collections import deque
 from dataclasses import replace
 from statistics import median
-from typing import Self
 
+from tablewright.functions.batches import is_committed
 from tablewright.jobs.backfill import GridUpdate
 from tablewright.jobs.runs import DEFAULT_OPTIONS, RunOptions, Wave
 from tablewright.operators.updates import Change
@@ -48,7 +48,7 @@ class Throttle:
 
 
 class AdaptiveUpdate(GridUpdate):
-    """A range update that cuts the keys still ahead anew after every wave.
+    """A range update that cuts the keys still ahead anew whenever its batch size changes.
 
     The log records the batch size and the pause that each batch ran with.
     """
@@ -61,17 +61,19 @@ class AdaptiveUpdate(GridUpdate):
         throttle: Throttle | None = None,
     ):
         super().__init__(table, change, options)
-        self.full_speed = options
+        self.full_speed = replace(options, batches_per_wave=self.wave_size)
         self.throttle = throttle or Throttle()
 
-    def execute(self, up_to: int | None = None) -> Self:
-        wave_size = self.wave_size
-        limits = [limit for limit in (self.options.max_batches, up_to) if limit is not None]
-        while (size := min(self.grid.count, wave_size, *(n - self.committed for n in limits))) > 0:
-            self.throttle.observe(self.commit(Wave(1, size)))
-            self.options = self.throttle.pace(self.full_speed)
-            next_key = self.grid.keys_of(1, size)[1] + 1
-            self.grid = KeyGrid(next_key, self.grid.hi, self.options.batch_size, self.committed + 1)
-            if self.grid.count:
-                self.plan = Plan.on_grid(self.table.spark, self.grid)
-        return self
+    def commit(self, wave: Wave) -> float:
+        seconds = super().commit(wave)
+        self.throttle.observe(seconds)
+        self.options = self.throttle.pace(self.full_speed)
+        if self.options.batch_size != self.grid.width and self.committed < self.plan.count:
+            self._cut_anew(self.keys_of(wave)[1] + 1)
+        return seconds
+
+    def _cut_anew(self, next_key: int) -> None:
+        self.grid = KeyGrid(next_key, self.grid.hi, self.options.batch_size, self.committed + 1)
+        ahead = self.grid.batches(self.table.spark)
+        behind = self.log.read().where(is_committed()).select(*ahead.columns)
+        self.plan = Plan.consecutive(behind.unionByName(ahead), self.committed + self.grid.count)

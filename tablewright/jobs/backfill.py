@@ -56,7 +56,8 @@ class RangeUpdate(BatchRun):
         if self.held is None:
             return None
         key = self.table.key
-        blocked = self.claims().join(distinct_keys(self.held, key), key, "left_semi")
+        ahead = self.claims().where(F.col(POSITION) > self.committed)
+        blocked = ahead.join(distinct_keys(self.held, key), key, "left_semi")
         first = blocked.agg(F.min(F.struct(POSITION, key))).first()[0]
         if first is None:
             return None
@@ -100,7 +101,7 @@ class GridUpdate(RangeUpdate):
 
     def apply(self, wave: Wave, gate: Gate) -> DataFrame:
         table = self.table
-        lo, hi = self.grid.keys_of(wave.first, wave.last)
+        lo, hi = self.keys_of(wave)
         change = self.change.limited_to(F.col(table.key).between(lo, hi))
         if self.stamp:
             change = change.also_setting(**{self.stamp: self.grid.batch_of(table.key)})
@@ -114,12 +115,17 @@ class GridUpdate(RangeUpdate):
             table.replace(touched, update_where(table.read_partitions(touched), change), gate)
         return self.plan.with_changed_rows(wave.first, wave.last, counts, F.sum("count"))
 
+    def keys_of(self, wave: Wave) -> tuple[int, int]:
+        """Give the lowest and the highest key that a wave covers."""
+        before_first = self.plan.first_batch - 1
+        return self.grid.keys_of(before_first + wave.first, before_first + wave.last)
+
     def _matching(self, lo: int, hi: int) -> DataFrame:
         in_range = self.table.layout.near_keys(lo, hi) & F.col(self.table.key).between(lo, hi)
         return self.table.read(in_range & self.change.predicate)
 
     def _position(self) -> Column:
-        return self.grid.batch_of(self.table.key) - self.grid.first_batch + 1
+        return self.grid.batch_of(self.table.key) - self.plan.first_batch + 1
 
 
 class ListedUpdate(RangeUpdate):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.errors import BatchTimeout
-from tablewright.functions.batches import CANCELLED, COMMITTED, FAILED, NOT_RUN
+from tablewright.functions.batches import CANCELLED, COMMITTED, FAILED, NOT_RUN, is_committed
 from tablewright.functions.instants import instant
 from tablewright.jobs.batch_log import BatchLog
 from tablewright.jobs.time_limits import time_limit
@@ -122,15 +122,11 @@ class BatchRun(ABC):
         The first wave that fails or runs out of time is logged with its cause, which is then
         raised. The earlier ones stay committed.
         """
-        limits = (self.plan.count, self.options.max_batches, up_to)
-        wanted = min(limit for limit in limits if limit is not None)
         obstacle = self.find_obstacle()
-        blocked = obstacle is not None and obstacle.position <= wanted
-        last = obstacle.position - 1 if blocked else wanted
-        while self.committed < last:
-            self.commit(Wave(self.committed + 1, min(last, self.committed + self.wave_size)))
-        if blocked:
-            wave = Wave(obstacle.position, obstacle.position)
+        before_obstacle = None if obstacle is None else obstacle.position - 1
+        while wave := self._next_wave(up_to, before_obstacle):
+            self.commit(wave)
+        if obstacle is not None and (wave := self._next_wave(up_to, obstacle.position)):
             self._record_failure(wave, datetime.now(UTC), obstacle.error)
             raise obstacle.error
         return self
@@ -167,7 +163,7 @@ class BatchRun(ABC):
 
     def totals(self, **totals: str) -> DataFrame:
         """Give the committed batches with running totals of the named log columns."""
-        batches = self.log.read().where(F.col("outcome") == COMMITTED)
+        batches = self.log.read().where(is_committed())
         in_order = Ordering.counted(self.table.spark, self.committed, ["batch_no"])
         return in_order.running(batches, **{n: running_sum(F.col(c)) for n, c in totals.items()})
 
@@ -187,6 +183,12 @@ class BatchRun(ABC):
         workspace.save(name, self.plan.between(self.committed + 1, self.plan.count).drop(POSITION))
         return workspace.path(name)
 
+    def _next_wave(self, *limits: int | None) -> Wave | None:
+        """Give the next batches to commit, not going past any limit; None if there are none."""
+        ends = (self.committed + self.wave_size, self.plan.count, self.options.max_batches, *limits)
+        last = min(end for end in ends if end is not None)
+        return Wave(self.committed + 1, last) if last > self.committed else None
+
     def _record_failure(self, wave: Wave, started_at: datetime, error: BaseException) -> None:
         outcome = CANCELLED if isinstance(error, BatchTimeout | KeyboardInterrupt) else FAILED
         cause = f"{type(error).__name__}: {error}"

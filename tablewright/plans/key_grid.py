@@ -48,8 +48,9 @@ class KeyGrid:
         return quotient(self._wide(F.col(key)) - self.lo, self.width) + self.first_batch
 
     def keys_of(self, first: int, last: int) -> tuple[int, int]:
-        """Give the lowest and highest key of the ``first`` to ``last`` range, counted from 1."""
-        return self.lo + (first - 1) * self.width, min(self.hi, self.lo + last * self.width - 1)
+        """Give the lowest and highest key of the batches numbered ``first`` to ``last``."""
+        lo = self.lo + (first - self.first_batch) * self.width
+        return lo, min(self.hi, lo + (last - first + 1) * self.width - 1)
 
     def bounds(self) -> list[Column]:
         """Give ``from_id`` and ``to_id`` of the range that a row's ``batch_no`` stands for."""

@@ -62,6 +62,11 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _rows(table: pa.Table) -> list[tuple]:
-    # Timestamps are compared as integers, because some lie beyond Python's year 9999.
-    columns = [c.cast(pa.int64()) if pa.types.is_timestamp(c.type) else c for c in table.columns]
-    return list(zip(*(column.to_pylist() for column in columns)))
+    return list(zip(*map(_values, table.columns), strict=True))
+
+
+def _values(column: pa.ChunkedArray) -> list:
+    # Times are compared as integers, because some lie outside Python's years 1 to 9999.
+    if pa.types.is_temporal(column.type):
+        column = column.cast(f"int{column.type.bit_width}")
+    return column.to_pylist()

@@ -218,3 +218,4 @@ def test_a_slow_wave_shrinks_the_batches_after_it(table, complete):
         (202, 226, 25, 0.1),
         (227, 250, 25, 0.1),
     ]
+    assert values_of(run.outcomes(), "outcome") == ["committed"] * 6
