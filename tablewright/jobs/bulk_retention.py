@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.instants import instant, utc_month
-from tablewright.operators.deletes import delete_where, is_expired
+from tablewright.operators.deletes import is_retained
 from tablewright.storage.folders import unique_name
 from tablewright.storage.layouts import Months
 from tablewright.storage.scratch import materialize
@@ -21,7 +21,7 @@ def expire_months(table: StoredTable, cutoff: datetime) -> None:
         months = table.partitions()
         table.drop_partitions([month for month in months if month < boundary])
         if boundary in months:
-            kept = delete_where(table.read_partitions([boundary]), is_expired(layout.time, cutoff))
+            kept = table.read_partitions([boundary]).where(is_retained(layout.time, cutoff))
             table.replace([boundary], kept)
 
 

@@ -4,6 +4,8 @@ from abc import abstractmethod
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from functools import cached_property
+from itertools import accumulate
 from time import sleep
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,7 @@ from tablewright.operators.numbering import POSITION, batch_at, batches_for, num
 from tablewright.plans.manifests import delete_batches, delete_manifest
 from tablewright.plans.saved import Plan, read_delete_plan
 from tablewright.storage.folders import unique_name
+from tablewright.storage.layouts import Months
 from tablewright.storage.scratch import materialize, materialize_measured
 from tablewright.storage.tables import Gate, StoredTable
 
@@ -31,11 +34,6 @@ class DeleteRun(BatchRun):
 
     operation = DELETE
 
-    @property
-    def largest_default_wave(self) -> int:
-        """All batches: every wave rewrites the survivors of a month, however much it deletes."""
-        return max(1, self.plan.count)
-
     def apply(self, wave: Wave, gate: Gate) -> DataFrame:
         self.delete(wave, gate)
         planned = self.plan.between(wave.first, wave.last)
@@ -77,15 +75,31 @@ class Purge(DeleteRun):
             plan = Plan.consecutive(batches, count)
         super().__init__(table, plan.filled_with(self.doomed.count, options.batch_size), options)
 
+    @property
+    def largest_default_wave(self) -> int:
+        """Stretched to the end of a month, so that hardly any survivors need rewriting."""
+        least = self.committed + super().largest_default_wave
+        ends = [] if least >= self.plan.count else [e for e in self._month_ends if e >= least]
+        return max(1, min(ends, default=self.plan.count) - self.committed)
+
     def delete(self, wave: Wave, gate: Gate) -> None:
         table, reach = self.table, self._rows_through(wave.last)
-        if rows := reach - self._rows_through(wave.first - 1):
-            last_row = self.doomed.between(reach, reach)
-            [(micros, key)] = last_row.select(F.unix_micros(self.time), table.key).collect()
-            time, bound = F.col(self.time), F.timestamp_micros(F.lit(micros))
-            reached = (time < bound) | ((time == bound) & (F.col(table.key) <= key))
-            near = table.layout.not_after(self.time, bound)
-            delete_rows(table, reached, spare=self.held, near=near, expected_rows=rows, gate=gate)
+        rows = reach - self._rows_through(wave.first - 1)
+        if rows == 0:
+            return
+        time, key = F.col(self.time), F.col(table.key)
+        last_row = self.doomed.between(reach, reach).select(F.unix_micros(time), key)
+        [(last_micros, last_key)] = last_row.collect()
+        last_time = F.timestamp_micros(F.lit(last_micros))
+        delete_rows(
+            table,
+            (time < last_time) | ((time == last_time) & (key <= last_key)),
+            spare=self.held,
+            near=table.layout.not_after(self.time, last_time),
+            survivors_among=time.isNull() | (time >= last_time),
+            expected_rows=rows,
+            gate=gate,
+        )
 
     def deleted_rows(self) -> DataFrame:
         """List the time and key of every deleted row, with the ``batch_no`` that deleted it."""
@@ -104,6 +118,13 @@ class Purge(DeleteRun):
         )
         return batches.join(last_rows, "batch_no", "left")
 
+    @cached_property
+    def _month_ends(self) -> list[int]:
+        """For each month but the last, the position of the last batch that ends within it."""
+        months = self.doomed.rows.groupBy(Months.number(self.time)).count().collect()
+        so_far = accumulate(rows for _, rows in sorted(months)[:-1])
+        return [rows // self.options.batch_size for rows in so_far]
+
     def _rows_through(self, batches: int) -> int:
         return min(batches * self.options.batch_size, self.doomed.count)
 

@@ -49,19 +49,25 @@ def delete_rows(
     *,
     spare: DataFrame | None = None,
     near: Column | None = None,
+    survivors_among: Column | None = None,
     expected_rows: int | None = None,
     gate: Gate | None = None,
 ) -> None:
-    """Delete the matching rows, except those whose key is in ``spare``.
+    """Delete the matching rows. A partition that loses them all is dropped without a rewrite.
 
-    A partition that loses all its rows is dropped without a rewrite. ``near`` limits the search
-    to some partitions. If another number of rows than ``expected_rows`` would go, none does.
+    Args:
+        spare: keys that stay even if they match.
+        near: selects the only partitions that can hold matches.
+        survivors_among: holds for all rows that do not match, and lets Parquet skip the others.
+        expected_rows: if another number of rows would go, none does.
     """
     with table.lock:
         census = table.census(predicate, near)
         touched = [entry.partition for entry in census]
         surviving = [entry.partition for entry in census if entry.matching < entry.total]
         kept = delete_where(table.read_partitions(surviving), predicate)
+        if survivors_among is not None:
+            kept = kept.where(survivors_among)
         doomed = sum(entry.matching for entry in census)
         if spare is not None and touched:
             matching = table.read_partitions(touched).where(predicate)

@@ -16,6 +16,11 @@ def is_expired(time: str, cutoff: datetime) -> Column:
     return F.col(time) < instant(cutoff)
 
 
+def is_retained(time: str, cutoff: datetime) -> Column:
+    """True for all other rows, undated ones included. It is pushed down to Parquet scans."""
+    return F.col(time).isNull() | ~is_expired(time, cutoff)
+
+
 def delete_where(rows: DataFrame, predicate: Column) -> DataFrame:
     """Remove matching rows. A row for which the predicate is null stays."""
     return rows.where(~is_true(predicate))

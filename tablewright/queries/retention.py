@@ -107,7 +107,7 @@ def rebuild_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep only the records from June 2026 on, by building a new table and switching readers."""
     table, readers_name = ledger.stored_audit(spark, data_dir), "current_audit_record"
     view = bulk_retention.publish_as(table, readers_name)
-    keep = ~deletes.is_expired(AUDIT_TIME, REBUILD_CUTOFF)
+    keep = deletes.is_retained(AUDIT_TIME, REBUILD_CUTOFF)
     bulk_retention.rebuild_and_swap(table, readers_name, keep)
     return spark.table(view)
 
@@ -138,7 +138,7 @@ def purge_and_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     count_days("backup_rows", read_backup(table, backup))
     bulk_retention.expire_months(table, CUTOFF)
     count_days("rows_after_purge", table.read())
-    undelete(table, backup, ~deletes.is_expired(AUDIT_TIME, CORRECTED_CUTOFF))
+    undelete(table, backup, deletes.is_retained(AUDIT_TIME, CORRECTED_CUTOFF))
     count_days("rows_after_restore", table.read())
     days = stack(stages.values()).groupBy("record_day")
     return days.agg(*(sum_or_zero(stage).alias(stage) for stage in stages))

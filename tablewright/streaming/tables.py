@@ -11,7 +11,7 @@ from tablewright.functions.instants import epoch_day, start_of_epoch_day
 from tablewright.jobs.bulk_retention import expire_months
 from tablewright.jobs.purge import expired_rows
 from tablewright.jobs.writes import insert_new, update_listed, upsert_rows
-from tablewright.operators.deletes import delete_where, is_expired
+from tablewright.operators.deletes import is_retained
 from tablewright.operators.merges import last_per_key, missing_value, newer_than_stored
 from tablewright.operators.queues import is_waiting
 from tablewright.operators.updates import Change, update_where
@@ -82,7 +82,7 @@ def rolling_retention_stream(
             latest_day = newest.agg(epoch_day(F.max(time))).first()[0]
             if latest_day is not None:
                 cutoff = start_of_epoch_day(latest_day - keep_days)
-                rows = delete_where(rows, is_expired(time, cutoff))
+                rows = rows.where(is_retained(time, cutoff))
                 if months and not expired_rows(table, time, cutoff).isEmpty():
                     expire_months(table, cutoff)
             insert_new(table, rows.distinct(), table.layout.columns)

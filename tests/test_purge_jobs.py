@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright import KeyRanges, load_table
+from tablewright import KeyRanges, Workspace, load_table
 from tablewright.errors import PlanError, ValidationFailed
 from tablewright.jobs.backups import backup_rows, undelete
 from tablewright.jobs.bulk_retention import expire_months, publish_as, rebuild_and_swap
@@ -19,6 +19,7 @@ from tablewright.jobs.purge import (
     save_delete_manifest,
 )
 from tablewright.operators.deletes import is_expired
+from tablewright.settings import WAVE_ROWS_PER_CORE
 from tablewright.sources.schemas import AUDIT_RECORD
 from tests.support.tables import (
     NEW_YEAR,
@@ -27,6 +28,7 @@ from tests.support.tables import (
     files_by_partition,
     frame,
     rows_of,
+    session_with,
     unpaused,
     values_of,
 )
@@ -60,6 +62,14 @@ def test_a_stopped_purge_has_deleted_the_oldest_rows_with_ties_by_key(table):
     assert purge_expired(table, TIME, CUTOFF).report().count() == 0
 
 
+def test_default_waves_end_with_a_month(spark):
+    session = session_with(spark, {WAVE_ROWS_PER_CORE.name: "0"})
+    table = daily_records(Workspace(session))
+    run = purge_expired(table, TIME, CUTOFF, unpaused(20))
+    assert values_of(run.log.read(), "wave_no") == [1, 1, 1, 2, 2, 3, 3, 3, 3, 4]
+    confirm_purged(table, TIME, CUTOFF, KEPT)
+
+
 def test_a_table_stored_by_key_can_be_purged_and_keeps_undated_rows(spark, workspace):
     rows = [(1, None, ""), (2, CUTOFF, ""), (3, NEW_YEAR, ""), (4, NEW_YEAR, "")]
     by_key = KeyRanges(KEY, shift=1, ranges=3)
