@@ -6,6 +6,7 @@ keep those from one command to the next. To resume a stopped command, run it aga
 """
 
 import logging
+import signal
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
@@ -43,7 +44,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tablewright").setLevel(logging.INFO)
-    session = spark or build_session()
+    session = spark or _own_session()
     try:
         args.command(session, args)
     except (MaintenanceError, ValueError) as error:
@@ -56,6 +57,14 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return 0
 
 
+def _own_session() -> SparkSession:
+    session = build_session()
+    # PySpark's handler turns Ctrl+C into a connection error, which would be logged as a failure.
+    for stop_request in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(stop_request, signal.default_int_handler)
+    return session
+
+
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made job or report on a folder of Parquet tables."""
     result = catalog.all_queries()[args.name](spark, args.data)

@@ -49,4 +49,6 @@ def time_limit(spark: SparkSession, seconds: float) -> Iterator[Gate]:
     finally:
         finished.set()
         watchdog.join()
+        # An interrupt ends the wait for a job, but not the job.
+        context.cancelJobsWithTag(tag)
         context.removeJobTag(tag)
