@@ -1,16 +1,19 @@
-"""Loading a dump under the key and not-null rules that Parquet cannot enforce."""
+"""Loading a dump under the key and not-null rules that Parquet cannot enforce.
+
+Lines are chosen from their keys and numbers alone. The choice is stored, so Spark knows its size
+and need not shuffle the dump's full rows to apply a small one.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tablewright.operators.merges import LOADED, screen_lines
+from tablewright.operators.merges import LOADED, first_lines, rejected_lines, unmatched
 from tablewright.storage.folders import unique_name
 from tablewright.storage.layouts import Layout
 from tablewright.storage.scratch import materialize
-from tablewright.storage.tables import StoredTable, load_table
+from tablewright.storage.tables import StoredTable, WorkSet, load_table
 from tablewright.storage.workspace import Workspace
 
 
@@ -32,8 +35,18 @@ def load_with_quarantine(
     line: str,
 ) -> LoadedDump:
     """Load the valid lines of a dump and save the others with the reason for their rejection."""
-    screened = materialize(screen_lines(dump, layout.key, required, line))
-    loaded = F.col("verdict") == LOADED
-    quarantine = workspace.save(unique_name(f"{name}_quarantine"), screened.where(~loaded))
-    table = load_table(workspace, name, screened.where(loaded).drop(line, "verdict"), layout)
-    return LoadedDump(table, quarantine, screened.select(line, layout.key, "verdict"))
+    rejected = materialize(rejected_lines(dump, layout.key, required, line))
+    quarantine = workspace.save(unique_name(f"{name}_quarantine"), dump.join(rejected, line))
+    table = load_table(workspace, name, unmatched(dump, rejected, [line]).drop(line), layout)
+    verdicts = dump.select(line, layout.key).join(rejected, line, "left")
+    return LoadedDump(table, quarantine, verdicts.fillna({"verdict": LOADED}))
+
+
+def insert_missing_lines(table: StoredTable, lines: DataFrame, line: str) -> WorkSet:
+    """Append the first of ``lines`` for each key that the table lacks, and return those rows."""
+    with table.lock:
+        firsts = first_lines(lines, table.key, line)
+        wanted = materialize(unmatched(firsts, table.read(), [table.key]).select(line))
+        new = table.freeze(lines.join(wanted, line, "left_semi").drop(line))
+        table.append(new.partitions, new.rows)
+    return new

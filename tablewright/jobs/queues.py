@@ -111,7 +111,7 @@ def create_queue(
     entries = build_queue(table.read(), table.key, change.predicate, now or datetime.now(UTC))
     by_key = isinstance(table.layout, KeyRanges)
     layout = table.layout if by_key else KeyRanges.fit(entries, table.key)
-    return load_table(table.workspace, name, entries, layout)
+    return load_table(table.workspace, name, entries, layout, arranged=by_key)
 
 
 def refill_queue(

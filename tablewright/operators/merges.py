@@ -24,16 +24,20 @@ def missing_value(required: Sequence[str]) -> Column:
     return F.coalesce(*(F.when(F.col(name).isNull(), f"null_{name}") for name in required))
 
 
-def screen_lines(dump: DataFrame, key: str, required: Sequence[str], line: str) -> DataFrame:
-    """Add the ``verdict`` that a constrained table would give each line, loaded in ``line`` order.
+def first_lines(lines: DataFrame, key: str, line: str) -> DataFrame:
+    """Give each key's lowest ``line`` number."""
+    return lines.groupBy(key).agg(F.min(line).alias(line))
 
-    It is ``null_<column>``, ``repeated_<key>`` or ``loaded``. A rejected line does not claim its
+
+def rejected_lines(dump: DataFrame, key: str, required: Sequence[str], line: str) -> DataFrame:
+    """List the lines that a constrained table would refuse if they were loaded in ``line`` order.
+
+    The ``verdict`` is ``null_<column>`` or ``repeated_<key>``. A rejected line does not claim its
     key. Winners are joined back on the unique line number, so a hot key is never shuffled whole.
     """
     missing = missing_value([key, *required])
-    winners = dump.where(missing.isNull()).groupBy(key).agg(F.min(line).alias(line))
-    screened = dump.join(winners.select(line, F.lit(LOADED).alias("verdict")), line, "left")
-    return screened.withColumn("verdict", F.coalesce(missing, "verdict", F.lit(f"repeated_{key}")))
+    if_rejected = dump.select(line, F.coalesce(missing, F.lit(f"repeated_{key}")).alias("verdict"))
+    return unmatched(if_rejected, first_lines(dump.where(missing.isNull()), key, line), [line])
 
 
 def unmatched(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:

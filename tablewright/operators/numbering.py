@@ -1,6 +1,5 @@
 """Positions of rows in a total order, from which batches of an exact size follow."""
 
-import json
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -39,7 +38,8 @@ class NumberedRows:
         """Give the rows at positions ``first`` to ``last``, reading only their blocks."""
         block = F.col("_block")
         first_block, last_block = (bisect_left(self.rows_before, p) - 1 for p in (first, last))
-        offset = F.from_json(F.lit(json.dumps(self.rows_before)), "array<long>")[block]
+        offsets = ", ".join(f"{rows}L" for rows in self.rows_before)
+        offset = F.expr(f"array({offsets})")[block]
         return (
             self.blocks.where(block.between(first_block, last_block))
             .withColumn(POSITION, offset + F.col("_row") + 1)

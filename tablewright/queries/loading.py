@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.basics import sum_or_zero
 from tablewright.functions.instants import utc_month
-from tablewright.jobs.loading import load_with_quarantine
-from tablewright.jobs.writes import insert_new, upsert_rows
+from tablewright.jobs.loading import insert_missing_lines, load_with_quarantine
+from tablewright.jobs.writes import upsert_rows
 from tablewright.operators.deletes import is_expired
-from tablewright.operators.merges import KEPT, first_per_key, last_per_key, with_merge_action
+from tablewright.operators.merges import KEPT, last_per_key, with_merge_action
 from tablewright.queries import ledger
 from tablewright.queries.ledger import AUDIT_KEY, AUDIT_TIME, CUTOFF, KEY, LINE, REQUIRED
 from tablewright.sources.schemas import AUDIT_RECORD, TRANSACTION_EXPORT, TRANSACTION_LOG
@@ -40,7 +40,8 @@ def seed_audit_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a generated audit table as large as the real one, two fifths of it old."""
     size = AUDIT_RECORD.read(spark, data_dir).count()
     records = generate_audit(spark, size, old_rows=size * 2 // 5)
-    return load_table(Workspace(spark), AUDIT_RECORD.name, records, ledger.AUDIT_LAYOUT).read()
+    workspace, by_month = Workspace(spark), ledger.AUDIT_LAYOUT
+    return load_table(workspace, AUDIT_RECORD.name, records, by_month, arranged=True).read()
 
 
 def load_export_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +55,8 @@ def load_export_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
 def insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the dump's first valid line for each id that the table lacks; existing rows win."""
     table = ledger.stored_transactions(spark, data_dir, inserted=F.lit(False))
-    incoming = first_per_key(_valid_lines(spark, data_dir), [KEY], [LINE]).drop(LINE)
-    insert_new(table, incoming.withColumn("inserted", F.lit(True)))
+    lines = _valid_lines(spark, data_dir).withColumn("inserted", F.lit(True))
+    insert_missing_lines(table, lines, LINE)
     return table.read()
 
 

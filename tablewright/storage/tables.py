@@ -109,9 +109,9 @@ class StoredTable:
         return WorkSet(stored, sorted(seen["partitions"]), seen["count"])
 
     def load(self, rows: DataFrame) -> None:
-        """Create the table from ``rows``. An earlier one is readable until they are written."""
+        """Create the table from arranged ``rows``. An earlier one stays until they are written."""
         self.workspace.refuse_managed(self.short_name)
-        with self.lock, self._staged(self.layout.arrange(rows)) as (staging, _):
+        with self.lock, self._staged(rows) as (staging, _):
             layout = _layout_property(self.layout)
             self.spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ({layout})")
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
@@ -194,11 +194,16 @@ class StoredTable:
         self.spark.sql(f"ALTER TABLE {self.name} {action}")
 
 
-def load_table(workspace: Workspace, name: str, rows: DataFrame, layout: Layout) -> StoredTable:
-    """Store ``rows`` as a table of the workspace, in place of any earlier one of that name."""
+def load_table(
+    workspace: Workspace, name: str, rows: DataFrame, layout: Layout, *, arranged: bool = False
+) -> StoredTable:
+    """Store ``rows`` as a table of the workspace, in place of any earlier one of that name.
+
+    Rows that are ``arranged`` already, such as those of a table in this layout, are not shuffled.
+    """
     _refuse_reserved(rows.columns)
     table = StoredTable(workspace, name, layout)
-    table.load(rows)
+    table.load(rows if arranged else layout.arrange(rows))
     return table
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright import Change, KeyRanges, load_table
+from tablewright.jobs.loading import insert_missing_lines, load_with_quarantine
 from tablewright.jobs.writes import (
     delete_cascading,
     delete_listed,
@@ -65,6 +66,20 @@ def test_a_cascade_that_stops_halfway_leaves_no_orphans(spark, workspace, monkey
     assert (parent.read().count(), values_of(child.read(), "note")) == (5, [3, 4, 5])
 
 
+def test_a_dump_is_split_between_table_and_quarantine_and_can_be_topped_up(spark, workspace):
+    lines = [(1, 7, None), (2, 7, ""), (3, 7, "again"), (4, None, None), (5, 8, "b"), (6, 8, "a")]
+    dump = frame(spark, f"line bigint, {PAIR}", lines)
+    first_part = dump.where("line < 5")
+    loaded = load_with_quarantine(workspace, "t", first_part, KeyRanges("id"), ["value"], "line")
+    assert rows_of(loaded.quarantine) == [
+        (1, 7, None, "null_value"),
+        (3, 7, "again", "repeated_id"),
+        (4, None, None, "null_id"),
+    ]
+    added = [insert_missing_lines(loaded.table, dump.dropna(), "line").count for _ in range(2)]
+    assert (added, rows_of(loaded.table.read())) == ([1, 0], [(7, ""), (8, "b")])
+
+
 def test_an_update_sees_the_old_row_and_keeps_column_types(spark):
     rows = frame(spark, "a int, b bigint", [(1, 2), (4, 3), (None, 5)])
     a, b = F.col("a"), F.col("b")
