@@ -17,6 +17,7 @@ from tablewright.storage.workspace import Workspace, plain_identifier
 UPDATE_LABEL = "batch %s: id %s..%s"
 DELETE_LABEL = "delete batch %s: limit %s"
 
+# The text of a script. %1$s is a batch's label; %2$s and %3$s are its bounds, or size and cutoff.
 _HEADER = """\
 -- {title}
 -- Stops at the first error. Batches that committed before it stay committed.

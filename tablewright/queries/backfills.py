@@ -31,9 +31,10 @@ ADAPTIVE_WAVES = 4
 def generated_backfill_run(
     spark: SparkSession, data_dir: str, options: RunOptions = UNPAUSED
 ) -> DataFrame:
-    """Backfill the preferred way: save a plan of id ranges, apply it, log it and validate.
+    """Fill the missing timestamps from a saved plan, so that the work can be approved beforehand.
 
-    Returns the stored table, with the ``batch_no`` that changed each row.
+    Fails unless nothing is left pending and no row was lost. Returns the stored table; ``batch_no``
+    tells which range filled a row, and is null for rows that needed nothing.
     """
     table = ledger.stored_transactions(spark, data_dir, batch_no=F.lit(None).cast("long"))
     change, rows_before = ledger.backfill(), table.read().count()
@@ -46,20 +47,30 @@ def generated_backfill_run(
 def backfill_by_range(
     spark: SparkSession, data_dir: str, options: RunOptions = UNPAUSED
 ) -> DataFrame:
-    """Backfill the whole table in one call, and report each id range with a running total."""
+    """Fill the missing timestamps without a saved plan, when no one needs to approve it.
+
+    Returns the committed id ranges, empty ones too, with ``updated`` and ``total_updated``.
+    """
     table = ledger.stored_transactions(spark, data_dir)
     return jobs.backfill_by_range(table, ledger.backfill(), options).report()
 
 
 def apply_edited_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a hand-edited list of id ranges as it stands, and report what each batch changed."""
+    """Fill only what a person's edited list of id ranges covers, in the order of its numbers.
+
+    A broken range does nothing, and of overlapping ranges the first gets the rows. Returns every
+    listed batch with ``updated`` and ``total_updated``.
+    """
     table = ledger.stored_transactions(spark, data_dir)
     plan = EDITED_MANIFEST.path(data_dir)
     return jobs.apply_update_manifest(table, plan, ledger.backfill(), UNPAUSED).report()
 
 
 def backfill_stop_on_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill until a batch meets a held row, and show each batch's outcome and what is left."""
+    """Backfill up to the first batch that would have to wait for another session, and give up.
+
+    Returns each range as ``committed``, ``failed`` or ``not_run``, with what it still has to fill.
+    """
     table = ledger.stored_transactions(spark, data_dir)
     held = ledger.holds_on(spark, data_dir, TRANSACTION_LOG)
     run = jobs.GridUpdate(table, ledger.backfill(), UNPAUSED, held=held)
@@ -132,7 +143,7 @@ def backfill_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_pending(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the transactions that a backfill would change, and which timestamps they lack."""
+    """Preview the backfill's work: each incomplete transaction, flagged per missing timestamp."""
     return updates.scan_pending(TRANSACTION_LOG.read(spark, data_dir), KEY, PAIRS)
 
 
@@ -169,7 +180,11 @@ def snapshot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def guarded_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill only from sources that look like microseconds, and save the doubtful rows."""
+    """Backfill cautiously, since a source in seconds or milliseconds would give a date in 1970.
+
+    Rows with such a source keep their null, are saved for a closer look, and are returned as
+    ``quarantined``.
+    """
     table = ledger.stored_transactions(spark, data_dir)
     update_rows(table, updates.guarded_timestamp_backfill(PAIRS))
     table.workspace.save("doubtful_sources", updates.scan_pending(table.read(), KEY, PAIRS))

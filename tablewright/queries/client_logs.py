@@ -7,7 +7,10 @@ from tablewright.sources.schemas import RUN_LOG_LINES
 
 
 def parse_script_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn script output into one row per batch, with rows changed, commit state and time."""
+    """Recover the batches of script runs from their captured output, for runs that kept no log.
+
+    Returns each label's range, ``changed_rows``, whether it ``committed``, and ``elapsed_us``.
+    """
     return client_logs.parse_script_logs(RUN_LOG_LINES.read(spark, data_dir))
 
 
@@ -17,15 +20,21 @@ def script_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_procedure_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn procedure notices into one row per batch, and check their totals for lost lines."""
+    """Recover the batches of stored-procedure runs from the notices that they printed.
+
+    ``total_ok`` is false where the running total jumps, which means that output went missing.
+    """
     return client_logs.parse_procedure_notices(RUN_LOG_LINES.read(spark, data_dir))
 
 
 def log_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell from each log whether its run finished, failed or was interrupted, and why."""
+    """Sort the logs into ``finished``, ``failed`` and ``interrupted``, to see what to rerun.
+
+    Returns each log's script, times, first error and number of ``lost_lines``.
+    """
     return client_logs.log_outcomes(RUN_LOG_LINES.read(spark, data_dir))
 
 
 def statement_time_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where each script run spent its time: settings, changes, commits or pauses."""
+    """Add up each log's timings by kind of statement, to tell slow work from long pauses."""
     return client_logs.statement_time_breakdown(RUN_LOG_LINES.read(spark, data_dir))

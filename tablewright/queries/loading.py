@@ -30,14 +30,14 @@ def reset_and_load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seed_transaction_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a generated transaction table as large as the real one, to rehearse a backfill on."""
+    """Generate and store stand-in transactions, one per real one, to rehearse a backfill on."""
     size = TRANSACTION_LOG.read(spark, data_dir).count()
     rows, layout = generate_transactions(spark, size), KeyRanges.sized(spark, KEY, size, span=size)
     return load_table(Workspace(spark), TRANSACTION_LOG.name, rows, layout).read()
 
 
 def seed_audit_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a generated audit table as large as the real one, two fifths of it old."""
+    """Generate and store stand-in audit records, one per real one, with two fifths of them old."""
     size = AUDIT_RECORD.read(spark, data_dir).count()
     records = generate_audit(spark, size, old_rows=size * 2 // 5)
     workspace, by_month = Workspace(spark), ledger.AUDIT_LAYOUT
@@ -45,7 +45,10 @@ def seed_audit_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_export_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a raw dump into an empty table, set rejected lines aside, and give every verdict."""
+    """Make a clean table from an unchecked dump, keeping what was refused for inspection.
+
+    Returns each line's ``verdict``: ``loaded``, ``null_id``, ``null_payload`` or ``repeated_id``.
+    """
     dump = TRANSACTION_EXPORT.read(spark, data_dir)
     workspace, layout = Workspace(spark), KeyRanges.fit(dump, KEY)
     loaded = load_with_quarantine(workspace, TRANSACTION_LOG.name, dump, layout, REQUIRED, LINE)
@@ -53,7 +56,10 @@ def load_export_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the dump's first valid line for each id that the table lacks; existing rows win."""
+    """Top the table up from a dump without touching anything that it already has.
+
+    A new id gets its earliest complete line. Returns the table, with new rows marked ``inserted``.
+    """
     table = ledger.stored_transactions(spark, data_dir, inserted=F.lit(False))
     lines = _valid_lines(spark, data_dir).withColumn("inserted", F.lit(True))
     insert_missing_lines(table, lines, LINE)

@@ -31,32 +31,35 @@ def monitor_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def active_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ledger's busy sessions in every snapshot, oldest query first."""
+    """Show what the ledger database was busy with at each snapshot; long runners come on top."""
     return sessions.active_sessions(SESSION_SNAPSHOTS.read(spark, data_dir), WATCHED.database)
 
 
 def table_locks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the locks on the two maintained tables in every snapshot, waiters first."""
+    """Show who held or wanted the tables under maintenance at each snapshot; the blocked lead."""
     return locks.table_locks(*_locks_and_sessions(spark, data_dir), WATCHED.relations)
 
 
 def database_locks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List all relation locks in the ledger database in every snapshot, waiters first."""
+    """Like ``table_locks``, but for all of the ledger's relations, to catch side effects."""
     return locks.database_locks(*_locks_and_sessions(spark, data_dir), WATCHED.database)
 
 
 def blocking_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which session blocks which in every snapshot."""
+    """Name, for each blocked session, every session whose lock stands in its way."""
     return locks.blocking_pairs(*_locks_and_sessions(spark, data_dir))
 
 
 def root_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow chains of row-lock waits to the session at their head, and spot deadlocks."""
+    """Find the one session that a whole line of row-lock waiters depends on: the one to stop.
+
+    Returns each waiter's ``root_pid`` and its ``depth`` below it, or marks it ``deadlocked``.
+    """
     return locks.root_blockers(LOCK_SNAPSHOTS.read(spark, data_dir))
 
 
 def lock_wait_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join repeated sightings of waiting sessions into episodes, to show how long waits last."""
+    """Measure how long sessions stay blocked, by merging sightings up to 15 seconds apart."""
     return sessions.lock_wait_episodes(SESSION_SNAPSHOTS.read(spark, data_dir))
 
 
@@ -66,18 +69,18 @@ def long_open_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the live rows, dead rows and vacuum history of the maintained schema's tables."""
+    """Show the collected health figures of each application table: its rows, bloat and upkeep."""
     readings = TABLE_STAT_SNAPSHOTS.read(spark, data_dir)
     return table_stats.table_stats_report(readings, WATCHED.schema)
 
 
 def dead_row_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each table's new dead rows and vacuums day by day, across counter resets."""
+    """Show, per table and day, whether vacuums keep up with the dead rows that are produced."""
     return table_stats.dead_row_growth(TABLE_STAT_SNAPSHOTS.read(spark, data_dir))
 
 
 def vacuum_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each server's tables by their latest dead rows, to decide where to vacuum."""
+    """Give each server a list to vacuum, with the most bloated table at ``priority`` 1."""
     return table_stats.vacuum_candidates(TABLE_STAT_SNAPSHOTS.read(spark, data_dir))
 
 

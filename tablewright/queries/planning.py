@@ -23,14 +23,14 @@ def range_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_range_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan id ranges that each hold the same number of pending rows, for sparse or uneven keys."""
+    """Plan batches of equal work rather than equal width, which suits ids with large gaps."""
     rows = TRANSACTION_LOG.read(spark, data_dir)
     manifest = manifests.balanced_manifest(rows, KEY, ledger.pending(), BATCH_SIZE)
     return manifest.withColumnRenamed("expected_rows", "pending_rows")
 
 
 def approx_range_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the pending ids into 32 ranges of nearly equal work, for parallel workers."""
+    """Share the backfill out among 32 workers, about evenly and without sorting the ids."""
     rows = TRANSACTION_LOG.read(spark, data_dir)
     manifest = manifests.approximate_manifest(rows, KEY, ledger.pending(), PARALLEL_RANGES)
     return manifest.withColumnsRenamed({"batch_no": "range_no", "expected_rows": "pending_rows"})
@@ -65,19 +65,22 @@ def review_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manifest_coverage_holes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pending rows that a hand-edited batch list misses, as ranges to add to it."""
+    """Give the id ranges that an edited plan still needs in order to finish the backfill."""
     manifest, rows = EDITED_MANIFEST.read(spark, data_dir), TRANSACTION_LOG.read(spark, data_dir)
     return coverage.coverage_holes(manifest, rows, KEY, ledger.pending())
 
 
 def key_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how all rows and pending rows spread over the ids, before a batch size is chosen."""
+    """Draw a histogram of the ids, all and pending, to see whether equal-width batches will do."""
     rows = TRANSACTION_LOG.read(spark, data_dir)
     return progress.key_distribution(rows, KEY, ledger.pending(), BATCH_SIZE)
 
 
 def retention_cutoff_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the records and bytes that each cutoff day would remove, and when to rebuild instead."""
+    """Price every possible cutoff in records and bytes, to help choose one.
+
+    ``prefer_rebuild`` marks those that remove over half of the table, where copying the rest wins.
+    """
     return progress.cutoff_preview(AUDIT_RECORD.read(spark, data_dir), AUDIT_TIME, "payload")
 
 

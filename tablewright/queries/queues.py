@@ -18,7 +18,7 @@ WORKERS = 4
 def queue_backfill_run(
     spark: SparkSession, data_dir: str, options: RunOptions = UNPAUSED
 ) -> DataFrame:
-    """Backfill through a queue from start to end: create it, fill it and drain it.
+    """Fill the missing timestamps by way of a fresh queue, which records the work per key.
 
     Returns every transaction's timestamps with its entry's status and attempts, if it has one.
     """
@@ -101,6 +101,9 @@ def queue_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where queue and table disagree, since an empty queue does not prove a full backfill."""
+    """Cross-check the queue against the transactions, which may have changed since it was filled.
+
+    A ``finding`` is ``not_queued``, ``done_but_pending``, ``nothing_to_do`` or ``orphan``.
+    """
     rows, entries = TRANSACTION_LOG.read(spark, data_dir), UPDATE_QUEUE.read(spark, data_dir)
     return queues.reconcile_queue(rows, entries, KEY, ledger.pending())

@@ -35,9 +35,10 @@ ORDER_CUTOFF = "1997-08-15 00:00:00"
 def generated_purge_run(
     spark: SparkSession, data_dir: str, options: RunOptions = UNPAUSED
 ) -> DataFrame:
-    """Purge the preferred way: save a plan of batches, apply it, log it and validate.
+    """Remove the expired records from a saved plan, so that the work can be approved beforehand.
 
-    Returns every record: a deleted one with its ``batch_no``, a kept one with its payload.
+    Fails unless exactly the expired records are gone. Returns every record: a deleted one with its
+    ``batch_no``, a kept one with its payload.
     """
     table = ledger.stored_audit(spark, data_dir)
     to_keep = _unexpired(table)
@@ -51,7 +52,10 @@ def generated_purge_run(
 def purge_expired(
     spark: SparkSession, data_dir: str, options: RunOptions = PURGE_OPTIONS
 ) -> DataFrame:
-    """Delete all expired records in one call, oldest first, and report each batch."""
+    """Remove the expired records without a saved plan, beginning with the oldest.
+
+    Returns each batch's count, the total so far, and the time and id at which it ended.
+    """
     table = ledger.stored_audit(spark, data_dir)
     return _report(purge.purge_expired(table, AUDIT_TIME, CUTOFF, options))
 
@@ -92,14 +96,17 @@ def purge_until_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def oldest_expired(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the records that the next delete batch would remove, with their ``place`` in it."""
+    """Preview a purge's first batch: the 5000 oldest expired records, each with its ``place``."""
     records = AUDIT_RECORD.read(spark, data_dir)
     batch = deletes.oldest_expired(records, AUDIT_TIME, AUDIT_KEY, CUTOFF, ledger.BATCH_SIZE)
     return batch.withColumnRenamed(POSITION, "place")
 
 
 def drop_expired_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purge by month: drop the wholly expired months and rewrite only the cutoff's."""
+    """Purge the cheap way, a month at a time; only the cutoff's month needs any rows copied.
+
+    Returns each month as ``dropped``, ``rewritten`` or ``kept``, with its rows before and after.
+    """
     return bulk_retention.drop_expired_partitions(ledger.stored_audit(spark, data_dir), CUTOFF)
 
 

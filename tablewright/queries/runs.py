@@ -9,7 +9,7 @@ from tablewright.sources.schemas import RUN_LOG, SESSION_SNAPSHOTS, TABLE_STAT_S
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize every run: its table, operation, batches, start, finish and rows changed."""
+    """Condense the batch log to one line per run: what it worked on, how much, and how it ended."""
     return runs.run_summary(RUN_LOG.read(spark, data_dir))
 
 
@@ -53,7 +53,7 @@ def batch_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn fixed and per-row batch costs, and from them the batch size that takes a second."""
+    """Separate a batch's overhead from its cost per row, and suggest a size that takes a second."""
     return cost.batch_cost_model(RUN_LOG.read(spark, data_dir))
 
 

@@ -68,7 +68,7 @@ def backfill_beside_live_writes(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def rolling_retention_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take in audit records while a moving cutoff keeps only the last 60 days."""
+    """Store arriving audit records and let them expire 60 days behind the newest one."""
     records, workspace = AUDIT_RECORD.read(spark, data_dir), Workspace(spark)
     table = create_table(workspace, AUDIT_RECORD.name, records.schema, ledger.AUDIT_LAYOUT)
     feed = Feed(workspace, "records", records, in_order_of=ledger.AUDIT_KEY)
@@ -78,18 +78,18 @@ def rolling_retention_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_progress_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the batch log: each run's progress and its first batch not known to be committed."""
+    """Keep a live scoreboard of all runs; ``next_batch_no`` is where each would have to resume."""
     return _follow(monitors.run_progress_monitor(), spark, data_dir, RUN_LOG).drop("run_hash")
 
 
 def lock_wait_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the session snapshots, and report each minute in which a server had lock waits."""
+    """Alert on each server and minute in which ledger sessions were blocked: a cue to pause."""
     monitor = monitors.lock_wait_monitor(WATCHED.database)
     return _follow(monitor, spark, data_dir, SESSION_SNAPSHOTS).drop("minute")
 
 
 def waiting_locks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the lock and session feeds, to show who is waiting on the maintained tables."""
+    """Name the applications that maintenance is holding up, from two feeds that arrive apart."""
     monitor = monitors.waiting_locks_monitor(WATCHED.relations)
     return _follow(monitor, spark, data_dir, LOCK_SNAPSHOTS, SESSION_SNAPSHOTS)
 

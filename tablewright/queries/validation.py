@@ -36,7 +36,7 @@ def maintenance_cycle(
     pause_seconds: float = DEFAULT_OPTIONS.pause_seconds,
     cutoff: datetime = CUTOFF,
 ) -> DataFrame:
-    """Count, try a batch, backfill, purge and validate; give each figure before and after."""
+    """Do both jobs with all precautions, and give every progress figure before and after."""
     options = RunOptions(batch_size, pause_seconds)
     transactions, audit = ledger.stored_transactions_and_audit(spark, data_dir)
     cycle = run_maintenance_cycle(transactions, PAIRS, audit, AUDIT_TIME, cutoff, options)
@@ -56,7 +56,7 @@ def backfill_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count all audit records and those still to delete."""
+    """Tell how far a purge has to go: the table's size, and how much of it has expired."""
     return progress.retention_stats(AUDIT_RECORD.read(spark, data_dir), AUDIT_TIME, CUTOFF)
 
 
@@ -91,14 +91,14 @@ def check_epoch_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_zone_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the timestamps that an earlier fill shifted by a time zone."""
+    """Detect targets that are off by whole quarter hours, the mark of a fill in the wrong zone."""
     return validation.check_zone_offsets(TRANSACTION_LOG.read(spark, data_dir), KEY, PAIRS)
 
 
 def audit_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every row of a dump that was taken after a backfill with the table before it.
+    """Check someone else's backfill, of which the dump shows the result, row by row.
 
-    The number of rows per verdict is logged and saved beside the verdicts.
+    Returns each id's ``verdict``. A tally of the verdicts is logged and saved.
     """
     before, workspace = TRANSACTION_LOG.read(spark, data_dir), Workspace(spark)
     after = last_per_key(TRANSACTION_EXPORT.read(spark, data_dir).dropna(subset=KEY), [KEY], [LINE])

@@ -105,7 +105,7 @@ def parse_procedure_notices(lines: DataFrame) -> DataFrame:
 
 
 def log_outcomes(lines: DataFrame) -> DataFrame:
-    """Tell for each log whether its run finished, failed or was interrupted, and why."""
+    """Classify each log by its ending. Its first error counts, and outranks any finish time."""
     text = F.col("line")
 
     def rest_after(marker: str) -> Column:

@@ -86,7 +86,7 @@ def blocking_pairs(locks: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def root_blockers(locks: DataFrame) -> DataFrame:
-    """Follow each snapshot's row-lock waits to the session at their head, and spot deadlocks."""
+    """Trace every row-lock waiter to a session that is not itself blocked, or into a deadlock."""
     links = _lowest_blockers(locks).withColumn("weight", F.lit(1))
     return follow_links(links, ["snapshot_id"]).select(
         "snapshot_id",

@@ -43,7 +43,7 @@ def dead_row_growth(readings: DataFrame) -> DataFrame:
 
 
 def vacuum_candidates(readings: DataFrame) -> DataFrame:
-    """Rank each server's tables by their latest dead rows; ``priority`` 1 has the most."""
+    """Give each table's last reading, with ``priority`` 1 for a server's most dead rows."""
     live, dead = F.col("n_live_tup"), F.col("n_dead_tup")
     last_vacuumed = F.greatest("last_vacuum", "last_autovacuum").alias("last_vacuumed")
     needed = readings.select(*TABLE, *READING_ORDER, live, dead, last_vacuumed)

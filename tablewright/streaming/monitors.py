@@ -65,7 +65,7 @@ class Monitor:
 
 
 def run_progress_monitor() -> Monitor:
-    """Follow batch logs: each run's progress and its first batch not known to be committed."""
+    """Follow batch logs: what each run has committed, and where it would have to resume."""
 
     def hashed(rows: DataFrame) -> DataFrame:
         return rows.withColumn("run_hash", F.xxhash64("run_id"))
