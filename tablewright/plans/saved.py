@@ -109,15 +109,19 @@ def read_delete_plan(spark: SparkSession, path: str) -> tuple[Plan, int, datetim
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    declared, is_text = StructType.fromDDL(schema), path.endswith(".csv")
     try:
-        if not path.endswith(".csv"):
-            return spark.read.schema(schema).parquet(path)
-        text = spark.read.csv(path, header=True, mode="FAILFAST")
+        reader = spark.read
+        found = reader.csv(path, header=True, mode="FAILFAST") if is_text else reader.parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise PlanError(f"there is no plan at {path}; save one first") from error
-    return text.select(*(_parsed(text, field) for field in StructType.fromDDL(schema)))
+    if lacking := set(declared.names).difference(found.columns, ["expected_rows"]):
+        raise PlanError(f"the plan at {path} lacks the columns {sorted(lacking)}")
+    if is_text:
+        return found.select(*(_parsed(found, field) for field in declared))
+    return spark.read.schema(declared).parquet(path)
 
 
 def _parsed(text: DataFrame, field: StructField) -> Column:

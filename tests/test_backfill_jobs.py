@@ -161,6 +161,9 @@ def test_a_mistyped_missing_or_ambiguous_plan_is_refused(spark, workspace, table
     (tmp_path / "typo.csv").write_text("to_id,batch_no,from_id\n1o,1,5\n")
     with pytest.raises(Exception, match="invalid to_id: 1o"):
         apply_update_manifest(table, str(tmp_path / "typo.csv"), backfill())
+    (tmp_path / "other.csv").write_text("batch_no,from_id,until\n1,1,5\n")
+    with pytest.raises(PlanError, match="to_id"):
+        apply_update_manifest(table, str(tmp_path / "other.csv"), backfill())
     with pytest.raises(PlanError, match="no plan"):
         apply_update_manifest(table, workspace.path("nowhere"), backfill())
     workspace.save("twice", frame(spark, EDITED_MANIFEST.schema, [(1, 1, 5), (1, 6, 9)]))
