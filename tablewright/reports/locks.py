@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.chains import follow_links
@@ -153,18 +153,18 @@ def _lowest_blockers(locks: DataFrame) -> DataFrame:
     transaction, pid, lowest = ["snapshot_id", "xid"], F.col("pid"), F.col("lowest")
     row_locks = locks.where(F.col("locktype") == "transactionid").dropna(subset=["pid", "xid"])
     holders = row_locks.where("is_granted").select(*transaction, "pid").distinct()
-    first = holders.groupBy(*transaction).agg(F.min(pid).alias("lowest"))
-    # A join is not split if the next step relies on its partitioning; a struct key does not.
+    # Spark applies a limit on a row number before the shuffle, so many holders are no burden.
+    place = F.row_number().over(Window.partitionBy(*transaction).orderBy(pid))
     first_two = (
-        holders.join(splittable(first), transaction)
-        .groupBy(F.struct(*transaction, "lowest").alias("held"))
-        .agg(F.min(F.when(pid > lowest, pid)).alias("second"))
-        .select("held.*", "second")
+        holders.withColumn("place", place)
+        .where("place <= 2")
+        .groupBy(*transaction)
+        .agg(F.min(pid).alias("lowest"), F.min(F.when(F.col("place") == 2, pid)).alias("second"))
     )
     waiters = row_locks.where("NOT is_granted").select(*transaction, "pid").distinct()
     blocker = F.when(pid == lowest, F.col("second")).otherwise(lowest)
     links = (
-        waiters.join(first_two, transaction)
+        waiters.join(splittable(first_two), transaction)
         .groupBy("snapshot_id", pid.alias("node"))
         .agg(F.min(blocker).alias("parent"))
     )
