@@ -4,7 +4,7 @@ A written result survives the loss of any executor, has a known size for join pl
 unlike a cached one, does not change when the table that it was computed from does.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tablewright.storage.folders import Folder, unique_name
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scratch_by_application: dict[str, Folder] = {}
 _passing_folder: ContextVar[Folder | None] = ContextVar("passing_folder", default=None)
 
@@ -63,6 +65,22 @@ def passing_scratch(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns, and keep nothing else that they stored on the way.
+
+    Each step's shuffle files go as soon as it ends, rather than at the next garbage collection,
+    so the disk holds one step's shuffles at a time.
+    """
+    outcome = _scratch(spark) / unique_name("rows")
+    released_before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        with passing_scratch(spark):
+            return write_and_read(steps(), outcome)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, released_before)
+
+
 def discard_scratch(spark: SparkSession) -> None:
     """Remove this application's intermediate results. DataFrames built on them stop working."""
     folder = _scratch_by_application.pop(spark.sparkContext.applicationId, None)
