@@ -56,8 +56,10 @@ class SuffixArray:
                 if maximal.any():
                     yield Matches(here[maximal], there[maximal], np.full(maximal.sum(), depth))
             going = new_low < new_high
-            # A suffix that only ever follows the one before it can begin no maximal match.
-            going[1:] &= (np.diff(suffixes) > 1) | ((high - low)[1:] > (new_high - new_low)[:-1])
+            if depth:
+                # A suffix that only ever follows the one before it can begin no maximal match.
+                also_elsewhere = (high - low)[1:] > (new_high - new_low)[:-1]
+                going[1:] &= (np.diff(suffixes) > 1) | also_elsewhere
             suffixes, low, high = suffixes[going], new_low[going], new_high[going]
             depth += 1
 
