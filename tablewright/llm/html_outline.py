@@ -18,7 +18,7 @@ _UNSHOWN = frozenset("script style title textarea noscript iframe noembed nofram
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_SIDE_BLOCKS = frozenset("aside dialog footer header menu nav search".split())
+_SIDE_BLOCKS = frozenset("aside dialog footer form header menu nav search".split())
 _CONTROLS = frozenset("audio button canvas label object select svg template video".split())
 _BLOCKS = CONTAINERS | HEADINGS | _SIDE_BLOCKS
 _BLOCKS |= frozenset(
@@ -66,14 +66,14 @@ def kind_of(token: int) -> int:
 class Element:
     """A block element. It holds the page's blocks from ``first`` up to ``end``.
 
-    ``furniture`` says that its own tag or name marks it as no part of an article. ``prose`` counts
-    the characters in it that are neither in links nor in furniture further down.
+    ``furniture`` has the words of its own tag and name that mark it as no part of an article.
+    ``prose`` counts the characters in it that are neither in links nor in furniture further down.
     """
 
     tag: str
     role: int
     parent: "Element | None"
-    furniture: bool
+    furniture: frozenset[str]
     first: int
     end: int = 0
     prose: int = 0
@@ -93,7 +93,8 @@ class Outline:
     """A page's ``tokens``, ``elements`` and text ``blocks``, each in page order."""
 
     def __init__(self, page: str):
-        self.root = self._current = Element("html", _token("", 0, OPENING), None, False, 0)
+        self.root = Element("html", _token("", 0, OPENING), None, frozenset(), 0)
+        self._current = self.root
         self.tokens, self.elements, self.blocks = [self.root.role], [self.root], []
         self._open_tags, self._unnamed = Counter(), Counter()
         self._parts, self._link_chars, self._in_link = [], 0, False
@@ -153,7 +154,7 @@ class Outline:
         elif tag == "p":
             self._end_block()
 
-    def _open(self, tag: str, name: str, furniture: bool) -> None:
+    def _open(self, tag: str, name: str, furniture: frozenset[str]) -> None:
         self._end_block()
         while self._current.tag == "p" or self._current.tag in _ENDED_BY.get(tag, ()):
             self._close()
@@ -163,7 +164,8 @@ class Outline:
             self._unnamed[parent, tag] += 1
             name = str(min(self._unnamed[parent, tag], 8))
         role = _token(f"{tag} {name}", parent.role, OPENING)
-        furniture = furniture or tag in _SIDE_BLOCKS or tag == "form"
+        if tag in _SIDE_BLOCKS:
+            furniture |= {tag}
         self._current = Element(tag, role, parent, furniture, len(self.blocks))
         parent.children.append(self._current)
         self.elements.append(self._current)
@@ -197,12 +199,14 @@ def _token(label: str, role: int, kind: int) -> int:
     return (xxhash.xxh3_64_intdigest(label.encode(errors="replace"), role) >> 3) * 4 + kind
 
 
-def _describe(attributes: str) -> tuple[str, bool]:
-    """Give an element's name without digits, and whether it is hidden or named as furniture."""
+def _describe(attributes: str) -> tuple[str, frozenset[str]]:
+    """Give an element's name without digits, and what in its attributes marks it as furniture."""
     if not _TELLING_ATTRIBUTE.search(attributes):
-        return "", False
+        return "", frozenset()
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
     names = _STATE_NAME.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role")))
     words = [word.lower() for word in _NAME_WORD.findall(names)]
-    hidden = "hidden" in values or _INVISIBLE.search(values.get("style", ""))
-    return " ".join(words), bool(hidden) or not _FURNITURE_NAMES.isdisjoint(words)
+    furniture = _FURNITURE_NAMES.intersection(words)
+    if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
+        furniture |= {"hidden"}
+    return " ".join(words), furniture

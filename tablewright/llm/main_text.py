@@ -95,18 +95,16 @@ class _FilledTemplate:
         """Give the weightiest ``article`` or else ``main`` element, or else the whole page.
 
         One inside furniture counts only if the page has no prose elsewhere, as happens when a form
-        or a misleadingly named box wraps everything.
+        or a misleadingly named box wraps everything. Such a form can also stand for the page.
         """
         root, depths = self._outline.root, {None: 0}
         for element in self._outline.elements:
-            depths[element] = depths[element.parent] + element.furniture
-        declared = [
-            element
-            for element in self._outline.elements
-            if element.tag in ("article", "main") and not (depths[element] and self._weight(root))
-        ]
+            depths[element] = depths[element.parent] + bool(element.furniture)
+        eligible = [e for e in self._outline.elements if not (depths[e] and self._weight(root))]
+        declared = [element for element in eligible if element.tag in ("article", "main")]
+        wrappers = [e for e in eligible if e.tag == "form" and e.end - e.first == root.end > 1]
         return max(
-            declared,
+            declared or wrappers,
             key=lambda e: (-depths[e], e.tag == "article", self._weight(e), e.prose),
             default=root,
         )
@@ -114,19 +112,17 @@ class _FilledTemplate:
     def _content(self, slot: Element) -> Iterator[Block]:
         """Yield a slot's blocks outside its furniture. Headings in an article's header stay."""
         edges = [0] * (slot.end - slot.first + 1)
-        waiting = [(child, slot.tag == "article") for child in slot.children]
-        titles = set()
+        waiting, titles = list(slot.children), set()
         while waiting:
-            element, in_article = waiting.pop()
+            element = waiting.pop()
             if not element.furniture:
-                waiting += [(child, in_article) for child in element.children]
+                waiting += element.children
                 continue
             edges[element.first - slot.first] += 1
             edges[element.end - slot.first] -= 1
-            if in_article:
+            if slot.tag == "article" and element.furniture == {"header"}:
                 inside = self._outline.blocks[element.first : element.end]
-                kept = HEADINGS if element.tag == "header" else ("h1",)
-                titles.update(block.element for block in inside if block.element.tag in kept)
+                titles.update(block.element for block in inside if block.element.tag in HEADINGS)
         blocks = self._outline.blocks[slot.first : slot.end]
         for block, covers in zip(blocks, accumulate(edges), strict=False):
             if not covers or block.element in titles:
