@@ -51,7 +51,7 @@ class Training:
     terms: int = 1_000
     sentence_pairs: int = 20_000
     pairing: float = 10.0
-    sparsity: float = 0.1
+    sparsity: float = 0.3
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
