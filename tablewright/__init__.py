@@ -3,12 +3,13 @@
 from tablewright.functions.epochs import Pair
 from tablewright.jobs.runs import RunOptions
 from tablewright.operators.updates import Change, timestamp_backfill
-from tablewright.storage.layouts import KeyRanges, Months
+from tablewright.storage.layouts import Days, KeyRanges, Months
 from tablewright.storage.tables import StoredTable, load_table, open_table
 from tablewright.storage.workspace import Workspace
 
 __all__ = [
     "Change",
+    "Days",
     "KeyRanges",
     "Months",
     "Pair",

@@ -10,7 +10,7 @@ class ConstraintViolation(MaintenanceError):
 
 
 class PlanError(MaintenanceError):
-    """A batch plan is missing, malformed or too large to run."""
+    """A batch plan or script is missing or malformed."""
 
 
 class ValidationFailed(MaintenanceError):
@@ -21,5 +21,21 @@ class RowHeld(MaintenanceError):
     """A batch would change a row that another session holds."""
 
 
+class ConcurrentWrite(MaintenanceError):
+    """Someone else wrote to partitions while they were being rewritten. Their write stands."""
+
+
 class BatchTimeout(MaintenanceError):
     """A batch ran past its time limit and was cancelled."""
+
+    def __init__(self, seconds: float):
+        super().__init__(f"cancelled after the limit of {seconds:g} seconds")
+
+
+class RowCountDrift(MaintenanceError):
+    """The batch at ``position`` found another number of rows to change than its plan expects."""
+
+    def __init__(self, position: int, expected_rows: int, found_rows: int):
+        super().__init__(f"found {found_rows} rows to change where {expected_rows} were planned")
+        self.position = position
+        self.found_rows = found_rows

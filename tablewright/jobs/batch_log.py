@@ -6,10 +6,11 @@ from pyspark.sql.types import StructType
 
 from tablewright.sources.schemas import RUN_LOG
 from tablewright.storage.scratch import parquet_writer
-from tablewright.storage.workspace import Workspace, sql_string
+from tablewright.storage.workspace import Workspace
 
-LOG_TABLE = "batch_log"
-LOG_SCHEMA = f"{RUN_LOG.schema}, wave_no bigint, pause_seconds double, error string"
+LOG_FOLDER = "batch_log"
+LOG_SCHEMA = f"""{RUN_LOG.schema}, wave_no bigint, pause_seconds double, error string,
+    found_rows bigint, plan_path string"""
 
 
 class BatchLog:
@@ -19,11 +20,7 @@ class BatchLog:
         self._spark = workspace.spark
         self._run_id = run_id
         self._schema = StructType.fromDDL(LOG_SCHEMA)
-        self._path = (workspace.folder / LOG_TABLE / run_id).create().path
-        self._spark.sql(
-            f"ALTER TABLE {_log_table(workspace)} "
-            f"ADD PARTITION (run_id = {sql_string(run_id)}) LOCATION {sql_string(self._path)}"
-        )
+        self._path = (workspace.folder / LOG_FOLDER / run_id).create().path
 
     def append(self, batches: DataFrame) -> None:
         """Add batches. Log columns that they lack are left null."""
@@ -37,15 +34,6 @@ class BatchLog:
 
 def read_logs(workspace: Workspace) -> DataFrame:
     """Read the logs of all runs in the workspace's namespace, earlier ones included."""
-    table = _log_table(workspace)
-    workspace.spark.catalog.refreshTable(table)
-    return workspace.spark.table(table)
-
-
-def _log_table(workspace: Workspace) -> str:
-    table = workspace.qualified(LOG_TABLE)
-    workspace.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({LOG_SCHEMA}) USING parquet "
-        f"PARTITIONED BY (run_id) LOCATION {sql_string(workspace.path(LOG_TABLE))}"
-    )
-    return table
+    (workspace.folder / LOG_FOLDER).create()
+    reader = workspace.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true")
+    return reader.parquet(*workspace.of_all_runs(LOG_FOLDER))

@@ -27,7 +27,7 @@ def time_limit(spark: SparkSession, seconds: float) -> Iterator[Gate]:
 
     def refuse_if_late() -> None:
         if time.monotonic() >= deadline:
-            raise BatchTimeout(f"cancelled after the limit of {seconds:g} seconds")
+            raise BatchTimeout(seconds)
 
     def cancel_when_late() -> None:
         # Keep cancelling: time may run out between two jobs, when there is nothing to cancel.

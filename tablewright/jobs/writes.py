@@ -1,6 +1,8 @@
 """UPDATE, DELETE, INSERT and MERGE for stored tables. Each rewrites only the partitions it must."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,9 +39,8 @@ def update_claimed(
     with table.lock:
         matching = table.read_around(claims).where(change.predicate).select(*table.layout.columns)
         changed = table.freeze(matching.join(claims, table.key))
-        source = changed.rows.select(*claims.columns)
-        rows = update_from(table.read_partitions(changed.partitions), source, table.key, change)
-        table.replace(changed.partitions, table.layout.after_join(rows), gate)
+        source = replace(changed, rows=changed.rows.select(*claims.columns))
+        table.rewrite_keyed(source, partial(update_from, change=change), gate)
     return changed
 
 
@@ -62,6 +63,7 @@ def delete_rows(
         expected_rows: if another number of rows would go, none does.
     """
     with table.lock:
+        since = table.listing(F.lit(True) if near is None else near)
         census = table.census(predicate, near)
         touched = [entry.partition for entry in census]
         surviving = [entry.partition for entry in census if entry.matching < entry.total]
@@ -76,7 +78,7 @@ def delete_rows(
             doomed -= spared.count
         if expected_rows not in (None, doomed):
             raise ValidationFailed(f"{table.name} would lose {doomed} rows, not {expected_rows}")
-        table.replace(touched, kept, gate)
+        table.replace(touched, kept, gate, since)
 
 
 def delete_listed(table: StoredTable, keys: DataFrame) -> WorkSet:
@@ -84,9 +86,8 @@ def delete_listed(table: StoredTable, keys: DataFrame) -> WorkSet:
     wanted = distinct_keys(keys, table.key)
     with table.lock:
         listed = table.read_around(wanted).join(wanted, table.key, "left_semi")
-        doomed = table.freeze(listed.select(*table.layout.columns))
-        kept = unmatched(table.read_partitions(doomed.partitions), doomed.rows, [table.key])
-        table.replace(doomed.partitions, table.layout.after_join(kept))
+        doomed = table.freeze(listed.select(*table.layout.columns).distinct())
+        table.rewrite_keyed(doomed, _without_keys)
     return doomed
 
 
@@ -102,12 +103,13 @@ def delete_cascading(
         doomed = parent.freeze(parent.read(predicate).select(*parent.layout.columns))
         for child, foreign_key in children.items():
             keys = doomed.rows.select(F.col(parent.key).alias(foreign_key))
+            if foreign_key == child.key:
+                delete_listed(child, keys)
+                continue
             with child.lock:
                 touched = child.partitions_holding(child.read().join(keys, foreign_key, "semi"))
                 kept = cascade_delete(child.read_partitions(touched), keys, foreign_key)
-                on_own_key = foreign_key == child.key
-                arrange = child.layout.after_join if on_own_key else child.layout.arrange
-                child.replace(touched, arrange(kept))
+                child.replace(touched, child.layout.arrange(kept))
         survivors = delete_where(parent.read_partitions(doomed.partitions), predicate)
         parent.replace(doomed.partitions, survivors)
     return doomed
@@ -127,7 +129,10 @@ def insert_new(
 def upsert_rows(
     table: StoredTable, incoming: DataFrame, key: Sequence[str] | None = None
 ) -> WorkSet:
-    """Store the incoming rows in place of all that share a key with one of them."""
+    """Store the incoming rows in place of all that share a key with one of them.
+
+    Returns them, with any further columns that the table does not have.
+    """
     key = list(key or [table.key])
     with table.lock:
         arrived = table.freeze(incoming)
@@ -135,7 +140,18 @@ def upsert_rows(
         if not set(table.layout.columns) <= set(key):
             # The key alone does not place a row, so the old version may lie elsewhere.
             touched.update(table.partitions_holding(table.read().join(arrived.rows, key, "semi")))
-        kept = unmatched(table.read_partitions(touched), arrived.rows, key)
-        arrange = table.layout.after_join if key == [table.key] else table.layout.arrange
-        table.replace(touched, arrange(kept).unionByName(table.layout.arrange(arrived.rows)))
+        if key == [table.key]:
+            keys = WorkSet(arrived.rows.select(*key).distinct(), sorted(touched), arrived.count)
+            kept = table.joined_with(keys, _without_keys)
+        else:
+            others = unmatched(table.read_partitions(touched), arrived.rows, key)
+            kept = table.layout.arrange(others)
+        new = table.layout.arrange(arrived.rows.select(*kept.columns))
+        table.replace(touched, kept.union(new))
     return arrived
+
+
+def _without_keys(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """An anti join, written as an outer one, which Spark does not move below a repartitioning."""
+    marked = rows.join(keys.select(*on, F.lit(True).alias("_listed")), on, "left")
+    return marked.where(F.col("_listed").isNull()).select(*rows.columns)

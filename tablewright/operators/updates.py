@@ -61,7 +61,9 @@ def update_where(rows: DataFrame, change: Change) -> DataFrame:
     )
 
 
-def update_from(rows: DataFrame, source: DataFrame, key: str, change: Change) -> DataFrame:
+def update_from(
+    rows: DataFrame, source: DataFrame, key: str | list[str], change: Change
+) -> DataFrame:
     """Apply a change to the rows whose key is in ``source``, which must not repeat a key.
 
     The change may use the other columns of ``source``.

@@ -23,6 +23,9 @@ ROWS_PER_FILE = Setting("spark.tablewright.rowsPerFile", 1_000_000)
 # Rows that one commit gives each core by default: a few minutes of work.
 WAVE_ROWS_PER_CORE = Setting("spark.tablewright.waveRowsPerCore", 16_000_000)
 
+# A keyed write with up to this many keys broadcasts them instead of shuffling the table's rows.
+MAX_BROADCAST_KEYS = Setting("spark.tablewright.maxBroadcastKeys", 1_000_000)
+
 # A group of up to this many rows is always windowed in one task.
 MAX_GROUP_ROWS = Setting("spark.tablewright.maxGroupRows", 100_000)
 

@@ -1,7 +1,10 @@
 """Folders on shared storage, reached through Hadoop so that any cluster file system works."""
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterable
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -31,15 +34,54 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:_UNIQUE_DIGITS]}"
 
 
-def any_unique_name(prefix: str) -> str:
-    """Give the wildcard pattern that matches every ``unique_name`` with this prefix."""
-    return f"{prefix}_{'?' * _UNIQUE_DIGITS}"
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """Spell a path in full, so that two spellings of one place compare equal."""
+    files, located = _locate(spark, path)
+    return files.makeQualified(located).toString()
 
 
-def find_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """List the paths that match a wildcard pattern."""
-    files, path = _locate(spark, pattern)
-    return [entry.getPath().toString() for entry in files.globStatus(path) or []]
+def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """List, in order, the paths below ``folder`` that match a wildcard pattern."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    files, path = _locate(spark, f"{literal}/{pattern}")
+    entries = files.globStatus(path) or []
+    return sorted(entries[index].getPath().toString() for index in range(len(entries)))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file."""
+    files, located = _locate(spark, path)
+    with closing(files.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, which must not exist yet."""
+    files, located = _locate(spark, path)
+    with closing(files.create(located, False)) as stream:
+        stream.write(text.encode())
+
+
+def is_free_or_begins_with(spark: SparkSession, path: str, mark: str) -> bool:
+    """Tell whether nothing is at ``path``, or a file that is empty or begins with ``mark``."""
+    files, located = _locate(spark, path)
+    if not files.isFile(located):
+        return not files.exists(located)
+    with closing(files.open(located)) as stream:
+        return bytes(stream.readNBytes(len(mark.encode()))) in (b"", mark.encode())
+
+
+def concatenate(spark: SparkSession, sources: Iterable[str], path: str) -> None:
+    """Stream files, one after the other, into the file at ``path`` as its new content."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    target = hadoop.fs.Path(path)
+    with closing(hadoop.fs.FileSystem.newInstance(target.toUri(), settings)) as files:
+        # A checksum beside a local file would make it unreadable once a person has edited it.
+        files.setWriteChecksum(False)
+        with closing(files.create(target, True)) as stream:
+            for source_files, source in (_locate(spark, source) for source in sources):
+                with closing(source_files.open(source)) as part:
+                    part.transferTo(stream)
 
 
 class Folder:

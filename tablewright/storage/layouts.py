@@ -7,6 +7,7 @@ index does for a database table: it keeps a batch from touching the rest.
 import json
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from itertools import pairwise
@@ -15,16 +16,20 @@ from statistics import median
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.instants import in_utc, utc_day
-from tablewright.settings import ROWS_PER_FILE, shuffle_tasks
+from tablewright.functions.instants import epoch_day, in_utc, utc_day
+from tablewright.settings import ROWS_PER_FILE
 from tablewright.storage.scratch import parquet_writer
 
 PARTITION = "part"
 
-MAX_RANGES = 1024
+FILES_PER_RANGE = 8
 MIN_ROWS_PER_FILE = 20_000
 
 _DENSITY_SAMPLES = 16
+_FILE = "_file"
+
+KeyedJoin = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
+"""Joins stored rows with keys on the given columns, and gives new rows with the same columns."""
 
 
 @dataclass(frozen=True)
@@ -51,9 +56,11 @@ class Layout(ABC):
         """Whether every row falls in partition 0."""
         return False
 
-    def after_join(self, rows: DataFrame) -> DataFrame:
-        """Arrange stored rows that went through a join on the key."""
-        return self.arrange(rows)
+    def shuffled_join(
+        self, rows: DataFrame, keys: DataFrame, join: KeyedJoin, partitions: int
+    ) -> DataFrame:
+        """Join the rows of so many ``partitions`` with any number of keys, and arrange them."""
+        return self.arrange(join(rows, keys, [self.key]))
 
     def near_keys(self, lo: int, hi: int) -> Column:
         """Select the whole partitions that can hold keys from ``lo`` to ``hi``."""
@@ -72,10 +79,6 @@ class Layout(ABC):
         """Start a write of arranged rows in this layout."""
         return parquet_writer(self.sort(rows)).partitionBy(PARTITION)
 
-    def ddl(self) -> str:
-        """Give the clauses of ``CREATE TABLE`` that match ``writer``."""
-        return f"PARTITIONED BY ({PARTITION})"
-
     def to_json(self) -> str:
         """Describe the layout for the table's catalog entry."""
         return json.dumps({"kind": type(self).__name__, **asdict(self)})
@@ -84,7 +87,8 @@ class Layout(ABC):
     def from_json(text: str) -> "Layout":
         """Rebuild a layout from ``to_json``."""
         fields = json.loads(text)
-        return {"KeyRanges": KeyRanges, "Months": Months}[fields.pop("kind")](**fields)
+        kinds = {kind.__name__: kind for kind in (KeyRanges, Months, Days)}
+        return kinds[fields.pop("kind")](**fields)
 
 
 @dataclass(frozen=True)
@@ -92,8 +96,8 @@ class KeyRanges(Layout):
     """Partitions of ``2 ** shift`` consecutive integer keys, each hashed into ``buckets`` files.
 
     Partition numbers wrap after ``ranges``, so their count stays bounded whatever keys arrive
-    later. With a ``unique`` key the files are Spark buckets, and joins on the key do not shuffle
-    the table. A repeated key could overfill its bucket, so then whole rows are hashed instead.
+    later; ``upkeep.refit`` splits a table that has outgrown them. A ``unique`` key picks a row's
+    file. A repeated key could overfill that, so then whole rows are hashed instead.
     """
 
     shift: int = 63
@@ -101,6 +105,11 @@ class KeyRanges(Layout):
     buckets: int = 1
     unique: bool = True
 
+    @classmethod
+    def growing(cls, key: str, unique: bool = True) -> "KeyRanges":
+        """Give a table of unknown size one full range to begin with."""
+        return cls(key, buckets=FILES_PER_RANGE, unique=unique)
+
     @classmethod
     def fit(cls, rows: DataFrame, key: str, unique: bool = True) -> "KeyRanges":
         """Size a layout for ``rows`` from their number and, if it needs ranges, their keys.
@@ -122,14 +131,21 @@ class KeyRanges(Layout):
     ) -> "KeyRanges":
         """Size a layout for ``rows`` rows over ``span`` key values.
 
-        One partition has about a file per task, so even a change to one keeps the cluster busy.
+        A partition gets at most ``rows_per_range`` rows, so that is all that a change to one key
+        rewrites, however large the table or the cluster is.
         """
-        tasks = max(spark.sparkContext.defaultParallelism, shuffle_tasks(spark))
-        files = max(1, math.ceil(rows / ROWS_PER_FILE.of(spark)))
-        buckets = max(min(tasks, rows // MIN_ROWS_PER_FILE), math.ceil(files / MAX_RANGES))
-        ranges = math.ceil(files / buckets)
-        shift = min(63, max(0, math.ceil(span / ranges) - 1).bit_length())
-        return cls(key, shift, ranges, buckets, unique)
+        most = cls.rows_per_range(spark)
+        smallest_file = min(MIN_ROWS_PER_FILE, ROWS_PER_FILE.of(spark))
+        buckets = min(max(1, rows // smallest_file), FILES_PER_RANGE)
+        if rows <= most:
+            return cls(key, buckets=buckets, unique=unique)
+        shift = max(1, span * most // rows).bit_length() - 1
+        return cls(key, shift, max(math.ceil(rows / most), (span >> shift) + 1), buckets, unique)
+
+    @staticmethod
+    def rows_per_range(spark: SparkSession) -> int:
+        """Give the number of rows that a partition is sized for."""
+        return FILES_PER_RANGE * ROWS_PER_FILE.of(spark)
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -144,14 +160,19 @@ class KeyRanges(Layout):
         return F.coalesce(F.pmod(stretch, F.lit(self.ranges)), F.lit(0)).cast("int")
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        buckets = F.lit(self.buckets)
-        if self.unique:
-            return rows.repartitionById(self.buckets, F.pmod(F.hash(self.key), buckets))
-        file = self.partition() * buckets + F.pmod(F.hash(*rows.columns), buckets)
-        return rows.withColumn("_file", file).hint("rebalance", "_file").drop("_file")
-
-    def after_join(self, rows: DataFrame) -> DataFrame:
-        return rows if self.unique else self.arrange(rows)
+        file = self._file([self.key] if self.unique else rows.columns)
+        return rows.withColumn(_FILE, file).hint("rebalance", _FILE).drop(_FILE)
+
+    def shuffled_join(
+        self, rows: DataFrame, keys: DataFrame, join: KeyedJoin, partitions: int
+    ) -> DataFrame:
+        """Send both sides to their file's task, so that one shuffle both joins and arranges."""
+        if not self.unique:
+            return super().shuffled_join(rows, keys, join, partitions)
+        tasks = partitions * self.buckets
+        task = F.pmod(self._file([self.key]), F.lit(tasks)).cast("int")
+        sides = (s.withColumn(_FILE, task).repartitionById(tasks, _FILE) for s in (rows, keys))
+        return join(*sides, [_FILE, self.key]).drop(_FILE)
 
     def near_keys(self, lo: int, hi: int) -> Column:
         first, last = lo >> self.shift, hi >> self.shift
@@ -159,20 +180,17 @@ class KeyRanges(Layout):
             return super().near_keys(lo, hi)
         return F.col(PARTITION).isin([stretch % self.ranges for stretch in range(first, last + 1)])
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = super().writer(rows)
-        return writer.bucketBy(self.buckets, self.key).sortBy(self.key) if self.unique else writer
-
-    def ddl(self) -> str:
-        by_key = f"CLUSTERED BY (`{self.key}`) SORTED BY (`{self.key}`) INTO {self.buckets} BUCKETS"
-        return f"{super().ddl()} {by_key}" if self.unique else super().ddl()
+    def _file(self, hashed: list[str]) -> Column:
+        values = [F.col(name).cast("long") if name == self.key else name for name in hashed]
+        bucket = F.pmod(F.hash(*values), F.lit(self.buckets))
+        return self.partition().cast("long") * self.buckets + bucket
 
 
 @dataclass(frozen=True)
-class Months(Layout):
-    """One partition per UTC month of ``time``, numbered like 202604, in time and key order.
+class Periods(Layout):
+    """One partition per calendar period of ``time``, in time and key order.
 
-    Rows without a time go to a partition that sorts after every month, as they never expire.
+    Rows without a time go to a partition that sorts after every period, as they never expire.
     """
 
     time: str
@@ -180,15 +198,9 @@ class Months(Layout):
     UNDATED = 2**31 - 1
 
     @staticmethod
+    @abstractmethod
     def number(time: Column | str) -> Column:
         """Give the partition number of an instant."""
-        day = utc_day(time)
-        return F.year(day) * 100 + F.month(day)
-
-    @staticmethod
-    def number_at(moment: datetime) -> int:
-        """Give the partition number of a zoned moment."""
-        return in_utc(moment).year * 100 + in_utc(moment).month
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -205,3 +217,25 @@ class Months(Layout):
         if time != self.time:
             return super().not_after(time, bound)
         return F.col(PARTITION) <= self.number(bound)
+
+
+class Months(Periods):
+    """One partition per UTC month, numbered like 202604."""
+
+    @staticmethod
+    def number(time: Column | str) -> Column:
+        day = utc_day(time)
+        return F.year(day) * 100 + F.month(day)
+
+    @staticmethod
+    def number_at(moment: datetime) -> int:
+        """Give the partition number of a zoned moment."""
+        return in_utc(moment).year * 100 + in_utc(moment).month
+
+
+class Days(Periods):
+    """One partition per UTC day, counted from the epoch. A cutoff at midnight rewrites none."""
+
+    @staticmethod
+    def number(time: Column | str) -> Column:
+        return epoch_day(time).cast("int")

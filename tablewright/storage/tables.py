@@ -3,23 +3,26 @@
 Plain Parquet has no UPDATE or DELETE, and overwriting files that are being read loses data. So
 new contents are first written in full to a new folder, and only then are the table's partitions
 pointed at them. A write that fails leaves the table as it was. Partitions switch one by one, and
-are switched back on an error; if the process dies in between, run the same change again.
+are switched back on an error; if the process dies in between, run the same change again. The new
+locations are also saved beside the data, so that a table outlives its catalog.
 """
 
 import json
 import threading
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.errors import MaintenanceError
+from tablewright.errors import ConcurrentWrite, MaintenanceError
+from tablewright.settings import MAX_BROADCAST_KEYS
 from tablewright.storage.folders import Folder, unique_name
-from tablewright.storage.layouts import PARTITION, Layout
+from tablewright.storage.layouts import PARTITION, KeyedJoin, Layout
 from tablewright.storage.scratch import materialize_measured, parquet_writer
+from tablewright.storage.states import TableState
 from tablewright.storage.workspace import Workspace, sql_string
 
 LAYOUT_PROPERTY = "tablewright.layout"
@@ -27,7 +30,16 @@ LAYOUT_PROPERTY = "tablewright.layout"
 Gate = Callable[[], None]
 """A last check before new files become visible; it raises to call the change off."""
 
-_write_locks: dict[str, threading.RLock] = {}
+
+@dataclass
+class _Shared:
+    """What all objects that stand for one table must agree on."""
+
+    layout: Layout
+    lock: threading.RLock = field(default_factory=threading.RLock)
+
+
+_shared_by_table: dict[str, _Shared] = {}
 
 
 @dataclass(frozen=True)
@@ -39,11 +51,20 @@ class WorkSet:
     count: int
 
 
+@dataclass(frozen=True)
+class Listing:
+    """The data files that some of a table's ``partitions`` had at one moment."""
+
+    partitions: Column
+    files: frozenset[str]
+
+
 class StoredTable:
     """A table in a workspace. Get one from ``load_table``, ``create_table`` or ``open_table``.
 
-    Hold ``lock`` from reading rows until their replacement is published. It orders the writers
-    of one application; two applications must not write to a table at the same time.
+    Hold ``lock`` from reading rows until their replacement is published. It orders this library's
+    writers within one application. Others, such as a plain ``INSERT INTO``, are noticed by the
+    files that they add, and the replacement is then called off.
     """
 
     def __init__(self, workspace: Workspace, name: str, layout: Layout):
@@ -51,10 +72,17 @@ class StoredTable:
         self.spark = workspace.spark
         self.short_name = name
         self.name = workspace.qualified(name)
-        self.layout = layout
         self.key = layout.key
         self.folder = workspace.folder / "tables" / name
-        self.lock = _write_locks.setdefault(self.name.lower(), threading.RLock())
+        self.written_partitions: set[int] = set()
+        self._shared = _shared_by_table.setdefault(self.name.lower(), _Shared(layout))
+        self._states = workspace.states_of(name)
+        self.lock = self._shared.lock
+
+    @property
+    def layout(self) -> Layout:
+        """The current layout. It can change whenever ``lock`` is not held."""
+        return self._shared.layout
 
     def read(self, where: Column | None = None) -> DataFrame:
         """Read the table, or the rows that match ``where``.
@@ -87,6 +115,11 @@ class StoredTable:
 
         return {number: location(number) for number in partitions}
 
+    def listing(self, partitions: Column) -> Listing:
+        """List the files of the selected partitions afresh."""
+        self.spark.catalog.refreshTable(self.name)
+        return Listing(partitions, frozenset(self.read(partitions).inputFiles()))
+
     def partitions_holding(self, rows: DataFrame) -> list[int]:
         """List the partitions that ``rows``, which carry the layout's columns, may fall in."""
         if self.layout.is_undivided:
@@ -108,38 +141,81 @@ class StoredTable:
         )
         return WorkSet(stored, sorted(seen["partitions"]), seen["count"])
 
-    def load(self, rows: DataFrame) -> None:
-        """Create the table from arranged ``rows``. An earlier one stays until they are written."""
+    def load(self, rows: DataFrame, layout: Layout, since: Listing | None = None) -> None:
+        """Create the table from arranged ``rows``. An earlier one stays unless this succeeds."""
         self.workspace.refuse_managed(self.short_name)
-        with self.lock, self._staged(rows) as (staging, _):
-            layout = _layout_property(self.layout)
-            self.spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ({layout})")
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-            self.spark.sql(f"ALTER TABLE {staging} RENAME TO {self.name}")
+        with self.lock, self._staged(rows, layout) as (staging, folder):
+            self.spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ({_layout_property(layout)})")
+            locations = _locations_in(folder, self._partitions_of(staging))
+            if since is not None:
+                self._refuse_if_changed(since)
+            with self._set_aside():
+                self.spark.sql(f"ALTER TABLE {staging} RENAME TO {self.name}")
+                self._states.save(TableState(rows.schema, layout, locations))
+            self._shared.layout = layout
+
+    def declare(self, state: TableState) -> None:
+        """Enter the table in the catalog, where its name must be free, with files that exist."""
+        location = sql_string((self.folder / unique_name("files")).create().path)
+        with self.lock:
+            self.spark.sql(
+                f"CREATE TABLE {self.name} ({state.schema.toNullable().toDDL()}, {PARTITION} INT) "
+                f"USING parquet PARTITIONED BY ({PARTITION}) LOCATION {location} "
+                f"TBLPROPERTIES ({_layout_property(state.layout)})"
+            )
+            self._shared.layout = state.layout
+            self._switch((), state.locations)
+            if self._states.latest() != state:
+                self._states.save(state)
 
     def replace(
-        self, partitions: Collection[int], rows: DataFrame, gate: Gate | None = None
+        self,
+        partitions: Collection[int],
+        rows: DataFrame,
+        gate: Gate | None = None,
+        since: Listing | None = None,
     ) -> None:
         """Make ``rows``, already arranged, the whole contents of ``partitions``.
 
-        A partition that gets no rows is dropped.
+        A partition that gets no rows is dropped. Raises ``ConcurrentWrite``, and changes nothing,
+        if the partitions' files change meanwhile or ``since`` an earlier listing.
         """
         if not partitions:
             return
-        with self.lock, self._staged(self._conformed(rows)) as (staging, folder):
-            written = set(self._partitions_of(staging))
+        with self.lock:
+            since = since or self.listing(F.col(PARTITION).isin(list(partitions)))
+            with self._staged(self._conformed(rows), self.layout) as (staging, folder):
+                written = set(self._partitions_of(staging))
             if strays := written.difference(partitions):
                 raise MaintenanceError(f"rows would move to other partitions: {sorted(strays)}")
             if gate is not None:
                 gate()
             before = self.locations(set(self.partitions()).intersection(partitions))
+            self._refuse_if_changed(since)
             try:
                 self._point(before, _locations_in(folder, written))
             except BaseException:
                 self._point(set(self.partitions()).intersection(partitions), before)
                 raise
+            self.written_partitions.update(written)
+
+    def rewrite_keyed(self, keys: WorkSet, join: KeyedJoin, gate: Gate | None = None) -> None:
+        """Replace the partitions of ``keys`` with what ``join`` makes of them and the keys."""
+        if keys.partitions:
+            with self.lock:
+                self.replace(keys.partitions, self.joined_with(keys, join), gate)
+
+    def joined_with(self, keys: WorkSet, join: KeyedJoin) -> DataFrame:
+        """Join the partitions of ``keys`` with them, and give the result arranged.
+
+        Few keys are broadcast, and the rows stay where they lie. Many cost one shuffle.
+        """
+        rows = self.read_partitions(keys.partitions)
+        if keys.count <= MAX_BROADCAST_KEYS.of(self.spark):
+            return join(rows, F.broadcast(keys.rows), [self.key])
+        return self.layout.shuffled_join(rows, keys.rows, join, len(keys.partitions))
 
-    def append(self, partitions: Collection[int], rows: DataFrame) -> None:
+    def append(self, partitions: Collection[int], rows: DataFrame, arranged: bool = False) -> None:
         """Add rows that all fall in ``partitions``, without rewriting what is there."""
         if not partitions:
             return
@@ -147,23 +223,43 @@ class StoredTable:
             # The default location of a new partition may still hold the files of a dropped one.
             absent = set(partitions).difference(self.partitions())
             self._point((), _locations_in(self.folder / unique_name("files"), absent))
-            arranged = self.layout.sort(self.layout.arrange(self._conformed(rows)))
-            parquet_writer(arranged).insertInto(self.name)
+            rows = self._conformed(rows if arranged else self.layout.arrange(rows))
+            parquet_writer(self.layout.sort(rows)).insertInto(self.name)
             self.spark.catalog.refreshTable(self.name)
+            self.written_partitions.update(partitions)
 
     def drop_partitions(self, partitions: Collection[int]) -> None:
         """Take partitions out of the table without reading them. Their files stay in place."""
-        if partitions:
-            with self.lock:
-                self._alter("DROP IF EXISTS " + ", ".join(map(_spec, sorted(partitions))))
+        with self.lock:
+            self._point(partitions, {})
+
+    def _refuse_if_changed(self, since: Listing) -> None:
+        if self.listing(since.partitions).files != since.files:
+            raise ConcurrentWrite(f"{self.name} was written to while it was being rewritten")
 
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[tuple[str, Folder]]:
-        """Write rows to a new folder under a passing table name, which bucketed writes need."""
+    def _set_aside(self) -> Iterator[None]:
+        """Free the table's name for a successor, and give it back if the block fails."""
+        aside = self.workspace.qualified(unique_name(self.short_name))
+        if exists := self.spark.catalog.tableExists(self.name):
+            self._alter(f"RENAME TO {aside}")
+        try:
+            yield
+        except BaseException:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+            if exists:
+                self.spark.sql(f"ALTER TABLE {aside} RENAME TO {self.name}")
+            raise
+        if exists:
+            self.spark.sql(f"DROP TABLE {aside}")
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, layout: Layout) -> Iterator[tuple[str, Folder]]:
+        """Write rows to a new folder, as a table under a passing name."""
         folder = self.folder / unique_name("files")
         staging = self.workspace.qualified(folder.name)
         try:
-            self.layout.writer(rows).option("path", folder.path).saveAsTable(staging)
+            layout.writer(rows).option("path", folder.path).saveAsTable(staging)
             yield staging, folder
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
@@ -180,7 +276,17 @@ class StoredTable:
 
     def _point(self, existing: Collection[int], locations: Mapping[int, str]) -> None:
         """Give partitions their ``locations``, and drop the ``existing`` ones that get none."""
-        self.drop_partitions([number for number in existing if number not in locations])
+        if not existing and not locations:
+            return
+        self._switch(existing, locations)
+        known, present = self._states.own_locations() | dict(locations), self.partitions()
+        known |= self.locations(set(present).difference(known))
+        current = {number: known[number] for number in present}
+        self._states.save(TableState(self.read().schema, self.layout, current))
+
+    def _switch(self, existing: Collection[int], locations: Mapping[int, str]) -> None:
+        if dropped := sorted(set(existing).difference(locations)):
+            self._alter("DROP IF EXISTS " + ", ".join(map(_spec, dropped)))
         added = []
         for number, path in sorted(locations.items()):
             if number in existing:
@@ -203,7 +309,7 @@ def load_table(
     """
     _refuse_reserved(rows.columns)
     table = StoredTable(workspace, name, layout)
-    table.load(rows if arranged else layout.arrange(rows))
+    table.load(rows if arranged else layout.arrange(rows), layout)
     return table
 
 
@@ -213,17 +319,26 @@ def create_table(
     """Create an empty table, for a stream to fill. The name must be free."""
     _refuse_reserved(schema.names)
     table = StoredTable(workspace, name, layout)
-    location = sql_string((table.folder / unique_name("files")).create().path)
-    workspace.spark.sql(
-        f"CREATE TABLE {table.name} ({schema.toNullable().toDDL()}, {PARTITION} INT) USING parquet "
-        f"{layout.ddl()} LOCATION {location} TBLPROPERTIES ({_layout_property(layout)})"
-    )
+    table.declare(TableState(schema, layout, locations={}))
     return table
 
 
+def has_table(workspace: Workspace, name: str) -> bool:
+    """Tell whether the catalog or the workspace's storage has a table of this name."""
+    in_catalog = workspace.spark.catalog.tableExists(workspace.qualified(name))
+    return in_catalog or workspace.states_of(name).latest() is not None
+
+
 def open_table(workspace: Workspace, name: str) -> StoredTable:
-    """Pick up a table that was loaded earlier, from its catalog entry alone."""
+    """Pick up a table that was loaded earlier, from storage if the catalog has forgotten it."""
     table = workspace.qualified(name)
+    if not workspace.spark.catalog.tableExists(table):
+        state = workspace.states_of(name).latest()
+        if state is None:
+            raise MaintenanceError(f"there is no table {name} in {workspace.home}")
+        restored = StoredTable(workspace, name, state.layout)
+        restored.declare(state)
+        return restored
     properties = dict(workspace.spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
     if LAYOUT_PROPERTY not in properties:
         raise MaintenanceError(f"{table} has no recorded layout; store it with load_table first")

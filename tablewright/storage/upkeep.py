@@ -1,14 +1,17 @@
 """Looking after stored files: ordering, compacting, measuring and reclaiming them."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import timedelta
 from time import monotonic
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.storage.folders import Folder, any_unique_name, find_paths
-from tablewright.storage.layouts import PARTITION
+from tablewright.functions.basics import sum_or_zero
+from tablewright.operators.joins import stack
+from tablewright.storage.folders import Folder, unique_name
+from tablewright.storage.layouts import PARTITION, KeyRanges
+from tablewright.storage.scratch import materialize
 from tablewright.storage.tables import StoredTable
 from tablewright.storage.workspace import Workspace
 
@@ -25,9 +28,32 @@ def cluster_table(
 
 
 def compact(table: StoredTable) -> None:
-    """Rewrite a table in its layout, merging the small files that appends and merges leave."""
+    """Rewrite a table, merging the small files of appends and splitting outgrown ranges."""
     with table.lock:
-        table.replace(table.partitions(), table.layout.arrange(table.read()))
+        if not refit(table, table.partitions()):
+            table.replace(table.partitions(), table.layout.arrange(table.read()))
+
+
+def refit(table: StoredTable, partitions: Collection[int]) -> bool:
+    """Store a table in more key ranges if one of ``partitions`` has twice the rows it should.
+
+    That rewrites the whole table, but only each time that it doubles. Nothing happens if new
+    ranges would be no finer, as when one repeated key is the cause. Tells whether it was done.
+    """
+    with table.lock:
+        old = table.layout
+        if not isinstance(old, KeyRanges) or not partitions:
+            return False
+        most = 2 * old.rows_per_range(table.spark)
+        sizes = table.census(F.lit(True), near=F.col(PARTITION).isin(list(partitions)))
+        if all(size.total <= most for size in sizes):
+            return False
+        since = table.listing(F.lit(True))
+        new = KeyRanges.fit(table.read(), old.key, old.unique)
+        if new.shift >= old.shift and new.ranges < 1.5 * old.ranges:
+            return False
+        table.load(new.arrange(table.read()), new, since)
+        return True
 
 
 def clean_up(table: StoredTable) -> int:
@@ -48,16 +74,47 @@ def superseded_folders(table: StoredTable) -> list[str]:
 
     Nothing is removed. Deleting them, once no reader needs them, erases purged rows for good.
     """
-    workspace = table.workspace
-    any_run = table.folder.path.replace(workspace.folder.name, any_unique_name(workspace.namespace))
     with table.lock:
         in_use = _in_use(table)
-        written = {
-            path
-            for folder in (any_run, table.folder.path)
-            for path in find_paths(table.spark, f"{folder}/*/{PARTITION}=*")
-        }
-    return sorted(path for path in written if _identity(path) not in in_use)
+        return [path for path in _written_folders(table) if _identity(path) not in in_use]
+
+
+def storage_report(table: StoredTable, payload: str, by: Column) -> tuple[DataFrame, DataFrame]:
+    """Account for the data files that any run wrote for a table, changing none of them.
+
+    Gives a report and the saved list of leftover files, those that the table no longer uses. The
+    report has, for each ``period`` that ``by`` gives a row, the rows and payload bytes that are
+    live, those that only leftover files still hold, and the bytes of both kinds of file. A file
+    counts under the lowest period in it.
+    """
+    length = F.octet_length(payload).cast("long")
+
+    def measured(rows: DataFrame, live: bool) -> DataFrame:
+        described = [by.alias("period"), length.alias("bytes"), F.lit(live).alias("live")]
+        return rows.select(table.key, *described, "_metadata.file_path", "_metadata.file_size")
+
+    rows = measured(table.spark.table(table.name), live=True)
+    if folders := superseded_folders(table):
+        rows = rows.union(measured(_read_files(table, *folders), live=False))
+    files = materialize(
+        rows.groupBy("file_path", "file_size", "live").agg(
+            F.min("period").alias("period"), F.count("*").alias("row_count")
+        )
+    )
+    leftovers = files.where("NOT live").select("file_path", "row_count", "file_size")
+    records = rows.groupBy(table.key).agg(F.max(F.struct("live", "period", "bytes")).alias("best"))
+    live = F.col("live")
+    report = stack([records.select("best.*", F.lit(1).alias("rows")), files]).groupBy("period")
+    sums = {
+        "live_rows": (live, "rows"),
+        "purged_rows": (~live, "rows"),
+        "live_payload_bytes": (live, "bytes"),
+        "purged_payload_bytes": (~live, "bytes"),
+        "live_file_bytes": (live, "file_size"),
+        "leftover_file_bytes": (~live, "file_size"),
+    }
+    totals = [sum_or_zero(F.when(kind, F.col(of))).alias(name) for name, (kind, of) in sums.items()]
+    return report.agg(*totals), table.workspace.save(unique_name("leftover_files"), leftovers)
 
 
 class Reclaimer:
@@ -82,9 +139,8 @@ class Reclaimer:
 
 
 def rows_on_disk(table: StoredTable) -> DataFrame:
-    """Read every data file that this run wrote for a table, whether it is still in use or not."""
-    reader = table.spark.read.schema(table.read().schema).option("recursiveFileLookup", "true")
-    return reader.parquet(table.folder.create().path)
+    """Read every data file that any run wrote for a table, whether it is still in use or not."""
+    return _read_files(table, *_written_folders(table))
 
 
 def table_size_profile(table: StoredTable, payload: str, by: Column | None = None) -> DataFrame:
@@ -108,6 +164,15 @@ def table_size_profile(table: StoredTable, payload: str, by: Column | None = Non
     )
 
 
+def _written_folders(table: StoredTable) -> list[str]:
+    return table.workspace.of_all_runs(f"tables/{table.short_name}/*/{PARTITION}=*")
+
+
+def _read_files(table: StoredTable, *folders: str) -> DataFrame:
+    reader = table.spark.read.schema(table.read().schema).option("recursiveFileLookup", "true")
+    return reader.parquet(*folders) if folders else table.read(F.lit(False))
+
+
 def _unused_folders(table: StoredTable) -> list[Folder]:
     """List the run's own writes, and partitions within them, that the table does not point at."""
     in_use = _in_use(table)

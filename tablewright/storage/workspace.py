@@ -2,12 +2,14 @@
 
 import logging
 import re
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.errors import MaintenanceError
-from tablewright.storage.folders import Folder
+from tablewright.errors import MaintenanceError, PlanError
+from tablewright.storage.folders import Folder, find_paths, shared_folder, unique_name
 from tablewright.storage.scratch import write_and_read
+from tablewright.storage.states import StateFiles
 
 logger = logging.getLogger(__name__)
 
@@ -29,18 +31,25 @@ class Workspace:
     """Where a run keeps its tables, plans, backups and logs.
 
     Without a ``namespace`` the run gets a private one. Name an existing one to continue with
-    the tables of earlier runs. Either way, new files go to a new folder under ``root``, which
-    defaults to the cluster's shared folder.
+    the tables of earlier runs. A namespace's ``home`` lies under ``root``, which defaults to the
+    cluster's shared folder, and each run writes to a new ``folder`` in it.
     """
 
     def __init__(self, spark: SparkSession, namespace: str | None = None, root: str | None = None):
         self.spark = spark
-        self.folder = Folder.fresh(spark, plain_identifier(namespace or "work").lower(), root)
-        self.namespace = (namespace or self.folder.name).lower()
+        self.namespace = plain_identifier(namespace or unique_name("work")).lower()
+        self.home = f"{(root or shared_folder(spark)).rstrip('/')}/{self.namespace}"
+        self.folder = Folder.fresh(spark, "run", self.home)
         self._made_namespace = namespace is None or not spark.catalog.databaseExists(namespace)
         self._create_namespace()
         logger.info("new files of namespace %s go to %s", self.namespace, self.folder.path)
 
+    @classmethod
+    def at(cls, spark: SparkSession, home: str) -> "Workspace":
+        """Start a new run in the namespace whose files are at ``home``."""
+        root, _, namespace = home.rstrip("/").rpartition("/")
+        return cls(spark, namespace, root)
+
     def qualified(self, name: str) -> str:
         """Give the catalog name of a table or view in this workspace."""
         return f"{self.namespace}.{plain_identifier(name)}"
@@ -53,6 +62,27 @@ class Workspace:
         """Keep a plan, backup or report under a new name, and return it as stored."""
         return write_and_read(rows, self.folder / name)
 
+    def save_dated(self, name: str, rows: DataFrame) -> str:
+        """Keep one of many results of a kind, such as plans, and return where it is."""
+        dated = unique_name(f"{name}_{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+        self.save(dated, rows)
+        return self.path(dated)
+
+    def latest_saved(self, name: str) -> str:
+        """Find the last result that any run of the namespace kept with ``save_dated``."""
+        saved = self.of_all_runs(f"{name}_[0-9]*/_SUCCESS")
+        if not saved:
+            raise PlanError(f"no {name} was saved in {self.home}")
+        return max(saved, key=lambda path: path.split("/")[-2]).removesuffix("/_SUCCESS")
+
+    def of_all_runs(self, pattern: str) -> list[str]:
+        """List the paths that match a wildcard pattern in the folder of any run."""
+        return find_paths(self.spark, self.home, f"run_*/{pattern}")
+
+    def states_of(self, name: str) -> StateFiles:
+        """Give the files from which a table can be restored without the catalog."""
+        return StateFiles(self.spark, f"{self.home}/states/{plain_identifier(name).lower()}")
+
     def create_view(self, name: str, query: str) -> str:
         """Define or redefine a view in one step, and return its catalog name."""
         view = self.qualified(name)
@@ -78,6 +108,8 @@ class Workspace:
         for entry in entries:
             kind = "VIEW" if entry.tableType == "VIEW" else "TABLE"
             self.spark.sql(f"DROP {kind} {self.qualified(entry.name)}")
+        for path in find_paths(self.spark, self.home, "states/*"):
+            StateFiles(self.spark, path).save(None)
         if self._made_namespace:
             self.spark.sql(f"DROP DATABASE {self.namespace}")
             self._create_namespace()

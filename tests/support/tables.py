@@ -40,6 +40,12 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     return session
 
 
+def lose_catalog(workspace: Workspace) -> Workspace:
+    """Forget a namespace as the end of its process would, and start a new run on its files."""
+    workspace.spark.sql(f"DROP DATABASE {workspace.namespace} CASCADE")
+    return Workspace.at(workspace.spark.newSession(), workspace.home)
+
+
 def unpaused(batch_size: int, **options) -> RunOptions:
     """Make run options without a pause."""
     return RunOptions(batch_size, pause_seconds=0, **options)

@@ -10,19 +10,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright import KeyRanges, Months, Workspace, load_table, open_table
-from tablewright.errors import ConstraintViolation, MaintenanceError
+from tablewright.errors import ConcurrentWrite, ConstraintViolation, MaintenanceError
+from tablewright.jobs.writes import update_listed
 from tablewright.queries import ledger
 from tablewright.settings import ROWS_PER_FILE
 from tablewright.sources.schemas import AUDIT_RECORD
 from tablewright.sources.seeds import generate_audit, generate_transactions
 from tablewright.storage.folders import Folder, shared_folder, unique_name
-from tablewright.storage.layouts import MAX_RANGES, Layout
+from tablewright.storage.layouts import FILES_PER_RANGE, Layout
 from tablewright.storage.scratch import materialize, passing_scratch
 from tablewright.storage.upkeep import (
     Reclaimer,
     clean_up,
     compact,
     rows_on_disk,
+    storage_report,
     superseded_folders,
     table_size_profile,
 )
@@ -95,6 +97,46 @@ def test_an_interrupt_between_two_partitions_switches_the_first_ones_back(
     assert files_by_partition(table) == before
 
 
+def test_a_plain_insert_between_staging_and_publishing_survives(spark, workspace):
+    table = small_transactions(workspace)
+
+    def insert():
+        spark.newSession().sql(f"INSERT INTO {table.name} VALUES (0, 1, 1, NULL, NULL, 'live', 0)")
+
+    with pytest.raises(ConcurrentWrite):
+        table.replace([0], table.read(F.col("id") == 1), gate=insert)
+    assert values_of(table.read(), "id") == list(range(251))
+
+
+def test_a_load_that_cannot_take_the_name_leaves_the_earlier_table(spark, workspace, monkeypatch):
+    table, run_sql = small_transactions(workspace), spark.sql
+
+    def refuse_rename(statement):
+        if "files_" in statement and "RENAME" in statement:
+            raise OSError("the catalog went away")
+        return run_sql(statement)
+
+    monkeypatch.setattr(spark, "sql", refuse_rename)
+    with pytest.raises(OSError):
+        load_table(workspace, "transactions", spark.range(3), KeyRanges("id"))
+    assert (table.read().count(), table.layout) == (250, FOUR_RANGES)
+
+
+def test_leftover_files_of_all_runs_are_accounted_for(spark, workspace):
+    small_transactions(workspace)
+    second = open_table(Workspace.at(spark, workspace.home), "transactions")
+    second.replace([0, 1], second.read(F.col("id") < 20))
+    second.replace([0], second.read(F.col("id") < 10))
+    third = open_table(Workspace.at(spark, workspace.home), "transactions")
+    report, leftovers = storage_report(third, "payload", by=F.lit("all"))
+    files = {f: f.stat().st_size for f in local(workspace.home).glob("*/tables/**/*.parquet")}
+    live = {local(path) for paths in files_by_partition(third).values() for path in paths}
+    file_bytes = [sum(files[path] for path in paths) for paths in (live, set(files) - live)]
+    assert rows_of(report) == [("all", 132, 118, 396, 354, *file_bytes)]
+    assert {local(path) for path in values_of(leftovers, "file_path")} == set(files) - live
+    assert sum(values_of(leftovers, "row_count")) == 127 + 19 == rows_on_disk(third).count() - 132
+
+
 def test_appending_to_a_dropped_partition_does_not_revive_its_rows(workspace):
     table = small_transactions(workspace)
     one_row = table.freeze(table.read(F.col("id") == 70))
@@ -103,14 +145,14 @@ def test_appending_to_a_dropped_partition_does_not_revive_its_rows(workspace):
     assert values_of(table.read_partitions([1]), "id") == [70]
 
 
-def test_compacting_leaves_one_file_per_bucket(workspace):
+def test_compacting_merges_small_files(workspace):
     table = small_transactions(workspace, rows=100)
     table.append([1], generate_transactions(workspace.spark, 120).where("id > 100"))
     before = rows_of(table.read())
     compact(table)
     files = files_by_partition(table)
     assert rows_of(table.read()) == before
-    sizes = [(n, 2, sum(os.path.getsize(local(path)) for path in files[n])) for n in (0, 1)]
+    sizes = [(n, 1, sum(os.path.getsize(local(path)) for path in files[n])) for n in (0, 1)]
     profile = table_size_profile(table, "payload")
     assert rows_of(profile, "partition", "file_count", "file_bytes") == sizes
 
@@ -152,6 +194,7 @@ def test_passing_scratch_takes_only_its_own_results_with_it(spark):
 def test_a_later_run_continues_with_a_table_but_never_removes_earlier_files(spark):
     workspace = Workspace(spark, unique_name("lasting"))
     earlier = small_transactions(workspace)
+    first_files = {local(path) for path in earlier.read().inputFiles()}
     later = Workspace(spark.newSession(), workspace.namespace)
     table = open_table(later, "transactions")
     assert table.layout == FOUR_RANGES
@@ -162,7 +205,7 @@ def test_a_later_run_continues_with_a_table_but_never_removes_earlier_files(spar
     assert left_behind == sorted(local(earlier.folder.path).glob("*/part=*"))
     later.reset()
     assert spark.catalog.listTables(workspace.namespace) == []
-    assert len(list(local(earlier.folder.path).rglob("*.parquet"))) == 8
+    assert set(local(earlier.folder.path).rglob("*.parquet")) == first_files
 
 
 def test_a_managed_table_is_never_dropped(spark, workspace):
@@ -202,16 +245,36 @@ def test_a_folder_name_may_need_quoting(spark, tmp_path):
 
 @pytest.mark.parametrize("rows", [0, 1000, 10**7, 10**12])
 @pytest.mark.parametrize("keys_per_row", [1, 10**6])
-def test_layouts_grow_in_files_but_keep_few_partitions(spark, rows, keys_per_row):
+def test_ranges_and_files_keep_their_size_however_large_the_table(spark, rows, keys_per_row):
     layout = KeyRanges.sized(spark, "id", rows, rows * keys_per_row)
-    assert layout.ranges <= MAX_RANGES
-    assert rows / (layout.ranges * layout.buckets) <= 1_000_000
+    assert layout.buckets <= FILES_PER_RANGE
+    assert min(rows, (1 << layout.shift) / keys_per_row) <= layout.buckets * 1_000_000
+    assert layout.ranges <= 1 + rows / 4_000_000
     assert layout.ranges << layout.shift >= rows * keys_per_row
     assert Layout.from_json(layout.to_json()) == layout
 
 
+@pytest.mark.parametrize(("rows", "tasks"), [(600, 2), (2400, 2), (2400, 2000)])
+def test_one_key_rewrites_the_same_rows_whatever_the_table_or_cluster(spark, rows, tasks):
+    sizes = {ROWS_PER_FILE.name: "50", "spark.sql.shuffle.partitions": str(tasks)}
+    session = session_with(spark, sizes)
+    generated = generate_transactions(session, rows)
+    table = load_table(Workspace(session), "sized", generated, KeyRanges.fit(generated, "id"))
+    update_listed(table, session.range(300, 301), ledger.backfill())
+    assert rows_on_disk(table).count() - rows == 256
+
+
+def test_compacting_splits_a_table_that_has_outgrown_its_ranges(spark):
+    session = session_with(spark, {ROWS_PER_FILE.name: "20"})
+    table = load_table(Workspace(session), "grown", session.range(500), KeyRanges("id"))
+    other_handle = open_table(table.workspace, "grown")
+    compact(table)
+    assert table.partitions() == [0, 1, 2, 3]
+    assert values_of(other_handle.read_around(session.range(1)), "id") == list(range(128))
+
+
 def test_a_jump_in_the_keys_does_not_crowd_them_into_one_partition(spark):
-    session = session_with(spark, {ROWS_PER_FILE.name: "1000"})
+    session = session_with(spark, {ROWS_PER_FILE.name: "125"})
     keys = session.range(5000).union(session.range(2**50, 2**50 + 3000))
     sizes = values_of(keys.groupBy(KeyRanges.fit(keys, "id").partition()).count(), "count")
     assert max(sizes) <= 2 * 1024
