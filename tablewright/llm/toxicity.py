@@ -10,7 +10,6 @@ Terms only ever count against a text, so an insult cannot be outweighed by frien
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa

@@ -91,7 +91,7 @@ def write_archives(
         writer = members.select(F.col("member").cast("string")).write
         writer.option("maxRecordsPerFile", layout.records_per_file)
         writer.text(folder.path, compression="none", lineSep="\0")
-    for path in find_paths(spark, f"{folder.path}/part-*.txt"):
+    for path in find_paths(spark, folder.path, "part-*.txt"):
         name = path.rpartition("/")[2]
         (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.warc.gz")
     return folder.path
@@ -130,9 +130,8 @@ def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)
     """
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits = records.where(is_revisit).drop("refers_to", *inherited)
-    responses = records.where(~is_revisit).select(
-        F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), *inherited
-    )
+    responses = records.where(~is_revisit).select("record_id", "page_id", *inherited)
+    responses = responses.toDF("refers_to_record", "refers_to", *inherited)
     revisited = responses.join(
         revisits.select("refers_to_record").distinct(), "refers_to_record", "left_semi"
     ).dropDuplicates(["refers_to_record"])

@@ -48,11 +48,12 @@ def test_chunked_framing_round_trips(payload, chunk_bytes):
 
 
 def test_chunk_extensions_and_trailers_are_dropped_and_plain_bodies_kept():
-    assert http_payload(RESPONSE_HEAD + b"A;x=1\r\n0123456789\r\n0\r\nT: 1\r\n\r\n") == b"0123456789"
+    body = b"A;x=1\r\n0123456789\r\n0\r\nT: 1\r\n\r\n"
+    assert http_payload(RESPONSE_HEAD + body) == b"0123456789"
     assert http_payload(b"HTTP/1.1 200 OK\r\n\r\n1\r\nx\r\n") == b"1\r\nx\r\n"
 
 
-@pytest.mark.parametrize("body", [b"", b"5\r\nabc", b"1\r\nab\r\n0\r\n\r\n", b"1\r\na\r\n", b"x\r\n"])
+@pytest.mark.parametrize("body", [b"", b"5\r\nabc", b"1\r\nab\r\n0\r\n\r\n", b"1\r\na\r\n", b"x"])
 def test_broken_framing_is_noticed(body):
     with pytest.raises(Damage, match="bad_chunking"):
         http_payload(RESPONSE_HEAD + body)
@@ -60,7 +61,8 @@ def test_broken_framing_is_noticed(body):
 
 def test_headers_may_be_folded_and_in_any_case():
     record = b"WARC/1.0\r\nwarc-TYPE: re\r\n source\r\nContent-Length: 1\r\n\r\nx\r\n\r\n"
-    assert list(parse_records(record)) == [({"warc-type": "re source", "content-length": "1"}, b"x")]
+    [parsed] = parse_records(record)
+    assert parsed == ({"warc-type": "re source", "content-length": "1"}, b"x")
 
 
 def test_pages_come_back_from_segments_that_are_spread_over_files(spark, tmp_path):
