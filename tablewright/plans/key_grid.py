@@ -5,13 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.errors import PlanError
 from tablewright.functions.basics import LONG_MAX, quotient
 from tablewright.operators.numbering import batches_for, require_batch_size
 
-MAX_LISTED_BATCHES = 2**32
-
 _BATCHES_PER_TASK = 1_000_000
+_MOST_TASKS = 100_000
 
 
 @dataclass(frozen=True)
@@ -38,11 +36,6 @@ class KeyGrid:
         """The number of batches, empty ones included."""
         return batches_for(max(0, self.hi - self.lo + 1), self.width)
 
-    @property
-    def is_listable(self) -> bool:
-        """Whether there are few enough batches to give each a row."""
-        return self.count <= MAX_LISTED_BATCHES
-
     def batch_of(self, key: str) -> Column:
         """Give the number of the batch whose range holds a key."""
         return quotient(self._wide(F.col(key)) - self.lo, self.width) + self.first_batch
@@ -60,11 +53,6 @@ class KeyGrid:
 
     def batches(self, spark: SparkSession) -> DataFrame:
         """List ``batch_no``, ``from_id`` and ``to_id`` of every range."""
-        if not self.is_listable:
-            raise PlanError(
-                f"keys {self.lo}..{self.hi} need {self.count} ranges of width {self.width}; "
-                "use wider ranges, or a saved plan, which leaves out the empty ones"
-            )
         number = (F.col("id") + self.first_batch).alias("batch_no")
         return batch_indexes(spark, self.count).select(number).select("batch_no", *self.bounds())
 
@@ -75,4 +63,4 @@ class KeyGrid:
 
 def batch_indexes(spark: SparkSession, count: int) -> DataFrame:
     """List the ``id`` values 0 to ``count - 1`` in as many tasks as their number deserves."""
-    return spark.range(count, numPartitions=count // _BATCHES_PER_TASK + 1)
+    return spark.range(count, numPartitions=min(count // _BATCHES_PER_TASK + 1, _MOST_TASKS))

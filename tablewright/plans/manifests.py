@@ -12,31 +12,30 @@ from tablewright.operators.numbering import (
     POSITION,
     batch_at,
     batches_for,
-    in_few_tasks,
     number_rows,
     require_batch_size,
 )
 from tablewright.operators.ordering import Ordering, running_sum
 from tablewright.plans.key_grid import KeyGrid, batch_indexes
 
-_QUANTILE_ACCURACY = 2000
+_QUANTILE_ERROR = 0.0005
 _EXACT_IN_A_DOUBLE = 2**53
 
 
 def range_manifest(
-    rows: DataFrame, key: str, predicate: Column, batch_size: int = 5000
+    rows: DataFrame, key: str, predicate: Column, batch_size: int = 5000, skip_empty: bool = False
 ) -> DataFrame:
     """Cut the span of the matching keys into ranges ``batch_size`` wide.
 
     Returns ``batch_no``, ``from_id``, ``to_id`` and ``expected_rows``. A range that holds no
-    matching row is still a batch, unless the keys are so far apart that there would be billions
-    of those. Without any matching row there are no batches.
+    matching row is still a batch, unless ``skip_empty`` asks to leave those out, which suits keys
+    that lie very far apart. Without any matching row there are no batches.
     """
     matching = rows.where(predicate)
     grid = KeyGrid.over(matching, key, batch_size)
     per_batch = matching.groupBy(grid.batch_of(key).alias("batch_no"))
     counts = per_batch.agg(F.count("*").alias("expected_rows"))
-    if not grid.is_listable:
+    if skip_empty:
         return counts.select("batch_no", *grid.bounds(), "expected_rows")
     return grid.batches(rows.sparkSession).join(counts, "batch_no", "left").fillna(0)
 
@@ -77,9 +76,8 @@ def approximate_manifest(
         offset = F.col(key).cast("long") - lo
         # Aim at the middle of a row, so that floating-point error cannot move a cut.
         shares = [(cut * total // ranges - 0.5) / total for cut in range(1, ranges)]
-        sketch = F.percentile_approx(offset, shares, _QUANTILE_ACCURACY)
-        cuts = in_few_tasks(keys).agg(sketch).first()[0]
-        earlier_ranges = how_many(offset > cut for cut in cuts)
+        cuts = keys.select(offset.alias(key)).approxQuantile(key, shares, _QUANTILE_ERROR)
+        earlier_ranges = how_many(offset > int(cut) for cut in cuts)
     else:
         # The sketch holds doubles, which cannot tell such keys apart.
         keys = number_rows(keys, [key]).rows

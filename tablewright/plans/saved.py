@@ -3,7 +3,7 @@
 A manifest is Parquet or, for editing by hand, CSV with a header at a path that ends in ``.csv``.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.errors import AnalysisException
@@ -15,6 +15,7 @@ from tablewright.errors import PlanError
 from tablewright.operators.numbering import POSITION, batches_for, number_rows
 from tablewright.plans.key_grid import KeyGrid, batch_indexes
 from tablewright.sources.schemas import EDITED_MANIFEST
+from tablewright.storage.folders import qualified_path
 
 UPDATE_PLAN_SCHEMA = f"{EDITED_MANIFEST.schema}, expected_rows bigint"
 DELETE_PLAN_SCHEMA = "batch_no bigint, offset_no bigint, batch_size bigint, cutoff timestamp_ltz"
@@ -24,12 +25,14 @@ DELETE_PLAN_SCHEMA = "batch_no bigint, offset_no bigint, batch_size bigint, cuto
 class Plan:
     """``count`` batches, each with its ``POSITION`` from 1 in the order of ``batch_no``.
 
-    ``first_batch`` is set if the batch numbers follow on from it without holes.
+    ``first_batch`` is set if the batch numbers follow on from it without holes, and ``path`` if the
+    plan was read from storage.
     """
 
     batches: DataFrame
     count: int
     first_batch: int | None = None
+    path: str | None = None
 
     @classmethod
     def of(cls, manifest: DataFrame) -> "Plan":
@@ -58,7 +61,14 @@ class Plan:
         """Deal ``rows`` rows to the batches in order, as their ``expected_rows``."""
         left = F.greatest(rows - (F.col(POSITION) - 1) * batch_size, F.lit(0))
         expected = F.least(left, F.lit(batch_size))
-        return Plan(self.batches.withColumn("expected_rows", expected), self.count)
+        return replace(self, batches=self.batches.withColumn("expected_rows", expected))
+
+    def after(self, done: int) -> "Plan":
+        """Leave out the first ``done`` batches. The others keep their numbers."""
+        position = F.col(POSITION) - done
+        rest = self.batches.where(position > 0).withColumn(POSITION, position)
+        first_batch = None if self.first_batch is None else self.first_batch + done
+        return replace(self, batches=rest, count=self.count - done, first_batch=first_batch)
 
     def between(self, first: int, last: int) -> DataFrame:
         """Give the batches at positions ``first`` to ``last``."""
@@ -86,6 +96,7 @@ def read_update_plan(spark: SparkSession, path: str) -> tuple[Plan, KeyGrid | No
         span=F.try_subtract(F.max(to_id), F.min(from_id)),
         width=F.try_add(F.max(F.try_subtract(to_id, from_id)), F.lit(1)),
     )
+    plan = replace(plan, path=qualified_path(spark, path))
     if shape.span is None or shape.width is None or shape.width <= 0:
         return plan, None
     grid = KeyGrid(shape.lo, shape.hi, shape.width, shape.first_batch)
@@ -100,6 +111,7 @@ def read_delete_plan(spark: SparkSession, path: str) -> tuple[Plan, int, datetim
     setting = F.struct("batch_size", F.unix_micros("cutoff").alias("cutoff"))
     manifest = _read(spark, path, DELETE_PLAN_SCHEMA)
     plan, shape = _inspect(manifest, lowest=F.min(setting), highest=F.max(setting))
+    plan = replace(plan, path=qualified_path(spark, path))
     if plan.count == 0:
         raise PlanError(f"the plan at {path} has no batches")
     batch_size, cutoff = shape.lowest

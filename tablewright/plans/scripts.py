@@ -1,35 +1,44 @@
 """Manifests rendered as psql scripts, to be read before a run or to be run on the source database.
 
-Every batch is its own transaction and the pause follows the commit, so no lock is held while the
-script sleeps. The labels are the ones that ``reports.client_logs`` recognizes in the output.
+Every batch is its own transaction with its own limits, so any block is safe to run alone. The pause
+follows the commit, so no lock is held while the script sleeps. Blank lines separate the blocks.
+The labels are the ones that ``reports.client_logs`` recognizes in the output.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.errors import PlanError
 from tablewright.functions.epochs import Pair
 from tablewright.functions.instants import wall_clock
-from tablewright.storage.workspace import Workspace, plain_identifier
+from tablewright.plans.coverage import review_manifest
+from tablewright.storage.folders import Folder, concatenate, find_paths, is_free_or_begins_with
+from tablewright.storage.scratch import materialize
+from tablewright.storage.workspace import plain_identifier
 
 # Batch labels, as they appear in scripts and logs.
 UPDATE_LABEL = "batch %s: id %s..%s"
 DELETE_LABEL = "delete batch %s: limit %s"
 
 # The text of a script. %1$s is a batch's label; %2$s and %3$s are its bounds, or size and cutoff.
-_HEADER = """\
--- {title}
+_MARK = "-- Batch script written by tablewright."
+
+_HEADER = f"""\
+{_MARK}
+-- {{title}}
 -- Stops at the first error. Batches that committed before it stay committed.
 \\set ON_ERROR_STOP on
 \\timing on
-SET lock_timeout = '1s';
-SET statement_timeout = '10min';
 """
 
 _BLOCK = """\
 \\echo '%1$s'
 BEGIN;
+SET LOCAL lock_timeout = '1s';
+SET LOCAL statement_timeout = '10min';
+SET LOCAL TIME ZONE 'UTC';
 {statement};
 COMMIT;
 SELECT pg_sleep({pause_seconds});
@@ -52,6 +61,12 @@ DELETE FROM {table}
         ORDER BY {time}, {key}
         LIMIT %2$s FOR UPDATE SKIP LOCKED))"""
 
+# What the text of an update block must hold, in this order.
+_SAFE_UPDATE_BLOCK = (
+    r"(?s)\A\\echo 'batch (-?\d+): id (-?\d+)\.\.(-?\d+)'\nBEGIN;\nSET LOCAL lock_timeout = [^\n]+"
+    r"\nSET LOCAL statement_timeout = [^\n]+\nSET LOCAL TIME ZONE [^\n]+\nUPDATE .+;\nCOMMIT;\n"
+)
+
 
 def render_updates(
     manifest: DataFrame, table: str, key: str, pairs: Sequence[Pair], pause_seconds: float = 0.05
@@ -93,16 +108,61 @@ def render_deletes(
     return _script(batches, title, statement, pause_seconds, F.col("batch_size"), cutoff_in_utc)
 
 
-def export_statements(rendered: DataFrame, workspace: Workspace, name: str) -> str:
-    """Write a script as text, replacing the workspace's earlier one of that name.
+def export_statements(rendered: DataFrame, path: str) -> str:
+    """Write a script to the file at ``path``, in place of an earlier script's text, and return it.
 
-    Returns its folder. A long script has several files, which form it in the order of their names.
+    A path that holds anything else is refused. Spark renders and sorts the blocks, and its files
+    are then streamed into the one that psql needs.
     """
-    path = (workspace.folder / "scripts" / name).path
-    rendered.orderBy("ord").select("statement").write.mode("overwrite").text(path)
+    spark = rendered.sparkSession
+    if not is_free_or_begins_with(spark, path, _MARK):
+        raise PlanError(f"{path} holds something other than a batch script")
+    parts = Folder.fresh(spark, "script")
+    try:
+        rendered.orderBy("ord").select("statement").write.text(parts.path, compression="none")
+        concatenate(spark, find_paths(spark, parts.path, "part-*"), path)
+    finally:
+        parts.remove()
     return path
 
 
+def read_update_script(spark: SparkSession, path: str) -> DataFrame:
+    """Read a saved backfill script as ``ord``, ``from_id``, ``to_id`` and ``statement``.
+
+    Raises unless it has one header, and every block its own number, begin, limits and commit.
+    """
+    text = F.btrim("value", F.lit("\n"))
+    blocks = spark.read.text(path, lineSep="\n\n").where(text != "")
+    statement = F.concat(text, F.lit("\n"))
+    number, from_id, to_id = (
+        F.regexp_extract(statement, _SAFE_UPDATE_BLOCK, part).try_cast("long") for part in (1, 2, 3)
+    )
+    begins = F.regexp_count(statement, F.lit(r"(?m)^(BEGIN;|\\echo |UPDATE )"))
+    is_header = statement.startswith(_MARK) & (begins == 0)
+    order = F.when(is_header, 0).when(begins == 3, number).cast("long")
+    columns = {"ord": order, "from_id": from_id, "to_id": to_id, "statement": statement}
+    script = materialize(blocks.withColumns(columns).drop("value"))
+    counts = F.count("*"), F.count_distinct("ord"), F.count_if(F.col("from_id").isNull())
+    total, numbered, headers = script.agg(*counts).first()
+    if numbered != total or headers != 1:
+        raise PlanError(f"{path} needs one header, and a label, begin, limits and commit per block")
+    return script
+
+
+def trim_update_script(path: str, rows: DataFrame, key: str, predicate: Column) -> DataFrame:
+    """Cut a saved script down to its header and the blocks whose range still has matching rows.
+
+    Returns ``ord`` and ``pending_rows`` of those blocks. A faulty script is left as it is.
+    """
+    script = read_update_script(rows.sparkSession, path)
+    ranges = script.dropna(subset="from_id").withColumnRenamed("ord", "batch_no").drop("statement")
+    counted = review_manifest(ranges, rows, key, predicate).where("pending_rows > 0")
+    with_work = materialize(counted.select(F.col("batch_no").alias("ord"), "pending_rows"))
+    header = script.where(F.col("from_id").isNull())
+    export_statements(header.union(script.join(with_work, "ord", "left_semi")), path)
+    return with_work
+
+
 def _script(
     batches: DataFrame, title: str, statement: str, pause_seconds: float, *values: Column
 ) -> DataFrame:

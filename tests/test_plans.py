@@ -2,7 +2,6 @@
 
 from datetime import datetime
 from pathlib import Path
-from urllib.parse import urlparse
 
 import duckdb
 import pytest
@@ -10,25 +9,31 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tablewright.errors import PlanError
 from tablewright.operators.updates import backfill_timestamps
 from tablewright.plans.key_grid import KeyGrid
 from tablewright.plans.manifests import approximate_manifest, delete_manifest, range_manifest
-from tablewright.plans.scripts import export_statements, render_deletes, render_updates
+from tablewright.plans.scripts import (
+    export_statements,
+    render_deletes,
+    render_updates,
+    trim_update_script,
+)
 from tablewright.queries.ledger import PAIRS, pending
 from tablewright.sources.seeds import generate_audit, generate_transactions
 from tests.support.expected import assert_same_rows
-from tests.support.tables import frame, rows_of, session_with, values_of
+from tests.support.tables import frame, physical_plan, rows_of, session_with, values_of
 
 LONGS = st.integers(-(2**63), 2**63 - 1)
 
 
-def read_script(path: str) -> str:
-    return "".join(part.read_text() for part in sorted(Path(urlparse(path).path).glob("part-*")))
+def exported(rendered, path: Path) -> str:
+    return Path(export_statements(rendered, str(path))).read_text()
 
 
 def run_script(script: str, rows):
     """Run a script against table ``t`` in DuckDB, less the few parts that it does not know."""
-    foreign = ("\\", "SET lock", "SET statement", "SELECT pg_sleep")
+    foreign = ("\\", "SET LOCAL", "SELECT pg_sleep")
     lines = [line for line in script.splitlines() if not line.startswith(foreign)]
     portable = "\n".join(lines).replace("FOR UPDATE SKIP LOCKED", "").replace("ARRAY(", "(")
     with duckdb.connect() as connection:
@@ -55,6 +60,13 @@ def test_ranges_reach_the_largest_key_without_overflow(spark):
     assert rows_of(manifest) == [(1, top - 12, top - 3, 1), (2, top - 2, top, 1)]
 
 
+def test_empty_ranges_are_listed_however_many_unless_they_are_declined(spark):
+    rows, batches = frame(spark, "id bigint", [(1,), (2**45 + 1,)]), 2**45 // 5000 + 1
+    assert f"Range (0, {batches}," in physical_plan(range_manifest(rows, "id", F.lit(True)))
+    declined = range_manifest(rows, "id", F.lit(True), skip_empty=True)
+    assert values_of(declined, "batch_no") == [1, batches]
+
+
 @pytest.mark.parametrize(
     "keys",
     [[7], range(31), range(32), range(33), range(95), [-(2**63), *range(2**62, 2**62 + 70)]],
@@ -67,28 +79,56 @@ def test_approximate_ranges_are_never_empty(spark, keys):
     assert sizes[-1] - sizes[0] <= 1
 
 
-def test_an_update_script_is_ordered_replaceable_and_does_the_backfill(spark, workspace):
+def test_an_update_script_is_ordered_replaceable_and_does_the_backfill(spark, tmp_path):
     many_files = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = generate_transactions(many_files, 300)
     for batch_size in (10, 20):
         manifest = range_manifest(rows, "id", pending(), batch_size)
-        path = export_statements(render_updates(manifest, "t", "id", PAIRS), workspace, "fill")
-    script = read_script(path)
-    starts = ("\\echo", "BEGIN", "UPDATE", "COMMIT", "SELECT")
+        script = exported(render_updates(manifest, "t", "id", PAIRS), tmp_path / "fill.sql")
+    assert [file.name for file in tmp_path.iterdir()] == ["fill.sql"]
+    starts = ("\\echo", "BEGIN", "SET", "UPDATE", "COMMIT", "SELECT")
     outline = [line for line in script.splitlines() if line.startswith(starts)]
-    block = ["BEGIN;", "UPDATE t", "COMMIT;", "SELECT pg_sleep(0.05);"]
+    limits = ["lock_timeout = '1s'", "statement_timeout = '10min'", "TIME ZONE 'UTC'"]
+    settings = [f"SET LOCAL {limit};" for limit in limits]
+    block = ["BEGIN;", *settings, "UPDATE t", "COMMIT;", "SELECT pg_sleep(0.05);"]
     labels = [f"\\echo 'batch {n}: id {lo}..{hi}'" for n, lo, hi, _ in rows_of(manifest)]
     assert outline == [line for label in labels for line in (label, *block)]
     assert script.index("ON_ERROR_STOP") < script.index("BEGIN")
     assert_same_rows(run_script(script, rows), backfill_timestamps(rows, PAIRS).toArrow())
 
 
-def test_a_delete_script_removes_exactly_the_expired_rows(spark, workspace):
+def test_a_path_that_holds_anything_else_is_refused(spark, tmp_path):
+    manifest = range_manifest(generate_transactions(spark, 10), "id", pending())
+    (tmp_path / "notes.sql").write_text("SELECT 1;")
+    for path in (tmp_path, tmp_path / "notes.sql"):
+        with pytest.raises(PlanError, match="something other"):
+            exported(render_updates(manifest, "t", "id", PAIRS), path)
+    assert (tmp_path / "notes.sql").read_text() == "SELECT 1;"
+
+
+def test_trimming_keeps_the_blocks_with_work_verbatim_unless_one_is_unsafe(spark, tmp_path):
+    rows, path = generate_transactions(spark, 100), tmp_path / "fill.sql"
+    manifest = range_manifest(rows, "id", pending(), 20)
+    full = exported(render_updates(manifest, "t", "id", PAIRS), path)
+    left = rows.where("id IN (1, 30, 32, 100)")
+    for part in ("BEGIN;\n", "SET LOCAL lock_timeout = '1s';\n", "COMMIT;\n", full[:3]):
+        path.write_text(full.replace(part, "", 1))
+        with pytest.raises(PlanError, match="per block"):
+            trim_update_script(str(path), left, "id", pending())
+        assert path.read_text() == full.replace(part, "", 1)
+
+    edited = full.replace("pg_sleep(0.05)", "pg_sleep(2)")
+    path.write_text(edited)
+    assert rows_of(trim_update_script(str(path), left, "id", pending())) == [(2, 2), (5, 1)]
+    assert path.read_text().split("\n\n") == [edited.split("\n\n")[n] for n in (0, 2, 5, 6)]
+
+
+def test_a_delete_script_removes_exactly_the_expired_rows(spark, tmp_path):
     records = generate_audit(spark, rows=100, old_rows=60)
     cutoff = datetime.fromisoformat("2026-03-01T05:45:45.000001+05:45")
     manifest = delete_manifest(records, "created_at", cutoff, batch_size=20)
     rendered = render_deletes(manifest, "t", "created_at", "audit_record_id")
-    left = run_script(read_script(export_statements(rendered, workspace, "purge")), records)
+    left = run_script(exported(rendered, tmp_path / "purge.sql"), records)
     assert sorted(left["audit_record_id"].to_pylist()) == list(range(46, 101))
 
 
