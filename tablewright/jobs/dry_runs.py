@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.basics import is_true
-from tablewright.operators.deletes import oldest_expired
+from tablewright.operators.deletes import oldest_expired_keys
 from tablewright.operators.numbering import require_batch_size
 from tablewright.operators.updates import Change, update_where
 from tablewright.storage.scratch import literal_rows
@@ -53,7 +53,7 @@ def dry_run_delete(
     """Select the rows of the next delete batch and discard them. Times are epoch microseconds."""
     require_batch_size(batch_size)
     return _try(
-        oldest_expired(rows.select(time, key), time, key, cutoff, batch_size),
+        oldest_expired_keys(rows, time, key, cutoff, batch_size),
         {"batch_size": batch_size},
         rows_selected=F.count("*"),
         oldest_us=F.min(F.unix_micros(time)),

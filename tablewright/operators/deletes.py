@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.basics import floor_quotient, is_true
 from tablewright.functions.instants import in_micros, instant, micros_between
 from tablewright.operators.joins import distinct_keys, splittable
-from tablewright.operators.numbering import first_rows
+from tablewright.operators.numbering import first_rows, number_few_rows
 
 
 def is_expired(time: str, cutoff: datetime) -> Column:
@@ -40,9 +40,25 @@ def cascade_delete(child: DataFrame, deleted_keys: DataFrame, foreign_key: str)
     return child.join(parents, foreign_key, "left_anti").select(*child.columns)
 
 
+def oldest_expired_keys(
+    rows: DataFrame, time: str, key: str, cutoff: datetime, count: int
+) -> DataFrame:
+    """Give time, key and ``POSITION`` of the ``count`` oldest expired rows; the key breaks ties."""
+    return first_rows(rows.where(is_expired(time, cutoff)).select(time, key), [time, key], count)
+
+
 def oldest_expired(rows: DataFrame, time: str, key: str, cutoff: datetime, count: int) -> DataFrame:
-    """Give the ``count`` oldest expired rows with their ``POSITION``; the key breaks ties."""
-    return first_rows(rows.where(is_expired(time, cutoff)), [time, key], count)
+    """Give those rows whole. Only row groups up to the last one's time are read in full."""
+    oldest = oldest_expired_keys(rows, time, key, cutoff, count)
+    last = oldest.agg(F.max(F.struct(F.unix_micros(time), key))).first()[0]
+    chosen = F.lit(False) if last is None else is_at_or_before(time, key, *last)
+    return number_few_rows(rows.where(chosen), [time, key], count)
+
+
+def is_at_or_before(time: str, key: str, last_micros: int, last_key: int) -> Column:
+    """True for rows up to a given one in the order of time and key."""
+    last_time = F.timestamp_micros(F.lit(last_micros))
+    return (F.col(time) < last_time) | ((F.col(time) == last_time) & (F.col(key) <= last_key))
 
 
 def first_free_pass(holds: DataFrame, key: str, start: datetime, interval: timedelta) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.basics import quotient
+from tablewright.settings import MAX_GROUP_ROWS
 from tablewright.storage.scratch import materialize
 
 POSITION = "_position"
@@ -16,6 +17,8 @@ POSITION = "_position"
 # monotonically_increasing_id counts the rows of a task in its lower 33 bits.
 _ROW_IN_TASK_MASK = 2**33 - 1
 
+_MERGING_TASKS = 16
+
 
 @dataclass(frozen=True)
 class NumberedRows:
@@ -61,14 +64,27 @@ def number_rows(rows: DataFrame, order_by: Sequence[str]) -> NumberedRows:
 
 
 def first_rows(rows: DataFrame, order_by: Sequence[str], count: int) -> DataFrame:
-    """Give the first ``count`` rows of an order with their ``POSITION``, without a full sort."""
-    position = F.row_number().over(Window.orderBy(*order_by)).cast("long")
-    return in_few_tasks(rows).orderBy(*order_by).limit(count).withColumn(POSITION, position)
+    """Give the first ``count`` rows of a total order with their ``POSITION``.
+
+    Every scan task keeps its own first rows, a fixed number of tasks reduce those, and one merges
+    what is left. A count too large for one task is found by a distributed sort instead.
+    """
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
+
+    def leaders(candidates: DataFrame) -> DataFrame:
+        return candidates.sortWithinPartitions(*order_by).where(row_in_task < count)
+
+    if count <= MAX_GROUP_ROWS.of(rows.sparkSession):
+        rows = leaders(leaders(rows).repartition(_MERGING_TASKS, *order_by))
+    return number_few_rows(rows, order_by, count)
 
 
-def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Use one task per core, for work whose final task merges a partial result from each."""
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+def number_few_rows(rows: DataFrame, order_by: Sequence[str], count: int) -> DataFrame:
+    """Like ``first_rows``, for rows that are known to be not many more than ``count``."""
+    if count > MAX_GROUP_ROWS.of(rows.sparkSession):
+        return number_rows(rows, order_by).between(1, count)
+    first = rows.orderBy(*order_by).limit(count)
+    return first.withColumn(POSITION, F.row_number().over(Window.orderBy(*order_by)).cast("long"))
 
 
 def batch_at(position: Column | str, batch_size: int) -> Column:
