@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tablewright.functions.instants import micros_between
 
 RANGE_UPDATE, QUEUE_UPDATE, DELETE = "range_update", "queue_update", "delete"
-COMMITTED, FAILED, CANCELLED, NOT_RUN = "committed", "failed", "cancelled", "not_run"
+COMMITTED, FAILED, CANCELLED, STOPPED = "committed", "failed", "cancelled", "stopped"
+NOT_RUN = "not_run"
 
 
 def is_committed() -> Column:

@@ -2,8 +2,12 @@
 
 from collections import deque
 from dataclasses import replace
+from math import inf
 from statistics import median
 
+from pyspark.sql import functions as F
+
+from tablewright.functions.basics import sum_or_zero
 from tablewright.functions.batches import is_committed
 from tablewright.jobs.backfill import GridUpdate
 from tablewright.jobs.runs import DEFAULT_OPTIONS, RunOptions, Wave
@@ -16,24 +20,42 @@ from tablewright.storage.tables import StoredTable
 class Throttle:
     """Chooses a batch size and pause from how long recent waves took.
 
-    A wave that takes over ``slow_factor`` times the median of the last ``memory`` waves halves
-    the batch size and doubles the pause, at most ``max_steps`` times. Any other wave takes one
-    such step back.
+    The usual time per row is the median of the last ``memory`` waves that were not slow, after
+    ``commit_seconds`` that any commit takes. A wave that needs over ``slow_factor`` times what that
+    predicts halves the batch size and doubles the pause, at most ``max_steps`` times. It takes
+    ``calm_waves`` good waves in a row to go one such step back.
     """
 
     SHORTEST_BACK_OFF_SECONDS = 0.05
 
-    def __init__(self, slow_factor: float = 2.0, max_steps: int = 4, memory: int = 10):
+    def __init__(
+        self,
+        slow_factor: float = 2.0,
+        max_steps: int = 4,
+        memory: int = 10,
+        calm_waves: int = 3,
+        commit_seconds: float = 1.0,
+    ):
         self.slow_factor = slow_factor
         self.max_steps = max_steps
+        self.calm_waves = calm_waves
+        self.commit_seconds = commit_seconds
         self.steps = 0
-        self._recent: deque[float] = deque(maxlen=memory)
+        self._calm = 0
+        self._usual: deque[float] = deque(maxlen=memory)
 
-    def observe(self, seconds: float) -> None:
-        """Take in the duration of a wave."""
-        slow = bool(self._recent) and seconds > self.slow_factor * median(self._recent)
-        self.steps = min(self.max_steps, self.steps + 1) if slow else max(0, self.steps - 1)
-        self._recent.append(seconds)
+    def observe(self, seconds: float, rows: int) -> None:
+        """Take in a wave's duration and the rows that it changed. An empty one says nothing."""
+        if not rows:
+            return
+        predicted = self.commit_seconds + rows * median(self._usual or [inf])
+        if seconds > self.slow_factor * predicted:
+            self.steps, self._calm = min(self.max_steps, self.steps + 1), 0
+            return
+        self._usual.append(max(0.0, seconds - self.commit_seconds) / rows)
+        self._calm += 1
+        if self._calm == self.calm_waves:
+            self.steps, self._calm = max(0, self.steps - 1), 0
 
     def pace(self, full_speed: RunOptions) -> RunOptions:
         """Give the options for the next wave."""
@@ -66,12 +88,17 @@ class AdaptiveUpdate(GridUpdate):
 
     def commit(self, wave: Wave) -> float:
         seconds = super().commit(wave)
-        self.throttle.observe(seconds)
+        self.throttle.observe(*self.measure(wave, seconds))
         self.options = self.throttle.pace(self.full_speed)
         if self.options.batch_size != self.grid.width and self.committed < self.plan.count:
             self._cut_anew(self.keys_of(wave)[1] + 1)
         return seconds
 
+    def measure(self, wave: Wave, seconds: float) -> tuple[float, int]:
+        """Give the seconds and rows by which a committed wave is judged."""
+        logged = self.log.read().where(F.col("batch_no").between(wave.first, wave.last))
+        return seconds, logged.agg(sum_or_zero("changed_rows")).first()[0]
+
     def _cut_anew(self, next_key: int) -> None:
         self.grid = KeyGrid(next_key, self.grid.hi, self.options.batch_size, self.committed + 1)
         ahead = self.grid.batches(self.table.spark)

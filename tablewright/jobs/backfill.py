@@ -3,12 +3,12 @@
 from abc import abstractmethod
 from collections.abc import Callable
 from dataclasses import replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.errors import RowHeld
+from tablewright.errors import RowCountDrift, RowHeld
 from tablewright.functions.batches import RANGE_UPDATE
 from tablewright.jobs.runs import DEFAULT_OPTIONS, BatchRun, Obstacle, RunOptions, Wave
 from tablewright.jobs.writes import update_claimed
@@ -19,7 +19,6 @@ from tablewright.plans.coverage import assign_keys
 from tablewright.plans.key_grid import KeyGrid
 from tablewright.plans.manifests import range_manifest
 from tablewright.plans.saved import Plan, read_update_plan
-from tablewright.storage.folders import unique_name
 from tablewright.storage.scratch import materialize, materialize_measured
 from tablewright.storage.tables import Gate, StoredTable
 
@@ -43,6 +42,8 @@ class RangeUpdate(BatchRun):
         held: DataFrame | None = None,
         stamp: str | None = None,
     ):
+        if options.stop_on_drift and "expected_rows" not in plan.batches.columns:
+            raise ValueError("stop_on_drift needs a saved plan, which has the expected rows")
         super().__init__(table, plan, options)
         self.change = change
         self.held = held
@@ -63,6 +64,13 @@ class RangeUpdate(BatchRun):
             return None
         return Obstacle(first[POSITION], RowHeld(f"another session holds {key} {first[key]}"))
 
+    def refuse_drift(self, batches: DataFrame) -> None:
+        """Raise for the first batch whose ``changed_rows`` would not be its ``expected_rows``."""
+        drifted = batches.where(F.col("changed_rows") != F.col("expected_rows"))
+        first = drifted.agg(F.min(F.struct(POSITION, "expected_rows", "changed_rows"))).first()[0]
+        if first is not None:
+            raise RowCountDrift(*first)
+
     def report(self) -> DataFrame:
         """Give each committed batch's range, the rows it ``updated`` and ``total_updated``."""
         return self.totals(total_updated="changed_rows").select(
@@ -105,15 +113,18 @@ class GridUpdate(RangeUpdate):
         change = self.change.limited_to(F.col(table.key).between(lo, hi))
         if self.stamp:
             change = change.also_setting(**{self.stamp: self.grid.batch_of(table.key)})
-        place = [self._position().alias(POSITION), table.layout.partition().alias("partition")]
         with table.lock:
+            place = [self._position().alias(POSITION), table.layout.partition().alias("partition")]
             counts, seen = materialize_measured(
                 self._matching(lo, hi).groupBy(*place).count(), touched=F.collect_set("partition")
             )
+            batches = self.plan.with_changed_rows(wave.first, wave.last, counts, F.sum("count"))
+            if self.options.stop_on_drift:
+                self.refuse_drift(batches)
             gate()
             touched = seen["touched"]
             table.replace(touched, update_where(table.read_partitions(touched), change), gate)
-        return self.plan.with_changed_rows(wave.first, wave.last, counts, F.sum("count"))
+        return batches
 
     def keys_of(self, wave: Wave) -> tuple[int, int]:
         """Give the lowest and the highest key that a wave covers."""
@@ -141,12 +152,16 @@ class ListedUpdate(RangeUpdate):
 
     def apply(self, wave: Wave, gate: Gate) -> DataFrame:
         mine = self._owners.where(F.col(POSITION).between(wave.first, wave.last))
-        change = self.change
+        change, key = self.change, self.table.key
         if self.stamp:
             mine = self.plan.name_batches(mine).withColumnRenamed("batch_no", "_stamp")
             change = change.also_setting(**{self.stamp: F.col("_stamp")})
-        changed = update_claimed(self.table, mine, change, gate=gate)
-        return self.plan.with_changed_rows(wave.first, wave.last, changed.rows, F.count("*"))
+        counted = partial(self.plan.with_changed_rows, wave.first, wave.last, count=F.count("*"))
+        with self.table.lock:
+            if self.options.stop_on_drift:
+                ranges, rows = self.plan.between(wave.first, wave.last), self.table.read()
+                self.refuse_drift(counted(assign_keys(ranges, rows, key, self.change.predicate)))
+            return counted(update_claimed(self.table, mine, change, gate=gate).rows)
 
 
 def backfill_by_range(
@@ -180,15 +195,15 @@ def backfill_beside_writers(
     return [first, resume_backfill(table, change, first.run_id, replace(options, min_waves=1))]
 
 
-def save_update_manifest(table: StoredTable, change: Change, batch_size: int = 5000) -> str:
+def save_update_manifest(
+    table: StoredTable, change: Change, batch_size: int = 5000, skip_empty: bool = False
+) -> str:
     """Plan a range update without changing anything, and return where the plan was saved."""
-    name = unique_name(f"{table.short_name}_update_plan")
-    manifest = range_manifest(table.read(), table.key, change.predicate, batch_size)
-    table.workspace.save(name, manifest)
-    return table.workspace.path(name)
+    manifest = range_manifest(table.read(), table.key, change.predicate, batch_size, skip_empty)
+    return table.workspace.save_dated(f"{table.short_name}_update_plan", manifest)
 
 
-def apply_update_manifest(
+def planned_update(
     table: StoredTable,
     path: str,
     change: Change,
@@ -196,10 +211,20 @@ def apply_update_manifest(
     held: DataFrame | None = None,
     stamp: str | None = None,
 ) -> RangeUpdate:
-    """Run the plan saved at ``path`` exactly as it stands, edited or not, by ``batch_no``."""
+    """Prepare a run of the plan saved at ``path``."""
     plan, grid = read_update_plan(table.spark, path)
     if grid is None:
-        run = ListedUpdate(table, change, plan, options, held=held, stamp=stamp)
-    else:
-        run = GridUpdate(table, change, options, grid=grid, plan=plan, held=held, stamp=stamp)
-    return run.execute()
+        return ListedUpdate(table, change, plan, options, held=held, stamp=stamp)
+    return GridUpdate(table, change, options, grid=grid, plan=plan, held=held, stamp=stamp)
+
+
+def apply_update_manifest(
+    table: StoredTable,
+    path: str,
+    change: Change,
+    options: RunOptions = DEFAULT_OPTIONS,
+    held: DataFrame | None = None,
+    stamp: str | None = None,
+) -> RangeUpdate:
+    """Run the plan saved at ``path`` exactly as it stands, edited or not, by ``batch_no``."""
+    return planned_update(table, path, change, options, held, stamp).execute()

@@ -1,6 +1,5 @@
 """Deleting expired rows oldest first, in one call or from a saved plan."""
 
-from abc import abstractmethod
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
@@ -16,11 +15,15 @@ from tablewright.functions.batches import DELETE
 from tablewright.functions.instants import instant
 from tablewright.jobs.runs import DEFAULT_OPTIONS, BatchRun, RunOptions, Wave
 from tablewright.jobs.writes import delete_rows
-from tablewright.operators.deletes import delete_by_keys, first_free_pass, is_expired
+from tablewright.operators.deletes import (
+    delete_by_keys,
+    first_free_pass,
+    is_at_or_before,
+    is_expired,
+)
 from tablewright.operators.numbering import POSITION, batch_at, batches_for, number_rows
 from tablewright.plans.manifests import delete_batches, delete_manifest
 from tablewright.plans.saved import Plan, read_delete_plan
-from tablewright.storage.folders import unique_name
 from tablewright.storage.layouts import Months
 from tablewright.storage.scratch import materialize, materialize_measured
 from tablewright.storage.tables import Gate, StoredTable
@@ -29,30 +32,17 @@ PURGE_OPTIONS = RunOptions(batch_size=3000)
 PASS_BY_PASS = RunOptions(batches_per_wave=1)
 
 
-class DeleteRun(BatchRun):
-    """A run that deletes rows by age, and knows beforehand how many each batch deletes."""
-
-    operation = DELETE
-
-    def apply(self, wave: Wave, gate: Gate) -> DataFrame:
-        self.delete(wave, gate)
-        planned = self.plan.between(wave.first, wave.last)
-        return planned.withColumn("changed_rows", F.col("expected_rows"))
-
-    @abstractmethod
-    def delete(self, wave: Wave, gate: Gate) -> None:
-        """Delete exactly as many rows as the wave's batches expect, or fail."""
-
-
-class Purge(DeleteRun):
+class Purge(BatchRun):
     """A run whose batches each delete the oldest ``batch_size`` expired rows that remain.
 
     The expired keys are ranked once, when the run is made; keys in ``held`` are passed over. A
     wave then deletes everything up to its last row, which needs no join and, in a table stored
     by month, rewrites a single partition and drops the older ones. If rows in its reach were
-    added or removed since the ranking, the wave fails rather than log a wrong count.
+    added or removed since the ranking, their batch fails rather than log a wrong count.
     """
 
+    operation = DELETE
+
     def __init__(
         self,
         table: StoredTable,
@@ -82,7 +72,13 @@ class Purge(DeleteRun):
         ends = [] if least >= self.plan.count else [e for e in self._month_ends if e >= least]
         return max(1, min(ends, default=self.plan.count) - self.committed)
 
-    def delete(self, wave: Wave, gate: Gate) -> None:
+    def apply(self, wave: Wave, gate: Gate) -> DataFrame:
+        self.delete(wave, gate)
+        planned = self.plan.between(wave.first, wave.last)
+        return planned.withColumn("changed_rows", F.col("expected_rows"))
+
+    def delete(self, wave: Wave, gate: Gate | None = None) -> None:
+        """Delete exactly as many rows as the wave's batches expect, or fail."""
         table, reach = self.table, self._rows_through(wave.last)
         rows = reach - self._rows_through(wave.first - 1)
         if rows == 0:
@@ -93,7 +89,7 @@ class Purge(DeleteRun):
         last_time = F.timestamp_micros(F.lit(last_micros))
         delete_rows(
             table,
-            (time < last_time) | ((time == last_time) & (key <= last_key)),
+            is_at_or_before(self.time, table.key, last_micros, last_key),
             spare=self.held,
             near=table.layout.not_after(self.time, last_time),
             survivors_among=time.isNull() | (time >= last_time),
@@ -118,6 +114,18 @@ class Purge(DeleteRun):
         )
         return batches.join(last_rows, "batch_no", "left")
 
+    def remaining(self) -> DataFrame:
+        """Give every planned batch's outcome, its ``last_key`` and its rows ``still_stored``."""
+        key = self.table.key
+        left = expired_rows(self.table, self.time, self.cutoff).select(key, F.lit(1).alias("left"))
+        by_batch = self._with_batch_no(
+            self.doomed.rows.join(left, key, "left").withColumn("place", F.col(POSITION))
+        ).groupBy("batch_no")
+        counts = by_batch.agg(
+            F.max_by(key, "place").alias("last_key"), F.count("left").alias("still_stored")
+        )
+        return self.outcomes().join(counts, "batch_no", "left").fillna({"still_stored": 0})
+
     @cached_property
     def _month_ends(self) -> list[int]:
         """For each month but the last, the position of the last batch that ends within it."""
@@ -133,7 +141,7 @@ class Purge(DeleteRun):
         return self.plan.name_batches(in_batches).drop(POSITION)
 
 
-class RepeatedPurge(DeleteRun):
+class RepeatedPurge(BatchRun):
     """A purge that comes back for held rows as other sessions release them.
 
     Its batches are passes: the first at ``start``, the others every ``interval``. The release
@@ -141,6 +149,8 @@ class RepeatedPurge(DeleteRun):
     after ``wait_until`` has returned for its time.
     """
 
+    operation = DELETE
+
     def __init__(
         self,
         table: StoredTable,
@@ -159,12 +169,8 @@ class RepeatedPurge(DeleteRun):
         self.interval = interval
         self.wait_until = wait_until
         self.releases = materialize(first_free_pass(holds, table.key, start, interval))
-        held = self.releases.withColumn("held", F.lit(True))
-        expired = expired_rows(table, time, cutoff).select(table.key).join(held, table.key, "left")
-        pass_no = F.when(F.col("held"), F.col("pass_no")).otherwise(1).alias("batch_no")
         passes, seen = materialize_measured(
-            expired.groupBy(pass_no).agg(F.count("*").alias("expected_rows")),
-            expired=sum_or_zero("expected_rows"),
+            self._rows_by_pass(table, "expected_rows"), expired=sum_or_zero("expected_rows")
         )
         self.expired_at_first = seen["expired"]
         super().__init__(table, Plan.of(passes.where(F.col("batch_no").isNotNull())), options)
@@ -174,12 +180,20 @@ class RepeatedPurge(DeleteRun):
             self.wait_until(self.start + (self._last_pass(wave) - 1) * self.interval)
         return super().commit(wave)
 
-    def delete(self, wave: Wave, gate: Gate) -> None:
+    def apply(self, wave: Wave, gate: Gate) -> DataFrame:
+        table, expired = self.table, is_expired(self.time, self.cutoff)
         held = self.releases.where(~is_true(F.col("pass_no") <= self._last_pass(wave)))
-        near = _near_expired(self.table, self.time, self.cutoff)
-        rows = self.plan.between(wave.first, wave.last).agg(F.sum("expected_rows")).first()[0]
-        expired = is_expired(self.time, self.cutoff)
-        delete_rows(self.table, expired, spare=held, near=near, expected_rows=rows, gate=gate)
+        near = _near_expired(table, self.time, self.cutoff)
+        with table.lock:
+            found = self._rows_by_pass(table, "changed_rows")
+            passes, seen = materialize_measured(
+                self.plan.between(wave.first, wave.last).join(found, "batch_no", "left").fillna(0),
+                total=sum_or_zero("changed_rows"),
+            )
+            delete_rows(
+                table, expired, spare=held, near=near, expected_rows=seen["total"], gate=gate
+            )
+        return passes
 
     def report(self) -> DataFrame:
         """Give each ``pass_no`` that ran, the rows it ``deleted`` and the ``old_rows_left``."""
@@ -189,6 +203,13 @@ class RepeatedPurge(DeleteRun):
             (self.expired_at_first - F.col("total")).alias("old_rows_left"),
         )
 
+    def _rows_by_pass(self, table: StoredTable, name: str) -> DataFrame:
+        """Count the table's expired rows by the first pass, as ``batch_no``, that is free to go."""
+        held, key = self.releases.withColumn("held", F.lit(True)), table.key
+        expired = expired_rows(table, self.time, self.cutoff).select(key).join(held, key, "left")
+        pass_no = F.when(F.col("held"), F.col("pass_no")).otherwise(1).alias("batch_no")
+        return expired.groupBy(pass_no).agg(F.count("*").alias(name))
+
     def _last_pass(self, wave: Wave) -> int:
         return self.plan.between(wave.last, wave.last).first().batch_no
 
@@ -226,10 +247,8 @@ def save_delete_manifest(
     table: StoredTable, time: str, cutoff: datetime, batch_size: int = 5000
 ) -> str:
     """Plan a purge without deleting anything, and return where the plan was saved."""
-    name = unique_name(f"{table.short_name}_delete_plan")
     manifest = delete_manifest(expired_rows(table, time, cutoff), time, cutoff, batch_size)
-    table.workspace.save(name, manifest)
-    return table.workspace.path(name)
+    return table.workspace.save_dated(f"{table.short_name}_delete_plan", manifest)
 
 
 def planned_purge(

@@ -1,6 +1,7 @@
 """Filling and draining a stored work queue."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,9 +56,11 @@ class QueueDrain(BatchRun):
 
     def apply(self, wave: Wave, gate: Gate) -> DataFrame:
         changed = self.store_changes(wave, gate)
-        self.mark_entries(wave)
         return self.plan.with_changed_rows(wave.first, wave.last, changed.rows, F.count("*"))
 
+    def conclude(self, wave: Wave) -> None:
+        self.mark_entries(wave)
+
     def store_changes(self, wave: Wave, gate: Gate | None = None) -> WorkSet:
         """Change the rows that a wave claimed, and return the keys of those that needed it."""
         batch = batch_at(POSITION, self.options.batch_size).alias(POSITION)
@@ -69,10 +72,9 @@ class QueueDrain(BatchRun):
         queue, entries = self.queue, self._entries(wave)
         done = completion(self.now or datetime.now(UTC))
         with queue.lock:
-            touched = queue.partitions_holding(entries)
-            keys = entries.select(queue.key)
-            marked = update_from(queue.read_partitions(touched), keys, queue.key, done)
-            queue.replace(touched, queue.layout.after_join(marked))
+            at_most = min(wave.size * self.options.batch_size, self.claimed.count)
+            keys = WorkSet(entries.select(queue.key), queue.partitions_holding(entries), at_most)
+            queue.rewrite_keyed(keys, partial(update_from, change=done))
 
     def report(self) -> DataFrame:
         """Give each committed batch's entries ``grabbed`` and rows ``updated``, with totals."""
@@ -106,7 +108,7 @@ def create_queue(
 ) -> StoredTable:
     """Store a fresh queue with an entry for each row that needs the change.
 
-    It is laid out like its table where possible, so that the two join without a shuffle.
+    It is laid out like its table where possible, so that storing it takes no shuffle.
     """
     entries = build_queue(table.read(), table.key, change.predicate, now or datetime.now(UTC))
     by_key = isinstance(table.layout, KeyRanges)

@@ -2,7 +2,9 @@
 
 A batch is the unit that is planned, counted and logged. Starting Spark jobs for every few
 thousand rows would never finish a large table, so consecutive batches are committed together as
-a *wave*, which is the unit that is written, timed and followed by a pause.
+a *wave*, which is the unit that is written, timed and followed by a pause. A wave that fails or
+runs out of time is halved until the batch at fault stands alone, so what a run keeps and logs does
+not depend on the size of its waves.
 """
 
 import logging
@@ -15,8 +17,15 @@ from typing import ClassVar, Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.errors import BatchTimeout
-from tablewright.functions.batches import CANCELLED, COMMITTED, FAILED, NOT_RUN, is_committed
+from tablewright.errors import BatchTimeout, ConcurrentWrite, RowCountDrift
+from tablewright.functions.batches import (
+    CANCELLED,
+    COMMITTED,
+    FAILED,
+    NOT_RUN,
+    STOPPED,
+    is_committed,
+)
 from tablewright.functions.instants import instant
 from tablewright.jobs.batch_log import BatchLog
 from tablewright.jobs.time_limits import time_limit
@@ -29,7 +38,7 @@ from tablewright.storage.tables import Gate, StoredTable
 
 logger = logging.getLogger(__name__)
 
-MAX_DEFAULT_WAVES = 100
+_REDOS_AFTER_CONCURRENT_WRITE = 3
 
 
 @dataclass(frozen=True)
@@ -39,11 +48,13 @@ class RunOptions:
     Attributes:
         batch_size: keys per batch for range updates; rows per batch for queues and purges.
         pause_seconds: the rest after each commit, in which other writers get their turn.
-        timeout_seconds: the time allowed per batch; a wave gets the sum of its batches' times.
+        timeout_seconds: the time allowed for one attempt to commit, of however many batches.
         max_batches: stop cleanly after this many batches.
         batches_per_wave: batches per commit; by default sized to the cluster.
         min_waves: make the default waves small enough to commit about this often.
         resumes_run_id: the stopped run that this one continues, recorded in the log.
+        stop_on_drift: stop a range update at the first batch that finds another number of rows to
+            change than its saved plan expects.
     """
 
     batch_size: int = 5000
@@ -53,6 +64,7 @@ class RunOptions:
     batches_per_wave: int | None = None
     min_waves: int = 1
     resumes_run_id: str | None = None
+    stop_on_drift: bool = False
 
     def __post_init__(self) -> None:
         for name in ("batch_size", "timeout_seconds", "batches_per_wave", "min_waves"):
@@ -109,9 +121,13 @@ class BatchRun(ABC):
     def apply(self, wave: Wave, gate: Gate) -> DataFrame:
         """Store a wave's changes and return its planned batches with their ``changed_rows``.
 
-        The result must not depend on the table, which has changed by the time it is logged.
+        It must store all or nothing, since a wave that fails is tried again in parts. The result
+        must not depend on the table, which has changed by the time it is logged.
         """
 
+    def conclude(self, wave: Wave) -> None:
+        """Store what has to follow a wave's changes. It is neither timed nor tried again."""
+
     def find_obstacle(self) -> Obstacle | None:
         """Find the first batch that is bound to fail, so that all before it can be committed."""
         return None
@@ -119,15 +135,15 @@ class BatchRun(ABC):
     def execute(self, up_to: int | None = None) -> Self:
         """Commit the remaining batches in order, or only those ``up_to`` a position.
 
-        The first wave that fails or runs out of time is logged with its cause, which is then
-        raised. The earlier ones stay committed.
+        The first batch that fails or runs out of time is logged with its cause, which is then
+        raised. All earlier ones stay committed, and no later one is.
         """
         obstacle = self.find_obstacle()
         before_obstacle = None if obstacle is None else obstacle.position - 1
         while wave := self._next_wave(up_to, before_obstacle):
             self.commit(wave)
-        if obstacle is not None and (wave := self._next_wave(up_to, obstacle.position)):
-            self._record_failure(wave, datetime.now(UTC), obstacle.error)
+        if obstacle is not None and self._next_wave(up_to, obstacle.position):
+            self._record_failure(datetime.now(UTC), obstacle.error)
             raise obstacle.error
         return self
 
@@ -142,23 +158,28 @@ class BatchRun(ABC):
         """The batches that keep the cluster busy for a few minutes."""
         spark = self.table.spark
         rows = spark.sparkContext.defaultParallelism * WAVE_ROWS_PER_CORE.of(spark)
-        not_too_many = batches_for(self.plan.count, MAX_DEFAULT_WAVES)
-        return max(batches_for(rows, self.options.batch_size), not_too_many)
+        return max(1, batches_for(rows, self.options.batch_size))
 
     def commit(self, wave: Wave) -> float:
-        """Apply one wave, log it, pause, and return the seconds that applying it took."""
-        started_at, started = datetime.now(UTC), monotonic()
-        try:
-            with time_limit(self.table.spark, self.options.timeout_seconds * wave.size) as gate:
-                batches = self.apply(wave, gate)
-        except (Exception, KeyboardInterrupt) as error:
-            self._record_failure(wave, started_at, error)
-            raise
-        seconds = monotonic() - started
-        self.committed += wave.size
-        self._record(batches, started_at, COMMITTED)
-        logger.info("%s: %d batches committed to %s", self.run_id, self.committed, self.table.name)
-        sleep(self.options.pause_seconds)
+        """Apply, log and pause after a wave, or all of it before a batch that fails.
+
+        Returns the seconds that applying it took.
+        """
+        waiting, seconds = [wave], 0.0
+        while waiting:
+            part, started_at, started = waiting.pop(0), datetime.now(UTC), monotonic()
+            try:
+                batches = self._attempt(part)
+            except (Exception, KeyboardInterrupt) as error:
+                if not (halves := _parts_to_retry(part, error)):
+                    self._record_failure(started_at, error)
+                    raise
+                logger.warning("%s: splitting %s after %s", self.run_id, part, type(error).__name__)
+                waiting[:0] = halves
+                continue
+            finally:
+                seconds += monotonic() - started
+            self._complete(part, batches, started_at)
         return seconds
 
     def totals(self, **totals: str) -> DataFrame:
@@ -189,11 +210,36 @@ class BatchRun(ABC):
         last = min(end for end in ends if end is not None)
         return Wave(self.committed + 1, last) if last > self.committed else None
 
-    def _record_failure(self, wave: Wave, started_at: datetime, error: BaseException) -> None:
-        outcome = CANCELLED if isinstance(error, BatchTimeout | KeyboardInterrupt) else FAILED
+    def _attempt(self, wave: Wave, redos: int = _REDOS_AFTER_CONCURRENT_WRITE) -> DataFrame:
+        try:
+            with time_limit(self.table.spark, self.options.timeout_seconds) as gate:
+                return self.apply(wave, gate)
+        except ConcurrentWrite:
+            if not redos:
+                raise
+        return self._attempt(wave, redos - 1)
+
+    def _complete(self, wave: Wave, batches: DataFrame, started_at: datetime) -> None:
+        try:
+            self.conclude(wave)
+        except (Exception, KeyboardInterrupt) as error:
+            self._record_failure(started_at, error)
+            raise
+        self.committed += wave.size
+        self._record(batches.withColumn("found_rows", F.col("changed_rows")), started_at, COMMITTED)
+        logger.info("%s: %d batches committed to %s", self.run_id, self.committed, self.table.name)
+        sleep(self.options.pause_seconds)
+
+    def _record_failure(self, started_at: datetime, error: BaseException) -> None:
+        """Log the first batch that is not committed."""
+        batch, outcome = self.plan.between(self.committed + 1, self.committed + 1), FAILED
+        if isinstance(error, BatchTimeout | KeyboardInterrupt):
+            outcome = CANCELLED
+        elif isinstance(error, RowCountDrift):
+            batch, outcome = batch.withColumn("found_rows", F.lit(error.found_rows)), STOPPED
         cause = f"{type(error).__name__}: {error}"
         error.add_note(f"{self.run_id} stopped with {self.committed} batches committed")
-        self._record(self.plan.between(wave.first, wave.last), started_at, outcome, cause)
+        self._record(batch, started_at, outcome, cause)
 
     def _record(
         self, batches: DataFrame, started_at: datetime, outcome: str, error: str | None = None
@@ -208,6 +254,16 @@ class BatchRun(ABC):
             "wave_no": self._waves,
             "outcome": outcome,
             "error": error,
+            "plan_path": self.plan.path,
         }
         times = {"started_at": instant(started_at), "finished_at": instant(datetime.now(UTC))}
         self.log.append(batches.withColumns({n: F.lit(v) for n, v in facts.items()} | times))
+
+
+def _parts_to_retry(wave: Wave, error: BaseException) -> list[Wave]:
+    """Cut a failed wave before the batch at fault if that is known, and else in the middle."""
+    known = isinstance(error, RowCountDrift)
+    second = error.position if known else wave.first + wave.size // 2
+    if second == wave.first or isinstance(error, KeyboardInterrupt):
+        return []
+    return [Wave(wave.first, second - 1), Wave(second, wave.last)]

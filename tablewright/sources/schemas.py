@@ -42,6 +42,12 @@ HELD_ROWS = Source(
     "pid bigint, table_name string, id bigint, audit_record_id bigint, released_at timestamp_ltz",
 )
 EDITED_MANIFEST = Source("edited_manifest", "batch_no bigint, from_id bigint, to_id bigint")
+RANGE_COSTS = Source("range_costs", "from_id bigint, row_us bigint")
+SERVER_METRICS = Source(
+    "server_metrics",
+    """reading_id bigint, server_id bigint, sampled_at timestamp_ltz, replication_lag_ms bigint,
+    app_latency_ms bigint""",
+)
 RUN_LOG = Source(
     "run_log",
     """run_id string, batch_no bigint, server_id bigint, table_name string, operation string,

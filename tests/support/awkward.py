@@ -177,6 +177,22 @@ class _Inventor(random.Random):
             end = start + self.choice([-5, 0, 98, 99, 100, 199, 511, 1500])
             yield batch, self._rarely_null(start), self._rarely_null(end)
 
+    def range_costs(self) -> Iterator[tuple]:
+        yield from [(2000, 30 * SECOND), (2100, None)]
+        for start in self.sample([*range(-8000, 2000), *range(2101, 31_000)], 300):
+            yield start, self.choice([None, -(10**9), 0, 110, 900])
+
+    def server_metrics(self) -> Iterator[tuple]:
+        times = [CUTOFF + step * 700 * SECOND for step in range(-20, 20)] + [-1, CUTOFF + 9 * DAY]
+        for reading in self.sample(range(-50, 2000), 600):
+            lag = self.choice([None, 5000, 5001, 5001, 5001, 9000])
+            latency = self.choice([None, 0, 250, 251])
+            row = reading, self.choice([2, 2, 3]), self.choice(times), lag, latency
+            yield from self._copies(row)
+        first_server = [(None, 1), (5000, 250), (5001, 1), (1, 251), (1, None), (0, 0), (9999, 0)]
+        for turn, values in enumerate(first_server):
+            yield from self._copies((3000 + turn, 1, CUTOFF + turn // 2, *values))
+
     def run_log(self) -> Iterator[tuple]:
         runs = ["Zeta", "älpha", *(f"run-{number}" for number in range(58))]
         parents = {run: self.choice([None, "lost", run, *runs]) for run in runs}

@@ -6,23 +6,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright import Change, KeyRanges, RunOptions, load_table, open_table
-from tablewright.errors import BatchTimeout, PlanError, RowHeld, ValidationFailed
+from tablewright.errors import BatchTimeout, PlanError, RowCountDrift, RowHeld, ValidationFailed
 from tablewright.jobs.adaptive import AdaptiveUpdate, Throttle
 from tablewright.jobs.backfill import (
     GridUpdate,
     ListedUpdate,
     apply_update_manifest,
     backfill_by_range,
+    planned_update,
     resume_backfill,
     save_update_manifest,
 )
 from tablewright.jobs.batch_log import read_logs
 from tablewright.jobs.confirmations import confirm_changed, confirm_equal
+from tablewright.jobs.recorded_costs import CostedAdaptiveUpdate
 from tablewright.jobs.time_limits import time_limit
+from tablewright.jobs.writes import delete_rows
 from tablewright.operators.updates import backfill_timestamps
 from tablewright.queries.ledger import PAIRS, backfill, pending
 from tablewright.reports.runs import resume_chains, run_summary
-from tablewright.sources.schemas import EDITED_MANIFEST, TRANSACTION_LOG
+from tablewright.sources.schemas import EDITED_MANIFEST, RANGE_COSTS, TRANSACTION_LOG
 from tablewright.sources.seeds import generate_transactions
 from tests.support.tables import (
     files_by_partition,
@@ -87,6 +90,55 @@ def test_an_error_keeps_earlier_waves_and_the_run_can_be_resumed(workspace, tabl
     assert (second.run_id, first.run_id, 2, 160) in rows_of(resume_chains(logs))
 
 
+@pytest.mark.parametrize("batches_per_wave", [None, 3])
+def test_a_bad_row_fails_only_its_own_batch_whatever_the_wave_size(table, batches_per_wave):
+    trap = F.when(F.col("id") == 130, F.raise_error("bad row")).otherwise(F.col("payload"))
+    options = unpaused(30, batches_per_wave=batches_per_wave)
+    run = GridUpdate(table, backfill().also_setting(payload=trap), options)
+    with pytest.raises(Exception, match="bad row"):
+        run.execute()
+    logged = [outcome for _, outcome in rows_of(run.log.read(), "batch_no", "outcome")]
+    assert logged == ["committed"] * 4 + ["failed"]
+    original = generate_transactions(table.spark, 250).where(pending() & (F.col("id") >= 122))
+    assert values_of(table.read(pending()), "id") == values_of(original, "id")
+
+
+def test_a_plain_insert_during_a_wave_survives_and_is_backfilled(spark, table):
+    inserts = [f"INSERT INTO {table.name} VALUES (70, 5, NULL, NULL, NULL, 'live', 1)"]
+
+    class Interrupted(GridUpdate):
+        def apply(self, wave, gate):
+            passes = []
+
+            def insert_before_publishing():
+                passes.append(gate())
+                if len(passes) == 2 and inserts:
+                    spark.sql(inserts.pop())
+
+            return super().apply(wave, insert_before_publishing)
+
+    delete_rows(table, F.col("id") == 70)
+    run = Interrupted(table, backfill(), unpaused(100)).execute()
+    assert values_of(table.read(F.col("id") == 70), "payload") == ["live"]
+    assert values_of(run.log.read(), "outcome") == ["committed"] * 3
+    confirm_changed(table, backfill(), 250)
+
+
+@pytest.mark.parametrize("kept", ["batch_no > 0", "batch_no != 2"], ids=["regular", "edited"])
+def test_a_run_stops_before_the_first_batch_that_differs_from_its_plan(spark, table, kept):
+    plan = spark.read.parquet(save_update_manifest(table, backfill(), 60)).where(kept)
+    path = table.workspace.save_dated("reviewed", plan)
+    run = planned_update(table, path, backfill(), unpaused(60, stop_on_drift=True))
+    delete_rows(table, F.col("id").isin(130, 200))
+    with pytest.raises(RowCountDrift, match="found 36 rows to change where 37"):
+        run.execute()
+    logged = rows_of(run.log.read(), "batch_no", "outcome", "expected_rows", "found_rows")
+    assert (logged[0][1], logged[-1]) == ("committed", (3, "stopped", 37, 36))
+    assert table.read(pending() & F.col("id").between(122, 181)).count() == 36
+    with pytest.raises(ValueError, match="saved plan"):
+        backfill_by_range(table, backfill(), unpaused(60, stop_on_drift=True))
+
+
 def test_a_held_row_fails_its_own_batch_in_the_middle_of_a_wave(spark, table):
     held = frame(spark, "id bigint", [(5,), (None,), (100,), (100,), (200,)])
     run = GridUpdate(table, backfill(), unpaused(40), held=held)
@@ -100,15 +152,17 @@ def test_a_held_row_fails_its_own_batch_in_the_middle_of_a_wave(spark, table):
     assert values_of(table.read(pending()), "id")[0] == 82
 
 
-def test_a_slow_batch_is_cancelled_while_it_runs(table):
-    nap = F.java_method(F.lit("java.lang.Thread"), F.lit("sleep"), F.lit(1000).cast("long"))
-    run = GridUpdate(table, backfill().also_setting(payload=nap), unpaused(500, timeout_seconds=3))
-    before, started = files_by_partition(table), time.monotonic()
+def test_a_slow_batch_in_the_middle_of_a_wave_is_cancelled_while_it_runs(table):
+    millis = F.when(F.col("id").between(102, 201), 5000).otherwise(0).cast("long")
+    nap = F.java_method(F.lit("java.lang.Thread"), F.lit("sleep"), millis)
+    run = GridUpdate(table, backfill().also_setting(payload=nap), unpaused(100, timeout_seconds=8))
+    started = time.monotonic()
     with pytest.raises(BatchTimeout):
         run.execute()
-    assert time.monotonic() - started < 40
-    assert rows_of(run.log.read(), "outcome", "changed_rows") == [("cancelled", None)]
-    assert files_by_partition(table) == before
+    assert time.monotonic() - started < 60
+    logged = rows_of(run.log.read(), "batch_no", "outcome", "changed_rows")
+    assert logged == [(1, "committed", 64), (2, "cancelled", None)]
+    assert table.read(pending()).count() == 160 - 64
 
 
 def test_a_time_limit_ends_with_its_block(spark):
@@ -149,11 +203,10 @@ def test_an_edited_plan_runs_in_the_order_of_its_numbers(workspace, tmp_path):
     assert stamps == [30, 30, 30, 30, 5, 5, 30, 30, None, None]
 
 
-def test_keys_from_end_to_end_of_the_integers_need_a_saved_plan(workspace):
+def test_keys_from_end_to_end_of_the_integers_run_from_a_plan_without_empty_ranges(workspace):
     table = table_of_pending(workspace, [-(2**63), 0, 2**63 - 1])
-    with pytest.raises(PlanError, match="wider ranges"):
-        backfill_by_range(table, backfill())
-    apply_update_manifest(table, save_update_manifest(table, backfill()), backfill(), stamp="stamp")
+    plan = save_update_manifest(table, backfill(), skip_empty=True)
+    apply_update_manifest(table, plan, backfill(), stamp="stamp")
     assert values_of(table.read(), "stamp") == [1, 2**63 // 5000 + 1, (2**64 - 1) // 5000 + 1]
 
 
@@ -198,23 +251,21 @@ def test_bad_options_are_refused(options):
         RunOptions(**options)
 
 
-def test_the_throttle_backs_off_and_recovers():
-    throttle, paces = Throttle(max_steps=2), []
-    for seconds in (1, 1, 1, 1, 3, 9, 27, 1, 1, 1):
-        throttle.observe(seconds)
-        pace = throttle.pace(RunOptions(batch_size=100, pause_seconds=1))
+def test_batches_stay_small_during_a_lasting_slowdown_and_grow_after_it():
+    throttle, paces = Throttle(max_steps=2, memory=4, calm_waves=2), []
+    full_speed = RunOptions(batch_size=100, pause_seconds=1)
+    for seconds_per_row in [1] * 3 + [3] * 12 + [1] * 5:
+        pace = throttle.pace(full_speed)
         paces.append((pace.batch_size, pace.pause_seconds))
-    assert paces[3:] == [(100, 1), (50, 2), (25, 4), (25, 4), (50, 2), (100, 1), (100, 1)]
-
-
-def test_a_slow_wave_shrinks_the_batches_after_it(table, complete):
-    class Scripted(Throttle):
-        durations = iter([1, 5, 1])
+        throttle.observe(1 + seconds_per_row * pace.batch_size, pace.batch_size)
+        throttle.observe(1, rows=0)
+    assert paces == [(100, 1)] * 4 + [(50, 2)] + [(25, 4)] * 12 + [(50, 2)] * 2 + [(100, 1)]
 
-        def observe(self, seconds):
-            super().observe(next(self.durations))
 
-    run = AdaptiveUpdate(table, backfill(), unpaused(50, batches_per_wave=2), Scripted()).execute()
+def test_a_slow_wave_shrinks_the_batches_after_it(spark, table, complete):
+    costs = frame(spark, RANGE_COSTS.schema, [(0, 100), (102, 500)])
+    options = unpaused(50, batches_per_wave=2)
+    run = CostedAdaptiveUpdate(table, backfill(), costs, options).execute()
     confirm_equal(table, complete)
     assert rows_of(run.log.read(), "from_id", "to_id", "batch_size", "pause_seconds")[3:] == [
         (152, 201, 50, 0),
@@ -222,3 +273,14 @@ def test_a_slow_wave_shrinks_the_batches_after_it(table, complete):
         (227, 250, 25, 0.1),
     ]
     assert values_of(run.outcomes(), "outcome") == ["committed"] * 6
+
+
+def test_the_throttle_learns_the_rows_of_each_wave(table):
+    class Recording(Throttle):
+        rows = []
+
+        def observe(self, seconds, rows):
+            self.rows.append(rows)
+
+    AdaptiveUpdate(table, backfill(), unpaused(100, batches_per_wave=2), Recording()).execute()
+    assert Recording.rows == [128, 32]

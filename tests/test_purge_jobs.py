@@ -18,6 +18,7 @@ from tablewright.jobs.purge import (
     purge_until_complete,
     save_delete_manifest,
 )
+from tablewright.jobs.writes import delete_rows
 from tablewright.operators.deletes import is_expired
 from tablewright.settings import WAVE_ROWS_PER_CORE
 from tablewright.sources.schemas import AUDIT_RECORD
@@ -103,6 +104,24 @@ def test_a_purge_stops_if_other_rows_would_go_than_it_counted(spark, table):
     confirm_purged(table, TIME, CUTOFF, KEPT)
 
 
+def test_a_miscounted_batch_leaves_the_earlier_ones_of_its_wave_deleted(spark, table):
+    run = Purge(table, TIME, CUTOFF, unpaused(50))
+    late = frame(spark, AUDIT_RECORD.schema, [(999, NEW_YEAR + timedelta(days=60), "late")])
+    table.append([202603], late)
+    with pytest.raises(ValidationFailed, match="51 rows, not 50"):
+        run.execute()
+    assert values_of(run.outcomes(), "outcome") == ["committed", "committed", "failed", "not_run"]
+    assert table.read().count() == 201
+
+
+def test_passes_that_commit_together_log_the_rows_that_each_found(spark, table):
+    holds = frame(spark, HOLDS, [(key, NOW + timedelta(minutes=1)) for key in (298, 299)])
+    run = RepeatedPurge(table, TIME, CUTOFF, holds, NOW, unpaused(10))
+    delete_rows(table, F.col(KEY) == 299)
+    table.append([202601], frame(spark, AUDIT_RECORD.schema, [(999, NEW_YEAR, "late")]))
+    assert rows_of(run.execute().report(), "pass_no", "deleted") == [(1, EXPIRED - 1), (2, 1)]
+
+
 def test_a_naive_cutoff_is_refused(table):
     with pytest.raises(ValueError, match="time zone"):
         purge_expired(table, TIME, datetime(2026, 4, 7))
