@@ -1,11 +1,14 @@
 """Combining tables so that a hot key cannot overload a task."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.settings import shuffle_tasks
+from tablewright.storage.scratch import materialize
+
 
 def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
     """Reduce a key list to its distinct non-null keys. Repeats collapse before the shuffle."""
@@ -24,3 +27,26 @@ def splittable(lookup: DataFrame) -> DataFrame:
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """Put tables below each other by column name, with nulls for the columns that one lacks."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
+
+
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows: int = 1000
+) -> DataFrame:
+    """Inner-join two tables that may both have many rows for one key.
+
+    Adaptive execution judges skew by input bytes, and so misses a small key with a huge product.
+    Here both sides of each key are cut into blocks of about ``tile_rows`` rows, and every pair of
+    blocks is a join key of its own.
+    """
+    sides = {"_left": left, "_right": right}
+    marked = stack(rows.select(*key, F.lit(1).alias(name)) for name, rows in sides.items())
+    blocks = marked.groupBy(*key).agg(*(F.ceil(F.count(n) / tile_rows).alias(n) for n in sides))
+    blocks = materialize(blocks.where("_left > 0 AND _right > 0"))
+
+    def tiled(own: str, other: str) -> DataFrame:
+        rows = sides[own].join(blocks, list(key))
+        rows = rows.withColumn(own, F.pmod(F.xxhash64(*sides[own].columns), F.col(own)))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return rows.repartition(shuffle_tasks(rows.sparkSession), *key, *sides)
+
+    return tiled("_left", "_right").join(tiled("_right", "_left"), [*key, *sides]).drop(*sides)

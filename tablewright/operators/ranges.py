@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.basics import quotient
-from tablewright.operators.joins import splittable
+from tablewright.operators.joins import splittable, stack
 from tablewright.operators.ordering import Ordering, previous, running_sum
 from tablewright.storage.scratch import materialize
 
@@ -23,19 +23,50 @@ _BITS_PER_LEVEL = 3
 _SIBLINGS = 2**_BITS_PER_LEVEL - 1
 _TILE = ["_level", "_tile"]
 
+# What comes first at the same place.
+_LO, _POINT, _HI = range(3)
+
 Mergeable = Callable[[str], Column]
 """An aggregate that can be applied again to its own partial results: sum, min or max."""
 
 
+def by_ordinal(
+    ranges: DataFrame, points: DataFrame, group: Sequence[str], key: str
+) -> tuple[DataFrame, DataFrame]:
+    """Renumber each group's points 1, 2, 3... and move the ranges' bounds to match.
+
+    Every range then holds the same points as before but is only as wide as their number, so far
+    fewer tile widths are needed than for times in microseconds. Of the ranges, only ``group``,
+    ``key`` and the bounds are kept.
+    """
+    places = points.select(*group, "at").distinct().withColumn("_kind", F.lit(_POINT))
+    bounds = [
+        ranges.select(*group, key, F.col(bound).alias("at"), F.lit(kind).alias("_kind"))
+        for bound, kind in (("lo", _LO), ("hi", _HI))
+    ]
+    kind, ordinal = F.col("_kind"), F.col("_ordinal")
+    events = materialize(stack([places, *bounds]).dropna(subset="at"))
+    in_order = Ordering.within(events, group, ["at", "_kind", key])
+    numbered = in_order.running(events, _ordinal=running_sum((kind == _POINT).cast("long")))
+    moved = numbered.where(kind != _POINT).groupBy(*group, key)
+    moved = moved.agg(
+        F.max(F.when(kind == _LO, ordinal + 1)).alias("lo"),
+        F.max(F.when(kind == _HI, ordinal)).alias("hi"),
+    )
+    ordinals = numbered.where(kind == _POINT).select(*group, "at", ordinal)
+    renumbered = points.join(ordinals, [*group, "at"]).withColumn("at", ordinal).drop("_ordinal")
+    return materialize(moved), materialize(renumbered)
+
+
 def join_points(ranges: DataFrame, points: DataFrame, group: Sequence[str]) -> DataFrame:
     """Pair each range with the points of its group that it holds."""
-    return _tiles(ranges).join(_around(points, ranges), [*group, *_TILE]).drop(*_TILE)
+    return _tiles(ranges).join(_around(points, ranges, group), [*group, *_TILE]).drop(*_TILE)
 
 
 def lowest_covering(ranges: DataFrame, points: DataFrame, value: str) -> DataFrame:
     """Give each distinct point the lowest ``value`` of the ranges that hold it, or null."""
     per_tile = _tiles(ranges).groupBy(*_TILE).agg(F.min(value).alias(value))
-    covered = _around(points, ranges).join(splittable(per_tile), _TILE, "left")
+    covered = _around(points, ranges, []).join(splittable(per_tile), _TILE, "left")
     return covered.groupBy("at").agg(F.min(value).alias(value))
 
 
@@ -47,7 +78,7 @@ def aggregate_points(
     Ranges without points are left out.
     """
     aggregates = [aggregate(name).alias(name) for name, aggregate in columns.items()]
-    per_tile = _around(points, ranges).groupBy(*group, *_TILE).agg(*aggregates)
+    per_tile = _around(points, ranges, group).groupBy(*group, *_TILE).agg(*aggregates)
     pieces = _tiles(ranges).join(splittable(per_tile), [*group, *_TILE])
     return pieces.groupBy(key).agg(*aggregates)
 
@@ -66,7 +97,7 @@ def count_distinct_values(
     history = Ordering.within(sightings, [*group, "_column", "_value"], ["at"])
     linked = materialize(history.running(sightings, _mark=previous(F.col("at"))))
 
-    seen = _around(linked, ranges).select(*group, *_TILE, "_mark", "_column")
+    seen = _around(linked, ranges, group).select(*group, *_TILE, "_mark", "_column")
     asked = _tiles(ranges).select(*group, *_TILE, F.col("lo").alias("_mark"), key)
     events = seen.unionByName(asked, allowMissingColumns=True)
     counts = {name: running_sum((F.col("_column") == name).cast("long")) for name in values}
@@ -101,11 +132,16 @@ def _tiles(ranges: DataFrame) -> DataFrame:
     )
 
 
-def _around(points: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Repeat each point once per tile around it, up to the widest that a range could use."""
-    widest = ranges.where(F.col("lo") <= F.col("hi")).agg(F.max(_top_level())).scalar()
-    levels = F.sequence(F.lit(0), F.coalesce(widest, F.lit(0)))
-    return points.withColumn("_level", F.explode(levels)).withColumn("_tile", _tile_of(F.col("at")))
+def _around(points: DataFrame, ranges: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Repeat each point once per tile around it, up to the widest that its group's ranges use."""
+    usable = ranges.where(F.col("lo") <= F.col("hi"))
+    widest = usable.groupBy(*group).agg(F.max(_top_level()).alias("_widest"))
+    if group:
+        points = points.join(splittable(widest), list(group))
+    else:
+        points = points.withColumn("_widest", F.coalesce(widest.scalar(), F.lit(0)))
+    tiled = points.withColumn("_level", F.explode(F.sequence(F.lit(0), "_widest"))).drop("_widest")
+    return tiled.withColumn("_tile", _tile_of(F.col("at")))
 
 
 def _top_level() -> Column:

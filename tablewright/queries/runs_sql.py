@@ -95,7 +95,9 @@ WITH signals AS (
     FROM ({FLAG_BATCHES}) GROUP BY run_id)
 SELECT s.*, signals.* EXCLUDE (run_id), lock_waits, longest_wait_us,
        dead_before, dead_after, vacuumed_at,
-       CASE WHEN last_outcome <> 'committed' THEN 'resume'
+       CASE WHEN last_outcome <> 'committed' AND NOT EXISTS (
+                FROM run_log l WHERE l.resumes_run_id = s.run_id AND l.run_id <> s.run_id)
+            THEN 'resume'
             WHEN dead_after > dead_before AND vacuumed_at IS NULL THEN 'vacuum'
             ELSE 'none' END AS follow_up
 FROM ({RUN_SUMMARY}) s JOIN signals USING (run_id)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.batches import COMMITTED
 from tablewright.operators.joins import stack
 from tablewright.operators.ordering import Ordering, following, previous
-from tablewright.operators.ranges import aggregate_points, count_distinct_values
+from tablewright.operators.ranges import aggregate_points, by_ordinal, count_distinct_values
 from tablewright.reports.runs import run_spans, run_summary, stop_signals
 from tablewright.reports.sessions import query_age_us, waits_for_lock
 from tablewright.storage.scratch import materialize
@@ -24,20 +24,20 @@ def run_lock_impact(log: DataFrame, sessions: DataFrame, database: str) -> DataF
         sessions.select(
             *server,
             F.unix_micros("snapshot_ts").alias("at"),
+            F.col("snapshot_ts").alias("first_wait_at"),
             F.col("snapshot_id").alias("snapshots"),
             F.when(is_wait, F.col("pid")).alias("waiting_pids"),
             F.when(is_wait, query_age_us()).alias("longest_wait_us"),
         ).distinct()
     )
-    waits = sightings.dropna(subset="waiting_pids").withColumns(
-        {"lock_waits": F.lit(1), "first_wait_at": F.timestamp_micros("at")}
-    )
+    runs, sightings = by_ordinal(runs, sightings, server, "run_id")
+    waits = sightings.dropna(subset="waiting_pids").withColumn("lock_waits", F.lit(1))
     totals = aggregate_points(
         runs, waits, server, "run_id", lock_waits=F.sum, first_wait_at=F.min, longest_wait_us=F.max
     )
     counts = count_distinct_values(runs, sightings, server, "run_id", ["snapshots", "waiting_pids"])
-    impact = counts.join(totals, "run_id", "left").fillna({"lock_waits": 0})
-    return impact.select(
+    impact = runs.select("run_id").join(counts, "run_id", "left").join(totals, "run_id", "left")
+    return impact.fillna(0, ["snapshots", "lock_waits", "waiting_pids"]).select(
         "run_id", "snapshots", "lock_waits", "waiting_pids", "first_wait_at", "longest_wait_us"
     )
 
@@ -84,16 +84,21 @@ def execution_summary(
 ) -> DataFrame:
     """Give the closing record of each run: its summary, warnings, impact and ``follow_up``.
 
-    That is ``resume`` if the run ended on a batch that did not commit, else ``vacuum`` if its
-    table gained dead rows that no vacuum has followed, else ``none``.
+    That is ``resume`` if the run ended on a batch that did not commit and no other run continues
+    it, else ``vacuum`` if its table gained dead rows that no vacuum has followed, else ``none``.
     """
     waits = run_lock_impact(log, sessions, database)
+    continued = log.where(F.col("resumes_run_id") != F.col("run_id")).select(
+        F.col("resumes_run_id").alias("run_id"), F.lit(True).alias("resumed")
+    )
     runs = (
         run_summary(log)
         .join(stop_signals(log), "run_id")
         .join(waits.select("run_id", "lock_waits", "longest_wait_us"), "run_id")
         .join(run_dead_rows(log, readings).drop("live_before", "live_after"), "run_id")
+        .join(continued.distinct(), "run_id", "left")
     )
     left_dead_rows = (F.col("dead_after") > F.col("dead_before")) & F.col("vacuumed_at").isNull()
-    follow_up = F.when(F.col("last_outcome") != COMMITTED, "resume").when(left_dead_rows, "vacuum")
-    return runs.withColumn("follow_up", follow_up.otherwise("none"))
+    unfinished = (F.col("last_outcome") != COMMITTED) & F.col("resumed").isNull()
+    follow_up = F.when(unfinished, "resume").when(left_dead_rows, "vacuum")
+    return runs.withColumn("follow_up", follow_up.otherwise("none")).drop("resumed")

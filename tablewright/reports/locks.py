@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.chains import follow_links
-from tablewright.operators.joins import splittable, stack
+from tablewright.operators.joins import join_in_tiles, splittable, stack
 from tablewright.operators.ordering import Ordering, nulls_last
 from tablewright.reports.sessions import SESSION, query_age_us
 from tablewright.storage.scratch import materialize
@@ -69,8 +69,7 @@ def blocking_pairs(locks: DataFrame, sessions: DataFrame) -> DataFrame:
         F.col("pid").alias("waiter_pid"),
     )
     pairs = (
-        waiters.distinct()
-        .join(holders, ["resource", "lock_mode"])
+        join_in_tiles(waiters.distinct(), holders, ["resource", "lock_mode"])
         .where(F.col("waiter_pid") != F.col("pid"))
         .select("resource.snapshot_id", "waiter_pid", "pid")
         .distinct()

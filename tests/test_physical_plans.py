@@ -2,16 +2,29 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablewright import Workspace
 from tablewright.jobs.backfill import backfill_by_range
-from tablewright.jobs.purge import expired_rows
+from tablewright.jobs.purge import apply_delete_manifest, expired_rows, save_delete_manifest
 from tablewright.jobs.writes import delete_listed, update_listed
-from tablewright.operators.deletes import cascade_delete
+from tablewright.operators import ranges as range_joins
+from tablewright.operators.deletes import cascade_delete, oldest_expired_keys
+from tablewright.operators.joins import join_in_tiles
 from tablewright.queries import backfills
 from tablewright.queries.ledger import CUTOFF, backfill
-from tests.support.tables import daily_records, executed_plan, session_with, small_transactions
+from tablewright.settings import MAX_BROADCAST_KEYS
+from tablewright.sources.schemas import AUDIT_RECORD
+from tests.support.tables import (
+    daily_records,
+    executed_plan,
+    frame,
+    rows_of,
+    session_with,
+    small_transactions,
+    values_of,
+)
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -39,13 +52,47 @@ def test_a_range_wave_reads_its_own_partitions_and_shuffles_nothing(workspace, m
     assert "Exchange" not in plan
 
 
-def test_keyed_writes_do_not_shuffle_the_table(spark, monkeypatch):
-    session = session_with(spark, NO_BROADCAST)
+@pytest.mark.parametrize(("broadcast_keys", "shuffles"), [(200, 0), (100, 2)])
+def test_keyed_writes_shuffle_nothing_or_else_each_side_once(
+    spark, monkeypatch, broadcast_keys, shuffles
+):
+    session = session_with(spark, NO_BROADCAST | {MAX_BROADCAST_KEYS.name: str(broadcast_keys)})
     table = small_transactions(Workspace(session))
     plans = plans_of_rewrites(table, monkeypatch)
     update_listed(table, session.range(200), backfill())
     delete_listed(table, session.range(200))
-    assert [("Bucketed: true" in plan, plan.count("Exchange")) for plan in plans] == [(True, 1)] * 2
+    assert [len(re.findall(r"\bExchange", plan)) for plan in plans] == [shuffles] * 2
+
+
+def test_deleted_rows_get_their_batch_numbers_without_a_join(workspace):
+    table = daily_records(workspace)
+    plan = save_delete_manifest(table, "created_at", CUTOFF, 50)
+    deleted = apply_delete_manifest(table, plan, "created_at").deleted_rows()
+    assert "Join" not in executed_plan(deleted)
+
+
+def test_the_oldest_rows_are_chosen_at_full_width_without_their_payloads(spark, folders):
+    records = AUDIT_RECORD.read(spark, folders["realistic"])
+    plan = executed_plan(oldest_expired_keys(records, "created_at", "audit_record_id", CUTOFF, 50))
+    assert not re.search("Coalesce |payload", plan)
+
+
+def test_a_key_with_many_rows_on_both_sides_is_joined_in_many_tasks(spark):
+    left = spark.range(600).selectExpr("if(id < 500, 0, id) AS key", "id AS a")
+    joined = join_in_tiles(left, left.toDF("key", "b"), ["key"], tile_rows=50)
+    per_task = values_of(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == joined.distinct().count() == 500 * 500 + 100
+    assert max(per_task) < sum(per_task) / 4
+
+
+def test_one_long_range_does_not_multiply_the_points_of_other_groups(spark):
+    points = spark.range(1200).selectExpr("id % 2 AS server", "id * 10000000 AS at")
+    spans = [(0, 1, 0, 2**60), (1, 2, 0, 10**8)]
+    ranges = frame(spark, "server bigint, run bigint, lo bigint, hi bigint", spans)
+    ranges, points = range_joins.by_ordinal(ranges, points, ["server"], "run")
+    assert rows_of(ranges) == [(0, 1, 1, 600), (1, 2, 1, 5)]
+    copies = range_joins._around(points, ranges, ["server"]).groupBy("server").count()
+    assert rows_of(copies) == [(0, 4 * 600), (1, 600)]
 
 
 def test_a_purge_skips_the_months_after_its_cutoff(workspace):
