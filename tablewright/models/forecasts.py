@@ -54,10 +54,11 @@ def batch_failure_risk(log: DataFrame) -> DataFrame:
     """
     split = split_by_time(batch_history(log).where(F.col("outcome").isin(COMMITTED, FAILED)))
     failed = F.col("outcome") == FAILED
-    # The solver makes many passes, so it gets counts of nearly equal batches, not the batches.
-    coarse = [F.round(name, 1).alias(name) for name in SURGES]
+    # Features are rounded, in training and scoring alike, so that the solver's many passes go
+    # over counts of equal batches rather than over the batches.
+    coarse = {name: F.round(name, 1) for name in SURGES}
     cases, seen = materialize_measured(
-        split.training.groupBy("outcome", *coarse).count(),
+        split.training.withColumns(coarse).groupBy("outcome", *SURGES).count(),
         failures=sum_or_zero(F.when(failed, F.col("count"))),
     )
     if 0 < seen["failures"] < split.training_rows:
@@ -67,7 +68,8 @@ def batch_failure_risk(log: DataFrame) -> DataFrame:
         risk = 1 / (1 + F.exp(-_fit(learner, cases, failed.cast("double"), features)))
     else:
         risk = F.lit((seen["failures"] + 1) / (split.training_rows + 2))
-    return split.held_out.select(*BATCH, failed.alias("failed"), risk.alias("risk"))
+    scored = split.held_out.withColumns(coarse)
+    return scored.select(*BATCH, failed.alias("failed"), risk.alias("risk"))
 
 
 def _fit(learner: Predictor, rows: DataFrame, label: Column, features: Sequence[Column]) -> Column:
