@@ -47,11 +47,6 @@ def epoch_day(time: Column | str) -> Column:
     return floor_quotient(F.unix_micros(time), MICROS_PER_DAY)
 
 
-def start_of_epoch_day(day: int) -> datetime:
-    """Give midnight UTC of a day numbered by ``epoch_day``."""
-    return _EPOCH + timedelta(days=day)
-
-
 def utc_day(time: Column | str) -> Column:
     """Give the UTC calendar day of an instant."""
     return F.date_from_unix_date(epoch_day(time).cast("int"))

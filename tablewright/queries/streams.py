@@ -20,12 +20,13 @@ from tablewright.sources.schemas import (
     LOCK_SNAPSHOTS,
     QUEUE_REQUESTS,
     RUN_LOG,
+    SERVER_METRICS,
     SESSION_SNAPSHOTS,
     TRANSACTION_EXPORT,
     TRANSACTION_LOG,
     Source,
 )
-from tablewright.storage.layouts import KeyRanges
+from tablewright.storage.layouts import Days, KeyRanges
 from tablewright.storage.tables import StoredTable, create_table
 from tablewright.storage.workspace import Workspace
 from tablewright.streaming import monitors, tables
@@ -49,7 +50,7 @@ def backfill_arrivals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a complete table from new and revised lines: validate, backfill and merge each."""
     dump = TRANSACTION_EXPORT.read(spark, data_dir)
     columns = dump.select(*dump.drop(LINE).columns, LINE).schema
-    table = create_table(Workspace(spark), TRANSACTION_LOG.name, columns, KeyRanges.fit(dump, KEY))
+    table = create_table(Workspace(spark), TRANSACTION_LOG.name, columns, KeyRanges.growing(KEY))
     _merge_in(dump, table, ledger.backfill())
     return table.read()
 
@@ -70,7 +71,8 @@ def backfill_beside_live_writes(spark: SparkSession, data_dir: str) -> DataFrame
 def rolling_retention_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store arriving audit records and let them expire 60 days behind the newest one."""
     records, workspace = AUDIT_RECORD.read(spark, data_dir), Workspace(spark)
-    table = create_table(workspace, AUDIT_RECORD.name, records.schema, ledger.AUDIT_LAYOUT)
+    by_day = Days(ledger.AUDIT_KEY, ledger.AUDIT_TIME)
+    table = create_table(workspace, AUDIT_RECORD.name, records.schema, by_day)
     feed = Feed(workspace, "records", records, in_order_of=ledger.AUDIT_KEY)
     job = partial(tables.rolling_retention_stream, feed.stream, table, RETENTION_DAYS)
     replay([feed], partial(job, workspace.path(CHECKPOINT)))
@@ -79,7 +81,7 @@ def rolling_retention_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_progress_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live scoreboard of all runs; ``next_batch_no`` is where each would have to resume."""
-    return _follow(monitors.run_progress_monitor(), spark, data_dir, RUN_LOG).drop("run_hash")
+    return _follow(monitors.run_progress_monitor(), spark, data_dir, RUN_LOG).drop("first_seen")
 
 
 def lock_wait_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +96,18 @@ def waiting_locks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _follow(monitor, spark, data_dir, LOCK_SNAPSHOTS, SESSION_SNAPSHOTS)
 
 
+def health_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise an alert while a server's replica lags over 5 s or its application over 250 ms.
+
+    Returns each unbroken series of such readings, with its peak and when it was cleared.
+    """
+    return _follow(monitors.health_monitor(), spark, data_dir, SERVER_METRICS)
+
+
 def _merge_in(dump: DataFrame, table: StoredTable, change: Change | None = None) -> None:
     workspace = table.workspace
     columns = dump.withColumn("verdict", F.lit("")).schema
-    quarantine = create_table(workspace, "rejected_lines", columns, replace(table.layout, key=LINE))
+    quarantine = create_table(workspace, "rejected_lines", columns, KeyRanges.growing(LINE))
     feed = Feed(workspace, "lines", dump)
     job = partial(
         tables.merge_arrivals_stream,

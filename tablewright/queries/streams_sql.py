@@ -58,3 +58,21 @@ SELECT DISTINCT snapshot_id, pid, relation, lock_mode, s.server_id, application_
 FROM lock_snapshots JOIN {SESSIONS} s USING (snapshot_id, pid)
 WHERE NOT is_granted AND relation IN {WATCHED_RELATIONS}
 """
+
+HEALTH_ALERTS_STREAM = """
+WITH measured AS (
+    SELECT server_id, sampled_at, reading_id, 'replication_lag' AS criterion,
+           replication_lag_ms AS ms, replication_lag_ms > 5000 AS breach FROM server_metrics
+    UNION
+    SELECT server_id, sampled_at, reading_id, 'app_latency', app_latency_ms, app_latency_ms > 250
+    FROM server_metrics),
+numbered AS (
+    SELECT *, count(*) FILTER (NOT breach) OVER w AS healthy_so_far, row_number() OVER w AS place,
+           lead(sampled_at) OVER w AS next_at
+    FROM measured WHERE ms IS NOT NULL
+    WINDOW w AS (PARTITION BY server_id, criterion ORDER BY sampled_at, reading_id))
+SELECT server_id, criterion, arg_min(reading_id, place) AS first_reading_id,
+       min(sampled_at) AS raised_at, count(*) AS readings, max(ms) AS peak_ms,
+       last(next_at ORDER BY place) AS cleared_at
+FROM numbered WHERE breach GROUP BY server_id, criterion, healthy_so_far
+"""

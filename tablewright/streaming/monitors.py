@@ -7,42 +7,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewright.functions.instants import epoch_minute
 from tablewright.jobs.writes import upsert_rows
+from tablewright.reports import health
 from tablewright.reports.locks import wait_facts, waiting_locks
 from tablewright.reports.runs import progress_facts, run_progress
 from tablewright.reports.sessions import alert_sightings, lock_wait_alerts
 from tablewright.storage.layouts import KeyRanges
+from tablewright.storage.scratch import materialize
 from tablewright.storage.tables import StoredTable, create_table, open_table
 from tablewright.storage.workspace import Workspace
 from tablewright.streaming.sinks import for_each_batch
 
 
+@dataclass(frozen=True)
+class Summary:
+    """A stored table that is recomputed, group by group, from the table below it.
+
+    Attributes:
+        group: the columns within which rows affect each other. The first, an integer, partitions
+            the table.
+        compute: turns all rows of some groups, repeats included, into their rows of this table.
+    """
+
+    name: str
+    group: Sequence[str]
+    compute: Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class Monitor:
-    """A report that is kept current, group by group, in the stored table ``name``.
+    """A report that is kept current in a stored table.
 
-    Its state is a second table of narrow facts. A repeated or late row may come at any time, so
-    that state only grows. As a partitioned table it needs no executor memory, and a micro-batch
-    reads only the partitions, and recomputes only the groups, that it touches.
+    Its state is a table of narrow facts. A repeated or late row may come at any time, so that
+    state only grows. As a partitioned table it needs no executor memory, and a micro-batch reads
+    only the partitions, and recomputes only the groups, that it touches.
 
     Attributes:
         to_facts: reduces the rows of one or more inputs to facts.
-        group: the columns within which facts affect each other. The first, an integer,
-            partitions both tables.
-        summarize: turns all facts of some groups, repeats included, into their rows of the report.
+        summaries: the tables above the facts, each made from the one before, up to the report.
+        place: if given, adjusts new facts to what the first summary has stored of their groups.
     """
 
-    name: str
     to_facts: Callable[..., DataFrame]
-    group: Sequence[str]
-    summarize: Callable[[DataFrame], DataFrame]
-
-    def create_tables(self, workspace: Workspace, expected: Sequence[DataFrame]) -> StoredTable:
-        """Create both tables empty, sized for inputs like ``expected``; return the report's."""
-        facts = self.to_facts(*expected)
-        layout = KeyRanges.fit(facts, self.group[0], unique=False)
-        create_table(workspace, f"{self.name}_facts", facts.schema, layout)
-        return create_table(workspace, self.name, self.summarize(facts).schema, layout)
+    summaries: Sequence[Summary]
+    place: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+
+    def create_tables(self, workspace: Workspace, sample: Sequence[DataFrame]) -> StoredTable:
+        """Create all tables empty, for inputs with the columns of ``sample``; give the report's."""
+        rows = self.to_facts(*(like.limit(0) for like in sample))
+        by_group = [KeyRanges.growing(s.group[0], unique=False) for s in self.summaries]
+        table = create_table(workspace, self._facts_name, rows.schema, by_group[0])
+        for summary, layout in zip(self.summaries, by_group, strict=True):
+            rows = summary.compute(rows)
+            table = create_table(workspace, summary.name, rows.schema, layout)
+        return table
 
     def follow(
         self,
@@ -52,47 +71,75 @@ class Monitor:
         every: str | None = None,
     ) -> StreamingQuery:
         """Keep the workspace's tables up to date with the streams."""
-        facts = open_table(workspace, f"{self.name}_facts")
-        report, group = open_table(workspace, self.name), list(self.group)
+        names = [self._facts_name, *(summary.name for summary in self.summaries)]
+        tables = [open_table(workspace, name) for name in names]
+        facts = tables[0]
 
         def absorb(rows: DataFrame) -> None:
-            touched = facts.freeze(rows.select(*group).distinct())
+            if self.place is not None:
+                rows = self.place(rows, tables[1].read())
+            touched = facts.freeze(rows.select(*self.summaries[0].group).distinct())
             facts.append(touched.partitions, rows.distinct())
-            affected = facts.read_partitions(touched.partitions).join(touched.rows, group, "semi")
-            upsert_rows(report, self.summarize(affected), group)
+            below = facts.read_partitions(touched.partitions)
+            for summary, table in zip(self.summaries, tables[1:], strict=True):
+                group = list(summary.group)
+                upsert_rows(table, summary.compute(below.join(touched.rows, group, "semi")), group)
+                below = table.read()
+
+        return for_each_batch(self.to_facts(*streams), absorb, tables, checkpoint, every)
 
-        return for_each_batch(self.to_facts(*streams), absorb, [facts, report], checkpoint, every)
+    @property
+    def _facts_name(self) -> str:
+        return f"{self.summaries[-1].name}_facts"
 
 
 def run_progress_monitor() -> Monitor:
-    """Follow batch logs: what each run has committed, and where it would have to resume."""
+    """Follow batch logs: what each run has committed, and where it would have to resume.
+
+    A run is stored under the minute of its activity that was ``first_seen``. Runs under way then
+    lie together, and the facts of those that have finished are not read again.
+    """
+
+    def first_seen(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("run_id").agg(F.min("first_seen").alias("first_seen"))
+
+    def to_facts(log: DataFrame) -> DataFrame:
+        minute = F.coalesce(epoch_minute("last_activity"), F.lit(0))
+        return progress_facts(log).withColumn("first_seen", minute)
 
-    def hashed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("run_hash", F.xxhash64("run_id"))
+    def beside_earlier_facts(facts: DataFrame, report: DataFrame) -> DataFrame:
+        arrived = materialize(first_seen(facts))
+        known = report.select("run_id", "first_seen").join(arrived, "run_id", "left_semi")
+        places = materialize(known.union(arrived.join(known, "run_id", "left_anti")))
+        return facts.drop("first_seen").join(places, "run_id")
 
-    return Monitor(
-        name="run_progress",
-        to_facts=lambda log: hashed(progress_facts(log)),
-        group=["run_hash", "run_id"],
-        summarize=lambda facts: hashed(run_progress(facts)),
-    )
+    def compute(facts: DataFrame) -> DataFrame:
+        return run_progress(facts).join(first_seen(facts), "run_id")
+
+    progress = Summary("run_progress", ["first_seen", "run_id"], compute)
+    return Monitor(to_facts, [progress], place=beside_earlier_facts)
 
 
 def lock_wait_monitor(database: str) -> Monitor:
     """Follow session snapshots: an alert for each server and minute with a lock wait."""
-    return Monitor(
-        name="lock_wait_alerts",
-        to_facts=lambda sessions: alert_sightings(sessions, database),
-        group=["minute", "server_id"],
-        summarize=lock_wait_alerts,
-    )
+    alerts = Summary("lock_wait_alerts", ["minute", "server_id"], lock_wait_alerts)
+    return Monitor(lambda sessions: alert_sightings(sessions, database), [alerts])
 
 
 def waiting_locks_monitor(relations: Sequence[str]) -> Monitor:
     """Follow lock and session snapshots, and match them whichever side arrives first."""
-    return Monitor(
-        name="waiting_locks",
-        to_facts=lambda locks, sessions: wait_facts(locks, sessions, relations),
-        group=["snapshot_id"],
-        summarize=waiting_locks,
-    )
+    waiting = Summary("waiting_locks", ["snapshot_id"], waiting_locks)
+    return Monitor(lambda locks, sessions: wait_facts(locks, sessions, relations), [waiting])
+
+
+def health_monitor(limits: health.HealthLimits = health.DEFAULT_LIMITS) -> Monitor:
+    """Follow server readings: an alert for each unbroken series that breaches a limit.
+
+    A late reading makes only its own hour be read again. Alerts are then joined up from the far
+    fewer stretches of its server.
+    """
+    summaries = [
+        Summary("health_stretches", ["hour", "server_id"], health.hourly_stretches),
+        Summary("health_alerts", ["server_id"], health.health_alerts),
+    ]
+    return Monitor(lambda readings: health.reading_facts(readings, limits), summaries)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.storage.scratch import passing_scratch
 from tablewright.storage.tables import StoredTable
-from tablewright.storage.upkeep import Reclaimer
+from tablewright.storage.upkeep import Reclaimer, refit
 
 
 def for_each_batch(
@@ -21,14 +21,18 @@ def for_each_batch(
 
     The job continues from ``checkpoint``. It takes in what has arrived and stops, unless
     ``every`` gives an interval, such as ``"1 minute"``, at which to keep running. It clears its
-    intermediate results and superseded files as it goes, so its storage does not grow with time.
+    intermediate results and superseded files as it goes, so its storage does not grow with time,
+    and it splits the key ranges of tables that outgrow them.
     """
     reclaimers = [Reclaimer(table) for table in writes_to]
 
     def process(rows: DataFrame, _: int) -> None:
         with passing_scratch(stream.sparkSession):
             absorb(rows)
-        for reclaimer in reclaimers:
+        for table, reclaimer in zip(writes_to, reclaimers, strict=True):
+            with table.lock:
+                refit(table, table.written_partitions)
+                table.written_partitions.clear()
             reclaimer.tick()
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}

@@ -7,15 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.functions.instants import epoch_day, start_of_epoch_day
-from tablewright.jobs.bulk_retention import expire_months
-from tablewright.jobs.purge import expired_rows
 from tablewright.jobs.writes import insert_new, update_listed, upsert_rows
-from tablewright.operators.deletes import is_retained
-from tablewright.operators.merges import last_per_key, missing_value, newer_than_stored
+from tablewright.operators.merges import last_per_key, missing_value, newer_than_stored, unmatched
 from tablewright.operators.queues import is_waiting
 from tablewright.operators.updates import Change, update_where
-from tablewright.storage.layouts import Months
+from tablewright.storage.layouts import Days
 from tablewright.storage.tables import StoredTable
 from tablewright.streaming.sinks import for_each_batch
 
@@ -69,22 +65,27 @@ def rolling_retention_stream(
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Store records by month and keep only ``keep_days`` UTC days before the latest one's.
+    """Store records by day and keep only ``keep_days`` UTC days before the latest one's.
 
-    The latest record is never deleted, so the table itself remembers the cutoff.
+    The table's partitions remember the latest day, and expiring one only drops it. Whole records
+    are shuffled once, into their files; those stored before are found by their keys alone.
     """
-    time = table.layout.time
+    layout, key = table.layout, [table.key]
+    if not isinstance(layout, Days):
+        raise ValueError(f"{table.name} is not stored by day")
 
     def absorb(rows: DataFrame) -> None:
         with table.lock:
-            months = [month for month in table.partitions() if month != Months.UNDATED]
-            newest = rows.unionByName(table.read_partitions(months[-1:]))
-            latest_day = newest.agg(epoch_day(F.max(time))).first()[0]
-            if latest_day is not None:
-                cutoff = start_of_epoch_day(latest_day - keep_days)
-                rows = rows.where(is_retained(time, cutoff))
-                if months and not expired_rows(table, time, cutoff).isEmpty():
-                    expire_months(table, cutoff)
-            insert_new(table, rows.distinct(), table.layout.columns)
+            arrived, stored_days = table.freeze(rows.select(*layout.columns)), table.partitions()
+            latest_day = max({*stored_days, *arrived.partitions} - {Days.UNDATED}, default=0)
+            first_day = latest_day - keep_days
+            days = {day for day in arrived.partitions if day >= first_day}
+            new = rows.where(layout.partition() >= first_day)
+            if revisited := days.intersection(stored_days):
+                stored = table.read_partitions(revisited).select(*layout.columns)
+                repeats = table.freeze(stored.join(arrived.rows, key, "left_semi"))
+                new = unmatched(new, repeats.rows, key) if repeats.count else new
+            table.append(days, layout.arrange(new).distinct(), arranged=True)
+            table.drop_partitions([day for day in stored_days if day < first_day])
 
     return for_each_batch(records, absorb, [table], checkpoint, every)

@@ -1,22 +1,29 @@
 """Stream jobs under late, repeated and reordered deliveries, crashes and restarts."""
 
-from datetime import timedelta
-
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
-from tablewright import KeyRanges
+from tablewright import Days, KeyRanges, Workspace, open_table
 from tablewright.jobs.backfill import backfill_beside_writers
-from tablewright.queries.ledger import AUDIT_LAYOUT, backfill, pending
+from tablewright.queries.ledger import backfill, pending
+from tablewright.settings import ROWS_PER_FILE
 from tablewright.sources import schemas
-from tablewright.storage.tables import create_table
+from tablewright.storage.tables import StoredTable, create_table
 from tablewright.streaming import monitors, tables
 from tablewright.streaming.feeds import Feed, replay
 from tablewright.streaming.sinks import for_each_batch
-from tests.support.awkward import arrow_table
-from tests.support.tables import FOUR_RANGES, NEW_YEAR, frame, rows_of, unpaused, values_of
+from tests.support.awkward import DAY, arrow_table
+from tests.support.tables import (
+    FOUR_RANGES,
+    files_by_partition,
+    frame,
+    rows_of,
+    session_with,
+    unpaused,
+    values_of,
+)
 
 
 class Inbox:
@@ -105,10 +112,11 @@ def test_a_write_behind_the_backfill_is_kept_and_backfilled(workspace, tmp_path)
 
 def test_the_retention_cutoff_moves_with_the_latest_record(spark, workspace, tmp_path):
     inbox = Inbox(spark, tmp_path, schemas.AUDIT_RECORD)
-    table = create_table(workspace, "records", inbox.stream.schema, AUDIT_LAYOUT)
+    by_day = Days("audit_record_id", "created_at")
+    table = create_table(workspace, "records", inbox.stream.schema, by_day)
 
     def days_kept_after(*days: int) -> list[int]:
-        inbox.send(*((day, NEW_YEAR + timedelta(days=day), "") for day in days))
+        inbox.send(*((day, day * DAY, "") for day in days))
         checkpoint = workspace.path("checkpoint")
         tables.rolling_retention_stream(inbox.stream, table, 60, checkpoint).awaitTermination()
         return values_of(table.read(), "audit_record_id")
@@ -116,6 +124,52 @@ def test_the_retention_cutoff_moves_with_the_latest_record(spark, workspace, tmp
     assert days_kept_after(0, 39, 41, 41) == [0, 39, 41]
     assert days_kept_after(100) == [41, 100]
     assert days_kept_after(39, 40, 41) == [40, 41, 100]
+    before = files_by_partition(table)
+    assert days_kept_after(101) == [41, 100, 101]
+    assert all(files_by_partition(table)[day] == before[day] for day in (41, 100))
+    assert days_kept_after(10**7) == [10**7]
+
+
+def test_a_monitor_splits_its_tables_as_they_grow_and_leaves_finished_runs_unread(
+    spark, tmp_path, monkeypatch
+):
+    workspace = Workspace(session_with(spark, {ROWS_PER_FILE.name: "10"}))
+    inbox = Inbox(workspace.spark, tmp_path, schemas.RUN_LOG)
+    monitor = monitors.run_progress_monitor()
+    report = monitor.create_tables(workspace, [inbox.no_rows])
+
+    def log(runs: range, batches: range, delay: int = 0) -> None:
+        rest = 1, "t", "delete", None, 10, None, None, None, 10, "committed"
+        inbox.send(*((f"r{n}", b, *rest, (n + delay) * DAY, None) for n in runs for b in batches))
+        monitor.follow(workspace, [inbox.stream], workspace.path("checkpoint")).awaitTermination()
+
+    log(runs=range(40), batches=range(1, 9))
+    facts, runs_read = open_table(workspace, "run_progress_facts"), set()
+    assert len(facts.partitions()) >= 4
+
+    def read_partitions(table, partitions, read=StoredTable.read_partitions):
+        if table.name == facts.name:
+            runs_read.update(values_of(read(table, partitions), "run_id"))
+        return read(table, partitions)
+
+    monkeypatch.setattr(StoredTable, "read_partitions", read_partitions)
+    log(runs=range(36, 40), batches=range(9, 10), delay=15)
+    assert "r36" in runs_read and len(runs_read) <= 14
+    assert values_of(report.read(), "next_batch_no") == [9] * 36 + [10] * 4
+
+
+def test_late_readings_extend_split_and_clear_alerts_across_hours(spark, workspace, tmp_path):
+    inbox, monitor = Inbox(spark, tmp_path, schemas.SERVER_METRICS), monitors.health_monitor()
+    report = monitor.create_tables(workspace, [inbox.no_rows])
+
+    def alerts_after(lags: dict[int, int | None]) -> list[tuple]:
+        inbox.send(*((day, 1, day * DAY, lag, None) for day, lag in lags.items()))
+        monitor.follow(workspace, [inbox.stream], workspace.path("checkpoint")).awaitTermination()
+        columns = "first_reading_id", "readings", "peak_ms", "unix_seconds(cleared_at) div 86400 d"
+        return rows_of(report.read().selectExpr(*columns))
+
+    assert alerts_after({2: 6000, 3: None, 5: 7000}) == [(2, 2, 7000, None)]
+    assert alerts_after({1: 5001, 2: 6000, 4: 5000, 9: 0}) == [(1, 2, 6000, 4), (5, 1, 7000, 9)]
 
 
 def test_a_late_batch_releases_the_progress_that_it_held_back(
