@@ -1,8 +1,8 @@
 """Backfill and purge very large tables safely.
 
 "list" and "run" offer the ready-made jobs and reports, which leave their input folder alone. The
-other commands work on the ledger tables of a catalog namespace; use a persistent metastore to
-keep those from one command to the next. To resume a stopped command, run it again.
+other commands work on the ledger tables of a namespace, which they find in the catalog or else in
+their storage under --root. To resume a stopped command, run it again.
 """
 
 import logging
@@ -15,10 +15,11 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from tablewright.errors import MaintenanceError
-from tablewright.functions.instants import in_utc
+from tablewright.functions.instants import in_utc, utc_month
 from tablewright.jobs import backfill, purge, queues
 from tablewright.jobs.batch_log import read_logs
 from tablewright.jobs.cycle import run_maintenance_cycle
+from tablewright.jobs.recovery import recover_purge
 from tablewright.jobs.runs import DEFAULT_OPTIONS, RunOptions
 from tablewright.plans import scripts
 from tablewright.queries import catalog, ledger
@@ -29,8 +30,8 @@ from tablewright.session import build_session
 from tablewright.sources.schemas import AUDIT_RECORD, TRANSACTION_LOG, UPDATE_QUEUE
 from tablewright.sources.seeds import generate_audit, generate_transactions
 from tablewright.storage.scratch import discard_scratch, parquet_writer
-from tablewright.storage.tables import StoredTable, open_table
-from tablewright.storage.upkeep import superseded_folders
+from tablewright.storage.tables import StoredTable, has_table, open_table
+from tablewright.storage.upkeep import storage_report, superseded_folders
 from tablewright.storage.workspace import Workspace
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -96,10 +97,11 @@ def _status(spark: SparkSession, args: Namespace) -> None:
 def _plan_backfill(spark: SparkSession, args: Namespace) -> None:
     """Save the backfill's plan and its script, without changing anything."""
     table, _ = _tables(spark, args)
-    plan = backfill.save_update_manifest(table, ledger.backfill(), args.batch_size)
+    plan = backfill.save_update_manifest(table, ledger.backfill(), args.batch_size, args.skip_empty)
     manifest = spark.read.parquet(plan)
     script = scripts.render_updates(manifest, table.name, KEY, PAIRS, args.pause)
-    print(f"plan={plan}\nscript={scripts.export_statements(script, table.workspace, 'backfill')}")
+    path = args.script or table.workspace.path("backfill.sql")
+    print(f"plan={plan}\nscript={scripts.export_statements(script, path)}")
 
 
 def _plan_purge(spark: SparkSession, args: Namespace) -> None:
@@ -108,7 +110,15 @@ def _plan_purge(spark: SparkSession, args: Namespace) -> None:
     plan = purge.save_delete_manifest(table, AUDIT_TIME, args.cutoff, args.batch_size)
     manifest = spark.read.parquet(plan)
     script = scripts.render_deletes(manifest, table.name, AUDIT_TIME, AUDIT_KEY, args.pause)
-    print(f"plan={plan}\nscript={scripts.export_statements(script, table.workspace, 'purge')}")
+    path = args.script or table.workspace.path("purge.sql")
+    print(f"plan={plan}\nscript={scripts.export_statements(script, path)}")
+
+
+def _trim_script(spark: SparkSession, args: Namespace) -> None:
+    """Cut a backfill's script down to the blocks that still have work."""
+    table, _ = _tables(spark, args)
+    left = scripts.trim_update_script(args.script, table.read(), KEY, ledger.pending())
+    print(f"blocks={left.count()}")
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -124,7 +134,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 def _drain(spark: SparkSession, args: Namespace) -> None:
     """Fill the missing timestamps through the work queue, which is made or topped up first."""
     (table, _), change, options = _tables(spark, args), ledger.backfill(), _options(args)
-    if spark.catalog.tableExists(table.workspace.qualified(UPDATE_QUEUE.name)):
+    if has_table(table.workspace, UPDATE_QUEUE.name):
         queue = open_table(table.workspace, UPDATE_QUEUE.name)
         queues.refill_queue(queue, table.read(), change)
     else:
@@ -143,6 +153,14 @@ def _purge(spark: SparkSession, args: Namespace) -> None:
     run_summary(run.log.read()).show(truncate=False, vertical=True)
 
 
+def _recover_purge(spark: SparkSession, args: Namespace) -> None:
+    """Finish the latest purge plan after its run was killed, and show where its log lags."""
+    _, table = _tables(spark, args)
+    recovery = recover_purge(table, AUDIT_TIME, args.plan)
+    recovery.findings.where("done AND NOT logged").orderBy("batch_no").show()
+    run_summary(recovery.run.log.read()).show(truncate=False, vertical=True)
+
+
 def _cycle(spark: SparkSession, args: Namespace) -> None:
     """Run the whole checklist: count, try a batch, backfill, purge, validate and summarize."""
     transactions, audit = _tables(spark, args)
@@ -159,10 +177,17 @@ def _superseded(spark: SparkSession, args: Namespace) -> None:
             print(path)
 
 
+def _storage(spark: SparkSession, args: Namespace) -> None:
+    """Show the audit records that are live, and those purged but still on disk, by month."""
+    _, table = _tables(spark, args)
+    report, _ = storage_report(table, "payload", by=utc_month(AUDIT_TIME))
+    report.orderBy("period").show(n=1000)
+
+
 def _tables(spark: SparkSession, args: Namespace) -> tuple[StoredTable, StoredTable]:
-    if not spark.catalog.databaseExists(args.namespace):
-        raise MaintenanceError(f"there is no namespace {args.namespace}; run set-up first")
     workspace = Workspace(spark, args.namespace, args.root)
+    if not has_table(workspace, TRANSACTION_LOG.name):
+        raise MaintenanceError(f"there are no tables in {workspace.home}; run set-up first")
     return open_table(workspace, TRANSACTION_LOG.name), open_table(workspace, AUDIT_RECORD.name)
 
 
@@ -174,6 +199,7 @@ def _options(args: Namespace) -> RunOptions:
         max_batches=args.max_batches,
         batches_per_wave=args.batches_per_wave,
         resumes_run_id=args.resumes,
+        stop_on_drift=args.stop_on_drift,
     )
 
 
@@ -203,11 +229,14 @@ def _parser() -> ArgumentParser:
     )
     cutoff.add_argument("--cutoff", type=_moment, default=ledger.CUTOFF, help="older rows expire")
     pacing.add_argument(
-        "--timeout", type=float, default=DEFAULT_OPTIONS.timeout_seconds, help="seconds per batch"
+        "--timeout", type=float, default=DEFAULT_OPTIONS.timeout_seconds, help="seconds per commit"
     )
     pacing.add_argument("--max-batches", type=int, help="stop cleanly after this many batches")
     pacing.add_argument("--batches-per-wave", type=int, help="batches that commit together")
     pacing.add_argument("--resumes", metavar="RUN_ID", help="the stopped run that this continues")
+    pacing.add_argument(
+        "--stop-on-drift", action="store_true", help="stop where rows differ from a saved plan's"
+    )
     plan.add_argument("--plan", help="run only the batches that were saved here")
 
     parser = ArgumentParser(prog="tablewright", description=__doc__)
@@ -233,11 +262,16 @@ def _parser() -> ArgumentParser:
     set_up.add_argument("--audit-payload-bytes", type=int, default=120)
 
     add("status", _status, place, cutoff)
-    add("plan-backfill", _plan_backfill, place, sizing)
-    add("plan-purge", _plan_purge, place, sizing, cutoff)
+    plan_backfill = add("plan-backfill", _plan_backfill, place, sizing)
+    plan_backfill.add_argument("--skip-empty", action="store_true", help="leave out empty ranges")
+    for planning in (plan_backfill, add("plan-purge", _plan_purge, place, sizing, cutoff)):
+        planning.add_argument("--script", help="the script's file; an earlier script is replaced")
+    add("trim-script", _trim_script, place).add_argument("script", help="the script's file")
     add("backfill", _backfill, place, sizing, pacing, plan)
     add("drain", _drain, place, sizing, pacing)
     add("purge", _purge, place, sizing, cutoff, pacing, plan)
+    add("recover-purge", _recover_purge, place, plan)
     add("cycle", _cycle, place, sizing, cutoff, pacing)
     add("superseded", _superseded, place)
+    add("storage", _storage, place)
     return parser

@@ -6,26 +6,36 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.errors import BatchTimeout, RowHeld
+from tablewright.errors import BatchTimeout, RowCountDrift, RowHeld
 from tablewright.jobs import backfill as jobs
 from tablewright.jobs import backups
-from tablewright.jobs.adaptive import AdaptiveUpdate
+from tablewright.jobs.adaptive import Throttle
 from tablewright.jobs.confirmations import confirm_changed, confirm_equal
+from tablewright.jobs.recorded_costs import CostedAdaptiveUpdate, CostedUpdate
+from tablewright.jobs.recovery import trim_update_plan
 from tablewright.jobs.runs import RunOptions
-from tablewright.jobs.writes import update_listed, update_rows
+from tablewright.jobs.writes import update_listed, update_rows, upsert_rows
 from tablewright.operators import updates
+from tablewright.operators.merges import last_per_key
+from tablewright.operators.ordering import Ordering
+from tablewright.plans import scripts
 from tablewright.queries import ledger
-from tablewright.queries.ledger import KEY, PAIRS, TARGETS, UNPAUSED
-from tablewright.sources.schemas import EDITED_MANIFEST, QUEUE_REQUESTS, TRANSACTION_LOG
+from tablewright.queries.ledger import KEY, LINE, PAIRS, TARGETS, UNPAUSED
+from tablewright.sources.schemas import (
+    EDITED_MANIFEST,
+    QUEUE_REQUESTS,
+    RANGE_COSTS,
+    TRANSACTION_LOG,
+)
 from tablewright.storage.layouts import KeyRanges
 from tablewright.storage.scratch import materialize
-from tablewright.storage.tables import load_table
+from tablewright.storage.tables import load_table, open_table
 from tablewright.storage.workspace import Workspace
 
 WORK_SET_SIZE = 10
 WALL_CLOCK_ZONE = "Europe/Berlin"
-NO_TIME_LEFT_SECONDS = 0.001
-ADAPTIVE_WAVES = 4
+ADAPTIVE_WAVES = 6
+ADAPTIVE_STEPS = 2
 
 
 def generated_backfill_run(
@@ -36,12 +46,14 @@ def generated_backfill_run(
     Fails unless nothing is left pending and no row was lost. Returns the stored table; ``batch_no``
     tells which range filled a row, and is null for rows that needed nothing.
     """
-    table = ledger.stored_transactions(spark, data_dir, batch_no=F.lit(None).cast("long"))
-    change, rows_before = ledger.backfill(), table.read().count()
+    table, change = ledger.stored_transactions(spark, data_dir), ledger.backfill()
+    rows_before = table.read().count()
+    to_fill = table.freeze(table.read(change.predicate).select(KEY))
     plan = jobs.save_update_manifest(table, change, options.batch_size)
-    jobs.apply_update_manifest(table, plan, change, options, stamp="batch_no")
+    run = jobs.apply_update_manifest(table, plan, change, options)
     confirm_changed(table, change, rows_before)
-    return table.read()
+    batch_no = run.grid.batch_of(KEY) if to_fill.count else F.lit(None)
+    return ledger.annotated(table, to_fill, "batch_no", batch_no.cast("long"))
 
 
 def backfill_by_range(
@@ -80,6 +92,27 @@ def backfill_stop_on_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.select("batch_no", "from_id", "to_id", "outcome", "updated", "still_pending")
 
 
+def backfill_stop_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop a backfill whose table no longer matches its reviewed plan, then plan anew and finish.
+
+    The dump is merged into the table halfway through the first run. Returns the batches that each
+    run reached, with the rows planned and found, as ``committed`` or ``stopped``.
+    """
+    table, change = ledger.stored_transactions(spark, data_dir), ledger.backfill()
+    checked = replace(UNPAUSED, stop_on_drift=True)
+    first = jobs.planned_update(table, jobs.save_update_manifest(table, change), change, checked)
+    first.execute(up_to=first.plan.count // 2)
+    upsert_rows(table, last_per_key(ledger.valid_lines(spark, data_dir), [KEY], [LINE]))
+    rows_before = table.read().count()
+    with suppress(RowCountDrift):
+        first.execute()
+    plan = jobs.save_update_manifest(table, change)
+    second = jobs.apply_update_manifest(table, plan, change, checked.resuming(first.run_id))
+    confirm_changed(table, change, rows_before)
+    columns = ["batch_no", "from_id", "to_id", "expected_rows", "found_rows", "outcome"]
+    return ledger.by_run([run.log.read().select(*columns) for run in (first, second)])
+
+
 def resume_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a backfill halfway, then plan the rest from the table in smaller batches and finish."""
     table, change = ledger.stored_transactions(spark, data_dir), ledger.backfill()
@@ -93,25 +126,47 @@ def resume_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_from_trimmed_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a backfill halfway, then finish from the rest of its plan rather than a new one."""
+    """Stop a backfill halfway, then finish from its saved plan less what its stored log shows."""
     table, change = ledger.stored_transactions(spark, data_dir), ledger.backfill()
-    first = jobs.GridUpdate(table, change, UNPAUSED)
-    rest = first.execute(up_to=first.plan.count // 2).save_remaining_plan()
-    second = jobs.apply_update_manifest(table, rest, change, UNPAUSED.resuming(first.run_id))
+    first = jobs.planned_update(table, jobs.save_update_manifest(table, change), change, UNPAUSED)
+    first.execute(up_to=first.plan.count // 2)
+
+    table = open_table(Workspace.at(spark, table.workspace.home), TRANSACTION_LOG.name)
+    options = UNPAUSED.resuming(first.run_id)
+    second = jobs.apply_update_manifest(table, trim_update_plan(table), change, options)
     return ledger.by_run([first.report(), second.report()]).drop("total_updated")
 
 
+def trim_update_script(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Stop a backfill halfway, then cut its script down to the blocks that still have work.
+
+    The script is at ``path``, by default in the run's own folder. Returns the blocks as read back.
+    """
+    table, change = ledger.stored_transactions(spark, data_dir), ledger.backfill()
+    path = path or table.workspace.path("backfill.sql")
+    run = jobs.GridUpdate(table, change, UNPAUSED)
+    source_table = f"{ledger.WATCHED.schema}.{TRANSACTION_LOG.name}"
+    script = scripts.render_updates(run.plan.batches, source_table, KEY, PAIRS)
+    scripts.export_statements(script, path)
+    run.execute(up_to=run.plan.count // 2)
+
+    with_work = scripts.trim_update_script(path, table.read(), KEY, change.predicate)
+    numbered = Ordering.counted(spark, run.plan.count, ["ord"]).rank(with_work, "position")
+    blocks = scripts.read_update_script(spark, path).join(numbered, "ord")
+    return blocks.select(
+        "position", F.col("ord").alias("batch_no"), "from_id", "to_id", "pending_rows", "statement"
+    )
+
+
 def batch_timeout_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a batch that overruns its time limit: it is cancelled, and a new run finishes.
+    """Cancel the first batch that overruns its ten minutes, keep the earlier ones, and resume.
 
-    The first half of the batches has the usual ten minutes each. The next batch gets next to no
-    time, which stands for one that has used its ten minutes up. Returns the logs of both runs.
+    A batch takes as long as ``range_costs`` says. The second run stands for one after the jam has
+    cleared. Returns the logs of both runs.
     """
     table, change = ledger.stored_transactions(spark, data_dir), ledger.backfill()
     rows_before = table.read().count()
-    first = jobs.GridUpdate(table, change, UNPAUSED)
-    first.execute(up_to=first.plan.count // 2)
-    first.options = replace(UNPAUSED, timeout_seconds=NO_TIME_LEFT_SECONDS, batches_per_wave=1)
+    first = CostedUpdate(table, change, RANGE_COSTS.read(spark, data_dir), UNPAUSED)
     with suppress(BatchTimeout):
         first.execute()
     second = jobs.resume_backfill(table, change, first.run_id, UNPAUSED)
@@ -122,9 +177,11 @@ def batch_timeout_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adaptive_batch_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill with batches that shrink, and pauses that grow, whenever a commit is slow."""
+    """Backfill with batches that shrink, and pauses that grow, while ``range_costs`` are high."""
     table, change = ledger.stored_transactions(spark, data_dir), ledger.backfill()
-    run = AdaptiveUpdate(table, change, replace(UNPAUSED, min_waves=ADAPTIVE_WAVES)).execute()
+    costs, options = RANGE_COSTS.read(spark, data_dir), replace(UNPAUSED, min_waves=ADAPTIVE_WAVES)
+    throttle = Throttle(max_steps=ADAPTIVE_STEPS, commit_seconds=0)
+    run = CostedAdaptiveUpdate(table, change, costs, options, throttle).execute()
     return run.totals(total_updated="changed_rows").select(
         "batch_no",
         "wave_no",
@@ -149,7 +206,7 @@ def scan_pending(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """Swap the created and processed values of transactions that have them the wrong way around."""
-    table = ledger.stored_transactions(spark, data_dir, changed=F.lit(False))
+    table = ledger.stored_transactions(spark, data_dir)
     swap = updates.Change(
         predicate=F.col("processed_at") < F.col("created_at"),
         assignments={
@@ -157,11 +214,11 @@ def update_where(spark: SparkSession, data_dir: str) -> DataFrame:
             "processed_at": F.col("created_at"),
             "created_ts": F.col("processed_ts"),
             "processed_ts": F.col("created_ts"),
-            "changed": F.lit(True),
         },
     )
+    swapped = table.freeze(table.read(swap.predicate).select(KEY))
     update_rows(table, swap)
-    return table.read()
+    return ledger.annotated(table, swapped, "changed", F.lit(True)).fillna({"changed": False})
 
 
 def update_from_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from tablewright.queries.ledger_sql import (
     FILLED_COLUMNS,
     FILLED_TARGETS,
+    LAST_VALID_LINES,
     NEW_CREATED_TS,
     NEW_PROCESSED_TS,
     PENDING,
@@ -53,6 +54,26 @@ SELECT batch_no, from_id, to_id,
 FROM planned, failure
 """
 
+BACKFILL_STOP_ON_DRIFT = f"""
+WITH {_FIRST_HALF},
+after_merge AS (
+    SELECT id FROM left_over ANTI JOIN {LAST_VALID_LINES} USING (id)
+    UNION ALL SELECT id FROM {LAST_VALID_LINES} WHERE {PENDING}),
+second_half AS (
+    SELECT p.*, count(id) AS found
+    FROM (FROM planned ANTI JOIN first_half USING (batch_no)) p
+    LEFT JOIN after_merge ON id BETWEEN from_id AND to_id GROUP BY ALL),
+reached AS (
+    FROM second_half
+    QUALIFY batch_no <= coalesce(min(batch_no) FILTER (found <> n) OVER (), batch_no)),
+unfilled AS (
+    FROM after_merge ANTI JOIN (FROM reached WHERE found = n) ON id BETWEEN from_id AND to_id)
+SELECT 1 AS run_no, batch_no, from_id, to_id, n AS expected_rows, n AS found_rows,
+       'committed' AS outcome FROM first_half
+UNION ALL SELECT 1, *, if(found = n, 'committed', 'stopped') FROM reached
+UNION ALL SELECT 2, *, n, 'committed' FROM {counted_ranges("unfilled", 5000)}
+"""
+
 RESUME_BACKFILL = f"""
 WITH {_FIRST_HALF}
 SELECT 1 AS run_no, batch_no, from_id, to_id, n AS updated FROM first_half
@@ -65,11 +86,16 @@ FROM {_BATCHES}
 """
 
 BATCH_TIMEOUT_STOP = f"""
-WITH {_FIRST_HALF}
-SELECT 1 AS run_no, batch_no, from_id, to_id, 'committed' AS outcome, n AS updated FROM first_half
-UNION ALL
-SELECT 1, batch_no, from_id, to_id, 'cancelled', 0
-FROM planned WHERE batch_no = (SELECT count(*) + 1 FROM first_half)
+WITH planned AS {_BATCHES},
+priced AS (SELECT id, row_us FROM {PENDING_IDS} ASOF JOIN range_costs ON id >= from_id),
+overrunning AS (
+    SELECT batch_no FROM planned JOIN priced ON id BETWEEN from_id AND to_id
+    GROUP BY batch_no HAVING sum(greatest(row_us, 0)) > 600000000),
+cancelled AS (FROM planned WHERE batch_no = (SELECT min(batch_no) FROM overrunning)),
+left_over AS (SELECT id FROM {PENDING_IDS} JOIN cancelled ON id >= from_id)
+SELECT 1 AS run_no, batch_no, from_id, to_id, 'committed' AS outcome, n AS updated
+FROM planned p WHERE NOT EXISTS (FROM cancelled c WHERE c.batch_no <= p.batch_no)
+UNION ALL SELECT 1, batch_no, from_id, to_id, 'cancelled', 0 FROM cancelled
 UNION ALL
 SELECT 2, batch_no, from_id, to_id, 'committed', n FROM {counted_ranges("left_over", 5000)}
 """

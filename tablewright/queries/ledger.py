@@ -18,13 +18,14 @@ from tablewright.session import side_by_side
 from tablewright.sources.schemas import (
     AUDIT_RECORD,
     HELD_ROWS,
+    TRANSACTION_EXPORT,
     TRANSACTION_LOG,
     UPDATE_QUEUE,
     Source,
 )
 from tablewright.storage.layouts import KeyRanges, Layout, Months
 from tablewright.storage.statistics import refresh_statistics
-from tablewright.storage.tables import StoredTable, load_table
+from tablewright.storage.tables import StoredTable, WorkSet, load_table
 from tablewright.storage.workspace import Workspace
 
 KEY = "id"
@@ -71,11 +72,13 @@ def holds_on(spark: SparkSession, data_dir: str, table: Source) -> DataFrame:
     return HELD_ROWS.read(spark, data_dir).where(F.col("table_name") == table.name)
 
 
-def stored_transactions(spark: SparkSession, data_dir: str, **extra: Column) -> StoredTable:
-    """Store the transactions by key range in a fresh workspace.
+def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the dump's lines that have a key and all required values."""
+    return TRANSACTION_EXPORT.read(spark, data_dir).dropna(subset=[KEY, *REQUIRED])
 
-    ``extra`` columns let a job note what it did to each row, which saves joining that on later.
-    """
+
+def stored_transactions(spark: SparkSession, data_dir: str, **extra: Column) -> StoredTable:
+    """Store the transactions, with any ``extra`` columns, by key range in a fresh workspace."""
     rows = TRANSACTION_LOG.read(spark, data_dir).withColumns(extra)
     return load_table(Workspace(spark), TRANSACTION_LOG.name, rows, KeyRanges.fit(rows, KEY))
 
@@ -93,7 +96,7 @@ def stored_audit(spark: SparkSession, data_dir: str) -> StoredTable:
 
 
 def stored_transactions_and_queue(spark: SparkSession, data_dir: str) -> list[StoredTable]:
-    """Store the transactions and their queue in one layout, so that they join without a shuffle."""
+    """Store the transactions and their queue in one layout and one fresh workspace."""
     by_key = KeyRanges.fit(TRANSACTION_LOG.read(spark, data_dir), KEY)
     return stored_together(spark, data_dir, {TRANSACTION_LOG: by_key, UPDATE_QUEUE: by_key})
 
@@ -144,6 +147,14 @@ def set_up(workspace: Workspace, transactions: DataFrame, records: DataFrame) ->
     return [to_backfill, to_purge]
 
 
+def annotated(table: StoredTable, notes: WorkSet, name: str, value: Column) -> DataFrame:
+    """Read a table with a further column: ``value`` for the keys of ``notes``, else null."""
+    keyed = notes.rows.select(table.key, value.alias(name))
+    everywhere = WorkSet(keyed, table.partitions(), notes.count)
+    rows = table.joined_with(everywhere, lambda stored, keys, on: stored.join(keys, on, "left"))
+    return rows.select(*table.read().columns, name)
+
+
 def by_run(reports: Sequence[DataFrame]) -> DataFrame:
     """Stack the reports of consecutive runs, numbered from 1 in a leading ``run_no``."""
     numbered = (r.select(F.lit(n).alias("run_no"), "*") for n, r in enumerate(reports, start=1))

@@ -1,5 +1,7 @@
 """Setting tables up, merging dumps into them, and measuring how they are stored."""
 
+import zlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +22,16 @@ from tablewright.storage.tables import StoredTable, load_table
 from tablewright.storage.workspace import Workspace
 
 
-def reset_and_load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up both maintained tables afresh, and give each one's size and the rows to change."""
+def reset_and_load_tables(
+    spark: SparkSession, data_dir: str, namespace: str | None = None
+) -> DataFrame:
+    """Set up both maintained tables afresh, and give each one's size and the rows to change.
+
+    Whatever ``namespace`` held is replaced. By default each data folder has one of its own.
+    """
+    namespace = namespace or f"ledger_{zlib.crc32(data_dir.encode()):08x}"
     rows, records = TRANSACTION_LOG.read(spark, data_dir), AUDIT_RECORD.read(spark, data_dir)
-    transactions, audit = ledger.set_up(Workspace(spark), rows, records)
+    transactions, audit = ledger.set_up(Workspace(spark, namespace), rows, records)
     return _overview(transactions, ledger.pending()).unionByName(
         _overview(audit, is_expired(AUDIT_TIME, CUTOFF))
     )
@@ -60,18 +68,18 @@ def insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A new id gets its earliest complete line. Returns the table, with new rows marked ``inserted``.
     """
-    table = ledger.stored_transactions(spark, data_dir, inserted=F.lit(False))
-    lines = _valid_lines(spark, data_dir).withColumn("inserted", F.lit(True))
-    insert_missing_lines(table, lines, LINE)
-    return table.read()
+    table = ledger.stored_transactions(spark, data_dir)
+    new = insert_missing_lines(table, ledger.valid_lines(spark, data_dir), LINE)
+    return ledger.annotated(table, new, "inserted", F.lit(True)).fillna({"inserted": False})
 
 
 def restore_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the dump's last valid line for each id into the table, and give each row's ``action``."""
-    table = ledger.stored_transactions(spark, data_dir, action=F.lit(KEPT))
-    saved = last_per_key(_valid_lines(spark, data_dir), [KEY], [LINE]).drop(LINE)
-    upsert_rows(table, with_merge_action(table.read(), saved, [KEY]).where(F.col("action") != KEPT))
-    return table.read()
+    table = ledger.stored_transactions(spark, data_dir)
+    saved = last_per_key(ledger.valid_lines(spark, data_dir), [KEY], [LINE]).drop(LINE)
+    differing = with_merge_action(table.read(), saved, [KEY]).where(F.col("action") != KEPT)
+    restored = upsert_rows(table, differing)
+    return ledger.annotated(table, restored, "action", F.col("action")).fillna({"action": KEPT})
 
 
 def cluster_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +102,6 @@ def analyze_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyze_table(transactions).unionByName(analyze_table(audit))
 
 
-def _valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TRANSACTION_EXPORT.read(spark, data_dir).dropna(subset=[KEY, *REQUIRED])
-
-
 def _overview(table: StoredTable, to_change: Column) -> DataFrame:
     return table.read().agg(
         F.lit(table.short_name).alias("table_name"),

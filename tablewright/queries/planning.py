@@ -11,6 +11,7 @@ from tablewright.queries import ledger
 from tablewright.queries.ledger import AUDIT_KEY, AUDIT_TIME, BATCH_SIZE, CUTOFF, KEY
 from tablewright.reports import progress
 from tablewright.sources.schemas import AUDIT_RECORD, EDITED_MANIFEST, TRANSACTION_LOG
+from tablewright.storage.folders import shared_folder
 from tablewright.storage.workspace import Workspace
 
 PARALLEL_RANGES = 32
@@ -42,19 +43,25 @@ def delete_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifests.delete_manifest(records, AUDIT_TIME, CUTOFF, BATCH_SIZE)
 
 
-def export_update_script(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the backfill out as a script for a person to read, and return its blocks."""
+def export_update_script(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the backfill out as a script for a person to read, and return its blocks.
+
+    It replaces an earlier script at ``path``, by default ``backfill.sql`` in the shared folder.
+    """
     table = f"{ledger.WATCHED.schema}.{TRANSACTION_LOG.name}"
     script = render_updates(range_manifest(spark, data_dir), table, KEY, ledger.PAIRS)
-    export_statements(script, Workspace(spark), "backfill.sql")
+    export_statements(script, path or f"{shared_folder(spark)}/backfill.sql")
     return script
 
 
-def export_delete_script(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the purge out as a script for a person to read, and return its blocks."""
+def export_delete_script(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the purge out as a script for a person to read, and return its blocks.
+
+    It replaces an earlier script at ``path``, by default ``purge.sql`` in the shared folder.
+    """
     table = f"{ledger.WATCHED.schema}.{AUDIT_RECORD.name}"
     script = render_deletes(delete_manifest(spark, data_dir), table, AUDIT_TIME, AUDIT_KEY)
-    export_statements(script, Workspace(spark), "purge.sql")
+    export_statements(script, path or f"{shared_folder(spark)}/purge.sql")
     return script
 
 

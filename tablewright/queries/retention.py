@@ -3,28 +3,38 @@
 from dataclasses import replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.basics import sum_or_zero
-from tablewright.functions.instants import utc_day
+from tablewright.functions.instants import utc_day, utc_month
 from tablewright.jobs import bulk_retention, purge
 from tablewright.jobs.backups import backup_rows, read_backup, undelete
 from tablewright.jobs.confirmations import confirm_purged
-from tablewright.jobs.runs import RunOptions
+from tablewright.jobs.paced import purge_while_healthy
+from tablewright.jobs.recovery import recover_purge
+from tablewright.jobs.runs import RunOptions, Wave
 from tablewright.jobs.writes import delete_cascading, delete_listed
 from tablewright.operators import deletes
 from tablewright.operators.joins import stack
 from tablewright.operators.numbering import POSITION
 from tablewright.queries import ledger
 from tablewright.queries.ledger import AUDIT_KEY, AUDIT_TIME, CUTOFF, UNPAUSED
+from tablewright.reports.health import DEFAULT_LIMITS, HealthLimits
 from tablewright.reports.progress import retention_stats
-from tablewright.sources.schemas import AUDIT_RECORD, LINEITEM, ORDERS, QUEUE_REQUESTS
+from tablewright.sources.schemas import (
+    AUDIT_RECORD,
+    LINEITEM,
+    ORDERS,
+    QUEUE_REQUESTS,
+    SERVER_METRICS,
+)
 from tablewright.storage.layouts import KeyRanges
 from tablewright.storage.scratch import materialize
 from tablewright.storage.statistics import refresh_statistics
-from tablewright.storage.tables import StoredTable
-from tablewright.storage.upkeep import clean_up, rows_on_disk
+from tablewright.storage.tables import StoredTable, open_table
+from tablewright.storage.upkeep import clean_up, rows_on_disk, storage_report
+from tablewright.storage.workspace import Workspace
 
 PURGE_OPTIONS = replace(UNPAUSED, batch_size=ledger.PURGE_BATCH_SIZE)
 CORRECTED_CUTOFF = datetime(2026, 4, 1, tzinfo=UTC)
@@ -73,6 +83,44 @@ def resume_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.by_run([_report(first), _report(second)]).drop("total_deleted")
 
 
+def recover_killed_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut a purge off without its catalog, then reopen the table from storage alone and finish.
+
+    Returns each day's records in the input, in the table as reopened, and in the finished table.
+    """
+    home = _purge_until_killed(ledger.stored_audit(spark, data_dir))
+    table = open_table(Workspace.at(spark, home), AUDIT_RECORD.name)
+    to_keep = _unexpired(table)
+    reopened = materialize(_by_day(table.read(), rows_reopened=F.lit(1)))
+    recover_purge(table, AUDIT_TIME, options=UNPAUSED)
+    confirm_purged(table, AUDIT_TIME, CUTOFF, to_keep)
+    before = _by_day(AUDIT_RECORD.read(spark, data_dir), rows_before=F.lit(1))
+    payload_bytes = F.octet_length("payload")
+    after = _by_day(table.read(), rows_after=F.lit(1), payload_bytes_after=payload_bytes)
+    days = stack([before, reopened, after])
+    return days.groupBy("record_day").agg(*(sum_or_zero(n).alias(n) for n in days.columns[1:]))
+
+
+def purge_paused_by_health(
+    spark: SparkSession, data_dir: str, limits: HealthLimits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Purge one batch per healthy reading of the first server, and pause at every other reading.
+
+    Returns every batch, run or not, with its start, the readings it waited for and what is left.
+    """
+    table, readings = ledger.stored_audit(spark, data_dir), SERVER_METRICS.read(spark, data_dir)
+    own = readings.where(F.col("server_id") == readings.agg(F.min("server_id")).first()[0])
+    paced = purge_while_healthy(table, AUDIT_TIME, CUTOFF, own, limits, PURGE_OPTIONS)
+    return paced.report().select(
+        "batch_no",
+        F.col("last_key").alias("last_record_id"),
+        "started_at",
+        "paused_readings",
+        F.col("changed_rows").alias("deleted"),
+        "still_stored",
+    )
+
+
 def purge_skipping_held(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purge around the records that others hold; list each expired one as deleted or skipped."""
     table = ledger.stored_audit(spark, data_dir)
@@ -125,10 +173,17 @@ def clean_up_after_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     bulk_retention.expire_months(table, CUTOFF)
     clean_up(table)
     refresh_statistics(table)
-    by_day = rows_on_disk(table).groupBy(utc_day(AUDIT_TIME).alias("record_day"))
-    return by_day.agg(
-        F.count("*").alias("stored_rows"), F.sum(F.octet_length("payload")).alias("payload_bytes")
-    )
+    on_disk = rows_on_disk(table)
+    return _by_day(on_disk, stored_rows=F.lit(1), payload_bytes=F.octet_length("payload"))
+
+
+def leftover_storage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, month by month, how much of what another run purged still lies in superseded files."""
+    home = ledger.stored_audit(spark, data_dir).workspace.home
+    bulk_retention.expire_months(open_table(Workspace.at(spark, home), AUDIT_RECORD.name), CUTOFF)
+    table = open_table(Workspace.at(spark, home), AUDIT_RECORD.name)
+    report, _ = storage_report(table, "payload", by=utc_month(AUDIT_TIME))
+    return report.withColumnRenamed("period", "month_start")
 
 
 def purge_and_restore(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,8 +192,7 @@ def purge_and_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     stages = {}
 
     def count_days(stage: str, records: DataFrame) -> None:
-        by_day = records.groupBy(utc_day(AUDIT_TIME).alias("record_day"))
-        stages[stage] = materialize(by_day.agg(F.count("*").alias(stage)))
+        stages[stage] = materialize(_by_day(records, **{stage: F.lit(1)}))
 
     count_days("rows_before", table.read())
     backup = backup_rows(table, deletes.is_expired(AUDIT_TIME, CUTOFF))
@@ -180,6 +234,21 @@ def purge_orders_with_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _purge_until_killed(table: StoredTable) -> str:
+    """Leave storage as a purge would that died before logging its middle batch; say where."""
+    plan = purge.save_delete_manifest(table, AUDIT_TIME, CUTOFF, ledger.BATCH_SIZE)
+    run = purge.planned_purge(table, plan, AUDIT_TIME, UNPAUSED)
+    middle = (run.plan.count + 1) // 2
+    run.execute(up_to=middle - 1).delete(Wave(middle, middle))
+    table.spark.sql(f"DROP DATABASE {table.workspace.namespace} CASCADE")
+    return table.workspace.home
+
+
+def _by_day(records: DataFrame, **sums: Column) -> DataFrame:
+    days = records.groupBy(utc_day(AUDIT_TIME).alias("record_day"))
+    return days.agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+
+
 def _unexpired(table: StoredTable) -> int:
     total, expired = retention_stats(table.read(), AUDIT_TIME, CUTOFF).first()
     return total - expired

@@ -33,6 +33,44 @@ FROM ranked, stop GROUP BY 1, 2
 UNION ALL SELECT 2, 1, 0, NULL, NULL WHERE NOT EXISTS (FROM ranked)
 """
 
+RECOVER_KILLED_RUN = f"""
+WITH {_RANKED},
+stop AS (SELECT ((count(*) + 4999) // 5000 + 1) // 2 * 5000 AS reached FROM ranked)
+SELECT {_DAY} AS record_day, count(*) AS rows_before,
+       count(*) FILTER (place IS NULL OR place > reached) AS rows_reopened,
+       count(*) FILTER (place IS NULL) AS rows_after,
+       sum(if(place IS NULL, strlen(payload), 0))::BIGINT AS payload_bytes_after
+FROM audit_record LEFT JOIN (SELECT audit_record_id, place FROM ranked) USING (audit_record_id),
+     stop
+GROUP BY 1
+"""
+
+PURGE_PAUSED_BY_HEALTH = f"""
+WITH {_RANKED},
+batches AS (
+    SELECT (place - 1) // 3000 + 1 AS batch_no, count(*) AS n, {_LAST_RECORD}
+    FROM ranked GROUP BY 1),
+readings AS (
+    SELECT *, row_number() OVER (ORDER BY sampled_at, reading_id) AS turn
+    FROM (SELECT DISTINCT * FROM server_metrics QUALIFY server_id = min(server_id) OVER ())),
+starts AS (
+    SELECT row_number() OVER w AS batch_no, sampled_at AS started_at,
+           turn - lag(turn, 1, 0) OVER w - 1 AS paused_readings
+    FROM readings WHERE replication_lag_ms <= 5000 AND app_latency_ms <= 250
+    WINDOW w AS (ORDER BY turn))
+SELECT batch_no, last_record_id, started_at, paused_readings,
+       if(started_at IS NULL, 0, n) AS deleted, n - deleted AS still_stored
+FROM batches LEFT JOIN starts USING (batch_no)
+"""
+
+STORED_AND_PURGED_BY_MONTH = f"""
+SELECT date_trunc('month', {_DAY})::DATE AS month_start,
+       count(*) FILTER (NOT {EXPIRED}) AS live_rows, count(*) FILTER {EXPIRED} AS purged_rows,
+       sum(if({EXPIRED}, 0, strlen(payload)))::BIGINT AS live_payload_bytes,
+       sum(if({EXPIRED}, strlen(payload), 0))::BIGINT AS purged_payload_bytes
+FROM audit_record GROUP BY 1
+"""
+
 PURGE_SKIPPING_HELD = f"""
 WITH {_HOLDS}
 SELECT audit_record_id, false AS skipped, ({_PLACE} - 1) // 3000 + 1 AS batch_no

@@ -61,3 +61,17 @@ def test_plan_stop_and_finish_over_several_commands(spark, namespace, run):
     assert work_left(spark, namespace) == [(250, 0), (60, 0)]
     assert run("status").count("|committed ") == 5
     assert "part=202603" in run("superseded")
+
+
+def test_commands_find_their_tables_without_a_catalog(spark, namespace, run, tmp_path):
+    def in_new_process(line: str) -> str:
+        spark.sql(f"DROP DATABASE IF EXISTS {namespace} CASCADE")
+        return run(line)
+
+    in_new_process("set-up --transaction-rows 250 --audit-rows 100 --old-rows 40")
+    in_new_process(f"plan-backfill --batch-size 100 --script {tmp_path}/fill.sql")
+    in_new_process("backfill --batch-size 100 --max-batches 1")
+    assert "blocks=2" in in_new_process(f"trim-script {tmp_path}/fill.sql")
+    in_new_process("plan-purge --batch-size 15")
+    assert re.search(r"rows_changed +\| 40", in_new_process("recover-purge"))
+    assert re.search(r"2026-03-01\| +0\| +40\|", in_new_process("storage"))

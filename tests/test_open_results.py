@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.queries import backfills, loading, planning, runs, validation
+from tablewright.queries import backfills, loading, planning, retention, runs, validation
 from tablewright.queries.ledger_sql import FILLED_TARGETS, PENDING, PENDING_IDS, utc_date
 from tablewright.queries.planning_sql import DELETE_MANIFEST, RANGE_MANIFEST
+from tablewright.queries.retention_sql import STORED_AND_PURGED_BY_MONTH
 from tablewright.queries.runs_sql import BATCHES
 from tablewright.sources.schemas import TRANSACTION_LOG
 from tests.support.expected import assert_same_rows, run_sql
@@ -46,6 +47,24 @@ def test_delete_script_has_a_header_and_a_block_per_batch(spark, folder):
     assert_same_rows(script.toArrow(), run_sql(folder, expected))
 
 
+def test_a_trimmed_script_has_the_later_blocks_with_pending_rows(spark, folder):
+    expected = f"""
+        SELECT row_number() OVER (ORDER BY batch_no) AS position,
+               * RENAME (expected_rows AS pending_rows)
+        FROM (FROM ({RANGE_MANIFEST}) QUALIFY batch_no > count(*) OVER () // 2)
+        WHERE expected_rows > 0"""
+    blocks = backfills.trim_update_script(spark, folder).drop("statement")
+    assert_same_rows(blocks.toArrow(), run_sql(folder, expected))
+
+
+def test_leftover_storage_holds_exactly_the_purged_records(spark, folder):
+    report = retention.leftover_storage_report(spark, folder).toArrow()
+    file_bytes = {"live_file_bytes": "live_rows", "leftover_file_bytes": "purged_rows"}
+    assert_same_rows(report.drop(list(file_bytes)), run_sql(folder, STORED_AND_PURGED_BY_MONTH))
+    for month in report.to_pylist():
+        assert all((month[size] > 0) == (month[rows] > 0) for size, rows in file_bytes.items())
+
+
 def test_approximate_ranges_are_exactly_counted_and_nearly_equal(spark, folder):
     ids, ranges = pending_ids(folder), rows_of(planning.approx_range_manifest(spark, folder))
     assert [row[0] for row in ranges] == list(range(1, min(32, len(ids)) + 1))

@@ -8,7 +8,12 @@ import pytest
 
 from tablewright.queries import client_logs, monitoring, runs
 from tablewright.queries.catalog import all_queries, queries_of
-from tablewright.settings import MAX_GROUP_ROWS, ROWS_PER_FILE, WAVE_ROWS_PER_CORE
+from tablewright.settings import (
+    MAX_BROADCAST_KEYS,
+    MAX_GROUP_ROWS,
+    ROWS_PER_FILE,
+    WAVE_ROWS_PER_CORE,
+)
 from tests.support.expected import assert_same_rows, run_sql, sql_for
 from tests.support.tables import physical_plan, session_with
 
@@ -17,7 +22,8 @@ WINDOWED = [name for topic in (monitoring, runs, client_logs) for name in querie
 
 # Makes small tables take the paths of huge ones: many partitions and waves, and hot groups.
 AS_IF_HUGE = {
-    ROWS_PER_FILE.name: "3000",
+    ROWS_PER_FILE.name: "800",
+    MAX_BROADCAST_KEYS.name: "0",
     WAVE_ROWS_PER_CORE.name: "1250",
     MAX_GROUP_ROWS.name: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
