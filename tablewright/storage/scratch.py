@@ -65,20 +65,22 @@ def passing_scratch(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize what ``steps`` returns, and keep nothing else that they stored on the way.
-
-    Each step's shuffle files go as soon as it ends, rather than at the next garbage collection,
-    so the disk holds one step's shuffles at a time.
-    """
-    outcome = _scratch(spark) / unique_name("rows")
-    released_before = spark.conf.get(_RELEASE_SHUFFLES)
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Remove each job's shuffle files as soon as it ends, not at the next garbage collection."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        with passing_scratch(spark):
-            return write_and_read(steps(), outcome)
+        yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, released_before)
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
+def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns, and keep nothing that they stored or shuffled for it."""
+    outcome = _scratch(spark) / unique_name("rows")
+    with releasing_shuffles(spark), passing_scratch(spark):
+        return write_and_read(steps(), outcome)
 
 
 def discard_scratch(spark: SparkSession) -> None:

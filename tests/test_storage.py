@@ -18,7 +18,7 @@ from tablewright.sources.schemas import AUDIT_RECORD
 from tablewright.sources.seeds import generate_audit, generate_transactions
 from tablewright.storage.folders import Folder, shared_folder, unique_name
 from tablewright.storage.layouts import FILES_PER_RANGE, Layout
-from tablewright.storage.scratch import materialize, passing_scratch
+from tablewright.storage.scratch import materialize, materialize_outcome, passing_scratch
 from tablewright.storage.upkeep import (
     Reclaimer,
     clean_up,
@@ -191,6 +191,18 @@ def test_passing_scratch_takes_only_its_own_results_with_it(spark):
     assert (local(passing).exists(), lasting.count()) == (False, 1)
 
 
+def test_only_the_outcome_of_several_steps_is_kept(spark):
+    files = []
+
+    def steps():
+        halfway = materialize(spark.range(4, numPartitions=1))
+        files.extend(halfway.inputFiles())
+        return halfway.where("id > 1")
+
+    assert values_of(materialize_outcome(spark, steps), "id") == [2, 3]
+    assert [local(file).exists() for file in files] == [False]
+
+
 def test_a_later_run_continues_with_a_table_but_never_removes_earlier_files(spark):
     workspace = Workspace(spark, unique_name("lasting"))
     earlier = small_transactions(workspace)
