@@ -84,6 +84,11 @@ class StoredTable:
         """The current layout. It can change whenever ``lock`` is not held."""
         return self._shared.layout
 
+    def refresh_layout(self) -> None:
+        """Take the layout from the catalog, where another application may have changed it."""
+        with self.lock:
+            self._shared.layout = _recorded_layout(self.workspace, self.name)
+
     def read(self, where: Column | None = None) -> DataFrame:
         """Read the table, or the rows that match ``where``.
 
@@ -339,10 +344,16 @@ def open_table(workspace: Workspace, name: str) -> StoredTable:
         restored = StoredTable(workspace, name, state.layout)
         restored.declare(state)
         return restored
+    opened = StoredTable(workspace, name, _recorded_layout(workspace, table))
+    opened.refresh_layout()
+    return opened
+
+
+def _recorded_layout(workspace: Workspace, table: str) -> Layout:
     properties = dict(workspace.spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
     if LAYOUT_PROPERTY not in properties:
         raise MaintenanceError(f"{table} has no recorded layout; store it with load_table first")
-    return StoredTable(workspace, name, Layout.from_json(properties[LAYOUT_PROPERTY]))
+    return Layout.from_json(properties[LAYOUT_PROPERTY])
 
 
 def _refuse_reserved(columns: Collection[str]) -> None:
