@@ -27,7 +27,7 @@ from tablewright.llm.corpus import identified
 from tablewright.llm.warc_format import Damage
 from tablewright.operators.joins import splittable
 from tablewright.storage.folders import Folder, find_paths
-from tablewright.storage.scratch import materialize, passing_scratch
+from tablewright.storage.scratch import materialize, passing_scratch, releasing_shuffles
 
 _RECORD = {
     "record_id": "string",
@@ -83,7 +83,7 @@ def write_archives(
         F.make_valid_utf8("url").alias("url"),
         F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"),
     )
-    with passing_scratch(spark):
+    with releasing_shuffles(spark), passing_scratch(spark):
         revisits = materialize(_revisits(payloads, layout.revisit_bytes))
         format_pages = partial(_format_pages, date=date, layout=layout)
         marked = payloads.join(revisits, "page_id", "left")
