@@ -67,7 +67,8 @@ class Element:
     """A block element. It holds the page's blocks from ``first`` up to ``end``.
 
     ``furniture`` has the words of its own tag and name that mark it as no part of an article.
-    ``prose`` counts the characters in it that are neither in links nor in furniture further down.
+    Leaving out furniture further down, it has ``links`` with ``linked`` characters in them and
+    ``prose`` characters outside them.
     """
 
     tag: str
@@ -76,9 +77,17 @@ class Element:
     furniture: frozenset[str]
     first: int
     end: int = 0
+    links: int = 0
+    linked: int = 0
     prose: int = 0
     children: list["Element"] = field(default_factory=list)
 
+    @property
+    def is_menu(self) -> bool:
+        """Whether it is a list or box of several links with no more than separators between."""
+        is_box = self.tag in ("center", "div", "ol", "table", "td", "ul")
+        return is_box and self.links > 1 and self.prose < min(self.linked, 4 * self.links)
+
 
 @dataclass(slots=True)
 class Block:
@@ -97,7 +106,8 @@ class Outline:
         self._current = self.root
         self.tokens, self.elements, self.blocks = [self.root.role], [self.root], []
         self._open_tags, self._unnamed = Counter(), Counter()
-        self._parts, self._link_chars, self._in_link = [], 0, False
+        self._parts, self._link_chars, self._link_in = [], 0, None
+        self._after_break = False
         self._muted_tag, self._muted_depth, self._muted_in = None, 0, None
         self._read(page.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
         while self._current:
@@ -123,29 +133,32 @@ class Outline:
         if not self._muted_depth:
             text = html.unescape(raw)
             self._parts.append(text)
-            self._link_chars += len(text) * self._in_link
+            self._after_break &= text.isspace()
+            self._link_chars += len(text) * bool(self._link_in)
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self._open(tag, *_describe(attributes))
+        elif tag == "hr" or (tag == "br" and self._after_break):
+            self._end_block()
         elif tag == "br":
             self._parts.append(" ")
-        elif tag == "hr":
-            self._end_block()
+            self._after_break = True
         elif tag in _VOID or attributes.endswith(("'/", '"/', " /")) or attributes == "/":
             return
         elif self._muted_depth:
             self._muted_depth += tag == self._muted_tag
         elif tag in _CONTROLS or _describe(attributes)[1]:
             self._muted_tag, self._muted_depth, self._muted_in = tag, 1, self._current
-        elif tag == "a":
-            self._in_link = True
+        elif tag == "a" and "href" in attributes.lower():
+            self._link_in = self._current
+            self._current.links += 1
 
     def _end_tag(self, tag: str) -> None:
         if self._muted_depth and tag == self._muted_tag:
             self._muted_depth -= 1
         elif tag == "a":
-            self._in_link = False
+            self._link_in = None
         elif self._open_tags[tag]:
             while self._close() != tag:
                 pass
@@ -176,8 +189,14 @@ class Outline:
         self._end_block()
         element, self._current = self._current, self._current.parent
         element.end = len(self.blocks)
+        if element.is_menu:
+            element.furniture |= {"menu"}
         if element.parent and not element.furniture:
+            element.parent.links += element.links
+            element.parent.linked += element.linked
             element.parent.prose += element.prose
+        if element is self._link_in:
+            self._link_in = None
         if element is self._muted_in:
             self._muted_depth = 0
         self.tokens.append(element.role + CLOSING)
@@ -191,7 +210,9 @@ class Outline:
             block = Block(text, _token(text, self._current.role, TEXT), self._current)
             self.blocks.append(block)
             self.tokens.append(block.token)
-            self._current.prose += max(len(text) - self._link_chars, 0)
+            linked = min(self._link_chars, len(text))
+            self._current.linked += linked
+            self._current.prose += len(text) - linked
         self._parts, self._link_chars = [], 0
 
 

@@ -27,6 +27,8 @@ LONE_PAGES = {
     f"<h1>T</h1><div class=has-sidebar><p>{LONG}</div><div>imprint</div>": f"T\n\n{LONG}",
     f"<main><section>{LONG}</section><section>y</section></main>": f"{LONG}\n\ny",
     "<article><h2 class=section-header>T</h2><p>x</article>": "T\n\nx",
+    "<article>a<br> <br>b<br><i>c</i><br>d": "a\n\nb c d",
+    "<main><ul><li><a href=1>up</a><li><a href=2>on</ul><p><a href=3>x</a> <a href=4>y</a>": "x y",
     "<div>" * 5000 + "deep": "deep",
     "<p>cut off <a href='x": "cut off",
 }
