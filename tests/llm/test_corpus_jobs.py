@@ -10,19 +10,23 @@ import zlib
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
+import duckdb
 import pytest
 from tokenizers import Tokenizer
 
 from tablewright.llm import queries
+from tablewright.queries.catalog import queries_of
 from tests.llm import brute_force
-from tests.llm.support import read_by_id, read_rows
+from tests.llm.support import SCHEMAS, read_by_id, read_rows
+from tests.support.expected import sql_for
 from tests.support.tables import rows_of
 
-pytestmark = pytest.mark.parametrize("trial", ["realistic", "odd", "empty"])
+WITH_SQL = [name for name, query in queries_of(queries).items() if sql_for(query)]
 
 
 def job_of(test) -> tuple[str, str]:
-    return test.originalname.removeprefix("test_"), test.callspec.params["trial"]
+    chosen = test.callspec.params
+    return chosen.get("name", test.originalname.removeprefix("test_")), chosen["trial"]
 
 
 @pytest.fixture(scope="module")
@@ -34,12 +38,17 @@ def started_jobs(request, spark, corpora):
 
     selected = [job_of(test) for test in request.session.items if test.module is request.module]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {job: pool.submit(compute, *job) for job in selected}
+    yield {job: pool.submit(compute, *job) for job in dict.fromkeys(selected)}
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture(params=["realistic", "odd", "empty"])
+def trial(request) -> str:
+    return request.param
+
+
 @pytest.fixture
-def rows(request, started_jobs) -> list[tuple]:
+def rows(request, started_jobs, trial) -> list[tuple]:
     return started_jobs[job_of(request.node)].result()
 
 
@@ -61,6 +70,15 @@ def fold(doc_id: int, folds: int) -> int:
     return zlib.crc32(str(doc_id).encode()) % folds
 
 
+@pytest.mark.parametrize("trial", ["realistic", "empty"])
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_job_matches_its_sql(rows, folder, name):
+    with duckdb.connect() as connection:
+        for table in SCHEMAS:
+            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        assert rows == sorted(connection.sql(sql_for(getattr(queries, name))).fetchall())
+
+
 def test_toxicity_scores(rows, texts):
     assert [row[:2] for row in rows] == [(key, fold(key, 4) == 2) for key in texts]
     assert all(0 <= score <= 1 and predicted == (score >= 0.3) for *_, score, predicted in rows)
