@@ -11,7 +11,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Give ``node`` and ``root``, the smallest node it reaches, for all nodes but the roots.
 
     ``links`` has two integer columns. Large-star and small-star steps alternate (Kiveris et al.,
-    2014) until only stars are left, which takes few rounds even for long paths. No step gathers
+    2014) until only stars are left, which takes few steps even for long paths. No step gathers
     the neighbours of a node: it aggregates their minimum and joins that back.
     """
     ends = links.columns

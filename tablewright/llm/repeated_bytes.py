@@ -8,7 +8,7 @@ One suffix array over a whole corpus fits nowhere, so the array is sparse and pa
 3. Each bucket sorts the suffixes at its anchors, and the reversed prefixes before them. Two windows
    are equal exactly if they agree far enough in both orders.
 
-An oversized bucket is cut into blocks. One window of each kind in a block goes on to another round
+An oversized bucket is cut into blocks. One window of each kind in a block goes on to another pass
 in which the whole window is the anchor, until no bucket is oversized.
 """
 
@@ -59,20 +59,20 @@ def find_repeated_bytes(
     if not 0 < window < 1 << _FIELD_BITS or bucket_sites < 2:
         raise ValueError("window must be from 1 to 65,535 bytes and bucket_sites at least 2")
 
-    def rounds() -> DataFrame:
+    def passes() -> DataFrame:
         fragments = texts_of(documents).select(
             "doc_id", F.lit(0).cast("long").alias("origin"), F.col("text").cast("binary")
         )
         anchor, unsettled, found = max(window // 3, 1), True, []
         while unsettled:
-            outcome = _sort_round(fragments, window, anchor, bucket_sites)
+            outcome = _sort_pass(fragments, window, anchor, bucket_sites)
             outcome, seen = materialize_measured(outcome, unsettled=F.count("text"))
             found.append(outcome.where("text IS NULL").drop("text"))
             fragments = outcome.where("text IS NOT NULL").withColumnRenamed("start", "origin")
             anchor, unsettled = window, seen["unsettled"]
         return stack(found)
 
-    return materialize_outcome(documents.sparkSession, rounds)
+    return materialize_outcome(documents.sparkSession, passes)
 
 
 def remove_bytes(documents: DataFrame, spans: DataFrame) -> DataFrame:
@@ -93,8 +93,8 @@ def _cut(column: pa.Array, lists: pa.Array) -> Columns:
     return {"n_bytes": texts.lengths, "spans": spans.to_arrow(), "kept": kept}
 
 
-def _sort_round(fragments: DataFrame, window: int, anchor: int, bucket_sites: int) -> DataFrame:
-    """Give repeated spans, with a null ``text``, and the fragments that need another round."""
+def _sort_pass(fragments: DataFrame, window: int, anchor: int, bucket_sites: int) -> DataFrame:
+    """Give repeated spans, with a null ``text``, and the fragments that need another pass."""
     find_sites = partial(_sites, window=window, anchor=anchor)
     sites = materialize(
         map_slices(fragments, find_sites, "bucket long, doc_id long, origin long, site long")
