@@ -7,9 +7,10 @@
 3. In a task, odd sketches rule out most candidates, the full sets confirm the rest, and only the
    links that join two classes leave. Pairs are never rows.
 
-A large neighbourhood is cut into blocks that each include the leader, which links a group of near
-copies at linear cost. If it still holds several classes afterwards, those outside its largest are
-compared with every block, unless they have too many shingles of their own to link with anything.
+A large neighbourhood is cut into blocks that each include its *hub*, the member in the fullest
+buckets. Among edited copies that is their original, so they are linked at linear cost. If several
+classes are left, those outside the largest are compared with every block, unless they have too many
+shingles of their own to link with anything.
 """
 
 from collections.abc import Iterator
@@ -115,16 +116,18 @@ def _binary_rows(matrix: np.ndarray) -> pa.Array:
 def _link_distinct_sets(sketched: DataFrame, texts: DataFrame, rule: _Rule) -> DataFrame:
     """Give ``node`` and ``root`` for the documents that links lead from to a smaller one."""
     members = _neighbourhoods(sketched)
-    candidates = sketched.select("doc_id", "n_shingles", "sketch").join(members, "doc_id", "semi")
+    company = members.groupBy("doc_id").agg(F.sum("bucket_mates").alias("company"))
+    candidates = sketched.select("doc_id", "n_shingles", "sketch").join(company, "doc_id")
     candidates = materialize(texts.join(candidates, "doc_id"))
     places = 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE)
-    members = members.join(candidates.select("doc_id", places.alias("places")), "doc_id")
+    members = members.join(candidates.select("doc_id", "company", places.alias("places")), "doc_id")
     blocks = blocks_for(F.sum("places"), rule.block_documents).alias("blocks")
+    hub = F.max_by("doc_id", "company").alias("hub")
     members, seen = materialize_measured(
-        members.join(splittable(members.groupBy("leader").agg(blocks)), "leader"),
+        members.join(splittable(members.groupBy("leader").agg(blocks, hub)), "leader"),
         crowded=F.count_if(F.col("blocks") > 1),
     )
-    roots = connected_components(_links(_leader_blocks(members), candidates, rule))
+    roots = connected_components(_links(_hub_blocks(members), candidates, rule))
     if not seen["crowded"]:
         return roots
     crowded = _able_to_link(members.where("blocks > 1"), candidates, rule)
@@ -139,14 +142,14 @@ def _neighbourhoods(sketched: DataFrame) -> DataFrame:
     """Pair each document with the leaders of its shared buckets, and a leader with itself."""
     bands = sketched.select("doc_id", F.explode("bands").alias("band"))
     buckets = bands.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
-    leaders = materialize(buckets.where("size > 1").drop("size"))
-    return materialize(bands.join(leaders, "band").select("leader", "doc_id").distinct())
+    members = bands.join(materialize(buckets.where("size > 1")), "band").groupBy("leader", "doc_id")
+    return materialize(members.agg(F.sum("size").alias("bucket_mates")))
 
 
-def _leader_blocks(members: DataFrame) -> DataFrame:
+def _hub_blocks(members: DataFrame) -> DataFrame:
     own_block = F.array(F.pmod(F.xxhash64("leader", "doc_id"), F.col("blocks")))
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    blocks = F.when(F.col("doc_id") == F.col("leader"), every_block).otherwise(own_block)
+    blocks = F.when(F.col("doc_id") == F.col("hub"), every_block).otherwise(own_block)
     return members.withColumn("block", F.explode(blocks)).select(
         F.xxhash64("leader", "block").alias("group"),
         "doc_id",

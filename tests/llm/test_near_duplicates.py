@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tablewright.llm import minhash
+from tablewright.llm import minhash, near_duplicates
 from tablewright.llm.components import connected_components
 from tablewright.llm.near_duplicates import near_duplicate_classes
 from tests.llm import brute_force
@@ -69,3 +69,17 @@ def test_crowded_neighbourhoods_lose_no_link_when_cut_into_blocks(spark):
     expected = brute_force.near_duplicates(texts, "0.8")
     assert 20 < len(set(expected.values())) < 150
     assert classes_of(spark, texts, block_documents=16) == expected
+
+
+def test_edited_copies_link_through_their_original_without_meeting_each_other(spark, monkeypatch):
+    original, tiles = prose(1, 70).split(), []
+    texts = {n: " ".join(original).replace(original[4 + n % 62], f"edit{n}") for n in range(300)}
+    texts[300] = " ".join(original)
+
+    def counting_stray_tiles(*arguments, stray_tiles=near_duplicates._stray_tiles):
+        tiles.append(stray_tiles(*arguments).count())
+        return stray_tiles(*arguments)
+
+    monkeypatch.setattr(near_duplicates, "_stray_tiles", counting_stray_tiles)
+    assert set(classes_of(spark, texts, threshold=0.85, block_documents=16).values()) == {0}
+    assert tiles == [0]
