@@ -96,35 +96,13 @@ def pack_best_fit(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     row gets a place of its own, a repeated one too, and an empty table gives no rows. Raises if a
     length is null, below 1 or beyond ``capacity``.
     """
-    spark = pieces.sparkSession
     pieces = pieces.drop("sequence_id", "offset")
-
-    def steps() -> DataFrame:
-        length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
-        keyed = materialize(
-            pieces.select("doc_id", "piece", length.alias("length"), whole_row(pieces).alias("row"))
-        )
-        histogram = dict(keyed.groupBy("length").count().collect())
-        if None in histogram:
-            raise ValueError(f"{histogram[None]} pieces do not have 1 to {capacity} tokens")
-        placements = [placement._asdict() for placement in plan_best_fit(histogram, capacity)]
-        fields = pa.schema([(name, pa.int64()) for name in Placement._fields])
-        plan = spark.createDataFrame(pa.Table.from_pylist(placements, fields))
-
-        longest_first = keyed.withColumn("shortness", -F.col("length"))
-        ranked = number_rows(longest_first, ["shortness", "doc_id", "piece"]).rows
-        placed = (
-            ranked.join(F.broadcast(plan), "length")
-            .withColumn("turn", F.col(POSITION) - 1 - F.col("first_rank"))
-            .where("turn >= 0 AND turn < pieces")
-        )
-        return placed.selectExpr(
-            "row.*",
-            "first_sequence + turn div per_sequence AS sequence_id",
-            "first_offset + turn % per_sequence * length AS offset",
-        )
-
-    return materialize_outcome(spark, steps)
+    length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
+    keys = [F.monotonically_increasing_id().alias("row_id"), "doc_id", "piece"]
+    keyed = pieces.select(*keys, length.alias("length"), whole_row(pieces).alias("row"))
+    stored = materialize(keyed)
+    places = materialize_outcome(pieces.sparkSession, lambda: _places(stored.drop("row"), capacity))
+    return stored.join(places, "row_id").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -137,3 +115,25 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.offset").alias("offsets"),
     )
+
+
+def _places(pieces: DataFrame, capacity: int) -> DataFrame:
+    histogram = dict(pieces.groupBy("length").count().collect())
+    if None in histogram:
+        raise ValueError(f"{histogram[None]} pieces do not have 1 to {capacity} tokens")
+    placements = [placement._asdict() for placement in plan_best_fit(histogram, capacity)]
+    fields = pa.schema([(name, pa.int64()) for name in Placement._fields])
+    plan = pieces.sparkSession.createDataFrame(pa.Table.from_pylist(placements, fields))
+
+    longest_first = pieces.withColumn("shortness", -F.col("length"))
+    ranked = number_rows(longest_first, ["shortness", "doc_id", "piece", "row_id"]).rows
+    placed = (
+        ranked.join(F.broadcast(plan), "length")
+        .withColumn("turn", F.col(POSITION) - 1 - F.col("first_rank"))
+        .where("turn >= 0 AND turn < pieces")
+    )
+    return placed.selectExpr(
+        "row_id",
+        "first_sequence + turn div per_sequence AS sequence_id",
+        "first_offset + turn % per_sequence * length AS offset",
+    )
