@@ -2,13 +2,14 @@
 
 import json
 import string
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain
-from pathlib import Path
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +21,15 @@ from tablewright.llm.corpus import texts_of
 
 TOKEN_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 4 << 20
-_REMEMBERED_BYTES = 48 << 20
+_SLICE_BYTES = 3 << 20
+_REMEMBERED_BYTES = 32 << 20
 
 # The first bytes of all characters that are, or that some patterns take for, white space.
 _MAYBE_SPACE = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
+_PUNCTUATION = "!\"#$%&')*,.:;?@"
+
+# The split pattern leaves a word of Latin letters in one piece.
+_ONE_PIECE = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 
 def token_pieces(
@@ -39,29 +44,35 @@ def token_pieces(
     """
     if max_tokens < 1:
         raise ValueError(f"max_tokens must be positive, got {max_tokens}")
-    context = documents.sparkSession.sparkContext
-    definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    # A worker builds a broadcast tokenizer once. One per task would each leave a cache behind.
+    tokenizer = documents.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_file))
     return map_task(
         texts_of(documents).withColumn("text", F.make_valid_utf8("text")),
-        partial(_pieces, definition=definition, end_id=end_id, max_tokens=max_tokens),
+        partial(_pieces, tokenizer=tokenizer, end_id=end_id, max_tokens=max_tokens),
         "doc_id long, piece int, start long, length long, ids binary",
     )
 
 
+def load_tokenizer(file: str) -> tuple[Tokenizer, bool]:
+    """Load a tokenizer for whole texts, and tell whether it gives the same ids word by word."""
+    tokenizer = Tokenizer.from_file(file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer, _splits_at_words(json.loads(tokenizer.to_str()))
+
+
 class Encoder:
-    """A tokenizer that, where it gives the same ids, encodes each distinct word only once."""
+    """Encodes many texts. If it may go ``by_word``, it encodes each distinct word only once."""
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _splits_at_words(json.loads(definition))
+    def __init__(self, tokenizer: Tokenizer, by_word: bool):
+        self._tokenizer = tokenizer
+        self._by_word = by_word
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Give the ids of all texts end to end, and their offsets."""
         if not self._by_word:
-            ids, offsets = unnest(self._encode_each(texts))
+            ids, offsets = unnest(_id_lists(map(self._encode_text, texts.to_pylist())))
             return numbers(ids), offsets
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
@@ -72,19 +83,41 @@ class Encoder:
         words = pa.concat_arrays([self._words, Strings(strings.data, cuts).to_arrow()])
         numbered = words.dictionary_encode()
         self._words = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(self._words[known:])])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[known:])])
         ids, offsets = unnest(self._ids.take(numbered.indices[known:]))
         return numbers(ids), offsets[np.searchsorted(cuts, strings.offsets)]
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
-        self._ids = self._encode_each(self._words)
+        self._ids = _id_lists([])
+
+    def _encode_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode words. Those that need no splitting go straight to the tokenizer's model."""
+        merge, alphabet = self._tokenizer.model.tokenize, _byte_alphabet()
+        in_one_piece = pc.match_substring_regex(words.cast(pa.large_string()), _ONE_PIECE)
+        return _id_lists(
+            [token.id for token in merge(word.decode("latin-1").translate(alphabet))]
+            if is_one_piece
+            else self._encode_text(word.decode())
+            for word, is_one_piece in zip(numbers(words), numbers(in_one_piece), strict=True)
+        )
+
+
+def _id_lists(lists: Iterable[list[int]]) -> pa.Array:
+    ids, offsets = array("I"), [0]
+    for more in lists:
+        ids.extend(more)
+        offsets.append(len(ids))
+    return pa.LargeListArray.from_arrays(offsets, np.array(ids, TOKEN_TYPE))
+
 
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        encode = partial(self._tokenizer.encode, add_special_tokens=False)
-        lists = [encode(text).ids for text in texts.cast(pa.large_string()).to_pylist()]
-        offsets = offsets_of(np.fromiter(map(len, lists), np.int64))
-        return pa.LargeListArray.from_arrays(offsets, np.fromiter(chain(*lists), TOKEN_TYPE))
+def _byte_alphabet() -> str:
+    """Give each byte's character in a byte-level vocabulary: itself if visible, else a spare."""
+    latin, spares = map(chr, range(256)), map(chr, count(256))
+    return "".join(c if c.isprintable() and c != " " else next(spares) for c in latin)
 
 
 def _splits_at_words(definition: dict) -> bool:
@@ -101,7 +134,7 @@ def _splits_at_words(definition: dict) -> bool:
             or token["rstrip"]
             or token["single_word"]
             or not token["content"].startswith("<")
-            or set(token["content"]) & set(" \n.,")
+            or set(token["content"]) & set(f" \n{_PUNCTUATION}")
             for token in definition.get("added_tokens", [])
         )
     )
@@ -110,8 +143,8 @@ def _splits_at_words(definition: dict) -> bool:
 def _safe_cuts(texts: Strings) -> np.ndarray:
     """Give the byte offsets at which the byte-level split pattern is sure to split.
 
-    It does before the last white space ahead of a word, and between a letter and a full stop or
-    comma. White space ahead of ``<`` is left alone, as an added token may begin there.
+    It does before the last white space ahead of a word, and between a Latin letter and
+    punctuation. White space ahead of ``<`` is left alone, as an added token may begin there.
     """
     raw = texts.data.tobytes()
 
@@ -121,17 +154,18 @@ def _safe_cuts(texts: Strings) -> np.ndarray:
     cuts = np.zeros(len(raw) + 1, bool)
     cuts[:-2] = among(b" \n")[:-1] & ~among(_MAYBE_SPACE + b"<")[1:]
     cuts[texts.offsets[1:] - 1] = False
-    cuts[1:-1] |= among(string.ascii_letters.encode())[:-1] & among(b".,")[1:]
+    ends_letter = among(string.ascii_letters.encode()).copy()
+    ends_letter[1:] |= among(b"\xc3")[:-1] & ~among("×÷".encode())[1:]
+    cuts[1:-1] |= ends_letter[:-1] & among(_PUNCTUATION.encode())[1:]
     cuts[texts.offsets] = True
     return np.flatnonzero(cuts)
 
 
 def _pieces(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int, max_tokens: int
+    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, end_id: int, max_tokens: int
 ) -> Iterator[Columns]:
-    encoder = None
+    encoder = Encoder(*tokenizer.value)
     for batch in slices_of(batches, "text", _SLICE_BYTES):
-        encoder = encoder or Encoder(definition.value)
         ids, offsets = encoder.encode(batch["text"])
         ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         counts = -(-sizes // max_tokens)

@@ -2,7 +2,6 @@
 
 import os
 from collections import Counter
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +11,14 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tablewright.llm.packing import CapacityTree, assemble_sequences, pack_best_fit, plan_best_fit
-from tablewright.llm.tokenizing import TOKEN_TYPE, Encoder, token_pieces
+from tablewright.llm.tokenizing import TOKEN_TYPE, Encoder, load_tokenizer, token_pieces
 from tests.llm import brute_force
 from tests.llm.support import corpus, prose
 from tests.support.tables import frame, rows_of
 
 PIECES = "doc_id bigint, piece int, length bigint"
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　.,'<7é語", "  ", "the", "'s", "ll", "<|endoftext|>"]
+SPACES = " \n\t\r\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}"
+FRAGMENTS = [*SPACES, *".,!%'<7éàí×語", "  ", "the", "'s", "ll", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1)
 
 
@@ -28,8 +28,8 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoders(request) -> tuple[Encoder, Tokenizer]:
-    definition = Path(tokenizer_file(request.param)).read_text(encoding="utf-8")
-    return Encoder(definition), Tokenizer.from_str(definition)
+    file = tokenizer_file(request.param)
+    return Encoder(*load_tokenizer(file)), Tokenizer.from_file(file)
 
 
 @settings(deadline=None, max_examples=400)
