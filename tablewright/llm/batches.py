@@ -1,4 +1,8 @@
-"""Running numpy code on Spark's Arrow batches, in slices small enough for bounded memory."""
+"""Running numpy code on Spark's Arrow batches, in slices small enough for bounded memory.
+
+Both Spark and its Python workers hold several copies of a batch, outside the heap. Using this
+module therefore lowers the session's ``BATCH_BYTES_SETTING`` to 8 MB, unless it has been set.
+"""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -6,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +20,7 @@ from tablewright.llm.arrays import even_slices, offsets_of, ranges, run_offsets
 Columns = Mapping[str, np.ndarray | pa.Array | Sequence]
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # What a row weighs beside its bytes, so that empty texts fill a slice too.
 _ROW_BYTES = 128
@@ -86,6 +91,7 @@ def map_task(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_record_batch(columns, fields) for columns in function(batches))
 
+    _bound_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -140,9 +146,15 @@ def struct_column(
         results = (function(*(column[rows] for column in columns)) for rows in parts)
         return pa.concat_batches([_record_batch(r, fields) for r in results]).to_struct_array()
 
+    _bound_batches(SparkSession.active())
     return F.arrow_udf(run, schema)(*inputs)
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 8 * SLICE_BYTES)
+
+
 def _with_whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hold each batch's last group back, as the next batch may continue it."""
     held = None
