@@ -147,7 +147,8 @@ def struct_column(
         return pa.concat_batches([_record_batch(r, fields) for r in results]).to_struct_array()
 
     _bound_batches(SparkSession.active())
-    return F.arrow_udf(run, schema)(*inputs)
+    # The mark keeps Spark from computing it a second time, in a second worker, for a later filter.
+    return F.arrow_udf(run, schema).asNondeterministic()(*inputs)
 
 
 def _bound_batches(spark: SparkSession) -> None:

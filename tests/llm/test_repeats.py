@@ -20,7 +20,7 @@ from tablewright.llm.passages import (
 from tablewright.llm.repeated_bytes import find_repeated_bytes, remove_bytes
 from tests.llm import brute_force
 from tests.llm.support import corpus, prose
-from tests.support.tables import frame, rows_of, session_with
+from tests.support.tables import frame, physical_plan, rows_of, session_with
 
 SPANS = "doc_id bigint, start bigint, end bigint"
 
@@ -123,3 +123,4 @@ def test_cutting_words_leaves_the_other_white_space_alone(spark):
         (2, 1, 0, " f\n"),
         (3, 2, 2, ""),
     ]
+    assert physical_plan(cut.where("n_removed > 0")).count("ArrowEvalPython") == 1
