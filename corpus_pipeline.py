@@ -15,7 +15,7 @@ from tablewright.llm.packing import pack_best_fit
 from tablewright.llm.passages import find_repeated_passages, remove_words
 from tablewright.llm.queries import SEQUENCE_TOKENS, TOXIC_FROM, document_pieces, read_table
 from tablewright.llm.toxicity import drop_toxic, fit_toxicity
-from tablewright.storage.scratch import materialize
+from tablewright.storage.scratch import materialize, materialize_outcome
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,8 +65,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each one's result for the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's documents.
+
+    Each one's result is written as Parquet for the next to read, and only the last one's is kept.
+    """
+
+    def all_stages() -> DataFrame:
+        *filters, last = (stage for _, stage in STAGES)
+        docs = read_table(spark, sf_dir, "documents")
+        for stage in filters:
+            docs = materialize(stage(spark, docs, sf_dir))
+        return last(spark, docs, sf_dir)
+
+    return materialize_outcome(spark, all_stages)
