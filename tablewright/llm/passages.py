@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.arrays import even_slices, offsets_of, rows_of, run_offsets
+from tablewright.llm.arrays import even_slices, offsets_of, ranges, rows_of, run_offsets
 from tablewright.llm.batches import (
     SLICE_BYTES,
     Columns,
@@ -32,7 +32,7 @@ from tablewright.llm.batches import (
 from tablewright.llm.corpus import texts_of
 from tablewright.llm.hashing import PrefixHashes, mix
 from tablewright.llm.spans import SPAN_LIST, Spans, beside_spans
-from tablewright.llm.words import split_words
+from tablewright.llm.words import Words, split_words
 from tablewright.storage.scratch import materialize, materialize_outcome
 
 # Anchors in one stretch of this many words are extended together if they align with one source.
@@ -87,9 +87,10 @@ def find_repeated_passages(
 
     def steps() -> DataFrame:
         texts = texts_of(documents)
-        pairs = _with_texts(_alignments(texts, window, cover), texts)
+        stretches = _with_texts(_alignments(texts, window, cover), texts)
         schema = "doc_id long, start long, end long, high long, low long"
-        extended = materialize(map_slices(pairs, partial(_extend, window=window), schema))
+        extend = partial(_extend, window=window)
+        extended = materialize(map_slices(stretches, extend, schema, size=SLICE_BYTES // 4))
         broken_off = extended.where("high IS NOT NULL")
         owners = broken_off.groupBy("high", "low").agg(
             F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
@@ -146,15 +147,14 @@ def _alignments(texts: DataFrame, window: int, cover: DifferenceCover) -> DataFr
     sources = materialize(sources.where("source_id < last_id").drop("last_id"))
     shift = F.col("source_at") - F.col("at")
     seeds = anchors.join(sources, "anchor").where("doc_id != source_id OR at != source_at")
-    stretches = seeds.groupBy(
-        "doc_id", "source_id", shift.alias("shift"), F.floor(F.col("at") / _STRETCH_WORDS)
-    ).agg(
+    stretch = F.floor(F.col("at") / _STRETCH_WORDS).alias("stretch")
+    stretches = seeds.groupBy("doc_id", stretch, "source_id", shift.alias("shift")).agg(
         F.greatest(F.min("at") - (cover.period - 1), F.lit(0)).alias("start"),
         (F.max("at") + window).alias("end"),
     )
     return materialize(
         stretches.select(
-            *("doc_id", "start", "end", "shift", "source_id"),
+            *("doc_id", "stretch", "start", "end", "shift", "source_id"),
             F.greatest(F.col("start") + F.col("shift"), F.lit(0)).alias("source_start"),
             (F.col("end") + F.col("shift")).alias("source_end"),
         )
@@ -174,17 +174,25 @@ def _anchors(batch: pa.RecordBatch, length: int, cover: DifferenceCover) -> Iter
 
 
 def _with_texts(alignments: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add the ``text`` and ``source_text`` of alignments, fetching each distinct excerpt once."""
+    """Give each stretch its ``text`` and its ``alignments``, each with its ``source_text``."""
     own, source = ["doc_id", "start", "end"], ["source_id", "source_start", "source_end"]
-    wanted = alignments.select(own).union(alignments.select(source)).distinct()
-    # A much-copied document is asked for many excerpts, so it serves one stretch at a time.
+    extent = F.min("start").alias("start"), F.max("end").alias("end")
+    stretches = alignments.groupBy("doc_id", "stretch").agg(*extent)
+    wanted = stretches.select(own).union(alignments.select(source)).distinct()
+    # A much-copied document is asked for many excerpts, so it serves one part at a time.
     lists = wanted.groupBy("doc_id", F.floor(F.col("start") / (64 * _STRETCH_WORDS))).agg(
         F.collect_list(F.struct("start", "end")).alias("spans")
     )
     asked = texts.join(lists.select("doc_id", "spans"), "doc_id")
     schema = "doc_id long, start int, end int, text binary"
     excerpts = materialize(map_slices(asked, _excerpts, schema))
-    return alignments.join(excerpts.toDF(*source, "source_text"), source).join(excerpts, own)
+    alignment = F.struct("start", "end", "shift", "source_id", "source_start", "source_text")
+    return (
+        alignments.join(excerpts.toDF(*source, "source_text"), source)
+        .groupBy("doc_id", "stretch")
+        .agg(*extent, F.collect_list(alignment).alias("alignments"))
+        .join(excerpts, own)
+    )
 
 
 def _excerpts(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -203,21 +211,34 @@ def _excerpts(batch: pa.RecordBatch) -> Iterator[Columns]:
         }
 
 
+def _compare(batch: pa.RecordBatch, own: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Give every aligned window's first word, and whether it equals that of an earlier source."""
+    alignments, offsets = unnest(batch["alignments"])
+    start, end, shift, source_id, source_start = map(numbers, alignments.flatten()[:-1])
+    source, stretch = split_words(Strings.of(alignments.field("source_text"))), rows_of(offsets)
+    firsts = own.offsets[stretch] + start - numbers(batch["start"])[stretch]
+    lengths = np.minimum(end - start, own.offsets[stretch + 1] - firsts)
+    is_earlier = source_id < numbers(batch["doc_id"])[stretch]
+
+    bounds = offsets_of(lengths)
+    rows, words = rows_of(bounds), ranges(firsts, lengths)
+    facing = ranges(start + shift - source_start, lengths)
+    equal = (facing >= 0) & (facing < source.counts[rows]) & is_earlier[rows]
+    theirs = source.hashes()[(source.offsets[rows] + facing)[equal]]
+    equal[equal] = own.hashes()[words[equal]] == theirs
+    equal_before, windows = offsets_of(equal), ranges(bounds[:-1], (lengths - window + 1).clip(0))
+    return words[windows], equal_before[windows + window] - equal_before[windows] == window
+
+
 def _extend(batch: pa.RecordBatch, window: int) -> Iterator[Columns]:
-    """Yield the spans that match their earlier source, then the other windows' fingerprints."""
-    own, source = (split_words(Strings.of(batch[name])) for name in ("text", "source_text"))
-    doc_id, start, shift, source_id, source_start = (
-        numbers(batch[name]) for name in ("doc_id", "start", "shift", "source_id", "source_start")
-    )
+    """Yield the spans that match an earlier source, then the other windows' fingerprints."""
+    own, doc_id = split_words(Strings.of(batch["text"])), numbers(batch["doc_id"])
     hashes, rows = own.hashes(), rows_of(own.offsets)
-    positions = np.arange(len(rows)) + (start - own.offsets[:-1])[rows]
-    facing = positions + (shift - source_start)[rows]
-    equal = (facing >= 0) & (facing < source.counts[rows]) & (source_id < doc_id)[rows]
-    equal[equal] = hashes[equal] == source.hashes()[(source.offsets[rows] + facing)[equal]]
-
-    equal_before, firsts = offsets_of(equal), own.windows(window)[1]
-    matches = equal_before[firsts + window] - equal_before[firsts] == window
-    matched, broken_off = firsts[matches], firsts[~matches]
+    positions = ranges(numbers(batch["start"]), own.counts)
+    firsts, matches = _compare(batch, own, window)
+    aligned, proven = np.zeros((2, len(rows)), bool)
+    aligned[firsts] = proven[firsts[matches]] = True
+    matched, broken_off = np.flatnonzero(proven), np.flatnonzero(aligned & ~proven)
     runs = run_offsets(matched - np.arange(len(matched)), rows[matched])
     run_firsts, run_lasts = matched[runs[:-1]], matched[runs[1:] - 1]
     yield {
