@@ -25,7 +25,7 @@ from tablewright.llm.arrays import offsets_of, ranges
 from tablewright.llm.batches import Columns, map_groups, map_task, numbers
 from tablewright.llm.corpus import identified
 from tablewright.operators.joins import stack
-from tablewright.storage.scratch import materialize
+from tablewright.storage.scratch import materialize, passing_scratch
 
 _SHARD = (
     "vec_ids array<long>, vectors array<double>, "
@@ -59,6 +59,8 @@ def build_index(
     that are null, zero, hold null or non-finite components, or lack the most common length take
     no part. A repeated row counts once. An empty table gives an index that finds nothing.
     """
+    if min(pivots, depth, shard_vectors) < 1 or depth > np.iinfo(np.int16).max:
+        raise ValueError("pivots and shard_vectors must be positive, and depth from 1 to 32,767")
     vectors = materialize(_usable(embeddings))
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
     dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
@@ -93,6 +95,8 @@ def nearest_neighbours(
     share of 1 makes the search exact. Queries are broadcast in blocks of about ``block_queries``,
     each of which reads the index once.
     """
+    if min(neighbours, block_queries) < 1 or not 0 <= rerank_share <= 1:
+        raise ValueError("neighbours and block_queries must be positive, and rerank_share 0 to 1")
     spark, dimension = queries.sparkSession, index.pivots.shape[1]
     search = _Search(neighbours, rerank_share, max(rerank_least, neighbours + 1))
     usable = materialize(_usable(queries).where(F.size("embedding") == dimension))
@@ -111,6 +115,22 @@ def nearest_neighbours(
     return stack(results)
 
 
+def measure_recall(
+    index: PermutationIndex, queries: DataFrame, found: DataFrame, neighbours: int = 10
+) -> float:
+    """Give the share of the queries' true nearest ``neighbours`` that ``found`` lists for them.
+
+    The true ones come from measuring every indexed vector. ``found`` may answer more queries than
+    these, so a few of them are enough to choose a ``rerank_share`` for new data. Repeated rows
+    count once, and with nothing to find the recall is 1.
+    """
+    pair = ["query_id", "vec_id"]
+    with passing_scratch(queries.sparkSession):
+        true = nearest_neighbours(index, queries, neighbours, rerank_share=1)
+        wanted = true.count()
+        return true.join(found, pair, "left_semi").count() / wanted if wanted else 1.0
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     slim = embeddings.select(F.col("vec_id").cast("long"), "embedding")
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tablewright.llm.neighbours import build_index, nearest_neighbours
+from tablewright.llm.neighbours import build_index, measure_recall, nearest_neighbours
 from tablewright.llm.queries import embedding_neighbours
 from tests.llm import brute_force
 from tests.llm.support import read_by_id, table
@@ -42,3 +42,22 @@ def test_with_few_candidates_all_are_returned_and_ties_go_to_the_smaller_id(spar
     embeddings = spark.createDataFrame(table("embeddings", rows))
     found = nearest_neighbours(build_index(embeddings), embeddings.where("vec_id IN (0, 2)"))
     assert rows_of(found) == [(0, 1, 4, 1), (0, 2, 5, 1), (0, 3, 1, pytest.approx(5))]
+
+
+def test_measured_recall_is_that_against_brute_force(spark):
+    points = np.random.default_rng(2).normal(size=(1000, 32))
+    vectors = dict(enumerate(points.astype(np.float32).tolist()))
+    embeddings = spark.createDataFrame(table("embeddings", vectors.items()))
+    coarse = build_index(embeddings, pivots=16, depth=2)
+    queries = embeddings.where("vec_id % 100 = 0")
+    found = nearest_neighbours(coarse, queries, rerank_share=0, rerank_least=40)
+    assert 0 < measure_recall(coarse, queries, found.union(found)) == recall(found, vectors) < 0.9
+    assert measure_recall(coarse, queries.limit(0), found) == 1
+
+
+def test_impossible_sizes_are_refused(spark):
+    embeddings = spark.createDataFrame(table("embeddings", [(0, [1.0])]))
+    with pytest.raises(ValueError, match="depth"):
+        build_index(embeddings, depth=0)
+    with pytest.raises(ValueError, match="rerank_share"):
+        nearest_neighbours(build_index(embeddings), embeddings, rerank_share=15)
