@@ -4,18 +4,25 @@ Each stage takes the session, the documents that its predecessor kept, and the f
 ``labels`` and ``benchmark`` tables. All but the last return the columns that they were given.
 Rows without a ``doc_id`` are left out and rows that share one count once. Null and empty texts
 pass the filters as texts without words, and an empty table stays empty.
+
+As a command, ``corpus_pipeline.py TABLES OUTPUT`` writes the finished sequences as Parquet.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.decontamination import drop_contaminated
 from tablewright.llm.near_duplicates import drop_near_duplicates
-from tablewright.llm.packing import pack_best_fit
+from tablewright.llm.packing import assemble_sequences, pack_best_fit
 from tablewright.llm.passages import find_repeated_passages, remove_words
 from tablewright.llm.queries import SEQUENCE_TOKENS, TOXIC_FROM, document_pieces, read_table
 from tablewright.llm.toxicity import drop_toxic, fit_toxicity
-from tablewright.storage.scratch import materialize, materialize_outcome
+from tablewright.session import build_session
+from tablewright.storage.folders import Folder
+from tablewright.storage.scratch import materialize, materialize_outcome, passing_scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,3 +85,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return last(spark, docs, sf_dir)
 
     return materialize_outcome(spark, all_stages)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> str:
+    """Run all stages, write a row per sequence to a new folder under ``output``, and give its path.
+
+    The rows are those of ``assemble_sequences``. Earlier outputs are left alone, and no
+    intermediate result stays behind.
+    """
+    folder = Folder.fresh(spark, "sequences", output)
+    with passing_scratch(spark):
+        assemble_sequences(run(spark, sf_dir)).write.parquet(folder.path)
+    return folder.path
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the sequences for the tables named on the command line, and print where they are."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="folder in which to make a new one for the sequences")
+    args = parser.parse_args(arguments)
+    with build_session() as spark:
+        print(write_sequences(spark, args.tables, args.output))
+
+
+if __name__ == "__main__":
+    main()

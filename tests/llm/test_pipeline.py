@@ -1,12 +1,18 @@
 """The five stages together, on made-up documents with a planted case for each."""
 
+import os
+from pathlib import Path
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tablewright.llm.queries import read_table
+from tablewright.llm.queries import END_OF_DOCUMENT, TOKENIZER_FILE, read_table
+from tablewright.llm.tokenizing import TOKEN_TYPE
 from tablewright.storage.scratch import materialize
-from tests.llm.support import prose, table
+from tests.llm.support import prose, table, write_empty_corpus
 from tests.support.tables import rows_of, values_of
 
 
@@ -54,3 +60,20 @@ def test_odd_rows_pass_with_all_their_columns(spark, corpora):
 
 def test_an_empty_corpus_gives_no_sequences(spark, corpora):
     assert corpus_pipeline.run(spark, corpora["empty"]).count() == 0
+
+
+def test_written_sequences_decode_to_the_kept_documents(spark, tmp_path):
+    texts = {n: prose(n, 20 + 9 * n) for n in range(12)}
+    write_empty_corpus(str(tmp_path))
+    with_copy = table("documents", [*texts.items(), (12, texts[3])])
+    pq.write_table(with_copy, tmp_path / "documents.parquet")
+
+    path = corpus_pipeline.write_sequences(spark, str(tmp_path), str(tmp_path / "out"))
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}")
+    decoded = []
+    for sequence in pq.read_table(path).to_pylist():
+        pieces = np.split(np.frombuffer(sequence["ids"], TOKEN_TYPE), sequence["offsets"][1:])
+        assert all(piece[-1] == END_OF_DOCUMENT for piece in pieces)
+        decoded += zip(sequence["doc_ids"], (tokenizer.decode(p[:-1].tolist()) for p in pieces))
+    assert sorted(decoded) == list(texts.items())
+    assert list((tmp_path / "out").iterdir()) == [Path(path)]
