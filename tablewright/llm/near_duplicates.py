@@ -8,9 +8,9 @@
    links that join two classes leave. Pairs are never rows.
 
 A large neighbourhood is cut into blocks that each include its *hub*, the member in the fullest
-buckets. Among edited copies that is their original, so they are linked at linear cost. If several
-classes are left, those outside the largest are compared with every block, unless they have too many
-shingles of their own to link with anything.
+buckets, or the smallest of several. Among edited copies that is their original, so they are linked
+at linear cost. If several classes are left, those outside the largest are compared with every
+block, unless they have too many shingles of their own to link with anything.
 """
 
 from collections.abc import Iterator
@@ -122,7 +122,7 @@ def _link_distinct_sets(sketched: DataFrame, texts: DataFrame, rule: _Rule) -> D
     places = 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE)
     members = members.join(candidates.select("doc_id", "company", places.alias("places")), "doc_id")
     blocks = blocks_for(F.sum("places"), rule.block_documents).alias("blocks")
-    hub = F.max_by("doc_id", "company").alias("hub")
+    hub = F.min_by("doc_id", F.struct(-F.col("company"), "doc_id")).alias("hub")
     members, seen = materialize_measured(
         members.join(splittable(members.groupBy("leader").agg(blocks, hub)), "leader"),
         crowded=F.count_if(F.col("blocks") > 1),

@@ -11,7 +11,7 @@ from tablewright.llm.components import connected_components
 from tablewright.llm.near_duplicates import near_duplicate_classes
 from tests.llm import brute_force
 from tests.llm.support import corpus, prose
-from tests.support.tables import frame, rows_of
+from tests.support.tables import frame, rows_of, values_of
 
 
 def classes_of(spark, texts, **options) -> dict[int, int]:
@@ -83,3 +83,15 @@ def test_edited_copies_link_through_their_original_without_meeting_each_other(sp
     monkeypatch.setattr(near_duplicates, "_stray_tiles", counting_stray_tiles)
     assert set(classes_of(spark, texts, threshold=0.85, block_documents=16).values()) == {0}
     assert tiles == [0]
+
+
+def test_of_equally_central_members_the_smallest_is_the_hub(spark, monkeypatch):
+    texts = {2 * n + copy: prose(n, 200) + " more" * copy for n in range(20) for copy in (0, 1)}
+    hubs = set()
+
+    def noting_hubs(members, hub_blocks=near_duplicates._hub_blocks):
+        hubs.update(values_of(members, "hub"))
+        return hub_blocks(members)
+
+    monkeypatch.setattr(near_duplicates, "_hub_blocks", noting_hubs)
+    assert set(classes_of(spark, texts).values()) == hubs == set(range(0, 40, 2))
