@@ -20,6 +20,9 @@ def splittable(lookup: DataFrame) -> DataFrame:
 
     Spark only splits a skewed join if both sides come straight from a shuffle. A side that was
     just aggregated on the join key would be joined where it lies, so it is spread out again.
+
+    ``lookup`` must have the same rows whenever it is computed, so break the ties of its aggregates.
+    Rows are dealt out in turn, and if one changes when lost output is redone, others can go astray.
     """
     return lookup.hint("rebalance")
 
