@@ -58,7 +58,7 @@ def find_benchmark_matches(
     extended, as its ``start`` word, ``length``, ``item_id`` and ``item_start``, in that order.
 
     Null and empty texts have no words and match nothing, on either side. Repeated items count
-    once, items without an id are ignored, and different texts under one id are all searched. An
+    once. Different texts under one id are all searched, and so are those whose id is null. An
     empty benchmark matches nothing. It is broadcast in blocks of about ``block_bytes``, each of
     which costs one read of the corpus. Neither size affects the result.
     """
@@ -121,7 +121,8 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[DataFrame]:
-    items = benchmark.select("item_id", F.col("text").cast("binary")).dropna().distinct()
+    items = benchmark.select("item_id", F.col("text").cast("binary"))
+    items = items.where("text IS NOT NULL").distinct()
     total_bytes = items.agg(F.sum(F.length("text") + 8)).first()[0] or 1
     blocks = -(-total_bytes // block_bytes)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))

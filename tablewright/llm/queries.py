@@ -96,9 +96,12 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Report for each document the words and benchmark items that match for 10 words or more."""
+    """Report for each document the words and benchmark items that match for 10 words or more.
+
+    An item without an id hits words like any other, but is neither counted nor listed.
+    """
     documents, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
-    items = F.sort_array(F.array_distinct(F.col("matches.item_id").cast("array<string>")))
+    items = F.sort_array(F.array_distinct(F.array_compact("matches.item_id").cast("array<string>")))
     return find_benchmark_matches(documents, benchmark, window=10).select(
         "doc_id",
         "n_words",

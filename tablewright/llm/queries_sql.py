@@ -68,7 +68,7 @@ WITH texts AS (
 items AS (
     SELECT item_id::VARCHAR AS item, regexp_extract_all({_LOWER_TEXT}, {_PLAIN_WORD}) AS words,
            least(len(words), 10) AS width
-    FROM benchmark WHERE item_id IS NOT NULL),
+    FROM benchmark),
 hits AS (
     SELECT doc_id, item, unnest(range(d.place, d.place + d.width)) AS word
     FROM {_windows("texts, (SELECT DISTINCT width FROM items WHERE width > 0)", "width")} d

@@ -46,10 +46,10 @@ def plain_words(text: str | None) -> tuple[bytes, ...]:
 
 
 def benchmark_hits(texts: Texts, items: list[tuple], window: int) -> dict[int, tuple[set, set]]:
-    """Give each document's hit words and the items that hit them."""
+    """Give each document's hit words and the ids of the items that hit them."""
     owners = defaultdict(set)
     for item_id, text in items:
-        if item_id is not None and (words := plain_words(text)):
+        if words := plain_words(text):
             for sought in windows(words, min(window, len(words))):
                 owners[sought].add(item_id)
     lengths, hits = set(map(len, owners)), {}
@@ -59,7 +59,7 @@ def benchmark_hits(texts: Texts, items: list[tuple], window: int) -> dict[int, t
             for at, words in enumerate(windows(plain_words(text), length)):
                 if words in owners:
                     places.update(range(at, at + length))
-                    item_ids.update(owners[words])
+                    item_ids.update(owners[words] - {None})
     return hits
 
 

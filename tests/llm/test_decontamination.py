@@ -62,3 +62,12 @@ def test_matches_have_their_places_whatever_the_shard_and_block_sizes(spark):
     clean = drop_contaminated(documents, benchmark)
     assert values_of(clean, "doc_id") == [3, 4]
     assert "Exchange" not in physical_plan(clean)
+
+
+def test_an_item_without_an_id_still_condemns_the_documents_that_hold_it(spark):
+    leak = prose(1, 12)
+    documents = corpus(spark, {1: f"x {leak}", 2: prose(2, 12)})
+    benchmark = spark.createDataFrame(table("benchmark", [(None, leak), (None, None)]))
+    found = find_benchmark_matches(documents, benchmark)
+    assert rows_of(found, "doc_id", "matches") == [(1, [(1, 12, None, 0)]), (2, [])]
+    assert values_of(drop_contaminated(documents, benchmark), "doc_id") == [2]
