@@ -125,16 +125,20 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)) -> DataFrame:
     """Give revisits the ``inherited`` columns of their response, and its page as ``refers_to``.
 
-    Those are null if the response is not among ``records``. To move less, derive what is needed
-    from the payload first and let the revisits inherit that.
+    Those are null if the response is not among ``records``. Of several responses with one id, that
+    with the greatest values counts, so an intact copy wins over a damaged one. To move less,
+    derive what is needed from the payload first and let the revisits inherit that.
     """
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits = records.where(is_revisit).drop("refers_to", *inherited)
     responses = records.where(~is_revisit).select("record_id", "page_id", *inherited)
     responses = responses.toDF("refers_to_record", "refers_to", *inherited)
-    revisited = responses.join(
-        revisits.select("refers_to_record").distinct(), "refers_to_record", "left_semi"
-    ).dropDuplicates(["refers_to_record"])
+    revisited = (
+        responses.join(revisits.select("refers_to_record").distinct(), "refers_to_record", "semi")
+        .groupBy("refers_to_record")
+        .agg(F.max(F.struct(*inherited, "refers_to")).alias("response"))
+        .select("refers_to_record", "response.*")
+    )
     resolved = revisits.join(splittable(revisited), "refers_to_record", "left")
     others = records.where(~is_revisit).withColumn("refers_to", F.lit(None).cast("long"))
     return others.unionByName(resolved)

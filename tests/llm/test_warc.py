@@ -120,3 +120,12 @@ def test_damage_is_reported_per_record_and_spoils_no_other(spark, tmp_path):
         ("unfinished", "missing_segment", None),
         (None, "unreadable_archive", None),
     ]
+
+
+@pytest.mark.parametrize("blocks", [(MESSAGE[:-9], MESSAGE), (MESSAGE, MESSAGE[:-9])], ids=range(2))
+def test_a_revisit_inherits_from_the_intact_copy_of_its_response(spark, tmp_path, blocks):
+    revisit = format_record({"WARC-Type": "revisit", "WARC-Refers-To": "twice"}, RESPONSE_HEAD)
+    copies = [response("twice", block, Page_ID=7) for block in blocks]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join([*copies, revisit]))
+    revisits = resolve_revisits(read_archives(spark, str(tmp_path))).where("refers_to = 7")
+    assert rows_of(revisits, "record_type", "payload") == [("revisit", b"hello, world")]
