@@ -10,6 +10,7 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -46,6 +47,8 @@ _SEGMENT = {**_RECORD, "origin": "string", "number": "long", "total_length": "lo
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 _INTEGER = re.compile(r"-?[0-9]{1,19}")
 
+_RENAMING_THREADS = 16
+
 
 @dataclass(frozen=True)
 class ArchiveLayout:
@@ -91,9 +94,7 @@ def write_archives(
         writer = members.select(F.col("member").cast("string")).write
         writer.option("maxRecordsPerFile", layout.records_per_file)
         writer.text(folder.path, compression="none", lineSep="\0")
-    for path in find_paths(spark, folder.path, "part-*.txt"):
-        name = path.rpartition("/")[2]
-        (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.warc.gz")
+    _name_as_archives(spark, folder)
     return folder.path
 
 
@@ -148,6 +149,17 @@ def _schema(fields: dict[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in fields.items())
 
 
+def _name_as_archives(spark: SparkSession, folder: Folder) -> None:
+    """Correct the ending that Spark's text writer gives its files, many files at a time."""
+
+    def rename(path: str) -> None:
+        name = path.rpartition("/")[2]
+        (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.warc.gz")
+
+    with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+        list(pool.map(rename, find_paths(spark, folder.path, "part-*.txt")))
+
+
 def _revisits(payloads: DataFrame, least_bytes: int) -> DataFrame:
     """Pair the pages that repeat a payload with the ``original_id`` of its first page."""
     large = payloads.where(F.length("payload") >= least_bytes)
