@@ -40,14 +40,13 @@ _STEPS = 400
 class Training:
     """How a model is fitted.
 
-    ``rows_per_class`` bounds the sample of labelled rows, ``terms`` the vocabulary and
+    ``rows_per_class`` bounds the sample of distinct labelled texts, which gives the vocabulary, and
     ``sentence_pairs`` the distinct counterfactuals, of which the most frequent are used. Together
-    they bound what is collected. ``pairing`` weighs the counterfactual penalty; 0 turns it off.
+    they bound the rows collected. ``pairing`` weighs the counterfactual penalty; 0 turns it off.
     ``sparsity`` is the loss that a term must save for each unit of its weight.
     """
 
     rows_per_class: int = 10_000
-    terms: int = 1_000
     sentence_pairs: int = 20_000
     pairing: float = 10.0
     sparsity: float = 0.3
@@ -74,9 +73,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents whose ``toxic`` in ``labels`` is 0 or 1, matched by ``doc_id``.
 
-    Other and null labels, and labels without a document, are ignored; of repeated labels, toxic
-    wins. Without examples of both classes, every text scores about the share of toxic labels, or
-    0 if there are no labels. The sample is chosen by a hash of the id, so a fit is repeatable.
+    Other and null labels, and labels without a document, are ignored. Copies of a text count once,
+    under their lowest id, and if their labels differ or one has several, toxic wins. Without
+    examples of both classes, every text scores about the share of toxic labels, or 0 if there are
+    no labels. The sample is chosen by a hash of the id, so a fit is repeatable.
     """
     with passing_scratch(documents.sparkSession):
         sample, seen = materialize_measured(
@@ -87,7 +87,7 @@ def fit_toxicity(
         if not (seen["toxic"] and seen["clean"]):
             certain = 30.0 if seen["toxic"] else -30.0
             return ToxicityModel(np.zeros(0, np.uint64), np.array([0.0, certain]))
-        vocabulary = _telling_terms(sample, seen["toxic"], seen["clean"], training.terms)
+        vocabulary = _telling_terms(sample, seen["toxic"], seen["clean"])
         rows = _labelled_features(sample, vocabulary)
         pairs = _counterfactual_features(sample, vocabulary, training)
     return ToxicityModel(vocabulary, _minimize(rows, pairs, len(vocabulary), training))
@@ -141,11 +141,14 @@ def _features(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
 
 
 def _sample(texts: DataFrame, labels: DataFrame, rows_per_class: int) -> DataFrame:
-    """Draw labelled texts from each class, with the ``weight`` that restores its share."""
+    """Draw distinct labelled texts from each class, with the ``weight`` that restores its share."""
     toxic = F.col("toxic").cast("int")
     known = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic == 1).alias("toxic"))
+    # Copies are merged before the draw, or they would take the places of other texts.
+    digests = texts.select("doc_id", F.unhex(F.md5("text")).alias("digest"))
+    copies = known.join(digests, "doc_id").groupBy("digest")
     known, sizes = materialize_measured(
-        known.join(texts.select("doc_id"), "doc_id", "left_semi"),
+        copies.agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")).drop("digest"),
         toxic=F.count_if(F.col("toxic")),
         clean=F.count_if(~F.col("toxic")),
     )
@@ -161,8 +164,8 @@ def _sample(texts: DataFrame, labels: DataFrame, rows_per_class: int) -> DataFra
     return sample.withColumn("text", F.make_valid_utf8("text")).hint("rebalance")
 
 
-def _telling_terms(sample: DataFrame, toxic: int, clean: int, limit: int) -> np.ndarray:
-    """Choose the terms that lean to the toxic class, by their information gain."""
+def _telling_terms(sample: DataFrame, toxic: int, clean: int) -> np.ndarray:
+    """Give every term that leans to the toxic class. The sparsity penalty chooses among them."""
 
     def count_documents(batch: pa.RecordBatch) -> Iterator[Columns]:
         rows, terms = map(np.concatenate, zip(*_terms(_words(batch["text"])), strict=True))
@@ -176,16 +179,11 @@ def _telling_terms(sample: DataFrame, toxic: int, clean: int, limit: int) -> np.
             "clean": np.bincount(kinds[~is_toxic], minlength=width),
         }
 
-    def likelihood(a: Column, b: Column) -> Column:
-        return sum(n * F.log((n + 0.5) / (a + b + 1)) for n in (a, b))
-
     counts = map_slices(sample, count_documents, "term long, toxic long, clean long", size=2 << 20)
     with_toxic, with_clean = F.sum("toxic"), F.sum("clean")
-    gain = likelihood(with_toxic, with_clean) + likelihood(toxic - with_toxic, clean - with_clean)
     leans_toxic = (with_toxic >= min(2, toxic)) & (with_toxic / toxic > 2 * with_clean / clean)
-    ranked = counts.groupBy("term").agg(gain.alias("gain"), leans_toxic.alias("leans"))
-    best = ranked.where("leans").orderBy(F.desc("gain"), "term").limit(limit).toArrow()
-    return np.sort(best["term"].to_numpy().view(np.uint64))
+    leaning = counts.groupBy("term").agg(leans_toxic.alias("leans")).where("leans")
+    return np.sort(leaning.select("term").toArrow()["term"].to_numpy().view(np.uint64))
 
 
 def _labelled_features(sample: DataFrame, vocabulary: np.ndarray) -> pa.Table:
@@ -200,7 +198,7 @@ def _labelled_features(sample: DataFrame, vocabulary: np.ndarray) -> pa.Table:
 def _counterfactual_features(
     sample: DataFrame, vocabulary: np.ndarray, training: Training
 ) -> pa.Table:
-    """Give the distinct feature rows of sentences and their swapped forms, with their ``count``."""
+    """Give the features in which sentences and their swapped forms differ, with their ``count``."""
     groups = [[term.lower() for term in group] for group in training.identity_terms]
     identities = _words(pa.array([" ".join(map(" ".join, groups))])).hashes()
 
@@ -214,9 +212,13 @@ def _counterfactual_features(
 
     schema = f"original {SPARSE_ROW}, swapped {SPARSE_ROW}"
     pairs = map_slices(sample.select("text"), featurize, schema).where("original != swapped")
-    # Both sides have the same length and constant, so those are left out and more pairs coincide.
-    terms = [F.slice(side, 1, F.size(side) - 2).alias(side) for side in pairs.columns]
-    counted = pairs.groupBy(*terms).count()
+    # The length, the constant and the terms that both sides share cancel out in the penalty.
+    # Without them, sentences with the same swap coincide however large the vocabulary is.
+    original, swapped = (F.slice(side, 1, F.size(side) - 2) for side in pairs.columns)
+    counted = pairs.groupBy(
+        F.array_except(original, swapped).alias("original"),
+        F.array_except(swapped, original).alias("swapped"),
+    ).count()
     frequent = counted.orderBy(F.desc("count"), *pairs.columns).limit(training.sentence_pairs)
     return frequent.toArrow()
 

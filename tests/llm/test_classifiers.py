@@ -72,6 +72,31 @@ def test_a_bounded_sample_is_enough_and_the_end_of_a_long_text_counts(spark):
     assert clean < 0.3 <= toxic
 
 
+def test_every_insult_counts_however_many_there_are(spark):
+    # Made-up insults: random words, each in three toxic texts and in no clean one.
+    insults = prose(1, 1200).split()
+    examples = [(insult + "!" * n, 1) for insult in insults for n in range(3)]
+    examples += [(str(n), 0) for n in range(9000)]
+    model = fit_toxicity(*labelled(spark, examples))
+    clean, *toxic = scores(spark, model, "hello", *insults)
+    assert clean < 0.3 <= min(toxic)
+
+
+@pytest.mark.parametrize("training", [Training(), Training(rows_per_class=40)], ids=["all", "few"])
+def test_copies_of_a_long_toxic_text_count_once(spark, training):
+    # Made-up texts: random words, with an insult added to the toxic ones.
+    examples = [(prose(n, 20) + " nitwit" * (n % 5 == 0), int(n % 5 == 0)) for n in range(500)]
+    long_text = f"{prose(999, 1200)} dolt"
+    once, copied = (
+        fit_toxicity(*labelled(spark, examples + copies), training)
+        for copies in ([(long_text, 1)], [(long_text, 0)] + [(long_text, 1)] * 400)
+    )
+    clean, toxic = scores(spark, copied, prose(1000, 20), f"{prose(1000, 20)} nitwit")
+    assert clean < 0.3 <= toxic
+    assert copied.vocabulary.tolist() == once.vocabulary.tolist()
+    assert copied.weights == pytest.approx(once.weights)
+
+
 def test_languages_are_recognized_in_held_out_documents(spark, corpora):
     held_out = queries.document_languages(spark, corpora["realistic"]).where("held_out")
     judged = held_out.join(queries.read_table(spark, corpora["realistic"], "documents"), "doc_id")
