@@ -16,7 +16,8 @@ from tablewright.llm.html_outline import CONTAINERS, HEADINGS, Block, Element, O
 from tablewright.llm.templates import deduce_templates, hosted_pages
 from tablewright.storage.scratch import materialize
 
-# The search for the article enters a slot that holds this share of the prose around it.
+# The search for the article enters a slot that holds this share of the prose around it, provided
+# that it leaves no paragraph behind.
 _DOMINANT_SHARE = 0.6
 
 
@@ -80,6 +81,7 @@ class _FilledTemplate:
 
     def _main_slot(self) -> Element:
         slot = self._declared_main()
+        in_main = slot.tag == "main"
         while slot.tag != "article":
             children = [child for child in slot.children if not child.furniture]
             best = max(children, key=self._weight, default=None)
@@ -88,9 +90,27 @@ class _FilledTemplate:
             repeats = sum(child.role == best.role for child in children) > 1
             if repeats or self._weight(best) <= _DOMINANT_SHARE * self._weight(slot):
                 break
+            if self._has_paragraphs(slot, beside=best, in_main=in_main):
+                break
             slot = best
         return slot
 
+    def _has_paragraphs(self, slot: Element, beside: Element, in_main: bool = False) -> bool:
+        """Tell whether a slot has varying prose outside ``beside``, its title and its furniture.
+
+        Bare text in another box counts only within a ``main`` element, which declares it content.
+        """
+        waiting = [slot]
+        while waiting:
+            element = waiting.pop()
+            children = [child for child in element.children if not child.furniture]
+            varying, *inner = (e.prose - self._fixed[e] for e in (element, *children))
+            counts = in_main or element is slot or element.tag not in CONTAINERS
+            if counts and varying > sum(inner):
+                return True
+            waiting += [child for child in children if child is not beside and child.tag != "h1"]
+        return False
+
     def _declared_main(self) -> Element:
         """Give the weightiest ``article`` or else ``main`` element, or else the whole page.
 

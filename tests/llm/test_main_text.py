@@ -26,6 +26,11 @@ LONE_PAGES = {
     f"<form><div><a href=/>home</a></div><div><p>{LONG}</div></form>": LONG,
     f"<h1>T</h1><div class=has-sidebar><p>{LONG}</div><div>imprint</div>": f"T\n\n{LONG}",
     f"<main><section>{LONG}</section><section>y</section></main>": f"{LONG}\n\ny",
+    f"<main><p>lead</p><div><p>{LONG}</p></div></main>": f"lead\n\n{LONG}",
+    f"<main><div>lead</div><div>{LONG}</div></main>": f"lead\n\n{LONG}",
+    f"<div>a<div><div><p>{LONG}</div><ul><li>b</ul></div></div>": f"a\n\n{LONG}\n\nb",
+    f"<div class=intro><p>lead</div><div><p>{LONG}</div>": f"lead\n\n{LONG}",
+    f"<a href=#x>skip</a><aside><p>s</aside><div><p>{LONG}</div><div>imprint</div>": LONG,
     "<article><h2 class=section-header>T</h2><p>x</article>": "T\n\nx",
     "<article>a<br> <br>b<br><i>c</i><br>d": "a\n\nb c d",
     "<main><ul><li><a href=1>up</a><li><a href=2>on</ul><p><a href=3>x</a> <a href=4>y</a>": "x y",
@@ -80,6 +85,12 @@ def test_the_template_finds_the_main_slot_and_removes_the_sites_own_texts(spark)
     assert texts_of(site(spark, pages[:1])) != [articles[0]]
 
 
+def test_a_lead_beside_a_larger_box_belongs_to_the_article(spark):
+    parts = [(prose(n, 35), prose(100 + n, 65)) for n in range(12)]
+    pages = [f"<main><p>{lead}<div><p>{rest}</div><p>Share it.</main>" for lead, rest in parts]
+    assert texts_of(site(spark, pages)) == ["\n\n".join(article) for article in parts]
+
+
 def test_classes_share_an_occurrence_vector_and_nest(spark):
     pages = [page_of_site(n)[0] for n in range(36)]
     classes = deduce_templates(site(spark, pages)).collect()
