@@ -4,7 +4,7 @@ The template tells two things that no single page can: which texts the site prin
 which slot holds the bulk of the site's own writing, even on a page where that slot is short.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.batches import Columns, struct_column
 from tablewright.llm.html_outline import CONTAINERS, HEADINGS, Block, Element, Outline
-from tablewright.llm.templates import deduce_templates, hosted_pages
+from tablewright.llm.templates import Template, deduce_templates, hosted_pages
 from tablewright.storage.scratch import materialize
 
 # The search for the article enters a slot that holds this share of the prose around it, provided
@@ -34,7 +34,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     it ends. Of equal slots the first wins. A repeated row is one page; an empty table gives none.
     """
     templates = deduce_templates(pages) if templates is None else templates
-    entries = F.flatten(F.collect_list(F.arrays_zip("tokens", "prose"))).alias("template")
+    entries = F.collect_list(F.struct(*templates.drop("host").columns)).alias("template")
     by_host = materialize(templates.groupBy("host").agg(entries))
     text = struct_column(_extract, "text string", F.col("html"), F.col("host"), F.col("template"))
     beside = hosted_pages(pages).join(by_host, "host", "left")
@@ -45,14 +45,15 @@ def _extract(pages: pa.Array, hosts: pa.Array, templates: pa.Array) -> Columns:
     by_host, texts = {}, []
     for row, (page, host) in enumerate(zip(pages.to_pylist(), hosts.to_pylist(), strict=True)):
         if host not in by_host:
-            by_host[host] = {e["tokens"]: e["prose"] for e in templates[row].as_py() or []}
-        blocks = _FilledTemplate(Outline(page), by_host[host]).article()
+            by_host[host] = Template(templates[row].as_py() or [])
+        outline = Outline(page)
+        blocks = _FilledTemplate(outline, by_host[host].cuts(outline.tokens)).article()
         texts.append("\n\n".join(block.text for block in blocks))
     return {"text": texts}
 
 
 class _FilledTemplate:
-    """A page beside its template, which maps tokens to the mean prose inside them."""
+    """A page beside the template's tokens that cut it, mapped to the mean prose inside them."""
 
     def __init__(self, outline: Outline, template: dict[int, float]):
         self._outline, self._template = outline, template
@@ -80,7 +81,16 @@ class _FilledTemplate:
         return max(self._template.get(element.role, element.prose) - self._fixed[element], 0)
 
     def _main_slot(self) -> Element:
-        slot = self._declared_main()
+        """Choose among the template's slots. A tag inside one wins if that choice has no prose."""
+        declared = self._declared_main(self._outline.elements)
+        if declared.role not in self._template:
+            slots = [e for e in self._outline.elements[1:] if e.role in self._template]
+            usual = self._narrowed(self._declared_main(slots))
+            if usual in slots and self._has_paragraphs(usual, beside=declared):
+                return usual
+        return self._narrowed(declared)
+
+    def _narrowed(self, slot: Element) -> Element:
         in_main = slot.tag == "main"
         while slot.tag != "article":
             children = [child for child in slot.children if not child.furniture]
@@ -111,7 +121,7 @@ class _FilledTemplate:
             waiting += [child for child in children if child is not beside and child.tag != "h1"]
         return False
 
-    def _declared_main(self) -> Element:
+    def _declared_main(self, candidates: Iterable[Element]) -> Element:
         """Give the weightiest ``article`` or else ``main`` element, or else the whole page.
 
         One inside furniture counts only if the page has no prose elsewhere, as happens when a form
@@ -120,7 +130,7 @@ class _FilledTemplate:
         root, depths = self._outline.root, {None: 0}
         for element in self._outline.elements:
             depths[element] = depths[element.parent] + bool(element.furniture)
-        eligible = [e for e in self._outline.elements if not (depths[e] and self._weight(root))]
+        eligible = [e for e in candidates if not (depths[e] and self._weight(root))]
         declared = [element for element in eligible if element.tag in ("article", "main")]
         wrappers = [e for e in eligible if e.tag == "form" and e.end - e.first == root.end > 1]
         return max(

@@ -52,7 +52,8 @@ def deduce_templates(pages: DataFrame, least_pages: int = 8, least_share: float
 
     A row has the ``host``, ``class_id``, the number of ``pages`` with the class, its ``tokens`` in
     order, the mean ``prose`` inside each that opens an element, and the ``parent_id`` and ``slot``
-    that it lies in (null for an outermost class).
+    that it mostly lies in (null for an outermost class). ``places`` lists each such pair at which
+    it first appears on several pages.
 
     A class must be on ``least_pages`` pages and on ``least_share`` of its host's; the share also
     bounds a template at a multiple of the average page. Texts that recur without markup of their
@@ -73,19 +74,49 @@ def deduce_templates(pages: DataFrame, least_pages: int = 8, least_share: float
             .groupBy("host", "class_id", "broken", "parent_id", "slot")
             .agg(F.sum("pages").alias("pages"))
         )
-        place = F.struct("parent_id", "slot")
+        place, recurs = F.struct("parent_id", "slot"), ~F.col("broken") & (F.col("pages") > 1)
         verdicts = places.groupBy("host", "class_id").agg(
             F.sum(F.col("pages") * F.col("broken").cast("int")).alias("broken"),
             F.max_by(place, F.struct(~F.col("broken"), "pages", place)).alias("place"),
+            F.sort_array(F.collect_list(F.when(recurs, place))).alias("places"),
         )
         valid = classes.join(verdicts, ["host", "class_id"]).where(
             F.col("broken") <= _TOLERATED_SHARE * F.col("pages")
         )
-        return valid.select(*classes.columns, "place.*")
+        return valid.select(*classes.columns, "place.*", "places")
 
     return materialize_outcome(pages.sparkSession, steps)
 
 
+class Template:
+    """The nested classes of one host, from its rows of ``deduce_templates``."""
+
+    def __init__(self, classes: list[dict]):
+        classes = sorted(classes, key=lambda c: (-c["pages"], -len(c["tokens"]), -c["class_id"]))
+        self._members = dict(_members(classes))
+        self._prose = {c["class_id"]: dict(zip(c["tokens"], c["prose"])) for c in classes}
+        self._slots = {
+            c["class_id"]: {(place["parent_id"], place["slot"]) for place in (c, *c["places"])}
+            for c in classes
+        }
+
+    def cuts(self, tokens: list[int]) -> dict[int, float]:
+        """Give the tokens that cut a page into slots, each with the mean prose inside it.
+
+        A class that turns up in another slot than its own cuts nothing: it is that slot's content.
+        Where the page breaks a class or its parent, the slot is unknown and the tokens still cut.
+        """
+        sequence = [self._members[token] for token in tokens if token in self._members]
+        found = list(_check_page(sequence))
+        intact = {class_id for class_id, broken, *_ in found if not broken}
+        cuts = {}
+        for class_id, broken, parent_id, slot in found:
+            slots = self._slots[class_id]
+            if broken or (parent_id, slot) in slots or any(p not in intact for p, _ in slots):
+                cuts |= self._prose[class_id]
+        return cuts
+
+
 def _outlines(batch: pa.RecordBatch) -> Iterator[Columns]:
     rows, sequences, tallies, distinct_counts = [], [], [], []
     for row, page in enumerate(batch["html"].to_pylist()):

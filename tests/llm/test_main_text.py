@@ -91,6 +91,24 @@ def test_a_lead_beside_a_larger_box_belongs_to_the_article(spark):
     assert texts_of(site(spark, pages)) == ["\n\n".join(article) for article in parts]
 
 
+def test_a_fixed_text_outside_its_own_slots_is_content(spark):
+    motto, texts = "<blockquote>Less is more.</blockquote>", [prose(n, 30) for n in range(36)]
+    places = [(motto, "", "")] + [("", motto, ""), ("", "", motto)] * 8 + [("", "", "")] * 19
+    pages = [
+        f"<article>{quoted}<p>{text}</p>{early}<h2>Share it.</h2>{late}</article>"
+        for text, (quoted, early, late) in zip(texts, places, strict=True)
+    ]
+    assert texts_of(site(spark, pages)) == [f"Less is more.\n\n{texts[0]}", *texts[1:]]
+
+
+def test_an_article_tag_within_a_slot_does_not_displace_the_rest_of_it(spark):
+    texts = [prose(n, 30) for n in range(12)]
+    pages = [f"<div class=x><p>{text}</p></div><div>imprint</div>" for text in texts]
+    pages[0] = pages[0].replace("</p>", "</p><article>quoted</article>")
+    pages[1] = "<article>another layout</article><div>imprint</div>"
+    assert texts_of(site(spark, pages)) == [f"{texts[0]}\n\nquoted", "another layout", *texts[2:]]
+
+
 def test_classes_share_an_occurrence_vector_and_nest(spark):
     pages = [page_of_site(n)[0] for n in range(36)]
     classes = deduce_templates(site(spark, pages)).collect()
