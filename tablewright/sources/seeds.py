@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.epochs import Pair
 from tablewright.functions.instants import MICROS_PER_SECOND, instant
+from tablewright.storage.sizing import tasks_for
 
 # For each pair of the transaction table: the time of key 0, the divisor of the keys that lack
 # a source, and the divisor of the keys whose target is left for the backfill.
@@ -43,12 +44,16 @@ def generate_transactions(
 def generate_audit(
     spark: SparkSession, rows: int = 30_000, old_rows: int = 12_000, payload_bytes: int = 120
 ) -> DataFrame:
-    """Build an audit table with ids 1 to ``rows``, the first ``old_rows`` dated from March."""
+    """Build an audit table with ids 1 to ``rows``, the first ``old_rows`` dated from March.
+
+    A task makes at most a file's worth of consecutive ids, so storing them needs no shuffle.
+    """
     _refuse_negative(rows=rows, old_rows=old_rows, payload_bytes=payload_bytes)
     key = F.col("id")
     old, recent = instant(_OLD_RECORDS_FROM), instant(_RECENT_RECORDS_FROM)
     start = F.when(key <= old_rows, old).otherwise(recent)
-    return spark.range(1, rows + 1).select(
+    tasks = tasks_for(spark, rows, rows * payload_bytes)
+    return spark.range(1, rows + 1, numPartitions=tasks).select(
         key.alias("audit_record_id"),
         F.timestamp_micros(_epoch_after(start, key)).alias("created_at"),
         F.lit("a" * payload_bytes).alias("payload"),

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from tablewright.functions.instants import epoch_day, in_utc, utc_day
 from tablewright.settings import ROWS_PER_FILE
 from tablewright.storage.scratch import parquet_writer
+from tablewright.storage.sizing import MIN_ROWS_PER_FILE
 
 PARTITION = "part"
 
 FILES_PER_RANGE = 8
-MIN_ROWS_PER_FILE = 20_000
 
 _DENSITY_SAMPLES = 16
 _FILE = "_file"
