@@ -17,7 +17,7 @@ class Setting:
         return int(spark.conf.get(self.name, str(self.default)))
 
 
-# Rows per data file of a table stored by key range. Lower it for wide rows.
+# Rows per data file of a stored table, and so per task that sorts them. Lower it for wide rows.
 ROWS_PER_FILE = Setting("spark.tablewright.rowsPerFile", 1_000_000)
 
 # Rows that one commit gives each core by default: a few minutes of work.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.instants import epoch_day, in_utc, utc_day
 from tablewright.settings import ROWS_PER_FILE
 from tablewright.storage.scratch import parquet_writer
-from tablewright.storage.sizing import MIN_ROWS_PER_FILE
+from tablewright.storage.sizing import MIN_ROWS_PER_FILE, spread_in_order
 
 PARTITION = "part"
 
@@ -211,7 +211,7 @@ class Periods(Layout):
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         # The key is part of the range, so a bulk import with a single timestamp is split too.
-        return rows.repartitionByRange(*self.columns)
+        return spread_in_order(rows, self.columns)
 
     def not_after(self, time: str, bound: Column) -> Column:
         if time != self.time:

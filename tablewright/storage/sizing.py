@@ -1,9 +1,12 @@
 """Giving a step as many tasks as its rows need, so that no task grows with the table."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablewright.functions.basics import sum_or_zero
 from tablewright.settings import ROWS_PER_FILE
 
 MIN_ROWS_PER_FILE = 20_000
@@ -16,5 +19,22 @@ def tasks_for(spark: SparkSession, rows: int, text_bytes: int) -> int:
     return max(1, busy_cores, _files_for(spark, rows, text_bytes))
 
 
+def spread_in_order(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Measure rows now, and shuffle them into ranges that hold about a file's worth at most.
+
+    Adaptive execution merges ranges but never splits one, so it only gets to size small inputs.
+    """
+    spark, size = rows.sparkSession, rows.agg(*_size_of(rows)).first()
+    if _files_for(spark, *size) <= 1:
+        return rows.repartitionByRange(*order_by)
+    return rows.repartitionByRange(tasks_for(spark, *size), *order_by)
+
+
+def _size_of(rows: DataFrame) -> list[Column]:
+    texts = [name.replace("`", "``") for name, kind in rows.dtypes if kind in ("string", "binary")]
+    text_bytes = sum((sum_or_zero(F.octet_length(f"`{name}`")) for name in texts), F.lit(0))
+    return [F.count("*").alias("rows"), text_bytes.alias("text_bytes")]
+
+
 def _files_for(spark: SparkSession, rows: int, text_bytes: int) -> int:
     return math.ceil(max(rows / ROWS_PER_FILE.of(spark), text_bytes / TEXT_BYTES_PER_FILE))

@@ -12,6 +12,7 @@ from tablewright.operators.joins import stack
 from tablewright.storage.folders import Folder, unique_name
 from tablewright.storage.layouts import PARTITION, KeyRanges
 from tablewright.storage.scratch import materialize
+from tablewright.storage.sizing import spread_in_order
 from tablewright.storage.tables import StoredTable
 from tablewright.storage.workspace import Workspace
 
@@ -23,7 +24,7 @@ def cluster_table(
 
     Parquet's min/max statistics then let a range read skip the other files, as an index would.
     """
-    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    ordered = spread_in_order(rows, order_by).sortWithinPartitions(*order_by)
     return workspace.save(name, ordered)
 
 

@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright import Workspace
 from tablewright.queries.catalog import all_queries
+from tablewright.queries.ledger import AUDIT_KEY, AUDIT_LAYOUT, AUDIT_TIME, CUTOFF
 from tablewright.settings import ROWS_PER_FILE
 from tablewright.sources.seeds import generate_audit
-from tablewright.storage import sizing
+from tablewright.storage import sizing, upkeep
 from tablewright.storage.layouts import Periods
 from tests.support.tables import session_with, values_of
 
@@ -18,6 +20,7 @@ MOST_ROWS = 2 * FILE_ROWS
 
 STORING_BY_MONTH = [
     "seed_audit_table",
+    "analyze_tables",
 ]
 
 
@@ -61,3 +64,25 @@ def test_records_are_generated_a_file_per_task(session, files_per_core):
 def test_wide_records_are_generated_in_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(sizing, "TEXT_BYTES_PER_FILE", 10_000)
     assert task_sizes(generate_audit(spark, 300, payload_bytes=1000)) == [10] * 30
+
+
+@pytest.mark.parametrize("rows", [3000, 12_000])
+def test_records_of_one_instant_are_spread_over_tasks_at_any_size(session, rows):
+    records = generate_audit(session, rows).withColumn(AUDIT_TIME, F.lit(CUTOFF))
+    sizes = task_sizes(AUDIT_LAYOUT.arrange(records))
+    assert sum(sizes) == rows
+    assert max(sizes) <= MOST_ROWS
+
+
+def test_wide_records_are_arranged_in_more_tasks(session, monkeypatch):
+    records = generate_audit(session, 300, payload_bytes=1000).withColumnRenamed("payload", "a.b")
+    monkeypatch.setattr(sizing, "TEXT_BYTES_PER_FILE", 30_000)
+    assert len(task_sizes(AUDIT_LAYOUT.arrange(records))) == 10
+
+
+def test_clustered_files_keep_their_size(session):
+    records = generate_audit(session, 6000)
+    stored = upkeep.cluster_table(records, [AUDIT_TIME, AUDIT_KEY], Workspace(session), "records")
+    sizes = values_of(stored.groupBy("_metadata.file_name").count(), "count")
+    assert sum(sizes) == 6000
+    assert max(sizes) <= MOST_ROWS
