@@ -22,7 +22,7 @@ def expire_months(table: StoredTable, cutoff: datetime) -> None:
         table.drop_partitions([month for month in months if month < boundary])
         if boundary in months:
             kept = table.read_partitions([boundary]).where(is_retained(layout.time, cutoff))
-            table.replace([boundary], kept)
+            table.replace([boundary], layout.arrange_if_crowded(kept))
 
 
 def drop_expired_partitions(table: StoredTable, cutoff: datetime) -> DataFrame:

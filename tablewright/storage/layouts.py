@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.instants import epoch_day, in_utc, utc_day
 from tablewright.settings import ROWS_PER_FILE
 from tablewright.storage.scratch import parquet_writer
-from tablewright.storage.sizing import MIN_ROWS_PER_FILE, spread_in_order
+from tablewright.storage.sizing import MIN_ROWS_PER_FILE, is_crowded, spread_in_order
 
 PARTITION = "part"
 
@@ -51,6 +51,13 @@ class Layout(ABC):
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that writing them gives few, evenly filled files."""
 
+    def arrange_if_crowded(self, rows: DataFrame) -> DataFrame:
+        """Leave rows read from a table where they lie, unless one task would sort too many.
+
+        Spark packs files into tasks by their compressed size, however many rows they hold.
+        """
+        return self.arrange(rows) if is_crowded(rows) else rows
+
     @property
     def is_undivided(self) -> bool:
         """Whether every row falls in partition 0."""

@@ -12,6 +12,8 @@ from tablewright.settings import ROWS_PER_FILE
 MIN_ROWS_PER_FILE = 20_000
 TEXT_BYTES_PER_FILE = 2**27
 
+_MOST_FILES_PER_TASK = 2
+
 
 def tasks_for(spark: SparkSession, rows: int, text_bytes: int) -> int:
     """Give one task for each file's worth of rows, or more if cores would be left idle."""
@@ -30,6 +32,13 @@ def spread_in_order(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(tasks_for(spark, *size), *order_by)
 
 
+def is_crowded(rows: DataFrame) -> bool:
+    """Tell whether some task has several files' worth of ``rows``."""
+    per_task = rows.groupBy(F.spark_partition_id()).agg(*_size_of(rows))
+    count, text_bytes = per_task.agg(F.max("rows"), F.max("text_bytes")).first()
+    return _files_for(rows.sparkSession, count or 0, text_bytes or 0) > _MOST_FILES_PER_TASK
+
+
 def _size_of(rows: DataFrame) -> list[Column]:
     texts = [name.replace("`", "``") for name, kind in rows.dtypes if kind in ("string", "binary")]
     text_bytes = sum((sum_or_zero(F.octet_length(f"`{name}`")) for name in texts), F.lit(0))

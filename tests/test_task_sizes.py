@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright import Workspace
+from tablewright import StoredTable, Workspace, load_table
+from tablewright.jobs import bulk_retention
 from tablewright.queries.catalog import all_queries
 from tablewright.queries.ledger import AUDIT_KEY, AUDIT_LAYOUT, AUDIT_TIME, CUTOFF
 from tablewright.settings import ROWS_PER_FILE
@@ -21,6 +22,7 @@ MOST_ROWS = 2 * FILE_ROWS
 STORING_BY_MONTH = [
     "seed_audit_table",
     "analyze_tables",
+    "clean_up_after_purge",
 ]
 
 
@@ -48,6 +50,13 @@ def task_sizes(rows: DataFrame) -> list[int]:
     return values_of(rows.groupBy(F.spark_partition_id()).count(), "count")
 
 
+def april_records(session: SparkSession) -> StoredTable:
+    """Store 6000 records a second apart, of which the first 3000 are expired."""
+    time = F.timestamp_seconds(F.col(AUDIT_KEY) - 3001 + int(CUTOFF.timestamp()))
+    records = generate_audit(session, 6000).withColumn(AUDIT_TIME, time)
+    return load_table(Workspace(session), "records", records, AUDIT_LAYOUT)
+
+
 @pytest.mark.parametrize("name", STORING_BY_MONTH)
 def test_no_task_sorts_much_more_than_a_file_of_records(session, folders, sorted_rows, name):
     all_queries()[name](session, folders["awkward"])
@@ -86,3 +95,16 @@ def test_clustered_files_keep_their_size(session):
     sizes = values_of(stored.groupBy("_metadata.file_name").count(), "count")
     assert sum(sizes) == 6000
     assert max(sizes) <= MOST_ROWS
+
+
+def test_the_month_of_the_cutoff_is_rewritten_in_small_tasks(session, sorted_rows):
+    table = april_records(session)
+    bulk_retention.expire_months(table, CUTOFF)
+    assert values_of(table.read(), AUDIT_KEY) == list(range(3001, 6001))
+    assert max(sorted_rows) <= MOST_ROWS
+
+
+@pytest.mark.parametrize("rows", [0, 3000])
+def test_rows_in_small_tasks_are_not_shuffled_again(session, rows):
+    records = generate_audit(session, rows)
+    assert AUDIT_LAYOUT.arrange_if_crowded(records) is records
