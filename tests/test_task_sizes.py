@@ -23,6 +23,7 @@ STORING_BY_MONTH = [
     "seed_audit_table",
     "analyze_tables",
     "clean_up_after_purge",
+    "drop_expired_partitions",
 ]
 
 
