@@ -70,6 +70,8 @@ def delete_rows(
         kept = delete_where(table.read_partitions(surviving), predicate)
         if survivors_among is not None:
             kept = kept.where(survivors_among)
+        if surviving:
+            kept = table.layout.arrange_if_crowded(kept)
         doomed = sum(entry.matching for entry in census)
         if spare is not None and touched:
             matching = table.read_partitions(touched).where(predicate)

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright import StoredTable, Workspace, load_table
-from tablewright.jobs import bulk_retention
+from tablewright.jobs import bulk_retention, purge
 from tablewright.queries.catalog import all_queries
 from tablewright.queries.ledger import AUDIT_KEY, AUDIT_LAYOUT, AUDIT_TIME, CUTOFF
 from tablewright.settings import ROWS_PER_FILE
 from tablewright.sources.seeds import generate_audit
 from tablewright.storage import sizing, upkeep
 from tablewright.storage.layouts import Periods
-from tests.support.tables import session_with, values_of
+from tests.support.tables import session_with, unpaused, values_of
 
 FILE_ROWS = 500
 
@@ -24,6 +24,7 @@ STORING_BY_MONTH = [
     "analyze_tables",
     "clean_up_after_purge",
     "drop_expired_partitions",
+    "generated_purge_run",
 ]
 
 
@@ -109,3 +110,12 @@ def test_the_month_of_the_cutoff_is_rewritten_in_small_tasks(session, sorted_row
 def test_rows_in_small_tasks_are_not_shuffled_again(session, rows):
     records = generate_audit(session, rows)
     assert AUDIT_LAYOUT.arrange_if_crowded(records) is records
+
+
+def test_a_purge_ranks_and_rewrites_in_small_tasks(session, sorted_rows):
+    table = april_records(session)
+    run = purge.purge_expired(table, AUDIT_TIME, CUTOFF, unpaused(1100))
+    assert values_of(run.report(), "last_key") == [1100, 2200, 3000]
+    assert values_of(table.read(), AUDIT_KEY) == list(range(3001, 6001))
+    assert max(values_of(run.doomed.blocks.groupBy("_block").count(), "count")) <= MOST_ROWS
+    assert max(sorted_rows) <= MOST_ROWS
