@@ -32,6 +32,17 @@ def spread_in_order(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(tasks_for(spark, *size), *order_by)
 
 
+def spread_by_key(rows: DataFrame, key: str) -> DataFrame:
+    """Measure rows now, and give each task about a file's worth to group by ``key``.
+
+    Meant for keys that hardly repeat, as rows are then not combined before the shuffle.
+    """
+    spark, size = rows.sparkSession, rows.agg(*_size_of(rows)).first()
+    if _files_for(spark, *size) <= 1:
+        return rows
+    return rows.repartition(tasks_for(spark, *size), key)
+
+
 def is_crowded(rows: DataFrame) -> bool:
     """Tell whether some task has several files' worth of ``rows``."""
     per_task = rows.groupBy(F.spark_partition_id()).agg(*_size_of(rows))

@@ -12,7 +12,7 @@ from tablewright.operators.joins import stack
 from tablewright.storage.folders import Folder, unique_name
 from tablewright.storage.layouts import PARTITION, KeyRanges
 from tablewright.storage.scratch import materialize
-from tablewright.storage.sizing import spread_in_order
+from tablewright.storage.sizing import spread_by_key, spread_in_order
 from tablewright.storage.tables import StoredTable
 from tablewright.storage.workspace import Workspace
 
@@ -103,7 +103,8 @@ def storage_report(table: StoredTable, payload: str, by: Column) -> tuple[DataFr
         )
     )
     leftovers = files.where("NOT live").select("file_path", "row_count", "file_size")
-    records = rows.groupBy(table.key).agg(F.max(F.struct("live", "period", "bytes")).alias("best"))
+    copies = rows.select(table.key, F.struct("live", "period", "bytes").alias("_copy"))
+    records = spread_by_key(copies, table.key).groupBy(table.key).agg(F.max("_copy").alias("best"))
     live = F.col("live")
     report = stack([records.select("best.*", F.lit(1).alias("rows")), files]).groupBy("period")
     sums = {

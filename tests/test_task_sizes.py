@@ -12,7 +12,7 @@ from tablewright.settings import ROWS_PER_FILE
 from tablewright.sources.seeds import generate_audit
 from tablewright.storage import sizing, upkeep
 from tablewright.storage.layouts import Periods
-from tests.support.tables import session_with, unpaused, values_of
+from tests.support.tables import rows_of, session_with, unpaused, values_of
 
 FILE_ROWS = 500
 
@@ -25,6 +25,7 @@ STORING_BY_MONTH = [
     "clean_up_after_purge",
     "drop_expired_partitions",
     "generated_purge_run",
+    "leftover_storage_report",
 ]
 
 
@@ -48,6 +49,21 @@ def sorted_rows(monkeypatch) -> list[int]:
     return sizes
 
 
+@pytest.fixture
+def grouped_rows(spark, monkeypatch) -> list[int]:
+    """Collect the number of rows that each task has when records are grouped by their key."""
+    frame_type = type(spark.range(0))
+    sizes, group = [], frame_type.groupBy
+
+    def measured_group(rows, *columns):
+        if any(isinstance(column, str) and column == AUDIT_KEY for column in columns):
+            sizes.extend(task_sizes(rows))
+        return group(rows, *columns)
+
+    monkeypatch.setattr(frame_type, "groupBy", measured_group)
+    return sizes
+
+
 def task_sizes(rows: DataFrame) -> list[int]:
     return values_of(rows.groupBy(F.spark_partition_id()).count(), "count")
 
@@ -119,3 +135,11 @@ def test_a_purge_ranks_and_rewrites_in_small_tasks(session, sorted_rows):
     assert values_of(table.read(), AUDIT_KEY) == list(range(3001, 6001))
     assert max(values_of(run.doomed.blocks.groupBy("_block").count(), "count")) <= MOST_ROWS
     assert max(sorted_rows) <= MOST_ROWS
+
+
+def test_live_and_leftover_copies_meet_in_small_tasks(session, grouped_rows):
+    table = april_records(session)
+    bulk_retention.expire_months(table, CUTOFF)
+    report, _ = upkeep.storage_report(table, "payload", by=F.lit("all"))
+    assert rows_of(report, "live_rows", "purged_rows") == [(3000, 3000)]
+    assert max(grouped_rows) <= MOST_ROWS
