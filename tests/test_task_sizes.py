@@ -26,6 +26,7 @@ STORING_BY_MONTH = [
     "drop_expired_partitions",
     "generated_purge_run",
     "leftover_storage_report",
+    "maintenance_cycle",
 ]
 
 
