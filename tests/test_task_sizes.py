@@ -27,6 +27,7 @@ STORING_BY_MONTH = [
     "generated_purge_run",
     "leftover_storage_report",
     "maintenance_cycle",
+    "progress_views",
 ]
 
 
