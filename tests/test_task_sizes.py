@@ -28,6 +28,7 @@ STORING_BY_MONTH = [
     "leftover_storage_report",
     "maintenance_cycle",
     "progress_views",
+    "purge_and_restore",
 ]
 
 
