@@ -29,6 +29,7 @@ STORING_BY_MONTH = [
     "maintenance_cycle",
     "progress_views",
     "purge_and_restore",
+    "purge_expired",
 ]
 
 
