@@ -30,6 +30,7 @@ STORING_BY_MONTH = [
     "progress_views",
     "purge_and_restore",
     "purge_expired",
+    "purge_paused_by_health",
 ]
 
 
