@@ -31,6 +31,7 @@ STORING_BY_MONTH = [
     "purge_and_restore",
     "purge_expired",
     "purge_paused_by_health",
+    "purge_skipping_held",
 ]
 
 
