@@ -32,6 +32,7 @@ STORING_BY_MONTH = [
     "purge_expired",
     "purge_paused_by_health",
     "purge_skipping_held",
+    "purge_until_complete",
 ]
 
 
