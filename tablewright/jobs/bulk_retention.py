@@ -51,7 +51,7 @@ def rebuild_and_swap(table: StoredTable, view: str, keep: Column) -> StoredTable
     Readers see all of the old table or all of the new one. The old one stays, as the way back.
     """
     with table.lock:
-        kept = table.read(keep)
+        kept = table.layout.arrange_if_crowded(table.read(keep))
         rebuilt = load_table(table.workspace, unique_name(view), kept, table.layout, arranged=True)
         publish_as(rebuilt, view)
     return rebuilt

@@ -33,6 +33,7 @@ STORING_BY_MONTH = [
     "purge_paused_by_health",
     "purge_skipping_held",
     "purge_until_complete",
+    "rebuild_and_swap",
 ]
 
 
@@ -150,3 +151,10 @@ def test_live_and_leftover_copies_meet_in_small_tasks(session, grouped_rows):
     report, _ = upkeep.storage_report(table, "payload", by=F.lit("all"))
     assert rows_of(report, "live_rows", "purged_rows") == [(3000, 3000)]
     assert max(grouped_rows) <= MOST_ROWS
+
+
+def test_a_table_is_rebuilt_in_small_tasks(session, sorted_rows):
+    keep = F.col(AUDIT_KEY) > 1000
+    rebuilt = bulk_retention.rebuild_and_swap(april_records(session), "current", keep)
+    assert values_of(rebuilt.read(), AUDIT_KEY) == list(range(1001, 6001))
+    assert max(sorted_rows) <= MOST_ROWS
