@@ -34,6 +34,7 @@ STORING_BY_MONTH = [
     "purge_skipping_held",
     "purge_until_complete",
     "rebuild_and_swap",
+    "recover_killed_run",
 ]
 
 
