@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.errors import ConstraintViolation
 from tablewright.functions.basics import sum_or_zero
 from tablewright.operators.joins import distinct_keys, stack
+from tablewright.storage.sizing import spread_by_key
 
 
 def check_constraints(
@@ -40,7 +41,9 @@ def check_constraints(
 def enforce_constraints(rows: DataFrame, name: str, key: str, required: Sequence[str] = ()) -> None:
     """Raise ``ConstraintViolation`` if a key repeats or a key or required value is null."""
     not_null = {f"null_{column}": column for column in (key, *required)}
-    counts = check_constraints(rows, unique={f"repeated_{key}": key}, not_null=not_null)
+    keys = spread_by_key(rows.select(key).where(F.col(key).isNotNull()), key)
+    repeats = check_constraints(keys, unique={f"repeated_{key}": key})
+    counts = repeats.union(check_constraints(rows, not_null=not_null))
     if violations := dict(counts.where(F.col("violations") > 0).collect()):
         raise ConstraintViolation(f"the rows for {name} break its rules: {violations}")
 

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright import StoredTable, Workspace, load_table
+from tablewright.errors import ConstraintViolation
 from tablewright.jobs import bulk_retention, purge
 from tablewright.queries.catalog import all_queries
 from tablewright.queries.ledger import AUDIT_KEY, AUDIT_LAYOUT, AUDIT_TIME, CUTOFF
+from tablewright.reports.constraints import enforce_constraints
 from tablewright.settings import ROWS_PER_FILE
 from tablewright.sources.seeds import generate_audit
 from tablewright.storage import sizing, upkeep
@@ -35,6 +37,7 @@ STORING_BY_MONTH = [
     "purge_until_complete",
     "rebuild_and_swap",
     "recover_killed_run",
+    "reset_and_load_tables",
 ]
 
 
@@ -159,3 +162,10 @@ def test_a_table_is_rebuilt_in_small_tasks(session, sorted_rows):
     rebuilt = bulk_retention.rebuild_and_swap(april_records(session), "current", keep)
     assert values_of(rebuilt.read(), AUDIT_KEY) == list(range(1001, 6001))
     assert max(sorted_rows) <= MOST_ROWS
+
+
+def test_repeated_keys_are_found_in_small_tasks(session, grouped_rows):
+    keys = session.range(6000, numPartitions=1).select((F.col("id") % 5997).alias(AUDIT_KEY))
+    with pytest.raises(ConstraintViolation, match=f"'repeated_{AUDIT_KEY}': 3}}"):
+        enforce_constraints(keys, "records", AUDIT_KEY)
+    assert max(grouped_rows) <= MOST_ROWS
