@@ -38,6 +38,7 @@ STORING_BY_MONTH = [
     "rebuild_and_swap",
     "recover_killed_run",
     "reset_and_load_tables",
+    "resume_purge",
 ]
 
 
