@@ -39,6 +39,7 @@ STORING_BY_MONTH = [
     "recover_killed_run",
     "reset_and_load_tables",
     "resume_purge",
+    "table_size_profile",
 ]
 
 
