@@ -21,11 +21,13 @@ from tablewright.operators.deletes import (
     is_at_or_before,
     is_expired,
 )
+from tablewright.operators.joins import distinct_keys
 from tablewright.operators.numbering import POSITION, batch_at, batches_for, number_rows
 from tablewright.plans.manifests import delete_batches, delete_manifest
 from tablewright.plans.saved import Plan, read_delete_plan
 from tablewright.storage.layouts import Months
 from tablewright.storage.scratch import materialize, materialize_measured
+from tablewright.storage.sizing import sized_for_join
 from tablewright.storage.tables import Gate, StoredTable
 
 PURGE_OPTIONS = RunOptions(batch_size=3000)
@@ -55,9 +57,10 @@ class Purge(BatchRun):
     ):
         self.time = time
         self.cutoff = cutoff
-        self.held = None if held is None else materialize(held.select(table.key))
-        expired = expired_rows(table, time, cutoff).select(time, table.key)
-        free = expired if self.held is None else delete_by_keys(expired, self.held, table.key)
+        self.held = None if held is None else materialize(distinct_keys(held, table.key))
+        free = expired_rows(table, time, cutoff).select(time, table.key)
+        if self.held is not None:
+            free = delete_by_keys(free, sized_for_join(self.held, free, [table.key]), table.key)
         self.doomed = number_rows(free, [time, table.key])
         if plan is None:
             count = batches_for(self.doomed.count, options.batch_size)

@@ -12,6 +12,7 @@ from tablewright.operators.deletes import cascade_delete, delete_where
 from tablewright.operators.joins import distinct_keys
 from tablewright.operators.merges import unmatched
 from tablewright.operators.updates import Change, update_from, update_where
+from tablewright.storage.sizing import sized_for_join
 from tablewright.storage.tables import Gate, StoredTable, WorkSet
 
 
@@ -75,7 +76,8 @@ def delete_rows(
         doomed = sum(entry.matching for entry in census)
         if spare is not None and touched:
             matching = table.read_partitions(touched).where(predicate)
-            spared = table.freeze(matching.join(distinct_keys(spare, table.key), table.key, "semi"))
+            keys = sized_for_join(distinct_keys(spare, table.key), matching, [table.key])
+            spared = table.freeze(matching.join(keys, table.key, "semi"))
             kept = kept.unionByName(table.layout.arrange(spared.rows))
             doomed -= spared.count
         if expected_rows not in (None, doomed):

@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.basics import sum_or_zero
-from tablewright.settings import ROWS_PER_FILE
+from tablewright.settings import MAX_BROADCAST_KEYS, ROWS_PER_FILE
 
 MIN_ROWS_PER_FILE = 20_000
 TEXT_BYTES_PER_FILE = 2**27
 
 _MOST_FILES_PER_TASK = 2
+_MOST_BROADCAST_TEXT_BYTES = 2**24
 
 
 def tasks_for(spark: SparkSession, rows: int, text_bytes: int) -> int:
@@ -43,6 +44,19 @@ def spread_by_key(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(tasks_for(spark, *size), key)
 
 
+def sized_for_join(keys: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Measure keys now, and make them the right side of a join that leaves no task crowded.
+
+    Few keys are broadcast, and ``rows`` stay where they lie. Many get a task per file's worth of
+    both sides, and Spark shuffles ``rows`` to match. Meant for keys that hardly repeat.
+    """
+    spark, (key_count, key_bytes) = keys.sparkSession, keys.agg(*_size_of(keys)).first()
+    if key_count <= MAX_BROADCAST_KEYS.of(spark) and key_bytes <= _MOST_BROADCAST_TEXT_BYTES:
+        return F.broadcast(keys)
+    row_count, row_bytes = rows.agg(*_size_of(rows)).first()
+    return keys.repartition(tasks_for(spark, key_count + row_count, key_bytes + row_bytes), *on)
+
+
 def is_crowded(rows: DataFrame) -> bool:
     """Tell whether some task has several files' worth of ``rows``."""
     per_task = rows.groupBy(F.spark_partition_id()).agg(*_size_of(rows))

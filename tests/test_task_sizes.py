@@ -1,4 +1,4 @@
-"""The rows that one task sorts or groups must not grow with the table."""
+"""The rows that one task sorts, groups or joins must not grow with the table."""
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +10,11 @@ from tablewright.jobs import bulk_retention, purge
 from tablewright.queries.catalog import all_queries
 from tablewright.queries.ledger import AUDIT_KEY, AUDIT_LAYOUT, AUDIT_TIME, CUTOFF
 from tablewright.reports.constraints import enforce_constraints
-from tablewright.settings import ROWS_PER_FILE
+from tablewright.settings import MAX_BROADCAST_KEYS, ROWS_PER_FILE
 from tablewright.sources.seeds import generate_audit
 from tablewright.storage import sizing, upkeep
 from tablewright.storage.layouts import Periods
-from tests.support.tables import rows_of, session_with, unpaused, values_of
+from tests.support.tables import executed_plan, rows_of, session_with, unpaused, values_of
 
 FILE_ROWS = 500
 
@@ -78,6 +78,24 @@ def grouped_rows(spark, monkeypatch) -> list[int]:
     return sizes
 
 
+@pytest.fixture
+def joined_rows(session, monkeypatch) -> list[int]:
+    """Collect the number of rows that each task yields in joins with too many keys to broadcast."""
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(MAX_BROADCAST_KEYS.name, "100")
+    frame_type = type(session.range(0))
+    sizes, join = [], frame_type.join
+
+    def measured_join(rows, other, on=None, how=None):
+        joined = join(rows, other, on, how)
+        if AUDIT_KEY in rows.columns and AUDIT_KEY in other.columns:
+            sizes.extend(task_sizes(joined))
+        return joined
+
+    monkeypatch.setattr(frame_type, "join", measured_join)
+    return sizes
+
+
 def task_sizes(rows: DataFrame) -> list[int]:
     return values_of(rows.groupBy(F.spark_partition_id()).count(), "count")
 
@@ -89,6 +107,12 @@ def april_records(session: SparkSession) -> StoredTable:
     return load_table(Workspace(session), "records", records, AUDIT_LAYOUT)
 
 
+def even_keys(session: SparkSession) -> DataFrame:
+    """List every other key of ``april_records`` twice, with a null and some unknown keys."""
+    keys = session.range(0, 6100, 2).select(F.nullif("id", F.lit(0)).alias(AUDIT_KEY))
+    return keys.union(keys)
+
+
 @pytest.mark.parametrize("name", STORING_BY_MONTH)
 def test_no_task_sorts_much_more_than_a_file_of_records(session, folders, sorted_rows, name):
     all_queries()[name](session, folders["awkward"])
@@ -171,3 +195,20 @@ def test_repeated_keys_are_found_in_small_tasks(session, grouped_rows):
     with pytest.raises(ConstraintViolation, match=f"'repeated_{AUDIT_KEY}': 3}}"):
         enforce_constraints(keys, "records", AUDIT_KEY)
     assert max(grouped_rows) <= MOST_ROWS
+
+
+def test_held_records_are_passed_over_in_small_tasks(session, joined_rows):
+    table = april_records(session)
+    run = purge.purge_expired(table, AUDIT_TIME, CUTOFF, unpaused(1000), even_keys(session))
+    assert values_of(run.report(), "last_key") == [1999, 2999]
+    assert values_of(table.read(), AUDIT_KEY) == [*range(2, 3001, 2), *range(3001, 6001)]
+    assert max(joined_rows) <= FILE_ROWS
+
+
+@pytest.mark.parametrize(("key_bytes", "broadcast"), [(10, True), (200_000, False)])
+def test_few_keys_are_broadcast_unless_they_are_long(session, key_bytes, broadcast):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    keys = session.range(100).select(F.lpad(F.col("id").cast("string"), key_bytes, "0").alias("k"))
+    rows = session.range(3000).select(F.col("id").cast("string").alias("k"))
+    plan = executed_plan(rows.join(sizing.sized_for_join(keys, rows, ["k"]), "k", "anti"))
+    assert ("BroadcastHashJoin" in plan, "hashpartitioning" in plan) == (broadcast, not broadcast)
