@@ -209,9 +209,10 @@ class RepeatedPurge(BatchRun):
     def _rows_by_pass(self, table: StoredTable, name: str) -> DataFrame:
         """Count the table's expired rows by the first pass, as ``batch_no``, that is free to go."""
         held, key = self.releases.withColumn("held", F.lit(True)), table.key
-        expired = expired_rows(table, self.time, self.cutoff).select(key).join(held, key, "left")
+        expired = expired_rows(table, self.time, self.cutoff).select(key)
+        marked = expired.join(sized_for_join(held, expired, [key]), key, "left")
         pass_no = F.when(F.col("held"), F.col("pass_no")).otherwise(1).alias("batch_no")
-        return expired.groupBy(pass_no).agg(F.count("*").alias(name))
+        return marked.groupBy(pass_no).agg(F.count("*").alias(name))
 
     def _last_pass(self, wave: Wave) -> int:
         return self.plan.between(wave.last, wave.last).first().batch_no

@@ -14,7 +14,7 @@ from tablewright.settings import MAX_BROADCAST_KEYS, ROWS_PER_FILE
 from tablewright.sources.seeds import generate_audit
 from tablewright.storage import sizing, upkeep
 from tablewright.storage.layouts import Periods
-from tests.support.tables import executed_plan, rows_of, session_with, unpaused, values_of
+from tests.support.tables import NOW, executed_plan, rows_of, session_with, unpaused, values_of
 
 FILE_ROWS = 500
 
@@ -212,3 +212,13 @@ def test_few_keys_are_broadcast_unless_they_are_long(session, key_bytes, broadca
     rows = session.range(3000).select(F.col("id").cast("string").alias("k"))
     plan = executed_plan(rows.join(sizing.sized_for_join(keys, rows, ["k"]), "k", "anti"))
     assert ("BroadcastHashJoin" in plan, "hashpartitioning" in plan) == (broadcast, not broadcast)
+
+
+def test_records_are_dealt_to_their_passes_in_small_tasks(session, joined_rows):
+    table = april_records(session)
+    release = F.when(F.col(AUDIT_KEY) > 1000, F.timestamp_seconds(F.lit(NOW.timestamp() + 90)))
+    holds = even_keys(session).withColumn("released_at", release)
+    run = purge.RepeatedPurge(table, AUDIT_TIME, CUTOFF, holds, NOW, unpaused(1000)).execute()
+    assert rows_of(run.report()) == [(1, 1500, 1500), (3, 1000, 500)]
+    assert values_of(table.read(), AUDIT_KEY) == [*range(2, 1001, 2), *range(3001, 6001)]
+    assert max(joined_rows) <= FILE_ROWS
