@@ -121,6 +121,7 @@ class Purge(BatchRun):
         """Give every planned batch's outcome, its ``last_key`` and its rows ``still_stored``."""
         key = self.table.key
         left = expired_rows(self.table, self.time, self.cutoff).select(key, F.lit(1).alias("left"))
+        left = sized_for_join(left, self.doomed.rows, [key])
         by_batch = self._with_batch_no(
             self.doomed.rows.join(left, key, "left").withColumn("place", F.col(POSITION))
         ).groupBy("batch_no")

@@ -222,3 +222,10 @@ def test_records_are_dealt_to_their_passes_in_small_tasks(session, joined_rows):
     assert rows_of(run.report()) == [(1, 1500, 1500), (3, 1000, 500)]
     assert values_of(table.read(), AUDIT_KEY) == [*range(2, 1001, 2), *range(3001, 6001)]
     assert max(joined_rows) <= FILE_ROWS
+
+
+def test_what_a_stopped_purge_left_is_counted_in_small_tasks(session, joined_rows):
+    run = purge.Purge(april_records(session), AUDIT_TIME, CUTOFF, unpaused(1100)).execute(up_to=1)
+    batches = rows_of(run.remaining(), "last_key", "still_stored")
+    assert batches == [(1100, 0), (2200, 1100), (3000, 800)]
+    assert max(joined_rows) <= FILE_ROWS
