@@ -125,7 +125,8 @@ def insert_new(
     """Append the incoming rows, at most one per key, whose key the table lacks; return them."""
     key = list(key or [table.key])
     with table.lock:
-        new = table.freeze(unmatched(incoming, table.read_around(incoming.select(*key)), key))
+        stored = table.read_around(incoming.select(*key)).select(*key)
+        new = table.freeze(unmatched(incoming, sized_for_join(stored, incoming, key), key))
         table.append(new.partitions, new.rows)
     return new
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tablewright import StoredTable, Workspace, load_table
 from tablewright.errors import ConstraintViolation
-from tablewright.jobs import bulk_retention, purge
+from tablewright.jobs import backups, bulk_retention, purge
 from tablewright.queries.catalog import all_queries
 from tablewright.queries.ledger import AUDIT_KEY, AUDIT_LAYOUT, AUDIT_TIME, CUTOFF
 from tablewright.reports.constraints import enforce_constraints
@@ -229,3 +229,13 @@ def test_what_a_stopped_purge_left_is_counted_in_small_tasks(session, joined_row
     batches = rows_of(run.remaining(), "last_key", "still_stored")
     assert batches == [(1100, 0), (2200, 1100), (3000, 800)]
     assert max(joined_rows) <= FILE_ROWS
+
+
+def test_deleted_records_are_restored_in_small_tasks(session, joined_rows):
+    table = april_records(session)
+    before = rows_of(table.read())
+    backup = backups.backup_rows(table, F.col(AUDIT_KEY) <= 4000)
+    bulk_retention.expire_months(table, CUTOFF)
+    assert [backups.undelete(table, backup) for _ in range(2)] == [3000, 0]
+    assert rows_of(table.read()) == before
+    assert max(joined_rows) <= FILE_ROWS
